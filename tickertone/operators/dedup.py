@@ -1,0 +1,32 @@
+"""One row per key, chosen by an explicit order.
+
+These are aggregations rather than windows, so each task reduces its own rows before the shuffle and a key that is
+repeated a billion times costs no more than any other.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.schemas import quoted
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """The whole row that is lowest in ``order`` for each key, plus any ``totals`` over all the key's rows.
+
+    ``order`` lists SQL expressions, which must be filled and must tell the rows of a key apart.
+    """
+    return _keep("min_by", rows, keys, order, totals)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """Like :func:`keep_first`, for the row that is highest in ``order``."""
+    return _keep("max_by", rows, keys, order, totals)
+
+
+def _keep(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    # Column by column, numeric rows keep a fixed-width buffer, which allows hash aggregation instead of a sort.
+    picked = [F.expr(f"{pick}({quoted(name)}, {rank}) AS {quoted(name)}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked, *totals)

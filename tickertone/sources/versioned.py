@@ -1,0 +1,101 @@
+"""Appends and upserts on plain Parquet that can be stopped and repeated at any point.
+
+Every write goes to a new numbered folder, which counts only once it is marked done, so its cost follows the size of
+the change and nothing that a reader relies on is ever touched. One writer at a time is assumed. Nothing is deleted:
+folders older than the latest ``-full`` one are no longer read and can be expired by a storage lifecycle rule.
+"""
+
+import re
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickertone.operators.dedup import keep_last
+from tickertone.schemas import Schema, ddl
+from tickertone.sources.files import Location
+from tickertone.sources.tables import empty_table
+
+_PART = re.compile(r"(\d{10})-(changes|full)")
+
+
+class VersionedTable:
+    """A table in which a later row replaces an earlier one with the same ``keys``; without keys, rows accumulate."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = (), compact_after: int = 32
+    ):
+        self.spark = spark
+        self.folder = Location(spark, path)
+        self.schema = schema
+        self.keys = list(keys)
+        self.compact_after = compact_after
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was committed."""
+        parts = self._live_parts(before)
+        if not self.keys or len(parts) < 2:
+            return self._scan(*parts)
+        base, *later = parts
+        changes = self._scan(*later)
+        untouched = self._scan(base).join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(later) > 1:
+            ordered = (self._scan(part).withColumn("part", F.lit(place)) for place, part in enumerate(later))
+            changes = keep_last(reduce(DataFrame.union, ordered), self.keys, ["part"]).drop("part")
+        return untouched.unionByName(changes).select(*self.schema)
+
+    def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows with a key that occurs in ``rows``. If those are small, the table isn't shuffled for it."""
+        return self.read(before).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def has_version(self, version: int) -> bool:
+        return (self.folder / f"{version:010d}-changes").is_done()
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add rows, at most one per key, and return them as stored.
+
+        A version that is already committed is left alone, which makes a replayed micro-batch harmless.
+        """
+        part = f"{self._next_version() if version is None else version:010d}-changes"
+        self._write(rows, part)
+        if self.keys and len(self._live_parts()) > self.compact_after:
+            self.compact()
+        return self._scan(part)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
+        part = f"{self._next_version():010d}-full"
+        self._write(rows, part)
+        return self._scan(part)
+
+    def compact(self) -> None:
+        """Fold the changes so far into one folder, so that reading is a plain scan again."""
+        if len(self._live_parts()) > 1:
+            self._write(self.read(), f"{self._next_version() - 1:010d}-full")
+
+    def _write(self, rows: DataFrame, part: str) -> None:
+        target = self.folder / part
+        if not target.is_done():
+            rows.select(*self.schema).write.parquet(target.path, mode="overwrite")
+            target.mark_done()
+
+    def _scan(self, *parts: str) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.folder.path}/{part}" for part in parts))
+
+    def _live_parts(self, before: int | None = None) -> list[str]:
+        """The finished folders from the latest full one onwards, oldest first."""
+        parts = []
+        for name in reversed(self.folder.names()):
+            match = _PART.fullmatch(name)
+            if match and (before is None or int(match[1]) < before) and (self.folder / name).is_done():
+                parts.append(name)
+                if match[2] == "full":
+                    break
+        return parts[::-1]
+
+    def _next_version(self) -> int:
+        parts = self._live_parts()
+        return int(_PART.fullmatch(parts[-1])[1]) + 1 if parts else 0
