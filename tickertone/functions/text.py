@@ -1,5 +1,6 @@
 """Cleaning forum text for the tone model, and cutting it into words for keyword search."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -21,8 +22,10 @@ ENGLISH_STOP_WORDS = tuple(
 # Words that are two words written as one; the first of the two has three letters.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
-_LINK = r"(?U)(?:http|www)\S+"
-_TOKEN = "|".join([*(f"{word[:3]}(?={word[3:]}(?![a-z0-9]))" for word in FUSED_WORDS), "[a-z0-9]+"])
+# Both patterns test a single character first, which rules out most places at half the cost of trying every word.
+_LINK = r"(?U)(?=[hw])(?:http|www)\S+"
+_FUSED_START = f"(?=[{''.join(word[0] for word in FUSED_WORDS)}])(?=(?:{'|'.join(FUSED_WORDS)})(?![a-z0-9]))"
+_TOKEN = f"{_FUSED_START}...|[a-z0-9]+"
 
 
 def lower_text(text: Column) -> Column:
@@ -46,8 +49,10 @@ def tokenize(lowered: Column) -> Column:
 
 
 def remove_stop_words(tokens: Column, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> Column:
-    """Drop stop words, keeping the order and the repeats of the other tokens."""
-    return F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
+    """Drop stop words from the result of :func:`tokenize`, keeping the order and the repeats of the rest."""
+    # Only what can be a token is listed, so nothing needs escaping. As SQL text, the list is one call into the JVM.
+    listed = ", ".join(f"'{word}'" for word in sorted(stop_words) if re.fullmatch("[a-z0-9]+", word))
+    return F.call_function("filter", tokens, F.expr(f"token -> token NOT IN ({listed})")) if listed else tokens
 
 
 def clean_tokens(text: Column, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> Column:

@@ -1,14 +1,20 @@
 """Technical indicators. Windows count rows, not days, and a window that is short or holds a null gives null.
 
-All ten share one shuffle and one sort. Six are window expressions, which Spark drops when a query doesn't use them;
-the four exponential ones take one Arrow pass.
+All ten share one shuffle and one sort. The four exponential ones take one Arrow pass, and the rest are SQL.
+
+Trailing windows are written as arithmetic on lagged prices. Spark evaluates an aggregate over a sliding frame afresh
+for every row and outside generated code, which is about five times slower.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.series import BY_TICKER, Series
 from tickertone.operators.smoothing import Smoothed, with_smoothing
+from tickertone.schemas import quoted
 
 AVERAGE_ROWS = 14
 STRENGTH_ROWS = 14
@@ -21,66 +27,87 @@ LEAD_IN_ROWS = BAND_ROWS - 1
 RUNNING_STATE = {**dict.fromkeys(Smoothed._fields, "double"), "obv": "bigint"}
 
 
-def moving_average(price: str = "close", rows: int = AVERAGE_ROWS, series: Series = BY_TICKER) -> Column:
-    frame = series.trailing(rows)
-    lowest, highest = F.min(price).over(frame), F.max(price).over(frame)
-    # Summing rounds, which would put the mean of a flat stretch a hair beside its price.
-    mean = F.when(lowest == highest, lowest).otherwise(F.avg(price).over(frame))
-    return F.when(F.count(price).over(frame) == rows, mean)
+class Trailing(NamedTuple):
+    """Columns as SQL over ``back_0`` (the price) to ``back_<depth>`` (that many rows earlier) and ``rows_so_far``."""
+
+    depth: int
+    columns: dict[str, str]
+
+
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
+
+
+def _distances(rows: int) -> list[str]:
+    """Prices measured from the newest, so that a flat stretch gives exactly that price and sums of squares don't cancel."""
+    return [f"(back_{back} - back_0)" for back in range(rows)]
 
 
-def momentum(price: str = "close", rows: int = MOMENTUM_ROWS, series: Series = BY_TICKER) -> Column:
-    return F.col(price) - F.lag(price, rows).over(series.window())
+def moving_average(rows: int = AVERAGE_ROWS) -> Trailing:
+    return Trailing(rows - 1, {f"sma_{rows}": f"back_0 + {_total(_distances(rows))} / {rows}"})
 
 
-def bollinger_bands(
-    price: str = "close", rows: int = BAND_ROWS, width: float = BAND_WIDTH, series: Series = BY_TICKER
-) -> dict[str, Column]:
-    """``bb_upper`` and ``bb_lower``: the mean plus and minus ``width`` sample standard deviations."""
-    frame = series.trailing(rows)
-    spread = F.when(F.count(price).over(frame) == rows, F.stddev_samp(price).over(frame) * width)
-    middle = F.when(spread == 0, F.col(price)).otherwise(F.avg(price).over(frame))
-    return {"bb_upper": middle + spread, "bb_lower": middle - spread}
+def bollinger_bands(rows: int = BAND_ROWS, width: float = BAND_WIDTH) -> Trailing:
+    """The mean plus and minus ``width`` sample standard deviations."""
+    total, squares = _total(_distances(rows)), _total(f"{distance} * {distance}" for distance in _distances(rows))
+    middle = f"back_0 + {total} / {rows}"
+    spread = f"{width}D * sqrt(({squares} - pow({total}, 2) / {rows}) / {rows - 1})"
+    return Trailing(rows - 1, {"bb_upper": f"{middle} + {spread}", "bb_lower": f"{middle} - {spread}"})
 
 
-def gain_and_loss(price: str = "close", series: Series = BY_TICKER) -> dict[str, Column]:
-    """``gain`` and ``loss``: the size of the rise or fall since the previous row. Both are 0 if it is unknown."""
-    change = momentum(price, 1, series)
-    return {"gain": F.when(change > 0, change).otherwise(0.0), "loss": F.when(change < 0, -change).otherwise(0.0)}
+def momentum(rows: int = MOMENTUM_ROWS) -> Trailing:
+    return Trailing(rows, {f"momentum_{rows}": f"back_0 - back_{rows}"})
 
 
-def relative_strength(rows: int = STRENGTH_ROWS, series: Series = BY_TICKER) -> Column:
-    """The gains' share of all movement, from 0 to 100; null without movement. Needs :func:`gain_and_loss`."""
-    frame = series.trailing(rows)
-    gains, losses = F.sum("gain").over(frame), F.sum("loss").over(frame)
-    return F.when(F.count("gain").over(frame) == rows, F.try_divide(gains, gains + losses) * 100)
+def _rise(newer: int, older: int) -> str:
+    return f"greatest(back_{newer} - back_{older}, 0D)"
+
+
+def gain_and_loss() -> Trailing:
+    """The size of the rise or fall since the previous row. Both are 0 if the change is unknown."""
+    return Trailing(1, {"gain": _rise(0, 1), "loss": _rise(1, 0)})
+
+
+def relative_strength(rows: int = STRENGTH_ROWS) -> Trailing:
+    """The gains' share of all movement, from 0 to 100; null without movement. A null price doesn't void the window."""
+    gains = _total(_rise(back, back + 1) for back in range(rows))
+    losses = _total(_rise(back + 1, back) for back in range(rows))
+    share = f"try_divide({gains}, {gains} + {losses})"
+    return Trailing(rows, {f"rsi_{rows}": f"{share} * IF(rows_so_far >= {rows}, 100D, NULL)"})
+
+
+def with_trailing(bars: DataFrame, *indicators: Trailing, price: str = "close", series: Series = BY_TICKER) -> DataFrame:
+    """Add the columns of any number of trailing indicators, which share one window pass."""
+    depth = max(indicator.depth for indicator in indicators)
+    lagged = bars.selectExpr(
+        "*",
+        f"{quoted(price)} AS back_0",
+        *(f"lag({quoted(price)}, {back}) {series.over} AS back_{back}" for back in range(1, depth + 1)),
+        f"row_number() {series.over} AS rows_so_far",
+    )
+    added = (f"{formula} AS {name}" for indicator in indicators for name, formula in indicator.columns.items())
+    return lagged.selectExpr(*map(quoted, bars.columns), *added)
 
 
-def on_balance_volume(volume: str = "volume", series: Series = BY_TICKER) -> Column:
-    """Running volume, added on a rise and subtracted on a fall. Needs :func:`gain_and_loss`.
+def with_on_balance_volume(changes: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """Replace :func:`gain_and_loss` by ``obv``, the running volume, added on a rise and subtracted on a fall.
 
     Once the volume of a move is unknown, so is the total from there on.
     """
-    signed = F.when(F.col("gain") > 0, F.col(volume)).when(F.col("loss") > 0, -F.col(volume)).otherwise(0)
-    so_far = series.running()
-    return F.when(F.every(signed.isNotNull()).over(so_far), F.sum(signed).over(so_far))
+    signed = "CASE WHEN gain > 0 THEN volume WHEN loss > 0 THEN -volume ELSE 0 END"
+    total = f"IF(every({signed} IS NOT NULL) {series.so_far}, sum({signed}) {series.so_far}, NULL)"
+    return changes.selectExpr("*", f"{total} AS obv").drop("gain", "loss")
 
 
 def with_window_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """Add ``sma_14``, ``rsi_14``, ``bb_upper``, ``bb_lower``, ``momentum_10`` and ``obv``."""
-    of_prices = {
-        "sma_14": moving_average(series=series),
-        **bollinger_bands(series=series),
-        "momentum_10": momentum(series=series),
-        **gain_and_loss(series=series),
-    }
-    of_changes = {"rsi_14": relative_strength(series=series), "obv": on_balance_volume(series=series)}
-    return bars.withColumns(of_prices).withColumns(of_changes).drop("gain", "loss")
+    trailing = (moving_average(), relative_strength(), bollinger_bands(), momentum(), gain_and_loss())
+    return with_on_balance_volume(with_trailing(bars, *trailing, series=series), series)
 
 
 def with_exponential_indicators(bars: DataFrame, price: str = "close", series: Series = BY_TICKER) -> DataFrame:
     """Add ``ema_14``, ``macd``, ``macd_signal`` and ``macd_diff``, and the state behind them."""
-    return with_smoothing(bars, price, series=series).withColumn("ema_14", F.col("ema"))
+    return with_smoothing(bars, price, series=series).selectExpr("*", "ema AS ema_14")
 
 
 def with_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:

@@ -45,4 +45,4 @@ def panel_from_bars(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
     joined = join_sentiment(with_window_indicators(bars), sentiment).drop("sentiment_date", "age_days")
     values = [name for name in joined.columns if name not in ("ticker", "date")]
     filled = forward_fill(joined.withColumn("unfilled_close", F.col("close")), values)
-    return with_exponential_indicators(filled, "unfilled_close").select(*PANEL)
+    return with_exponential_indicators(filled, "unfilled_close").selectExpr(*PANEL)

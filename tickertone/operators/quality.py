@@ -54,7 +54,7 @@ def ticker_coverage(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every ticker that has bars or is watched, with the span of its history and its longest gap in days."""
     spans = (
         daily_bars(raw)
-        .withColumn("gap", F.datediff("date", F.lag("date").over(BY_TICKER.window())))
+        .withColumn("gap", F.expr(f"datediff(date, lag(date) {BY_TICKER.over})"))
         .groupBy("ticker")
         .agg(
             F.expr("count(*) AS days"),

@@ -19,12 +19,12 @@ def is_complete(features: Sequence[str] = FEATURES) -> Column:
 
 def complete_rows(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The keys and features of the rows that lack none. Indicator warm-up and days before any sentiment drop out."""
-    return panel.where(is_complete(features)).select("ticker", "date", *features)
+    return panel.where(is_complete(features)).selectExpr("ticker", "date", *features)
 
 
 def with_sample_flag(complete: DataFrame, window: int = WINDOW_ROWS) -> DataFrame:
     """Add ``is_sample``: whether a full window precedes the row, so that its close can be a target."""
-    return complete.withColumn("is_sample", F.row_number().over(BY_TICKER.window()) > window)
+    return complete.selectExpr("*", f"row_number() {BY_TICKER.over} > {window} AS is_sample")
 
 
 def sliding_sequences(scaled: DataFrame, features: Sequence[str] = FEATURES, window: int = WINDOW_ROWS) -> DataFrame:
@@ -32,10 +32,10 @@ def sliding_sequences(scaled: DataFrame, features: Sequence[str] = FEATURES, win
 
     This multiplies the data by the window length, so it is for export. Training and scoring slide inside their tasks.
     """
-    values = F.expr("array(" + ", ".join(f"float({name})" for name in features) + ")")
-    before = F.collect_list(values).over(BY_TICKER.window().rowsBetween(-window, -1))
-    rows = scaled.select("ticker", "date", before.alias("before"), TARGET).where(F.size("before") == window)
-    return rows.selectExpr("ticker", "date", "flatten(before) AS x", f"float({TARGET}) AS y")
+    values = ", ".join(f"float({name})" for name in features)
+    rows = scaled.selectExpr("*", f"collect_list(array({values})) {BY_TICKER.before(window)} AS earlier")
+    samples = rows.where(f"size(earlier) = {window}")
+    return samples.selectExpr("ticker", "date", "flatten(earlier) AS x", f"float({TARGET}) AS y")
 
 
 def latest_rows(panel: DataFrame, features: Sequence[str] = FEATURES, window: int = WINDOW_ROWS) -> DataFrame:

@@ -29,15 +29,22 @@ class Series:
     keys: tuple[str, ...]
     order: str
 
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.order)
+    @property
+    def over(self) -> str:
+        """The SQL window of a series, for ranks and lags."""
+        return self._window("")
 
-    def trailing(self, rows: int) -> WindowSpec:
-        """This row and those before it, ``rows`` in all."""
-        return self.window().rowsBetween(1 - rows, Window.currentRow)
+    @property
+    def so_far(self) -> str:
+        """The SQL window from the start of the series to the current row."""
+        return self._window("ROWS UNBOUNDED PRECEDING")
 
-    def running(self) -> WindowSpec:
-        return self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def before(self, rows: int) -> str:
+        """The SQL window of the ``rows`` rows before the current one."""
+        return self._window(f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
+
+    def _window(self, frame: str) -> str:
+        return f"OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {quoted(self.order)} {frame})"
 
 
 BY_TICKER = Series(("ticker",), "date")
@@ -45,7 +52,7 @@ BY_TICKER = Series(("ticker",), "date")
 
 def with_row_number(rows: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """Add ``row_no``, the place of each row in its series, from 1."""
-    return rows.withColumn("row_no", F.row_number().over(series.window()).cast("bigint"))
+    return rows.selectExpr("*", f"bigint(row_number() {series.over}) AS row_no")
 
 
 def in_series_order(rows: DataFrame, series: Series = BY_TICKER) -> DataFrame:
@@ -57,8 +64,8 @@ def forward_fill(rows: DataFrame, columns: Sequence[str] | None = None, series:
     """Give each null the last value of its column in the series; leading nulls stay. By default, all columns."""
     if columns is None:
         columns = [name for name in rows.columns if name not in (*series.keys, series.order)]
-    so_far = series.running()
-    return rows.withColumns({name: F.last(quoted(name), ignorenulls=True).over(so_far) for name in columns})
+    filled = {name: f"last({quoted(name)}) IGNORE NULLS {series.so_far} AS {quoted(name)}" for name in columns}
+    return rows.selectExpr(*(filled.get(name, quoted(name)) for name in rows.columns))
 
 
 def with_min_history(rows: DataFrame, least: int, series: Series = BY_TICKER) -> DataFrame:
@@ -96,7 +103,7 @@ def scan_series(
             added = [pa.array(column, from_pandas=True) for column in results.T]
             yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *added], [*kept, *outputs])
 
-    needed = rows.select(*map(quoted, dict.fromkeys([*kept, *keys, series.order, *inputs])))
+    needed = rows.selectExpr(*map(quoted, dict.fromkeys([*kept, *keys, series.order, *inputs])))
     return needed.repartition(*keys).sortWithinPartitions(*keys, series.order).mapInArrow(scan, schema)
 
 

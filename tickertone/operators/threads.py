@@ -29,7 +29,7 @@ def usable_comments(comments: DataFrame) -> DataFrame:
 
 def top_level_comments(comments: DataFrame) -> DataFrame:
     """Each of the :func:`usable_comments` once."""
-    return usable_comments(comments).dropDuplicates(["comment_id"])
+    return usable_comments(comments).distinct()
 
 
 def first_comments(top_level: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFrame:

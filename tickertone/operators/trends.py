@@ -5,12 +5,14 @@ Measures whose column the panel lacks are left out.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.statistics import correlation, least_squares, mean, rolling_correlation
+from tickertone.functions.statistics import correlation, least_squares, mean
 from tickertone.operators.metrics import ALL_TICKERS, also_pooled
-from tickertone.operators.series import BY_TICKER, Series
+from tickertone.operators.series import Series, scan_series
 
 CORRELATION_ROWS = 30
 TREND_MEASURES = ("positive_ratio", "activity_count", "count_total")
@@ -44,13 +46,27 @@ def overlay(means: DataFrame, measure: str) -> DataFrame:
 
 
 def rolling_correlations(panel: DataFrame, rows: int = CORRELATION_ROWS) -> DataFrame:
-    """Each ticker's correlation of close with the positive ratio and with activity, over its latest ``rows``."""
-    frame = BY_TICKER.trailing(rows)
-    correlations = (
-        rolling_correlation("close", name, frame, rows).alias(f"roll_corr_{short}")
-        for name, short in _present(panel, CORRELATED).items()
-    )
-    return panel.select("ticker", "date", *correlations)
+    """Each ticker's correlation of close with the positive ratio and with activity, over its latest ``rows``.
+
+    It is null unless all those rows have both values and neither side is constant. Spark's own covariance and
+    variance over a sliding frame give the same, but take twenty times as long as this Arrow pass.
+    """
+    measures = _present(panel, CORRELATED)
+
+    def step(values: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        if earlier is None:
+            earlier = np.full((values.shape[1], rows - 1), np.nan)
+        columns = np.hstack([earlier, values.T])
+        # Measured from the newest value, a constant side is exactly 0 and its correlation comes out as 0 / 0.
+        windows = sliding_window_view(columns, rows, axis=1) - values.T[:, :, None]
+        windows -= windows.mean(axis=2, keepdims=True)
+        sizes = np.sqrt(np.vecdot(windows, windows))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            correlations = np.vecdot(windows[1:], windows[0]) / (sizes[1:] * sizes[0])
+        return correlations.T.clip(-1, 1), columns[:, len(values) :]
+
+    outputs = [f"roll_corr_{short}" for short in measures.values()]
+    return scan_series(panel, ["close", *measures], step, outputs, keep=["ticker", "date"])
 
 
 def mean_rolling_correlations(panel: DataFrame, rows: int = CORRELATION_ROWS) -> DataFrame:
@@ -82,8 +98,8 @@ def trend_lines_by_ticker(panel: DataFrame) -> DataFrame:
 
 def return_correlations(sessions: DataFrame) -> DataFrame:
     """Per ticker, the correlation of a trading day's return with the sentiment that was known before it."""
-    previous = F.lag("close").over(Series(("ticker",), "trade_date").window())
-    returns = sessions.withColumn("day_return", F.try_divide("close", previous) - 1)
+    by_session = Series(("ticker",), "trade_date")
+    returns = sessions.selectExpr("*", f"try_divide(close, lag(close) {by_session.over}) - 1 AS day_return")
     return returns.groupBy("ticker").agg(
         F.regr_count("day_return", "positive_ratio").alias("n"),
         correlation("day_return", "positive_ratio").alias("corr_ratio"),

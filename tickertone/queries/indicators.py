@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import indicators, long_series
+from tickertone.operators.indicators import with_trailing
 from tickertone.operators.smoothing import with_smoothing
 from tickertone.plans.incremental import IndicatorTable
 from tickertone.plans.prices import add_indicators
@@ -12,6 +13,10 @@ from tickertone.sources.tables import conform, read_input
 from tickertone.workspace import scratch_folder
 
 
+def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bars(spark, data_dir).select(*BAR_KEY, "close")
+
+
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of bars with all ten indicators."""
     return add_indicators(spark, read_input(spark, data_dir, "price_bars"), scratch_folder(spark, "indicators"))
@@ -19,41 +24,39 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simple_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the last 14 closes."""
-    return bars(spark, data_dir).select(*BAR_KEY, "close", indicators.moving_average().alias("sma_14"))
+    return with_trailing(_closes(spark, data_dir), indicators.moving_average())
 
 
 def exponential_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span-14 exponential average of the close, over the ticker's whole history."""
-    closes = bars(spark, data_dir).select(*BAR_KEY, "close")
-    return with_smoothing(closes).selectExpr(*closes.columns, "ema AS ema_14")
+    return with_smoothing(_closes(spark, data_dir)).selectExpr(*BAR_KEY, "close", "ema AS ema_14")
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast minus the slow exponential average, the signal line of that, and their difference."""
-    closes = bars(spark, data_dir).select(*BAR_KEY, "close")
-    return with_smoothing(closes).select(*BAR_KEY, "macd", "macd_signal", "macd_diff")
+    return with_smoothing(_closes(spark, data_dir)).select(*BAR_KEY, "macd", "macd_signal", "macd_diff")
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's gain and loss, and the gains' share of the last 14 days' movement."""
-    changes = bars(spark, data_dir).withColumns(indicators.gain_and_loss())
-    return changes.select(*BAR_KEY, "gain", "loss", indicators.relative_strength().alias("rsi_14"))
+    strength = with_trailing(_closes(spark, data_dir), indicators.gain_and_loss(), indicators.relative_strength())
+    return strength.drop("close")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands two standard deviations around the mean of the last 20 closes."""
-    return bars(spark, data_dir).select(*BAR_KEY, "close").withColumns(indicators.bollinger_bands())
+    return with_trailing(_closes(spark, data_dir), indicators.bollinger_bands())
 
 
 def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the close has moved over ten bars."""
-    return bars(spark, data_dir).select(*BAR_KEY, "close", indicators.momentum().alias("momentum_10"))
+    return with_trailing(_closes(spark, data_dir), indicators.momentum())
 
 
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of volume, signed by the direction of the close."""
-    changes = bars(spark, data_dir).withColumns(indicators.gain_and_loss())
-    return changes.select(*BAR_KEY, "close", "volume", indicators.on_balance_volume().alias("obv"))
+    changes = with_trailing(bars(spark, data_dir).select(*BAR_KEY, "close", "volume"), indicators.gain_and_loss())
+    return indicators.with_on_balance_volume(changes)
 
 
 def single_series_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

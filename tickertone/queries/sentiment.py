@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.models.pretrained import PretrainedModel
 from tickertone.operators.keywords import keyword_hits
 from tickertone.operators.sentiment import (
+    Scorer,
     audit_label_rules,
     first_channel,
     label_posts,
@@ -30,6 +32,13 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled_posts(spark, data_dir).select("post_id", *TONE_VALUES)
 
 
+def pretrained_post_sentiment(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
+    """:func:`post_sentiment` by the user's own ONNX language model, which reads at most 512 of its tokens."""
+    scorer = Scorer(PretrainedModel.from_folder(spark, model_folder), load_stop_words(spark, data_dir))
+    scores = scorer.score_threads(read_input(spark, data_dir, "forum_comments"))
+    return label_posts(posts(spark, data_dir), scores).select("post_id", *TONE_VALUES)
+
+
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of every single comment, so that long threads aren't judged by their first words alone."""
     scores = load_scorer(spark, data_dir).score_comments(read_input(spark, data_dir, "forum_comments"))

@@ -56,7 +56,7 @@ class ThreadSentimentStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         before = self.heads.matching(batch, before=batch_id)
-        candidates = before.select("post_id", F.inline("head")).unionByName(batch).dropDuplicates(["comment_id"])
+        candidates = before.select("post_id", F.inline("head")).unionByName(batch).distinct()
         heads = thread_heads(candidates).join(before.selectExpr("post_id", "head.comment_id AS ids"), "post_id", "left")
         changed = self.heads.commit(heads.where("NOT head.comment_id <=> ids"), batch_id)
         self.table.commit(self.scorer.score_texts(thread_texts(changed), "comments"), batch_id)
