@@ -3,18 +3,24 @@
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickertone.models.tone import LexiconModel
+from tickertone.operators.sentiment import Scorer
 from tickertone.queries import indicators_sql, panel_sql, streams_sql
-from tickertone.schemas import INPUT_TABLES, Schema, ddl
+from tickertone.schemas import INPUT_TABLES, TONE_LEXICON, Schema, ddl
+from tickertone.sources.files import Location
 from tickertone.sources.tables import table_path
+from tickertone.sources.versioned import VersionedTable
 
 FIRST_DAY = dt.date(2024, 1, 1)
 
@@ -58,6 +64,26 @@ def comment(comment_id: int, post_id: int, body: str | None, **others) -> dict:
     return {"comment_id": comment_id, "post_id": post_id, "list_pos": comment_id, "body": body, **times, **others}
 
 
+def small_scorer(spark: SparkSession) -> Scorer:
+    return Scorer(LexiconModel(frame(spark, TONE_LEXICON, [("gain", 0, 1, 0), ("loss", 0, 0, 1)])))
+
+
+@contextmanager
+def stopping_once(table: VersionedTable, after_commit: bool = False):
+    """Expect the block to die while it writes to ``table``, just before or just after the write is marked done."""
+    mark_done = Location.mark_done
+
+    def stop(folder: Location) -> None:
+        ours = folder.path.startswith(f"{table.folder.path}/")
+        if after_commit or not ours:
+            mark_done(folder)
+        if ours:
+            raise InterruptedError("stopped for the test")
+
+    with mock.patch.object(Location, "mark_done", stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by all their columns with nulls first."""
     chosen = table.select(*columns) if columns else table

@@ -42,7 +42,7 @@ class Forecaster:
         The features other than the close are dropped, and any further columns pass through.
         """
         features, window = self.scaler.features, self.window
-        network, (offsets, widths) = self._in_doubles(), self._scaling()
+        network, (offsets, widths) = self._in_doubles(), self.scaler.offsets_and_widths()
 
         def step(values: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
             rows = (values - offsets) / widths
@@ -75,7 +75,7 @@ class Forecaster:
         Each forecast becomes the four prices of a new last row, whose other features stay as they were.
         """
         features, window = self.scaler.features, self.window
-        network, (offsets, widths) = self._in_doubles(), self._scaling()
+        network, (offsets, widths) = self._in_doubles(), self.scaler.offsets_and_widths()
         target, fed_back = features.index(TARGET), np.isin(features, _FED_BACK)
 
         @F.arrow_udf("array<double>")
@@ -102,6 +102,3 @@ class Forecaster:
 
     def _in_doubles(self) -> Network:
         return Network(self.network.sizes, self.network.parameters.astype(np.float64))
-
-    def _scaling(self) -> np.ndarray:
-        return np.array([self.scaler.offset_and_width(name) for name in self.scaler.features]).T

@@ -4,15 +4,14 @@ Executors need the packages ``onnxruntime`` and ``tokenizers``; nothing else in
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickertone.functions.tone import TONES
 from tickertone.models.tone import MAX_TOKENS
@@ -21,10 +20,12 @@ from tickertone.sources.files import Location
 # Maps texts to one {"tokens", "truncated", "logits"} each, with the logits in the order of TONES.
 Classifier = Callable[[Sequence[str]], list[dict]]
 
+_VERDICT = pa.struct({"tokens": pa.int32(), "truncated": pa.bool_(), "logits": pa.list_(pa.float64())})
+
 
 @dataclass(frozen=True)
 class PretrainedModel:
-    """A tone model that calls ``load`` once per Python worker and feeds the classifier batches of cleaned texts."""
+    """A tone model that calls ``load`` once per task and feeds the classifier batches of cleaned texts."""
 
     load: Callable[[], Classifier]
     batch_size: int = 32
@@ -47,12 +48,12 @@ class PretrainedModel:
     def logits(self, texts: DataFrame) -> DataFrame:
         load, batch_size = self.load, self.batch_size
 
-        def start() -> Callable[[np.ndarray], list[dict]]:
+        @F.arrow_udf("tokens int, truncated boolean, logits array<double>")
+        def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             classify = load()
-            return lambda cleaned: classify_by_length(classify, cleaned.tolist(), batch_size)
+            for cleaned in batches:
+                yield pa.array(classify_by_length(classify, cleaned.to_pylist(), batch_size), _VERDICT)
 
-        schema = StructType.fromDDL("tokens int, truncated boolean, logits array<double>")
-        verdict = predict_batch_udf(start, return_type=schema, batch_size=64 * batch_size)
         keys = [name for name in texts.columns if name != "words"]
         return texts.withColumn("verdict", verdict(F.array_join("words", " "))).select(*keys, "verdict.*")
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,10 @@ class Scaler:
         low, high = self.ranges[feature]
         return (0.0, 1.0) if low is None else (low, (high - low) or 1.0)
 
+    def offsets_and_widths(self) -> np.ndarray:
+        """:meth:`offset_and_width` of all features as two rows, for scaling inside tasks."""
+        return np.array([self.offset_and_width(name) for name in self.features]).T
+
     def scaled(self, feature: str) -> Column:
         """The feature on a scale where its range is 0 to 1; values outside aren't clipped."""
         offset, width = self.offset_and_width(feature)

@@ -5,32 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.schemas import quoted
+
 
 def asof_join(
-    left: DataFrame, right: DataFrame, left_date: Column, right_date: str, by: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    left_date: Column,
+    right_date: str,
+    by: Sequence[str] = (),
+    dates_of: DataFrame | None = None,
 ) -> DataFrame:
     """Give each left row the whole latest right row dated on or before ``left_date``, or nulls if there is none.
 
     Every left row comes out exactly once. ``right`` must have one row per date, or per ``by`` key and date, and
     share no other column name with ``left``. For a strictly earlier match, pass the day before as ``left_date``.
+
+    Without ``by``, the left dates are read an extra time. ``dates_of`` names a cheaper table that has them all.
     """
     dated = left.withColumn("asof_date", left_date)
     if dict(dated.dtypes)["asof_date"] != "date" or dict(right.dtypes)[right_date] != "date":
         raise TypeError("An as-of join needs a date on both sides.")
     # One struct, so that a null in the matched row isn't filled from an older one.
-    offers = right.dropna(subset=[right_date, *by]).select(
-        *by,
-        F.col(right_date).alias("asof_date"),
-        F.struct(*(name for name in right.columns if name not in by)).alias("asof_match"),
+    payload = ", ".join(quoted(name) for name in right.columns if name not in by)
+    offers = right.dropna(subset=[right_date, *by]).selectExpr(
+        *map(quoted, by), f"{quoted(right_date)} AS asof_date", f"struct({payload}) AS asof_match"
     )
     if by:
         matched = _carry_forward(dated, offers, by)
     else:
         # Match each distinct day once. With one row per calendar day this table is small whatever the size of the
         # left side, which then needs no shuffle, keeps its order, and has no busy day to trip over.
-        calendar = _carry_forward(dated.select("asof_date").distinct(), offers, by)
-        matched = dated.join(F.broadcast(calendar), "asof_date", "left")
-    return matched.select(*left.columns, "asof_match.*")
+        days = (left if dates_of is None else dates_of).select(left_date.alias("asof_date")).distinct()
+        matched = dated.join(F.broadcast(_carry_forward(days, offers, by)), "asof_date", "left")
+    return matched.selectExpr(*map(quoted, left.columns), "asof_match.*")
 
 
 def _carry_forward(rows: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:

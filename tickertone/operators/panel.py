@@ -9,7 +9,7 @@ from tickertone.functions.dates import last_day_before_session
 from tickertone.operators.asof import asof_join
 from tickertone.operators.indicators import with_exponential_indicators, with_window_indicators
 from tickertone.operators.series import forward_fill, in_series_order
-from tickertone.schemas import PANEL
+from tickertone.schemas import BAR_KEY, PANEL
 
 
 def join_sentiment(bars: DataFrame, sentiment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -17,14 +17,14 @@ def join_sentiment(bars: DataFrame, sentiment: DataFrame, by: Sequence[str] = ()
 
     ``sentiment`` has one row per date, which all tickers share, or one per ``by`` key and date.
     """
-    joined = asof_join(bars, sentiment.withColumnRenamed("date", "sentiment_date"), F.col("date"), "sentiment_date", by)
+    joined = asof_join(bars, _dated(sentiment), F.col("date"), "sentiment_date", by)
     return joined.withColumn("age_days", F.datediff("date", "sentiment_date"))
 
 
 def join_sentiment_before_session(sessions: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Give each session bar the latest sentiment of a UTC day that was over when its trading day began."""
     known_until = last_day_before_session(F.col("trade_date"), F.col("utc_offset"))
-    return asof_join(sessions, sentiment.withColumnRenamed("date", "sentiment_date"), known_until, "sentiment_date")
+    return asof_join(sessions, _dated(sentiment), known_until, "sentiment_date")
 
 
 def merge_panel(bars: DataFrame, sentiment: DataFrame, ordered: bool = False) -> DataFrame:
@@ -37,12 +37,17 @@ def merge_panel(bars: DataFrame, sentiment: DataFrame, ordered: bool = False) ->
 
 
 def panel_from_bars(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """The whole panel from daily bars, with a single shuffle by ticker.
+    """The whole panel from daily bars and from sentiment rows without gaps, with a single shuffle by ticker.
 
-    It equals :func:`merge_panel` of the indicator table. The exponential indicators have no gaps to fill, so they are
-    computed last, from the unfilled close: Spark would shuffle again for any window after their Arrow pass.
+    It equals :func:`merge_panel` of the indicator table. Spark would shuffle again for any window after the Arrow
+    pass, so filling comes before it; the exponential indicators, which read the unfilled close, have no gaps to fill.
     """
-    joined = join_sentiment(with_window_indicators(bars), sentiment).drop("sentiment_date", "age_days")
-    values = [name for name in joined.columns if name not in ("ticker", "date")]
-    filled = forward_fill(joined.withColumn("unfilled_close", F.col("close")), values)
-    return with_exponential_indicators(filled, "unfilled_close").selectExpr(*PANEL)
+    windowed = with_window_indicators(bars)
+    values = [name for name in windowed.columns if name not in BAR_KEY]
+    filled = forward_fill(windowed.selectExpr("*", "close AS unfilled_close"), values)
+    indicators = with_exponential_indicators(filled, "unfilled_close")
+    return asof_join(indicators, _dated(sentiment), F.col("date"), "sentiment_date", dates_of=bars).selectExpr(*PANEL)
+
+
+def _dated(sentiment: DataFrame) -> DataFrame:
+    return sentiment.withColumnRenamed("date", "sentiment_date")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from tickertone.operators.quantiles import Bracket, exact_quantiles
+from tickertone.functions.statistics import mean
+from tickertone.operators.quantiles import Bracket, exact_quantiles, stack_values
 from tickertone.schemas import quoted
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -57,24 +58,29 @@ def describe(table: DataFrame) -> DataFrame:
     """
     dates = [field.name for field in table.schema if isinstance(field.dataType, DateType)]
     values = _as_doubles(table, numeric_columns(table), dates)
-    summaries = _per_column(
-        values,
-        n="count({0})",
-        mean_value="IF(min({0}) = max({0}), min({0}), avg({0}))",
-        std_dev="IF(min({0}) = max({0}) AND count({0}) > 1, 0, stddev_samp({0}))",
-        min_value="min({0})",
-        max_value="max({0})",
-    ).collect()
-    filled = [Bracket(row.column_name, row.min_value, row.max_value, row.n) for row in summaries if row.n]
-    quartiles = exact_quantiles(values, filled, list(QUARTILES.values()))
-    rows = [
-        {
-            **row.asDict(),
-            **dict(zip(QUARTILES, quartiles.get(row.column_name, ()))),
-            "std_dev": None if row.column_name in dates else row.std_dev,
-        }
-        for row in summaries
-    ]
+    names = values.columns
+    # Stacked, because Spark generates no code for an aggregate with this many results per row.
+    summaries = (
+        stack_values(values, names)
+        .where("value IS NOT NULL")
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS n"),
+            mean("value").alias("mean_value"),
+            F.expr("IF(min(value) = max(value) AND count(*) > 1, 0, stddev_samp(value)) AS std_dev"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
+        .collect()
+    )
+    brackets = [Bracket(names[row.place], row.min_value, row.max_value, row.n) for row in summaries]
+    quartiles = exact_quantiles(values, brackets, list(QUARTILES.values()))
+    rows = [{"column_name": name, "n": 0} for name in names]
+    for summary in summaries:
+        name = names[summary.place]
+        rows[summary.place].update(summary.asDict(), **dict(zip(QUARTILES, quartiles[name])))
+        if name in dates:
+            rows[summary.place]["std_dev"] = None
     return table.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _DESCRIPTION))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.ranking import top_per_group
-from tickertone.operators.series import BY_TICKER
+from tickertone.operators.series import BY_TICKER, with_row_number
 from tickertone.schemas import FEATURES
 
 WINDOW_ROWS = 30
@@ -23,8 +23,8 @@ def complete_rows(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataF
 
 
 def with_sample_flag(complete: DataFrame, window: int = WINDOW_ROWS) -> DataFrame:
-    """Add ``is_sample``: whether a full window precedes the row, so that its close can be a target."""
-    return complete.selectExpr("*", f"row_number() {BY_TICKER.over} > {window} AS is_sample")
+    """Add ``row_no``, and ``is_sample``: whether a full window precedes the row, so that its close can be a target."""
+    return with_row_number(complete).selectExpr("*", f"row_no > {window} AS is_sample")
 
 
 def sliding_sequences(scaled: DataFrame, features: Sequence[str] = FEATURES, window: int = WINDOW_ROWS) -> DataFrame:

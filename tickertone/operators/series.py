@@ -107,9 +107,9 @@ def scan_series(
     return needed.repartition(*keys).sortWithinPartitions(*keys, series.order).mapInArrow(scan, schema)
 
 
-def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str], dtype: type = np.float64) -> np.ndarray:
+def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """Numeric Arrow columns as a rows-by-columns matrix, with NaN for null."""
-    matrix = np.empty((len(rows), len(columns)), dtype)
+    matrix = np.empty((len(rows), len(columns)))
     for place, name in enumerate(columns):
         matrix[:, place] = rows.column(name).to_numpy(zero_copy_only=False)
     return matrix

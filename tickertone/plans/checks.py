@@ -2,10 +2,6 @@
 
 import logging
 
-from pyspark.sql import DataFrame
-
-from tickertone.workspace import run_together
-
 log = logging.getLogger(__name__)
 
 
@@ -13,9 +9,7 @@ class RowCountMismatch(RuntimeError):
     """A step that must keep every row exactly once didn't."""
 
 
-def require_equal_counts(before: DataFrame, after: DataFrame, step: str) -> int:
-    expected, found = run_together(before.sparkSession, before.count, after.count)
-    if found != expected:
-        raise RowCountMismatch(f"{expected} rows went into {step}, but {found} came out.")
-    log.info("%d rows went into %s and came out of it.", found, step)
-    return found
+def require_same_count(before: int, after: int, step: str) -> None:
+    if after != before:
+        raise RowCountMismatch(f"{before} rows went into {step}, but {after} came out.")
+    log.info("%d rows went into %s and came out of it.", after, step)

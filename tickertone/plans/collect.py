@@ -12,7 +12,7 @@ from tickertone.functions.dates import LOOKBACK_DAYS, lookback_start
 from tickertone.operators.bars import price_history
 from tickertone.operators.keywords import search_posts
 from tickertone.operators.threads import attach_comments
-from tickertone.plans.checks import require_equal_counts
+from tickertone.plans.checks import require_same_count
 from tickertone.schemas import COLLECTED_BARS, COLLECTED_POSTS
 from tickertone.sources.csv import read_csv, write_csv
 from tickertone.sources.quotes import accepted_lines, parse_lines, rejected_lines
@@ -80,7 +80,7 @@ def export_csv(rows: DataFrame, output: str) -> DataFrame:
     """Overwrite ``output`` with ``rows`` as CSV, check that all of them can be read again, and return those."""
     write_csv(rows, output)
     stored = read_csv(rows.sparkSession, output, dict(rows.dtypes))
-    require_equal_counts(rows, stored, "the CSV export")
+    require_same_count(*run_together(rows.sparkSession, rows.count, stored.count), "the CSV export")
     return stored
 
 

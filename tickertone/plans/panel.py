@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.dedup import keep_first
 from tickertone.operators.panel import merge_panel
-from tickertone.plans.checks import require_equal_counts
+from tickertone.plans.checks import require_same_count
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
 from tickertone.sources.tables import Source, conform, open_source, with_arrival_order, write_table
 from tickertone.workspace import report_names, run_together
@@ -15,20 +15,20 @@ def build_panel(spark: SparkSession, indicators: Source, sentiment: Source, outp
 
     Of rows that repeat a key, the first in its file counts. The job fails unless the panel has one row per bar.
     """
-    bars = _first_per_key(spark, indicators, INDICATORS, [*BAR_KEY], [])
-    days = _first_per_key(spark, sentiment, DAILY_SENTIMENT, ["date"], ["channel"])
-    panel = write_table(merge_panel(bars, days, ordered=True).select(*PANEL), output)
-    run_together(
-        spark,
-        lambda: require_equal_counts(bars, panel, "the sentiment join"),
-        lambda: report_names(panel.select("ticker").distinct(), "Tickers in the panel"),
-    )
+    bars = _keyed_rows(spark, indicators, INDICATORS, [*BAR_KEY])
+    days = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"])
+    rows, keys = bars.selectExpr("count(*)", "count(DISTINCT ticker, date)").first()
+    if rows > keys:
+        bars = keep_first(with_arrival_order(bars, "arrival"), [*BAR_KEY], ["arrival"]).drop("arrival")
+    first_channels = keep_first(with_arrival_order(days, "arrival"), ["date"], ["channel", "arrival"]).drop("arrival")
+    panel = write_table(merge_panel(bars, first_channels, ordered=True).selectExpr(*PANEL), output)
+    stored, _ = run_together(spark, panel.count, lambda: report_names(panel.select("ticker").distinct(), "Tickers found"))
+    require_same_count(keys, stored, "the sentiment join")
     return panel
 
 
-def _first_per_key(spark: SparkSession, source: Source, schema: Schema, keys: list[str], order: list[str]) -> DataFrame:
-    rows = conform(open_source(spark, source, schema), schema).dropna(subset=[*keys, *order])
-    return keep_first(with_arrival_order(rows, "arrival"), keys, [*order, "arrival"]).drop("arrival")
+def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[str]) -> DataFrame:
+    return conform(open_source(spark, source, schema), schema).dropna(subset=keys)
 
 
 def read_panel(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,8 @@ from tickertone.functions.dates import parse_stamp
 from tickertone.functions.numbers import parse_decimal, parse_whole
 from tickertone.schemas import Schema, ddl, quoted
 
-_DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+# Quotes are escaped by doubling and in no other way; by default, backslash and NUL would be special.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # Other headings under which exchanged files carry a column.
 _OTHER_HEADINGS = {"date": "bar_stamp", "channel": "subreddit", "ts": "timestamp"}

@@ -4,13 +4,14 @@ A bar is accepted if its day is later than that of every earlier delivery of its
 the last day, the last few closes, and the running averages and volume.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -24,7 +25,7 @@ from tickertone.operators.indicators import (
     STRENGTH_ROWS,
 )
 from tickertone.operators.smoothing import Smoothed, smooth
-from tickertone.schemas import BAR_VALUES, INDICATOR_VALUES, PRICE_FEATURES, ddl
+from tickertone.schemas import BAR_VALUES, INDICATOR_VALUES, PRICE_FEATURES, Schema, ddl
 
 Columns = dict[str, np.ndarray]
 
@@ -46,19 +47,28 @@ class _Memory(NamedTuple):
 def track_indicators(raw: DataFrame) -> DataFrame:
     """Every arriving delivery, with whether it is ``accepted`` and, if so, its ten indicators."""
 
+    def set_aside(ticker: str | pd.Series, rows: Columns) -> pd.DataFrame:
+        blank = {name: 0 if kind == "bigint" else np.nan for name, kind in INDICATOR_VALUES.items()}
+        return pd.DataFrame({"ticker": ticker, "accepted": False, **rows, **blank, "has_obv": False})
+
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        outrun, ticker = key
+        if outrun:
+            yield from (set_aside(chunk.pop("ticker"), chunk[list(_ARRIVED)]) for chunk in chunks)
+            return
         memory, accepted = _Memory(*state.get) if state.exists else _Memory(), None
         for chunk in chunks:
             accepted, others = _sort_out(accepted, chunk, memory.last_day)
             if len(others["day"]):
-                blank = {name: 0 if kind == "bigint" else np.nan for name, kind in INDICATOR_VALUES.items()}
-                yield pd.DataFrame({"ticker": key[0], "accepted": False, **others, **blank, "has_obv": False})
+                yield set_aside(ticker, others)
         if len(accepted["day"]):
             indicators, memory = _advance(accepted, memory)
             state.update(memory)
-            yield pd.DataFrame({"ticker": key[0], "accepted": True, **accepted, **indicators})
+            yield pd.DataFrame({"ticker": ticker, "accepted": True, **accepted, **indicators})
 
-    emitted = _by_ticker(raw).applyInPandasWithState(update, ddl(_EMITTED), _MEMORY, "append", GroupStateTimeout.NoTimeout)
+    # Rows that are already outrun need no state, so they stay spread out as they came.
+    lanes = _screen(raw).selectExpr("*", "IF(outrun, string(spark_partition_id()), ticker) AS lane")
+    emitted = _with_state(lanes.groupBy("outrun", "lane"), update, _EMITTED, _MEMORY)
     restored = {
         "date": F.date_from_unix_date("day"),
         "volume": F.expr("IF(has_volume, volume, NULL)"),
@@ -86,16 +96,38 @@ def track_latest_rows(raw: DataFrame, window: int) -> DataFrame:
             state.update((*memory, filled.to_numpy().ravel().tolist()))
             yield filled.assign(ticker=key[0])
 
-    schema = ddl({**dict.fromkeys(names, "double"), "ticker": "string"})
-    emitted = _by_ticker(raw).applyInPandasWithState(
-        update, schema, f"{_MEMORY}, latest array<double>", "append", GroupStateTimeout.NoTimeout
-    )
+    tickers, schema = _screen(raw).where("NOT outrun").groupBy("ticker"), dict.fromkeys(names, "double")
+    emitted = _with_state(tickers, update, {**schema, "ticker": "string"}, f"{_MEMORY}, latest array<double>")
     return emitted.selectExpr("ticker", "date_from_unix_date(int(day)) AS date", *PRICE_FEATURES)
 
 
-def _by_ticker(raw: DataFrame):
+def _with_state(groups: GroupedData, update: Callable, emitted: Schema, memory: str) -> DataFrame:
+    return groups.applyInPandasWithState(update, ddl(emitted), memory, "append", GroupStateTimeout.NoTimeout)
+
+
+def _screen(raw: DataFrame) -> DataFrame:
+    """Mark as ``outrun`` the deliveries that an earlier one in the same Arrow batch already rules out.
+
+    This happens before the shuffle, so a ticker that floods the feed doesn't flood the task that holds its state.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tickers = batch["ticker"].dictionary_encode().indices.to_numpy().astype(np.int64)
+            order = np.lexsort((batch["bar_id"].to_numpy(), tickers))
+            # Each ticker's days are lifted above those of the one before, so one running maximum serves them all.
+            outrun = np.empty(len(batch), bool)
+            outrun[order] = ~_is_ahead(((tickers << 32) + batch["day"].to_numpy())[order], _Memory().last_day)
+            yield batch.append_column("outrun", pa.array(outrun))
+
     plain = {"day": F.unix_date("date"), "has_volume": F.isnotnull("volume"), "volume": F.expr("coalesce(volume, 0)")}
-    return dated_deliveries(raw).withColumns(plain).select("ticker", *_ARRIVED).groupBy("ticker")
+    rows = dated_deliveries(raw).withColumns(plain).selectExpr("ticker", *_ARRIVED)
+    return rows.mapInArrow(mark, ddl({"ticker": "string", **_ARRIVED, "outrun": "boolean"}))
+
+
+def _is_ahead(days: np.ndarray, last_day: int) -> np.ndarray:
+    """Which days are later than ``last_day`` and than all days before them."""
+    return days > np.maximum.accumulate(np.append(last_day, days[:-1]))
 
 
 def _sort_out(so_far: Columns | None, chunk: pd.DataFrame, last_day: int) -> tuple[Columns, Columns]:
@@ -107,8 +139,7 @@ def _sort_out(so_far: Columns | None, chunk: pd.DataFrame, last_day: int) -> tup
     if so_far is not None:
         rows = {name: np.concatenate([so_far[name], values]) for name, values in rows.items()}
     order = np.argsort(rows["bar_id"])
-    days = rows["day"][order]
-    ahead = days > np.maximum.accumulate(np.append(last_day, days[:-1]))
+    ahead = _is_ahead(rows["day"][order], last_day)
     return tuple({name: values[part] for name, values in rows.items()} for part in (order[ahead], order[~ahead]))
 
 
