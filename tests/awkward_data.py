@@ -23,7 +23,10 @@ WORDS = (
     *("gonna", "cannot", "Cannots", "wanna,", "awww!", "www", "http", "https://x.example/acme", "www.x\u00a0gain"),
     *('"quoted"', "a,b", "back\\slash", '\\"', "tab\tbed", "two\nlines", "cr\r\nlf", "lone\rcr", "\u2003", "NULL"),
 )
-NUMBERS = ("1.5", " 2 ", "310.0", "1.25e2", "+7", "-.5", "5.", "", "N/A", "1d", "2f", "inf", "NaN", "0x1F", "1e999", "1.2.3")
+NUMBERS = (
+    *("1.5", " 2 ", "310.0", "1.25e2", "+7", "-.5", "5."),
+    *("", "N/A", "1d", "2f", "inf", "NaN", "0x1F", "1e999", "1.2.3"),
+)
 STAMPS = ("{}", "{} 23:59:59", "{} 00:00:00+05:30", "{} 22:00:00-04:00", "{}T00:00:00", "{} 24:00:00", "2025-02-30", "")
 HEADERS = (
     "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits,Ticker",

@@ -39,7 +39,8 @@ def epoch(number: int) -> int:
 
 def arrow_table(schema: Schema | str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: Schema | str, rows: Iterable[dict | tuple]) -> DataFrame:

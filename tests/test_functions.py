@@ -35,7 +35,8 @@ def test_cleaning(spark):
 
 def test_any_stop_list_is_safe(spark):
     check(spark, "string", {"the dip": "the dip"}, lambda value: text.clean_text(value, []))
-    check(spark, "string", {"the dip it's": "the it s"}, lambda value: text.clean_text(value, ["it's", "\\", "", "dip"]))
+    odd_words = ["it's", "\\", "", "dip"]
+    check(spark, "string", {"the dip it's": "the it s"}, lambda value: text.clean_text(value, odd_words))
 
 
 def test_blank_text(spark):
@@ -66,7 +67,8 @@ def test_whole_numbers_are_exact(spark):
         "-9223372036854775808.000": -(2**63),
     }
     invalid = dict.fromkeys([None, "", "1.5", "31e-1", "1d", "9223372036854775808", "1e19", "1e-40", f"1.{'0' * 40}1"])
-    check(spark, "string", {**valid, **invalid, "1e99999999999": None}, numbers.parse_whole)
+    extreme = dict.fromkeys(["1e99999999999", "1e-99999999", "0x0p0", "1\n"])
+    check(spark, "string", {**valid, **invalid, **extreme}, numbers.parse_whole)
 
 
 def test_typed_numbers(spark):

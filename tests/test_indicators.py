@@ -92,7 +92,8 @@ def test_indicators_follow_their_definitions_across_gaps(spark):
 def test_a_flat_stretch_gives_exactly_its_price(spark):
     bars = frame(spark, SCHEMA, as_rows("A", np.full(25, 0.1), [1] * 25))
     settled = indicators.with_indicators(bars).where("bb_upper IS NOT NULL")
-    assert set(rows_of(settled, "sma_14", "ema_14", "bb_upper", "bb_lower", "macd", "rsi_14")) == {(*[0.1] * 4, 0, None)}
+    found = rows_of(settled, "sma_14", "ema_14", "bb_upper", "bb_lower", "macd", "rsi_14")
+    assert set(found) == {(0.1, 0.1, 0.1, 0.1, 0, None)}
 
 
 def test_an_unknown_volume_matters_only_on_a_move(spark):
@@ -103,9 +104,10 @@ def test_an_unknown_volume_matters_only_on_a_move(spark):
 
 def test_a_long_window(spark):
     closes, volumes = random_walk(260)
-    table = indicators.with_trailing(frame(spark, SCHEMA, as_rows("A", closes, volumes)), indicators.moving_average(200))
-    found = table.orderBy("date").toArrow()["sma_200"].to_numpy()
-    np.testing.assert_allclose(found, [closes[end - 200 : end].mean() if end >= 200 else np.nan for end in range(1, 261)])
+    bars = frame(spark, SCHEMA, as_rows("A", closes, volumes))
+    found = indicators.with_trailing(bars, indicators.moving_average(200)).orderBy("date").toArrow()["sma_200"]
+    expected = [closes[end - 200 : end].mean() if end >= 200 else np.nan for end in range(1, 261)]
+    np.testing.assert_allclose(found.to_numpy(), expected)
 
 
 @pytest.mark.parametrize("cut", [1, 2, 5, 150, 12_100])
@@ -131,8 +133,8 @@ def test_an_unknown_volume_reaches_all_later_blocks(spark):
 
 
 def test_series_can_have_several_keys_and_null_ones(spark):
-    rows = [(venue, name, step, price) for venue, name, price in [(None, "A", 1.0), ("X", "A", 2.0), ("X", None, 3.0)]
-            for step in range(300)]
+    prices = {(None, "A"): 1.0, ("X", "A"): 2.0, ("X", None): 3.0}
+    rows = [(*key, step, price) for key, price in prices.items() for step in range(300)]
     table = frame(spark, "venue string, name string, step int, price double", rows)
     smoothed = with_smoothing(table, "price", series=Series(("venue", "name"), "step"))
     assert set(rows_of(smoothed, "price", "ema")) == {(1, 1), (2, 2), (3, 3)}

@@ -35,7 +35,8 @@ def data_dir(spark, tmp_path_factory):
 def collected(data_dir):
     """DuckDB over the collected bars and posts only."""
     database = Database(data_dir)
-    for table, key, chosen in (("price_bars", "bar_id", PRICE_HISTORY_SQL), ("forum_posts", "post_id", COLLECTED_POSTS_SQL)):
+    feeds = (("price_bars", "bar_id", PRICE_HISTORY_SQL), ("forum_posts", "post_id", COLLECTED_POSTS_SQL))
+    for table, key, chosen in feeds:
         database.connection.sql(f"CREATE TABLE kept_{table} AS FROM {table} SEMI JOIN ({chosen}) USING ({key})")
         database.connection.sql(f"CREATE OR REPLACE VIEW {table} AS FROM kept_{table}")
     return database
@@ -74,6 +75,8 @@ def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshe
     for command in (
         "collect-prices {data} {out}/prices --as-of 2026-01-01",
         "collect-posts {data} {out}/posts --as-of 2026-01-01",
+        "ingest-quotes {data} {out}/quotes {out}/quarantine",
+        "train-tone {data} {out}/tone",
         "indicators {out}/prices {out}/indicators",
         "sentiment {out}/posts {data}/tone_lexicon.parquet {out}/cleaned {out}/sentiment",
         "panel {out}/indicators {out}/sentiment {out}/panel",
@@ -92,7 +95,11 @@ def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshe
 
 
 def test_collection_goes_by_exchange_days_and_reports_missing_tickers(spark, tmp_path, caplog):
-    rows = [delivery(1, "A", 0, 1.0, utc_offset=-60), delivery(2, "A", 9, 1.0, utc_offset=-60), delivery(3, "B", 9, 1.0)]
+    rows = [
+        delivery(1, "A", 0, 1.0, utc_offset=-60),
+        delivery(2, "A", 9, 1.0, utc_offset=-60),
+        delivery(3, "B", 9, 1.0),
+    ]
     with caplog.at_level(logging.INFO, "tickertone"):
         result = collect_prices(frame(spark, PRICE_BARS, rows), ["A", "B", "C"], day(9), str(tmp_path), lookback_days=9)
     assert rows_of(result.bars, "bar_id", "bar_stamp") == [(2, "2024-01-09 23:00:00-01:00")]
@@ -115,7 +122,9 @@ def test_the_panel_drops_repeated_keys_and_is_stored_in_order(spark, tmp_path):
 )
 def test_a_report_skips_what_the_panel_lacks(spark, tmp_path, measure, subjects):
     rows = [("A", day(number), 3.0 + 2 * number, number) for number in range(5)]
-    tables = write_report(spark, frame(spark, f"ticker string, date date, close double, {measure} int", rows), str(tmp_path))
+    panel = frame(spark, f"ticker string, date date, close double, {measure} int", rows)
+    tables = write_report(spark, panel, str(tmp_path))
     assert set(tables) == {"columns", "statistics", "correlations", "daily_means", *subjects}
     trends = rows_of(report_figures(tables).where("section = 'trend'"), "item", "stat", "value")
-    assert trends == ([(measure, "intercept", pytest.approx(3)), (measure, "slope", pytest.approx(2))] if subjects else [])
+    line = [(measure, "intercept", pytest.approx(3)), (measure, "slope", pytest.approx(2))]
+    assert trends == (line if subjects else [])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, day, frame, post, rows_of
 from tickertone.operators.asof import asof_join
-from tickertone.operators.dedup import keep_first, keep_last
 from tickertone.operators.keywords import search_posts
 from tickertone.operators.ranking import top_per_group, with_position
+from tickertone.operators.rows import keep_first, keep_last
 from tickertone.operators.sentiment import first_channel, pool_channels
 from tickertone.schemas import DAILY_SENTIMENT, FORUM_POSTS
 
@@ -83,6 +83,7 @@ def test_search_limits_after_it_filters(spark):
         post(5, 9, title="acmeish", body="ac me"),
         post(6, 9, channel="Stocks", title="acme"),
     ]
-    channels, keywords = frame(spark, "channel string", [("stocks",)]), frame(spark, "keyword string", [("Acme",), (None,)])
+    channels = frame(spark, "channel string", [("stocks",)])
+    keywords = frame(spark, "keyword string", [("Acme",), (None,)])
     found = search_posts(frame(spark, FORUM_POSTS, posts), channels, keywords, day(1), limit=2)
     assert rows_of(found, "post_id") == [(3,), (4,)]

@@ -41,7 +41,8 @@ def test_latest_windows_and_skipped_tickers(histories):
 
 
 def samples_of(spark, count):
-    return spark.range(count).selectExpr("IF(id % 3 = 0, 'hot', string(id % 5)) AS ticker", "DATE '2000-01-01' + int(id) AS date")
+    ticker = "IF(id % 3 = 0, 'hot', string(id % 5)) AS ticker"
+    return spark.range(count).selectExpr(ticker, "DATE '2000-01-01' + int(id) AS date")
 
 
 @pytest.mark.parametrize(
@@ -50,7 +51,8 @@ def samples_of(spark, count):
 )
 def test_split_sizes_are_exact_even_if_hashes_collide(spark, count, draw_bits, sizes):
     samples = samples_of(spark, count)
-    found = Counter(row[0] for row in samples.select(random_split(samples, samples.columns, draw_bits=draw_bits)).collect())
+    split = random_split(samples, samples.columns, draw_bits=draw_bits)
+    found = Counter(row[0] for row in samples.select(split).collect())
     assert (found["train"], found["validation"], found["test"]) == sizes
 
 

@@ -17,7 +17,7 @@ def test_the_gradient_matches_finite_differences():
     inputs, targets = random.normal(size=(9, 6)), random.normal(size=9) * 2
     gradient = np.empty_like(parameters)
     layers, gradients = layers_of(Network(SIZES, parameters)), layers_of(Network(SIZES, gradient))
-    total = network.backpropagate(layers, gradients, inputs, targets)
+    total = network.huber_total(network.backpropagate(layers, gradients, inputs, targets))
 
     def mean_loss(at):
         errors = abs(predict(Network(SIZES, at), inputs) - targets)

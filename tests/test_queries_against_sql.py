@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL must return exactly that, on sample data and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_data import write_awkward_tables
@@ -115,8 +117,21 @@ def database(request, spark, sample_dir, tmp_path_factory):
     return Database(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, database):
+    """The selected queries, run a few at a time: on data this small, one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query):
+        return query(spark, database.data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(case["query"] for case in cases)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, database, query):
+def test_query_equals_its_sql(database, results, query):
     expected = database.run(STATEMENTS[query])
     assert expected.num_rows
-    assert_same_rows(query(spark, database.data_dir), expected, TOLERANCES.get(query, 1e-9))
+    assert_same_rows(results[query].result(), expected, TOLERANCES.get(query, 1e-9))

@@ -108,10 +108,10 @@ class TestVersionedTable:
         assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
     def test_a_replayed_version_appends_nothing(self, spark, rows, tmp_path):
-        log = VersionedTable(spark, str(tmp_path), self.schema)
+        log = VersionedTable(spark, str(tmp_path), self.schema, ["key"], append_only=True)
         for version in (0, 1, 1):
-            log.commit(rows((1, "a")), version)
-        assert log.read().count() == 2
+            log.commit(rows((version, "a")), version)
+        assert rows_of(log.read()) == [(0, "a"), (1, "a")]
 
     def test_many_changes_are_folded_into_one_folder(self, table, rows):
         for version in range(4):

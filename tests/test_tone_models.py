@@ -51,7 +51,7 @@ def test_a_learnt_model_is_right_on_held_out_comments(spark, tmp_path):
 
 def test_any_classifier_can_stand_in_for_the_lexicon(spark):
     def load():
-        return lambda texts: [{"tokens": len(text), "truncated": False, "logits": [0, len(text), 4.5]} for text in texts]
+        return lambda texts: [{"tokens": n, "truncated": False, "logits": [0, n, 4.5]} for n in map(len, texts)]
 
     texts = frame(spark, "place int, text string", enumerate(["A rally!", None, "the dip", "it is", "Big rally"]))
     scored = Scorer(PretrainedModel(load, batch_size=2)).score_texts(texts.coalesce(1), "text")
@@ -65,7 +65,8 @@ def test_any_classifier_can_stand_in_for_the_lexicon(spark):
 
 
 def test_a_language_model_gets_padded_and_truncated_input():
-    tokenizer = Tokenizer(models.WordPiece({"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "gain": 3, "##s": 4}, unk_token="[UNK]"))
+    vocabulary = {"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "gain": 3, "##s": 4}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.post_processor = processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 2)])
     feeds = []

@@ -1,4 +1,4 @@
-"""The batch jobs as commands. Inputs may be Parquet tables or headed CSV; DATA is a folder of the input tables."""
+"""The jobs as commands. Inputs may be Parquet tables or headed CSV; DATA is a folder of the input tables."""
 
 import argparse
 import datetime as dt
@@ -44,6 +44,11 @@ def _collect_posts(spark: SparkSession, args: argparse.Namespace) -> None:
     collect.collect_posts(*feeds, channels, keywords, lookback_start(args.as_of), args.output, args.limit)
 
 
+def _ingest_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the downloaded price files into one typed table, setting bad lines aside."""
+    collect.ingest_quotes(read_input(spark, args.data, "quote_files"), args.output, args.quarantine)
+
+
 def _indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the ten technical indicators to daily bars."""
     prices.add_indicators(spark, args.bars, args.output)
@@ -58,6 +63,12 @@ def _sentiment(spark: SparkSession, args: argparse.Namespace) -> None:
     sentiment.summarize_posts(spark, args.posts, args.output, args.cleaned, Scorer(model), args.comments)
 
 
+def _train_tone(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn a tone lexicon from the hand-labelled comments, and store it under OUTPUT/model."""
+    comments, labels = (read_input(spark, args.data, name) for name in ("forum_comments", "tone_labels"))
+    sentiment.train_tone_model(comments, labels, args.output, seed=args.seed)
+
+
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join indicators and daily sentiment into the panel."""
     panel.build_panel(spark, args.indicators, args.sentiment, args.output)
@@ -92,8 +103,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     "collect-prices": (_collect_prices, "data output --as-of --tickers"),
     "collect-posts": (_collect_posts, "data output --as-of --channels --keywords --limit"),
+    "ingest-quotes": (_ingest_quotes, "data output quarantine"),
     "indicators": (_indicators, "bars output"),
     "sentiment": (_sentiment, "posts model cleaned output --comments"),
+    "train-tone": (_train_tone, "data output --seed"),
     "panel": (_panel, "indicators sentiment output"),
     "report": (_report, "panel output"),
     "charts": (_charts, "panel output"),

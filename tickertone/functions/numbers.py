@@ -5,9 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sign, whole digits, fraction digits and exponent. A plain cast would also take "1d", "2.5f" and "NaN".
-_DECIMAL = r"\A *[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
-
 
 def finite_or_null(value: Column) -> Column:
     """Null for NaN and the infinities. Spark ranks NaN above every number, so it would count as a price rise."""
@@ -16,19 +13,20 @@ def finite_or_null(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal, with optional sign and exponent, as a double."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    value = text.try_cast("double")
+    # The cast alone would also take "1d", "2.5f" and hexadecimal numbers.
+    return F.when((value > -math.inf) & (value < math.inf) & ~text.rlike("[^0-9.eE +-]"), value)
 
 
 def parse_whole(text: Column) -> Column:
     """A decimal that is exactly a 64-bit integer, such as ``310``, ``310.0`` or ``3.1e2``."""
-    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    before_point = F.length(whole) + F.when(exponent != "", exponent.try_cast("double")).otherwise(0)
+    nearest = text.try_cast("decimal(19, 0)").try_cast("bigint")
+    # A double can't tell beyond 15 digits. A number is whole if the nearest integer has the same significant digits.
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     return (
-        F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("bigint"))
-        .when(~text.rlike(_DECIMAL), None)
-        .when(significant == 0, 0)
-        .when(significant <= before_point, text.try_cast("decimal(19, 0)").try_cast("bigint"))
+        F.when(text.rlike(r"\A\d+\z"), text.try_cast("bigint"))
+        .when(parse_decimal(text) != 0, F.when(F.btrim(nearest.cast("string"), F.lit("-0")) == digits, nearest))
+        .when(text.rlike(r"\A *[+-]?(0+\.?0*|\.0+)([eE][+-]?\d+)? *\z"), 0)
     )
 
 

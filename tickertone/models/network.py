@@ -53,7 +53,9 @@ def flat_windows(rows: np.ndarray, window: int) -> np.ndarray:
 def _activations(layers: list, inputs: np.ndarray) -> list[np.ndarray]:
     values = [inputs]
     for weights, bias in layers[:-1]:
-        values.append(np.maximum(values[-1] @ weights.T + bias, 0))
+        hidden = values[-1] @ weights.T
+        hidden += bias
+        values.append(np.maximum(hidden, 0, out=hidden))
     weights, bias = layers[-1]
     return [*values, values[-1] @ weights.T + bias]
 
@@ -70,8 +72,8 @@ def huber_total(errors: np.ndarray) -> float:
     return float(capped @ (np.abs(errors) - capped / 2))
 
 
-def backpropagate(layers: list, gradients: list, inputs: np.ndarray, targets: np.ndarray) -> float:
-    """Write the gradient of a batch's mean Huber loss into ``gradients``, and return its total loss."""
+def backpropagate(layers: list, gradients: list, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Write the gradient of a batch's mean Huber loss into ``gradients``, and return its errors."""
     *seen, outputs = _activations(layers, inputs)
     errors = outputs[:, 0] - targets
     slope = errors.clip(-HUBER_DELTA, HUBER_DELTA)[:, None] / len(errors)
@@ -80,7 +82,7 @@ def backpropagate(layers: list, gradients: list, inputs: np.ndarray, targets: np
         slope.sum(axis=0, out=gradients[depth][1])
         if depth:
             slope = (slope @ layers[depth][0]) * (seen[depth] > 0)
-    return huber_total(errors)
+    return errors
 
 
 def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:

@@ -34,16 +34,19 @@ class PretrainedModel:
     def from_folder(cls, spark: SparkSession, folder: str, max_tokens: int = MAX_TOKENS) -> "PretrainedModel":
         """Use the ``model.onnx``, ``tokenizer.json`` and ``config.json`` (for ``id2label``) of a shared folder.
 
-        Spark copies the folder to each executor once, under its own name, so two models need different folder names.
+        Executors read a mounted folder in place. From any other file system Spark copies it to each of them once,
+        under its own name, so two models need different folder names.
         """
         folder = folder.rstrip("/")
         labels = json.loads(Location(spark, f"{folder}/config.json").read_bytes())["id2label"]
         places = {label.capitalize(): int(place) for place, label in labels.items()}
         if sorted(places) != sorted(TONES):
             raise ValueError(f"Expected a model with the classes {TONES}, found {sorted(places)}.")
-        spark.sparkContext.addFile(folder, recursive=True)
+        mounted = Location(spark, folder).mounted_path()
+        if not mounted:
+            spark.sparkContext.addFile(folder, recursive=True)
         name, order = folder.rsplit("/", 1)[-1], [places[tone] for tone in TONES]
-        return cls(lambda: _load_onnx(SparkFiles.get(name), order, max_tokens))
+        return cls(lambda: _load_onnx(mounted or SparkFiles.get(name), order, max_tokens))
 
     def logits(self, texts: DataFrame) -> DataFrame:
         load, batch_size = self.load, self.batch_size

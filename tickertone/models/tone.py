@@ -95,9 +95,7 @@ class LexiconModel:
         vocabulary, words, texts = counts.selectExpr(
             "count(token)", total("token IS NOT NULL"), total("token IS NULL")
         ).first()
-        weights = {
-            name: F.rint(F.log((F.col(name) + smoothing) / (size + smoothing * vocabulary)) / _WEIGHT_STEP) * _WEIGHT_STEP
-            for name, size in zip(_WEIGHTS, words)
-        }
+        shares = ((F.col(name) + smoothing) / (size + smoothing * vocabulary) for name, size in zip(_WEIGHTS, words))
+        weights = {name: F.rint(F.log(share) / _WEIGHT_STEP) * _WEIGHT_STEP for name, share in zip(_WEIGHTS, shares)}
         priors = np.log((np.array(texts) + 1) / (sum(texts) + len(TONES)))
         return cls(counts.where("token IS NOT NULL").withColumns(weights), tuple(priors.tolist()))

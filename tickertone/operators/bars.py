@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import exchange_time, format_stamp, utc_day
 from tickertone.functions.numbers import finite_or_null
-from tickertone.operators.dedup import keep_first, keep_last
+from tickertone.operators.rows import keep_first, keep_last
 from tickertone.operators.series import forward_fill
 from tickertone.schemas import BAR_KEY, BAR_VALUES, COLLECTED_BARS
 

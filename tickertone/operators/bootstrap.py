@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.statistics import least_squares, mean
 from tickertone.operators.series import as_matrix
+from tickertone.schemas import ddl
 from tickertone.workspace import materialize
 
 RESAMPLES = 1000
@@ -51,6 +52,7 @@ def daily_mean_band(
 
     # An explicit partition count, because the work per byte is far above what adaptive execution assumes.
     tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    added_up = "reduce(slice(strata, 2, size(strata)), strata[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
     totals = (
         rows.join(days, "date")
         .withColumn("stratum", F.expr(f"pmod(xxhash64({seed}L, ticker), ceil(n / {stratum_rows}))"))
@@ -60,8 +62,7 @@ def daily_mean_band(
         .withColumn("sums", resampled_sums(F.expr(f"xxhash64({seed}L, date, stratum)"), "members"))
         .groupBy(*days.columns)
         .agg(F.expr("sort_array(collect_list(struct(stratum, sums))).sums AS strata"))
-        .withColumn("total", F.expr("reduce(slice(strata, 2, size(strata)), strata[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"))
-        .withColumn("total", F.sort_array("total"))
+        .withColumn("total", F.sort_array(F.expr(added_up)))
     )
 
     def percentile(fraction: float) -> str:
@@ -100,7 +101,21 @@ def trend_band(
     """
     rows = materialize(panel.selectExpr(f"xxhash64({seed}L, ticker, date) AS row_key", "close", *measures), "pairs")
     fits = rows.select(F.array(*(_fit(name) for name in measures)).alias("fits")).selectExpr("inline(fits)").toArrow()
-    centres = as_matrix(fits, ["mean_x", "mean_y"])
+    lines = F.broadcast(panel.sparkSession.createDataFrame(fits).where("slope IS NOT NULL"))
+    return (
+        _refit_lines(rows, measures, as_matrix(fits, ["mean_x", "mean_y"]), resamples)
+        .join(lines, "measure")
+        .withColumn("grid_pos", F.expr(f"explode(sequence(0, {points - 1}))"))
+        .withColumn("x", F.expr(f"low_x + (high_x - low_x) * (grid_pos / {points - 1})"))
+        .withColumn("refitted", F.expr("mean_y + shift_y + new_slope * (x - mean_x - shift_x)"))
+        .groupBy("measure", "grid_pos", "x", F.expr("intercept + slope * x").alias("fitted"))
+        .agg(F.percentile("refitted", [(1 - level) / 2, (1 + level) / 2]).alias("band"))
+        .selectExpr("measure", "grid_pos", "x", "fitted", "band[0] AS band_low", "band[1] AS band_high")
+    )
+
+
+def _refit_lines(rows: DataFrame, measures: Sequence[str], centres: np.ndarray, resamples: int) -> DataFrame:
+    """Per measure and resample in which it varies: the line's slope, and how far the means move from ``centres``."""
 
     def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _poisson_table()
@@ -111,28 +126,20 @@ def trend_band(
             terms = np.stack([np.ones_like(x), x, y, x * x, x * y], axis=2)
             terms[np.isnan(x + y)] = 0
             keys, terms = batch["row_key"].to_numpy().view(np.uint64), terms.reshape(len(batch), -1)
-            for start in range(0, len(batch), step):
-                sums += counts.take(_random_words(keys[start : start + step], resamples)).T @ terms[start : start + step]
+            for part in (slice(start, start + step) for start in range(0, len(batch), step)):
+                sums += counts.take(_random_words(keys[part], resamples)).T @ terms[part]
         labels = [pa.array(list(measures) * resamples), np.repeat(np.arange(resamples), len(measures))]
         columns = sums.reshape(-1, len(_LINE_SUMS)).T
         yield pa.RecordBatch.from_arrays([*labels, *columns], ["measure", "resample", *_LINE_SUMS])
 
-    refits = (
-        rows.mapInArrow(weighted_sums, "measure string, resample bigint, " + ", ".join(f"{s} double" for s in _LINE_SUMS))
+    schema = ddl({"measure": "string", "resample": "bigint", **dict.fromkeys(_LINE_SUMS, "double")})
+    return (
+        rows.mapInArrow(weighted_sums, schema)
         .groupBy("measure", "resample")
         .agg(*(F.expr(f"try_divide(sum({name}), sum(weight)) AS {name}") for name in _LINE_SUMS[1:]))
         .where("xx - x * x > 1e-12 * xx")
         .selectExpr("measure", "x AS shift_x", "y AS shift_y", "(xy - x * y) / (xx - x * x) AS new_slope")
     )
-    return (
-        refits.join(F.broadcast(panel.sparkSession.createDataFrame(fits).where("slope IS NOT NULL")), "measure")
-        .withColumn("grid_pos", F.expr(f"explode(sequence(0, {points - 1}))"))
-        .withColumn("x", F.expr(f"low_x + (high_x - low_x) * (grid_pos / {points - 1})"))
-        .withColumn("refitted", F.expr("mean_y + shift_y + new_slope * (x - mean_x - shift_x)"))
-        .groupBy("measure", "grid_pos", "x", F.expr("intercept + slope * x").alias("fitted"))
-        .agg(F.percentile("refitted", [(1 - level) / 2, (1 + level) / 2]).alias("band"))
-        .selectExpr("measure", "grid_pos", "x", "fitted", "band[0] AS band_low", "band[1] AS band_high")
-    )
 
 
 def _fit(measure: str) -> Column:

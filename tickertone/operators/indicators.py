@@ -39,7 +39,7 @@ def _total(terms: Iterable[str]) -> str:
 
 
 def _distances(rows: int) -> list[str]:
-    """Prices measured from the newest, so that a flat stretch gives exactly that price and sums of squares don't cancel."""
+    """Prices measured from the newest, so a flat stretch gives exactly that price and squares don't cancel."""
     return [f"(back_{back} - back_0)" for back in range(rows)]
 
 
@@ -76,7 +76,9 @@ def relative_strength(rows: int = STRENGTH_ROWS) -> Trailing:
     return Trailing(rows, {f"rsi_{rows}": f"{share} * IF(rows_so_far >= {rows}, 100D, NULL)"})
 
 
-def with_trailing(bars: DataFrame, *indicators: Trailing, price: str = "close", series: Series = BY_TICKER) -> DataFrame:
+def with_trailing(
+    bars: DataFrame, *indicators: Trailing, price: str = "close", series: Series = BY_TICKER
+) -> DataFrame:
     """Add the columns of any number of trailing indicators, which share one window pass."""
     depth = max(indicator.depth for indicator in indicators)
     lagged = bars.selectExpr(

@@ -39,7 +39,7 @@ def matching_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def search_posts(raw: DataFrame, channels: DataFrame, keywords: DataFrame, start: dt.date, limit: int) -> DataFrame:
-    """The newest ``limit`` posts of each listed channel that hold a keyword and date from ``start`` or later."""
-    candidates = raw.where(F.col("created_utc") >= day_to_epoch(start)).join(channels, "channel", "left_semi")
-    newest = newest_per_channel(matching_posts(distinct_posts(candidates), keywords), limit)
-    return distinct_posts(candidates.join(newest.select("post_id"), "post_id", "left_semi"))
+    """The ids of each listed channel's newest ``limit`` posts that hold a keyword and date from ``start`` or later."""
+    recent = distinct_posts(raw.where(F.col("created_utc") >= day_to_epoch(start)))
+    matches = matching_posts(recent.join(channels, "channel", "left_semi"), keywords)
+    return newest_per_channel(matches, limit).select("post_id")

@@ -9,10 +9,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.indicators import LEAD_IN_ROWS, RUNNING_STATE, continue_indicators, with_window_indicators
+from tickertone.operators.indicators import LEAD_IN_ROWS, RUNNING_STATE, continue_indicators
 from tickertone.operators.ranking import with_position
 from tickertone.operators.series import Series
 from tickertone.operators.smoothing import Smoothed, smooth
@@ -30,7 +31,7 @@ def single_series_indicators(bars: DataFrame, order: Sequence[str], block_rows:
     """Treat all bars as one series in ``order`` and add ``row_no`` and the ten indicators."""
     numbered, count = with_position(bars, order)
     if block_rows is None:
-        share = count // (4 * bars.sparkSession.sparkContext.defaultParallelism)
+        share = count // (16 * bars.sparkSession.sparkContext.defaultParallelism)
         block_rows = min(max(share, SMALLEST_BLOCK), LARGEST_BLOCK)
     if block_rows < LEAD_IN_ROWS:
         raise ValueError(f"A block needs at least {LEAD_IN_ROWS} rows.")
@@ -39,9 +40,8 @@ def single_series_indicators(bars: DataFrame, order: Sequence[str], block_rows:
         f"(row_no - 1) % {block_rows} >= {block_rows - LEAD_IN_ROWS} AND block < {(count - 1) // block_rows}"
     ).selectExpr("block + 1 AS block", "row_no", "close", "0L AS volume")
     starting_states = (
-        with_window_indicators(blocks.select(*lead_in.columns).union(lead_in), _BY_BLOCK)
-        .where(f"row_no > block * {block_rows}")
-        .select("block", "row_no", "close", "obv")
+        blocks.select(*lead_in.columns)
+        .union(lead_in.where(f"row_no = block * {block_rows}"))
         .groupBy("block")
         .applyInArrow(_summarize_block, _SUMMARY)
         .repartition(1)
@@ -52,7 +52,7 @@ def single_series_indicators(bars: DataFrame, order: Sequence[str], block_rows:
 
 
 def _summarize_block(block: pa.Table) -> pa.Table:
-    """What a block does to the running state.
+    """What a block does to the running state. Every block but the first comes with the row before it.
 
     How its first close is weighed depends on the nulls before the block, so that close is passed on as it is. The
     rest is affine in the levels: the last row of ``transition`` is where zero levels end up, and each other row is
@@ -60,6 +60,10 @@ def _summarize_block(block: pa.Table) -> pa.Table:
     """
     block = block.sort_by("row_no")
     closes = block["close"].to_numpy()
+    directions = np.sign(np.nan_to_num(np.diff(closes))).astype(np.int64)
+    moved = pc.multiply_checked(block["volume"][1:], directions).filter(directions != 0)
+    if block["block"][0].as_py():
+        closes = closes[1:]
     present = np.flatnonzero(~np.isnan(closes))
     nulls = present[0] if len(present) else len(closes) - 1
     rest = closes[nulls + 1 :]
@@ -72,7 +76,7 @@ def _summarize_block(block: pa.Table) -> pa.Table:
             "first_close": [closes[nulls]],
             "transition": [np.array([*remains, reached])[:, :_LEVELS].ravel()],
             "gap": [reached.gap],
-            "obv": block["obv"][-1:],
+            "obv": pa.array([pc.sum(moved, skip_nulls=False, min_count=0)], pa.int64()),
         }
     )
 

@@ -12,19 +12,22 @@ from tickertone.operators.series import forward_fill, in_series_order
 from tickertone.schemas import BAR_KEY, PANEL
 
 
-def join_sentiment(bars: DataFrame, sentiment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def join_sentiment(
+    bars: DataFrame, sentiment: DataFrame, by: Sequence[str] = (), dates_of: DataFrame | None = None
+) -> DataFrame:
     """Give each bar the latest sentiment row on or before its date, with its ``sentiment_date`` and ``age_days``.
 
     ``sentiment`` has one row per date, which all tickers share, or one per ``by`` key and date.
     """
-    joined = asof_join(bars, _dated(sentiment), F.col("date"), "sentiment_date", by)
-    return joined.withColumn("age_days", F.datediff("date", "sentiment_date"))
+    known = sentiment.withColumnRenamed("date", "sentiment_date")
+    joined = asof_join(bars, known, F.col("date"), "sentiment_date", by, dates_of)
+    return joined.selectExpr("*", "datediff(date, sentiment_date) AS age_days")
 
 
 def join_sentiment_before_session(sessions: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Give each session bar the latest sentiment of a UTC day that was over when its trading day began."""
     known_until = last_day_before_session(F.col("trade_date"), F.col("utc_offset"))
-    return asof_join(sessions, _dated(sentiment), known_until, "sentiment_date")
+    return asof_join(sessions, sentiment.withColumnRenamed("date", "sentiment_date"), known_until, "sentiment_date")
 
 
 def merge_panel(bars: DataFrame, sentiment: DataFrame, ordered: bool = False) -> DataFrame:
@@ -32,8 +35,8 @@ def merge_panel(bars: DataFrame, sentiment: DataFrame, ordered: bool = False) ->
 
     With ``ordered``, the shuffle that filling needs anyway also puts the whole result in ticker and date order.
     """
-    joined = join_sentiment(bars, sentiment).drop("sentiment_date", "age_days")
-    return forward_fill(in_series_order(joined) if ordered else joined)
+    joined = join_sentiment(in_series_order(bars) if ordered else bars.repartition("ticker"), sentiment, dates_of=bars)
+    return forward_fill(joined.drop("sentiment_date", "age_days"))
 
 
 def panel_from_bars(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
@@ -46,8 +49,4 @@ def panel_from_bars(bars: DataFrame, sentiment: DataFrame) -> DataFrame:
     values = [name for name in windowed.columns if name not in BAR_KEY]
     filled = forward_fill(windowed.selectExpr("*", "close AS unfilled_close"), values)
     indicators = with_exponential_indicators(filled, "unfilled_close")
-    return asof_join(indicators, _dated(sentiment), F.col("date"), "sentiment_date", dates_of=bars).selectExpr(*PANEL)
-
-
-def _dated(sentiment: DataFrame) -> DataFrame:
-    return sentiment.withColumnRenamed("date", "sentiment_date")
+    return join_sentiment(indicators, sentiment, dates_of=bars).selectExpr(*PANEL)

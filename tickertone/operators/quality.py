@@ -1,8 +1,5 @@
 """Health checks of the raw feeds and of the join between them."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +7,7 @@ from tickertone.functions.dates import epoch_to_day, utc_day
 from tickertone.functions.numbers import finite_or_null
 from tickertone.operators.bars import daily_bars, dated_deliveries, first_deliveries
 from tickertone.operators.panel import join_sentiment
+from tickertone.operators.rows import union_all
 from tickertone.operators.series import BY_TICKER
 from tickertone.operators.threads import distinct_posts
 
@@ -19,11 +17,6 @@ LATE_AFTER_HOURS = 48
 _SKETCH_BITS = 14
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
-    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
-
-
 def bar_quality(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per ticker: repeated and conflicting days, and rows with gaps, impossible ranges, no volume or a late arrival."""
     faults = {

@@ -1,10 +1,11 @@
-"""One row per key, chosen by an explicit order.
+"""Stacking tables, and choosing one row per key by an explicit order.
 
-These are aggregations rather than windows, so each task reduces its own rows before the shuffle and a key that is
+Choosing is an aggregation rather than a window, so each task reduces its own rows before the shuffle and a key that is
 repeated a billion times costs no more than any other.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 from tickertone.schemas import quoted
 
 
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """The whole row that is lowest in ``order`` for each key, plus any ``totals`` over all the key's rows.
 

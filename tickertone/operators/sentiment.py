@@ -18,7 +18,7 @@ from tickertone.functions.tone import (
     top_label,
 )
 from tickertone.models.tone import ToneModel
-from tickertone.operators.dedup import keep_first
+from tickertone.operators.rows import keep_first
 from tickertone.operators.threads import thread_heads, thread_texts, top_level_comments
 
 

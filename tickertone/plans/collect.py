@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.functions.dates import LOOKBACK_DAYS, lookback_start
 from tickertone.operators.bars import price_history
 from tickertone.operators.keywords import search_posts
-from tickertone.operators.threads import attach_comments
+from tickertone.operators.threads import attach_comments, distinct_posts
 from tickertone.plans.checks import require_same_count
 from tickertone.schemas import COLLECTED_BARS, COLLECTED_POSTS
 from tickertone.sources.csv import read_csv, write_csv
@@ -67,10 +67,11 @@ def collect_posts(
     """Overwrite ``output`` with each channel's newest posts that hold a keyword, and their comments, as CSV."""
     spark = posts.sparkSession
     listed, wanted = _name_table(spark, channels, "channel"), _name_table(spark, keywords, "keyword")
-    chosen = materialize(search_posts(posts, listed, wanted, start, limit), "chosen-posts")
-    their_comments = comments.join(chosen.select("post_id"), "post_id", "left_semi")
+    ids = materialize(search_posts(posts, listed, wanted, start, limit), "chosen-posts")
+    chosen, their_comments = (rows.join(ids, "post_id", "left_semi") for rows in (posts, comments))
+    threads = attach_comments(distinct_posts(chosen), their_comments)
     # Kept as a table too, because CSV can't tell an empty text from a missing one.
-    collected = materialize(attach_comments(chosen, their_comments).select(*COLLECTED_POSTS), "collected-posts")
+    collected = materialize(threads.select(*COLLECTED_POSTS), "collected-posts")
     _, count = run_together(spark, lambda: write_csv(collected, output), collected.count)
     log.info("Saved %d posts to %s.", count, output)
     return collected

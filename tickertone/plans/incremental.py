@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.bars import dated_deliveries, first_deliveries, latest_deliveries
-from tickertone.operators.dedup import keep_first, keep_last
 from tickertone.operators.indicators import LEAD_IN_ROWS, RUNNING_STATE, continue_indicators, with_indicators
 from tickertone.operators.ranking import top_per_group
+from tickertone.operators.rows import keep_first, keep_last
 from tickertone.operators.sentiment import Scorer, label_posts, summarize_sentiment
 from tickertone.operators.threads import distinct_posts
 from tickertone.schemas import BAR_KEY, BAR_VALUES, DAILY_SENTIMENT, DELIVERIES, INDICATOR_VALUES
-from tickertone.sources.quotes import REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
+from tickertone.sources.quotes import LINE_KEY, REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
 from tickertone.sources.versioned import VersionedTable
 from tickertone.workspace import cached, materialize
 
@@ -49,7 +49,7 @@ class DownloadedBars:
     def __init__(self, spark: SparkSession, folder: str):
         schema = {**BAR_KEY, **BAR_VALUES, "file_id": "bigint", "action": "string"}
         self.table = VersionedTable(spark, f"{folder}/bars", schema, _KEY)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", REJECTED_LINES, ["file_id", "line_no"])
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", REJECTED_LINES, LINE_KEY)
 
     def load(self, bars: DataFrame) -> None:
         self.table.replace(bars.selectExpr("*", "bigint(NULL) AS file_id", "'kept' AS action"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators.dedup import keep_first
 from tickertone.operators.panel import merge_panel
+from tickertone.operators.rows import keep_first
 from tickertone.plans.checks import require_same_count
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
 from tickertone.sources.tables import Source, conform, open_source, with_arrival_order, write_table
@@ -22,7 +22,8 @@ def build_panel(spark: SparkSession, indicators: Source, sentiment: Source, outp
         bars = keep_first(with_arrival_order(bars, "arrival"), [*BAR_KEY], ["arrival"]).drop("arrival")
     first_channels = keep_first(with_arrival_order(days, "arrival"), ["date"], ["channel", "arrival"]).drop("arrival")
     panel = write_table(merge_panel(bars, first_channels, ordered=True).selectExpr(*PANEL), output)
-    stored, _ = run_together(spark, panel.count, lambda: report_names(panel.select("ticker").distinct(), "Tickers found"))
+    tickers = panel.select("ticker").distinct()
+    stored, _ = run_together(spark, panel.count, lambda: report_names(tickers, "Tickers found"))
     require_same_count(keys, stored, "the sentiment join")
     return panel
 

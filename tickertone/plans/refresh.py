@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import lookback_start
 from tickertone.models.training import USUAL_TRAINING, Training
-from tickertone.operators.dedup import keep_last
+from tickertone.operators.rows import keep_last
 from tickertone.operators.sentiment import Scorer
 from tickertone.operators.sequences import complete_rows
 from tickertone.plans.collect import collect_posts, collect_prices

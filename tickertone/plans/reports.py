@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.correlation import correlation_matrix
 from tickertone.operators.profile import QUARTILES, describe, missing_report
-from tickertone.operators.quality import union_all
+from tickertone.operators.rows import union_all
 from tickertone.operators.trends import (
     CORRELATED,
     TREND_MEASURES,
@@ -32,9 +32,9 @@ def write_report(spark: SparkSession, source: Source, folder: str) -> dict[str,
     columns = set(panel.columns)
     subjects: dict[str, Callable[[DataFrame], DataFrame]] = {"statistics": describe, "correlations": correlation_matrix}
     if "date" in columns:
-        subjects["daily_means"] = lambda rows: _by_date(daily_means(rows))
+        subjects["daily_means"] = lambda rows: daily_means(rows).orderBy("date")
     if {"ticker", "date", "close"} <= columns and columns & set(CORRELATED):
-        subjects["rolling_correlations"] = lambda rows: _by_date(mean_rolling_correlations(rows))
+        subjects["rolling_correlations"] = lambda rows: mean_rolling_correlations(rows).orderBy("date")
     if "close" in columns and columns & set(TREND_MEASURES):
         subjects["trends"] = trend_lines
 
@@ -78,12 +78,7 @@ def report_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_chart_series(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Store the daily sentiment series and its two overlays with the close under ``folder``, and return the first."""
-    means = write_table(_by_date(daily_means(read_panel(spark, source))), f"{folder}/sentiment_summary")
-    overlays = (partial(write_table, _by_date(overlay(means, name)), f"{folder}/overlay_{name}") for name in CORRELATED)
-    run_together(spark, *overlays)
+    means = write_table(daily_means(read_panel(spark, source)).orderBy("date"), f"{folder}/sentiment_summary")
+    overlays = {f"{folder}/overlay_{name}": overlay(means, name).orderBy("date") for name in CORRELATED}
+    run_together(spark, *(partial(write_table, series, path) for path, series in overlays.items()))
     return means
-
-
-def _by_date(series: DataFrame) -> DataFrame:
-    """A series with one row per calendar day, as a single file in date order."""
-    return series.repartition(1).sortWithinPartitions("date")

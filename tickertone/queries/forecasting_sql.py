@@ -6,22 +6,23 @@ from tickertone.queries.prices_sql import BARS_SQL
 from tickertone.queries.sentiment_sql import MEASURES
 
 FEATURES = f"open, high, low, close, volume, {INDICATORS}, {MEASURES}"
+EACH_FEATURE = "COLUMNS(* EXCLUDE (ticker, date))"
 
 COMPLETE_OF_SQL = f"SELECT ticker, date, {FEATURES} FROM ({{panel}}) WHERE list_count([{FEATURES}]) = 20"
 COMPLETE_ROWS_SQL = COMPLETE_OF_SQL.format(panel=PANEL_SQL)
 
 FITTED_SCALER_SQL = f"""
-WITH complete AS ({COMPLETE_ROWS_SQL})
+WITH complete AS (SELECT {FEATURES} FROM ({COMPLETE_ROWS_SQL}))
 SELECT unnest(string_split('{FEATURES}', ', ')) AS feature, unnest(range(20))::INTEGER AS feature_pos,
        unnest(lows) AS min_value, unnest(highs) AS max_value
-FROM (SELECT (SELECT list_value(*COLUMNS(*)) FROM (SELECT min(COLUMNS(* EXCLUDE (ticker, date))) FROM complete)) AS lows,
-             (SELECT list_value(*COLUMNS(*)) FROM (SELECT max(COLUMNS(* EXCLUDE (ticker, date))) FROM complete)) AS highs)
+FROM (SELECT (SELECT list_value(*COLUMNS(*)) FROM (SELECT min(COLUMNS(*)) FROM complete)) AS lows,
+             (SELECT list_value(*COLUMNS(*)) FROM (SELECT max(COLUMNS(*)) FROM complete)) AS highs)
 """
 
 SCALED_FEATURES_SQL = f"""
 SELECT ticker, date,
-       coalesce((COLUMNS(* EXCLUDE (ticker, date)) - min(COLUMNS(* EXCLUDE (ticker, date))) OVER ())
-           / nullif(max(COLUMNS(* EXCLUDE (ticker, date))) OVER () - min(COLUMNS(* EXCLUDE (ticker, date))) OVER (), 0), 0)
+       coalesce(({EACH_FEATURE} - min({EACH_FEATURE}) OVER ())
+           / nullif(max({EACH_FEATURE}) OVER () - min({EACH_FEATURE}) OVER (), 0), 0)
 FROM ({COMPLETE_ROWS_SQL})
 """
 
@@ -136,7 +137,8 @@ FROM ({BARS_SQL}) WHERE close IS NOT NULL
 LAST_VALUE_METRICS_SQL = f"SELECT * EXCLUDE (huber) FROM ({ERROR_METRICS_SQL.format(rows=LAST_VALUE_ERRORS_SQL)})"
 
 SCALER_DRIFT_SQL = f"""
-SELECT feature, year, count(*) AS n, count(*) FILTER (value < -1e-9) AS below, count(*) FILTER (value > 1 + 1e-9) AS above,
+SELECT feature, year, count(*) AS n,
+       count(*) FILTER (value < -1e-9) AS below, count(*) FILTER (value > 1 + 1e-9) AS above,
        min(value) AS min_scaled, max(value) AS max_scaled
 FROM (SELECT year(date)::INTEGER AS year, unnest(s.features) AS feature, unnest(scaled) AS value
       FROM ({STORED_SCALING_SQL.format(complete=COMPLETE_ROWS_SQL)}))

@@ -23,7 +23,8 @@ SELECT DISTINCT *, make_timestamp(created_utc * 1000000) AS ts, ts::DATE AS date
 
 TOP_LEVEL_COMMENTS_SQL = """
 SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY list_pos, comment_id)::INTEGER AS rank
-FROM (SELECT DISTINCT post_id, list_pos, comment_id, body FROM forum_comments WHERE parent_id IS NULL AND body IS NOT NULL)
+FROM (SELECT DISTINCT post_id, list_pos, comment_id, body
+      FROM forum_comments WHERE parent_id IS NULL AND body IS NOT NULL)
 """
 
 THREADS_SQL = f"""
@@ -63,7 +64,8 @@ FROM forum_posts
 
 NEWEST_POSTS_SQL = f"""
 SELECT post_id, channel,
-       row_number() OVER (PARTITION BY channel ORDER BY created_utc DESC, post_id DESC)::INTEGER AS recency_rank, ts, title
+       row_number() OVER (PARTITION BY channel ORDER BY created_utc DESC, post_id DESC)::INTEGER AS recency_rank,
+       ts, title
 FROM ({POSTS_SQL}) QUALIFY recency_rank <= 1000
 """
 

@@ -63,7 +63,8 @@ def single_series_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators that run on from one ticker into the next, to reconcile with tools that read a file as one series."""
     order = ["ticker", "bar_time", "bar_id"]
     deliveries = conform(read_input(spark, data_dir, "price_bars"), PRICE_BARS).select(*order, "close", "volume")
-    return long_series.single_series_indicators(deliveries, order).select("bar_id", "row_no", "ticker", *INDICATOR_VALUES)
+    series = long_series.single_series_indicators(deliveries, order)
+    return series.select("bar_id", "row_no", "ticker", *INDICATOR_VALUES)
 
 
 def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

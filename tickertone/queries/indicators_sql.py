@@ -8,7 +8,8 @@ INDICATORS = "sma_14, ema_14, rsi_14, macd, macd_signal, macd_diff, bb_upper, bb
 SERIES_INDICATORS_SQL = """
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT *, close - lag(close) OVER w AS change, close - lag(close, 10) OVER w AS momentum_10,
-           row_no - max(if(close IS NULL, NULL, row_no)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS steps
+           row_no - max(if(close IS NULL, NULL, row_no)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS steps
     FROM ({rows}) WINDOW w AS (PARTITION BY series ORDER BY row_no)
 ), averages(series, row_no, ema_14, fast, slow, macd_signal) AS (
     SELECT series, row_no, close, close, close, close - close FROM numbered WHERE row_no = 1
@@ -16,12 +17,12 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT series, row_no, ema_14, fast, slow, coalesce(0.8 * macd_signal + 0.2 * (fast - slow), fast - slow)
     FROM (
         SELECT n.series, n.row_no, a.macd_signal,
-               coalesce((pow(13 / 15, steps) * a.ema_14 + 2 / 15 * close) / (pow(13 / 15, steps) + 2 / 15), a.ema_14, close)
-                   AS ema_14,
-               coalesce((pow(11 / 13, steps) * a.fast + 2 / 13 * close) / (pow(11 / 13, steps) + 2 / 13), a.fast, close)
-                   AS fast,
-               coalesce((pow(25 / 27, steps) * a.slow + 2 / 27 * close) / (pow(25 / 27, steps) + 2 / 27), a.slow, close)
-                   AS slow
+               coalesce((pow(13 / 15, steps) * a.ema_14 + 2 / 15 * close) / (pow(13 / 15, steps) + 2 / 15),
+                        a.ema_14, close) AS ema_14,
+               coalesce((pow(11 / 13, steps) * a.fast + 2 / 13 * close) / (pow(11 / 13, steps) + 2 / 13),
+                        a.fast, close) AS fast,
+               coalesce((pow(25 / 27, steps) * a.slow + 2 / 27 * close) / (pow(25 / 27, steps) + 2 / 27),
+                        a.slow, close) AS slow
         FROM averages a JOIN numbered n ON n.series = a.series AND n.row_no = a.row_no + 1)
 ), moves AS (
     SELECT *, if(change > 0, change, 0) AS gain, if(change < 0, -change, 0) AS loss,
@@ -31,8 +32,9 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 SELECT *, fast - slow AS macd, fast - slow - macd_signal AS macd_diff,
        if(count(close) OVER w14 = 14, avg(close) OVER w14, NULL) AS sma_14,
        if(row_no >= 14, 100 * sum(gain) OVER w14 / nullif(sum(gain + loss) OVER w14, 0), NULL) AS rsi_14,
-       if(count(close) OVER w20 = 20, avg(close) OVER w20 + 2 * list_stddev_samp(list(close) OVER w20), NULL) AS bb_upper,
-       if(count(close) OVER w20 = 20, avg(close) OVER w20 - 2 * list_stddev_samp(list(close) OVER w20), NULL) AS bb_lower,
+       if(count(close) OVER w20 = 20, list_stddev_samp(list(close) OVER w20), NULL) AS deviation,
+       avg(close) OVER w20 + 2 * deviation AS bb_upper,
+       avg(close) OVER w20 - 2 * deviation AS bb_lower,
        if(count(signed_volume) OVER w = row_no, sum(signed_volume) OVER w, NULL)::BIGINT AS obv
 FROM moves
 WINDOW w AS (PARTITION BY series ORDER BY row_no),
@@ -40,10 +42,11 @@ WINDOW w AS (PARTITION BY series ORDER BY row_no),
        w20 AS (PARTITION BY series ORDER BY row_no ROWS 19 PRECEDING)
 """
 
-BAR_INDICATORS_SQL = SERIES_INDICATORS_SQL.format(
-    rows=f"SELECT *, ticker AS series, row_number() OVER (PARTITION BY ticker ORDER BY date) AS row_no FROM ({BARS_SQL})"
-)
+TICKER_SERIES_SQL = f"""
+SELECT *, ticker AS series, row_number() OVER (PARTITION BY ticker ORDER BY date) AS row_no FROM ({BARS_SQL})
+"""
 
+BAR_INDICATORS_SQL = SERIES_INDICATORS_SQL.format(rows=TICKER_SERIES_SQL)
 TECHNICAL_INDICATORS_SQL = f"SELECT date, {VALUES}, ticker, {INDICATORS} FROM ({BAR_INDICATORS_SQL})"
 SIMPLE_AVERAGE_SQL = f"SELECT ticker, date, close, sma_14 FROM ({BAR_INDICATORS_SQL})"
 EXPONENTIAL_AVERAGE_SQL = f"SELECT ticker, date, close, ema_14 FROM ({BAR_INDICATORS_SQL})"

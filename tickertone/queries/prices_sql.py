@@ -47,7 +47,8 @@ FROM (
 """
 
 QUOTE_HEADERS_SQL = r"""
-SELECT file_id, string_split_regex(content, '\r?\n') AS lines, [trim(h, ' ') FOR h IN string_split(lines[1], ',')] AS header
+SELECT file_id, string_split_regex(content, '\r?\n') AS lines,
+       [trim(h, ' ') FOR h IN string_split(lines[1], ',')] AS header
 FROM quote_files
 """
 
@@ -60,14 +61,15 @@ WITH numbered AS (
     SELECT file_id, line_no, len(fields) = len(header) AS fits,
            nullif(fields[list_position(header, 'Ticker')], '') AS ticker,
            fields[list_position(header, 'Date')] AS stamp,
-           [fields[list_position(header, h)] FOR h IN ['Open', 'High', 'Low', 'Close', 'Volume', 'Dividends', 'Stock Splits']]
-               AS texts
+           [fields[list_position(header, h)]
+            FOR h IN ['Open', 'High', 'Low', 'Close', 'Volume', 'Dividends', 'Stock Splits']] AS texts
     FROM split
 ), typed AS (
     SELECT *,
            [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(t AS DOUBLE)),
                try_cast(t AS DOUBLE), NULL) FOR t IN texts] AS n,
-           CASE WHEN regexp_full_match(stamp, '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]\d\d:[0-5]\d)?)?')
+           CASE WHEN regexp_full_match(stamp,
+                    '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]\d\d:[0-5]\d)?)?')
                 THEN (try_cast(stamp[:19] AS TIMESTAMP) - to_minutes(if(len(stamp) > 19,
                       if(stamp[20] = '-', -1, 1) * (stamp[21:22]::INTEGER * 60 + stamp[24:25]::INTEGER), 0)))::DATE
            END AS date

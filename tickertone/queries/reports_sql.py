@@ -31,7 +31,8 @@ FROM ({PANEL_VALUES_SQL}) GROUP BY column_name
 CORRELATION_MATRIX_SQL = f"""
 WITH cells AS MATERIALIZED (SELECT * FROM ({PANEL_VALUES_SQL}) WHERE column_name != 'date')
 SELECT column_x, column_y, count(x) AS n, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
-FROM (SELECT a.column_name AS column_x, b.column_name AS column_y, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
+FROM (SELECT a.column_name AS column_x, b.column_name AS column_y,
+             a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
       FROM cells a JOIN cells b USING (row_id))
 GROUP BY column_x, column_y
 """

@@ -32,7 +32,11 @@ SCORED_COMMENTS_SQL = SCORED_TEXTS_SQL.format(
 )
 
 POST_SENTIMENT_SQL = f"SELECT post_id, tokens, top_label, top_score, sentiment FROM ({SCORED_POSTS_SQL})"
-COMMENT_SENTIMENT_SQL = f"SELECT comment_id, post_id, tokens, top_label, top_score, sentiment FROM ({SCORED_COMMENTS_SQL})"
+
+COMMENT_SENTIMENT_SQL = f"""
+SELECT comment_id, post_id, tokens, top_label, top_score, sentiment FROM ({SCORED_COMMENTS_SQL})
+"""
+
 DAILY_SENTIMENT_SQL = f"SELECT date, channel, {COUNTED_MEASURES} FROM ({SCORED_POSTS_SQL}) GROUP BY date, channel"
 
 FIRST_CHANNEL_SENTIMENT_SQL = f"""

@@ -8,7 +8,7 @@ from tickertone.functions.tone import TONES, binary_sentiment, softmax, top_labe
 from tickertone.operators import threads
 from tickertone.operators.bars import dated_deliveries
 from tickertone.operators.keywords import matching_posts
-from tickertone.operators.quality import union_all
+from tickertone.operators.rows import union_all
 from tickertone.operators.sentiment import written_comments
 from tickertone.operators.sequences import WINDOW_ROWS
 from tickertone.operators.series import with_min_history

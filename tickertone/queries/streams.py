@@ -50,7 +50,8 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next-day forecast, refreshed with every new bar."""
     forecaster = Forecaster.load(spark, table_path(data_dir, "scaler_ranges"), table_path(data_dir, "net_weights"))
-    job = ForecastStream(spark, scratch_folder(spark, "forecasts"), first_channel_sentiment(spark, data_dir), forecaster)
+    sentiment = first_channel_sentiment(spark, data_dir)
+    job = ForecastStream(spark, scratch_folder(spark, "forecasts"), sentiment, forecaster)
     return backfill(job, _history(spark, data_dir, "price_bars"))
 
 

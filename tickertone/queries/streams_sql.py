@@ -11,7 +11,8 @@ FIRST_BARS_SQL = f"SELECT ticker, date, bar_id, {VALUES} FROM ({BARS_SQL})"
 
 DOWNLOAD_SUMMARY_SQL = f"""
 SELECT ticker, count(DISTINCT file_id) AS files, count(*) AS lines, count(*) - count(close) AS null_closes,
-       min(date) AS first_date, max(date) AS last_date, first(close ORDER BY date DESC, file_id DESC, line_no) AS last_close
+       min(date) AS first_date, max(date) AS last_date,
+       first(close ORDER BY date DESC, file_id DESC, line_no) AS last_close
 FROM ({ACCEPTED_QUOTES_SQL}) GROUP BY ticker
 """
 

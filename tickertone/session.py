@@ -8,8 +8,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The panel alone compiles more classes than the default of 100, so that jobs would evict their own code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("tickertone").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

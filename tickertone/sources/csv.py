@@ -8,7 +8,8 @@ from tickertone.functions.numbers import parse_decimal, parse_whole
 from tickertone.schemas import Schema, ddl, quoted
 
 # Quotes are escaped by doubling and in no other way; by default, backslash and NUL would be special.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Other headings under which exchanged files carry a column.
 _OTHER_HEADINGS = {"date": "bar_stamp", "channel": "subreddit", "ts": "timestamp"}
@@ -23,15 +24,18 @@ _PARSERS = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder of CSV files. Text is kept exactly; null and empty text both become an empty field."""
-    rows.write.options(**_DIALECT).csv(
-        folder,
-        mode="overwrite",
+    """Overwrite a folder of CSV files.
+
+    Text is kept exactly, except that null and empty text both become an empty field. Times have whole seconds.
+    """
+    rows.write.options(
+        **_DIALECT,
+        timestampNTZFormat=_TIME_FORMAT,
         lineSep="\n",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-    )
+    ).csv(folder, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, multi_line: bool = True) -> DataFrame:
@@ -40,7 +44,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, multi
     Spark can't split a file whose fields may span lines; pass ``multi_line=False`` for tables without free text.
     """
     # Naming the line separator stops the parser from rewriting the line breaks inside quoted text.
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, lineSep="\n", mode="FAILFAST")
+    reader = spark.read.options(
+        **_DIALECT, timestampNTZFormat=_TIME_FORMAT, multiLine=multi_line, lineSep="\n", mode="FAILFAST"
+    )
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=ddl(schema), enforceSchema=False)

@@ -22,6 +22,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def mounted_path(self) -> str | None:
+        """The absolute path for ordinary file access, unless this is on a remote file system."""
+        address = self._files.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -20,8 +20,9 @@ HEADINGS = {
     "ticker": "Ticker",
 }
 REASONS = ("bad_width", "no_ticker", "bad_date")
-ACCEPTED_LINES = {"file_id": "bigint", "line_no": "bigint", **BAR_KEY, **BAR_VALUES}
-REJECTED_LINES = {"file_id": "bigint", "line_no": "bigint", "text": "string", "reason": "string"}
+LINE_KEY = {"file_id": "bigint", "line_no": "bigint"}
+ACCEPTED_LINES = {**LINE_KEY, **BAR_KEY, **BAR_VALUES}
+REJECTED_LINES = {**LINE_KEY, "text": "string", "reason": "string"}
 
 # A day, optionally with a time, optionally with an offset from UTC.
 _DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]\d\d:\d\d)?)?\z"

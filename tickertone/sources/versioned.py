@@ -6,14 +6,13 @@ folders older than the latest ``-full`` one are no longer read and can be expire
 """
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.dedup import keep_last
-from tickertone.schemas import Schema, ddl
+from tickertone.operators.rows import keep_last, union_all
+from tickertone.schemas import Schema, ddl, quoted
 from tickertone.sources.files import Location
 from tickertone.sources.tables import empty_table
 
@@ -21,33 +20,47 @@ _PART = re.compile(r"(\d{10})-(changes|full)")
 
 
 class VersionedTable:
-    """A table in which a later row replaces an earlier one with the same ``keys``; without keys, rows accumulate."""
+    """A table in which a later row replaces an earlier one with the same ``keys``.
+
+    An ``append_only`` table is never given a key twice, so reading it is a plain scan. If the keys include a ``date``,
+    files are sorted by it, and looking up recent keys skips most of the history.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = (), compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Iterable[str],
+        append_only: bool = False,
+        compact_after: int = 32,
     ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = schema
         self.keys = list(keys)
+        self.append_only = append_only
         self.compact_after = compact_after
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was committed."""
         parts = self._live_parts(before)
-        if not self.keys or len(parts) < 2:
+        if self.append_only or len(parts) < 2:
             return self._scan(*parts)
         base, *later = parts
         changes = self._scan(*later)
         untouched = self._scan(base).join(changes.select(*self.keys), self.keys, "left_anti")
         if len(later) > 1:
-            ordered = (self._scan(part).withColumn("part", F.lit(place)) for place, part in enumerate(later))
-            changes = keep_last(reduce(DataFrame.union, ordered), self.keys, ["part"]).drop("part")
+            ordered = [self._scan(part).withColumn("part", F.lit(place)) for place, part in enumerate(later)]
+            changes = keep_last(union_all(ordered), self.keys, ["part"]).drop("part")
         return untouched.unionByName(changes).select(*self.schema)
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows with a key that occurs in ``rows``. If those are small, the table isn't shuffled for it."""
-        return self.read(before).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        stored = self.read(before)
+        if "date" in self.keys:
+            stored = stored.where(F.col("date") >= rows.select(F.min("date")).scalar())
+        return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def has_version(self, version: int) -> bool:
         return (self.folder / f"{version:010d}-changes").is_done()
@@ -59,7 +72,7 @@ class VersionedTable:
         """
         part = f"{self._next_version() if version is None else version:010d}-changes"
         self._write(rows, part)
-        if self.keys and len(self._live_parts()) > self.compact_after:
+        if not self.append_only and len(self._live_parts()) > self.compact_after:
             self.compact()
         return self._scan(part)
 
@@ -77,7 +90,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, part: str) -> None:
         target = self.folder / part
         if not target.is_done():
-            rows.select(*self.schema).write.parquet(target.path, mode="overwrite")
+            ordered = rows.sortWithinPartitions("date") if "date" in self.keys else rows
+            ordered.selectExpr(*map(quoted, self.schema)).write.parquet(target.path, mode="overwrite")
             target.mark_done()
 
     def _scan(self, *parts: str) -> DataFrame:

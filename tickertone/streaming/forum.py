@@ -7,6 +7,7 @@ from tickertone.functions.dates import epoch_to_day
 from tickertone.operators.bars import dated_deliveries, first_deliveries
 from tickertone.operators.keywords import keyword_hits
 from tickertone.operators.panel import join_sentiment
+from tickertone.operators.rows import union_all
 from tickertone.operators.sentiment import Scorer, first_channel, label_posts, summarize_sentiment
 from tickertone.operators.threads import distinct_posts, thread_heads, thread_texts, usable_comments
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, DAILY_SENTIMENT, TONE_VALUES
@@ -20,7 +21,8 @@ def _thread_labels(comments: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def _running_summary(posts: DataFrame, thread_labels: DataFrame) -> DataFrame:
-    return summarize_sentiment(label_posts(distinct_posts(posts.select("post_id", "channel", "created_utc")), thread_labels))
+    first_copies = distinct_posts(posts.select("post_id", "channel", "created_utc"))
+    return summarize_sentiment(label_posts(first_copies, thread_labels))
 
 
 class DailySentimentStream(StreamJob):
@@ -55,10 +57,10 @@ class ThreadSentimentStream(StreamJob):
         return usable_comments(comments)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.heads.matching(batch, before=batch_id)
-        candidates = before.select("post_id", F.inline("head")).unionByName(batch).distinct()
-        heads = thread_heads(candidates).join(before.selectExpr("post_id", "head.comment_id AS ids"), "post_id", "left")
-        changed = self.heads.commit(heads.where("NOT head.comment_id <=> ids"), batch_id)
+        with cached(self.heads.matching(batch, before=batch_id)) as stored:
+            heads = thread_heads(stored.select("post_id", F.inline("head")).unionByName(batch).distinct())
+            compared = heads.join(stored.selectExpr("post_id", "head.comment_id AS old_ids"), "post_id", "left")
+            changed = self.heads.commit(compared.where("NOT head.comment_id <=> old_ids"), batch_id)
         self.table.commit(self.scorer.score_texts(thread_texts(changed), "comments"), batch_id)
 
 
@@ -73,7 +75,8 @@ class TickerMentionStream(StreamJob):
         self.watchlist = watchlist
 
     def prepare(self, comments: DataFrame) -> DataFrame:
-        hits = keyword_hits(comments.withColumn("date", epoch_to_day(F.col("created_utc"))), F.col("body"), self.watchlist)
+        dated = comments.withColumn("date", epoch_to_day(F.col("created_utc")))
+        hits = keyword_hits(dated, F.col("body"), self.watchlist)
         # Streams have no distinct counts. One deduplication of comment and thread ids together gives both.
         seen = hits.selectExpr(*BAR_KEY, "stack(2, false, comment_id, true, post_id) AS (is_thread, id)").distinct()
         return seen.groupBy(*BAR_KEY).agg(
@@ -97,17 +100,18 @@ class SentimentJoinStream(StreamJob):
 
     def prepare(self, raw: DataFrame, posts: DataFrame) -> DataFrame:
         bars = dated_deliveries(raw).select(*BAR_KEY, "bar_id", "close")
-        return bars.unionByName(_running_summary(posts, self.thread_labels), allowMissingColumns=True)
+        return union_all([bars, _running_summary(posts, self.thread_labels)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             changed_days = self.summary.commit(batch.where("bar_id IS NULL"), batch_id)
             (first_change,) = changed_days.agg(F.min("date")).first()
-            stored = self.table.read(before=batch_id)
-            arrived = first_deliveries(batch.where("bar_id IS NOT NULL").select(*BAR_KEY, "bar_id", "close"))
-            new = arrived.select(*BAR_KEY, "close").join(stored, [*BAR_KEY], "left_anti")
+            arrived = batch.where("bar_id IS NOT NULL").select(*BAR_KEY, "bar_id", "close")
+            known = self.table.matching(arrived, before=batch_id)
+            new = first_deliveries(arrived).join(known, [*BAR_KEY], "left_anti").select(*BAR_KEY, "close")
+
             match = "struct(sentiment_date, channel, count_negative, count_positive)"
-            reached = stored.where(F.col("date") >= F.lit(first_change).cast("date"))
-            bars = new.unionByName(reached.selectExpr(*new.columns, f"{match} AS old_match"), allowMissingColumns=True)
+            reached = self.table.read(before=batch_id).where(F.col("date") >= F.lit(first_change).cast("date"))
+            bars = union_all([new, reached.selectExpr(*new.columns, f"{match} AS old_match")])
             joined = join_sentiment(bars, first_channel(self.summary.read()))
             self.table.commit(joined.where(f"NOT {match} <=> old_match"), batch_id)

@@ -4,7 +4,7 @@ No job has a watermark: forum rows and price revisions arrive weeks late and mus
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.schemas import Schema, ddl
 from tickertone.sources.files import Location
 from tickertone.sources.versioned import VersionedTable
-from tickertone.workspace import scratch_folder
 
 BACKFILL_BATCHES = 3
 
@@ -37,7 +36,7 @@ class StreamJob(ABC):
         """The streaming part of the job, with whatever state Spark keeps for it."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch of :meth:`prepare`."""
+        """Bring the tables up to date with one micro-batch of :meth:`prepare`, committing to ``table`` last."""
         self.table.commit(batch, batch_id)
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
@@ -57,8 +56,8 @@ class StreamJob(ABC):
         else:
             self.store(batch, batch_id)
 
-    def _table(self, name: str, schema: Schema, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: Schema, keys: Iterable[str], append_only: bool = False) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, append_only)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema, **options: str) -> DataFrame:
@@ -80,7 +79,7 @@ def backfill(job: StreamJob, *histories: DataFrame) -> DataFrame:
     feed that goes on writing there continues from the state that the history has built.
     """
     spark = job.spark
-    staging = Location(spark, scratch_folder(spark, "backfill"))
+    staging = Location(spark, f"{job.folder}/backfill")
     streams, arrivals = [], {}
     for place, history in enumerate(histories):
         staged, feed = staging / str(place), Location(spark, f"{job.folder}/feed-{place}")

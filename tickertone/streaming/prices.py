@@ -7,7 +7,14 @@ from tickertone.models.forecaster import Forecaster
 from tickertone.operators.bars import dated_deliveries, first_deliveries
 from tickertone.operators.panel import join_sentiment
 from tickertone.schemas import BAR_KEY, DELIVERIES, FORECASTS, INDICATOR_VALUES
-from tickertone.sources.quotes import ACCEPTED_LINES, REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
+from tickertone.sources.quotes import (
+    ACCEPTED_LINES,
+    LINE_KEY,
+    REJECTED_LINES,
+    accepted_lines,
+    parse_lines,
+    rejected_lines,
+)
 from tickertone.streaming.job import StreamJob
 from tickertone.streaming.ticker_state import track_indicators, track_latest_rows
 from tickertone.workspace import cached, materialize
@@ -28,13 +35,13 @@ class FirstBarStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._table("bars", DELIVERIES)
+        self.table = self._table("bars", DELIVERIES, BAR_KEY, append_only=True)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return dated_deliveries(raw)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(before=batch_id).select(*BAR_KEY)
+        stored = self.table.matching(batch, before=batch_id)
         self.table.commit(first_deliveries(batch).join(stored, [*BAR_KEY], "left_anti"), batch_id)
 
 
@@ -43,8 +50,9 @@ class IndicatorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._table("indicators", {**BAR_KEY, "close": "double", **INDICATOR_VALUES})
-        self.set_aside = self._table("set_aside", DELIVERIES)
+        schema = {**BAR_KEY, "close": "double", **INDICATOR_VALUES}
+        self.table = self._table("indicators", schema, BAR_KEY, append_only=True)
+        self.set_aside = self._table("set_aside", DELIVERIES, ["bar_id"], append_only=True)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return track_indicators(raw)
@@ -80,8 +88,8 @@ class QuoteFileStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._table("summary", {**DOWNLOAD_SUMMARY, "file_id": "bigint"}, ["ticker"])
-        self.quotes = self._table("quotes", ACCEPTED_LINES)
-        self.quarantine = self._table("quarantine", REJECTED_LINES)
+        self.quotes = self._table("quotes", ACCEPTED_LINES, LINE_KEY, append_only=True)
+        self.quarantine = self._table("quarantine", REJECTED_LINES, LINE_KEY, append_only=True)
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files.select("file_id", "content")

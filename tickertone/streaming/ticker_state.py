@@ -66,8 +66,9 @@ def track_indicators(raw: DataFrame) -> DataFrame:
             state.update(memory)
             yield pd.DataFrame({"ticker": ticker, "accepted": True, **accepted, **indicators})
 
-    # Rows that are already outrun need no state, so they stay spread out as they came.
-    lanes = _screen(raw).selectExpr("*", "IF(outrun, string(spark_partition_id()), ticker) AS lane")
+    # Rows that are already outrun need no state, so they are spread over all tasks whatever their ticker.
+    spread = 4 * int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _screen(raw).selectExpr("*", f"IF(outrun, string(pmod(hash(bar_id), {spread})), ticker) AS lane")
     emitted = _with_state(lanes.groupBy("outrun", "lane"), update, _EMITTED, _MEMORY)
     restored = {
         "date": F.date_from_unix_date("day"),
