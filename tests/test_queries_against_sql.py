@@ -60,9 +60,11 @@ STATEMENTS = {
     sentiment.pooled_daily_sentiment: sentiment_sql.POOLED_SENTIMENT_SQL,
     sentiment.ticker_daily_sentiment: sentiment_sql.TICKER_SENTIMENT_SQL,
     sentiment.label_rule_audit: sentiment_sql.LABEL_RULE_AUDIT_SQL,
+    sentiment.tone_model_confusion: sentiment_sql.TONE_CONFUSION_SQL,
     sentiment.incremental_daily_sentiment: sentiment_sql.UPDATED_SENTIMENT_SQL,
     panel.market_sentiment_panel: panel_sql.PANEL_SQL,
     panel.panel: panel_sql.PANEL_SQL,
+    panel.pooled_sentiment_panel: panel_sql.POOLED_PANEL_SQL,
     panel.asof_sentiment_join: panel_sql.BARS_WITH_SENTIMENT_SQL,
     panel.asof_join_before_session: panel_sql.SESSIONS_WITH_SENTIMENT_SQL,
     panel.asof_join_by_ticker: panel_sql.BARS_WITH_OWN_SENTIMENT_SQL,
@@ -74,6 +76,7 @@ STATEMENTS = {
     reports.correlation_matrix: reports_sql.CORRELATION_MATRIX_SQL,
     reports.rolling_correlation: reports_sql.ROLLING_CORRELATION_SQL,
     reports.rolling_correlation_series: reports_sql.MEAN_ROLLING_CORRELATION_SQL,
+    reports.single_series_correlation: reports_sql.SINGLE_SERIES_CORRELATION_SQL,
     reports.linear_trend: reports_sql.TREND_LINES_SQL,
     reports.sentiment_return_correlation: reports_sql.RETURN_CORRELATION_SQL,
     forecasting.complete_rows: forecasting_sql.COMPLETE_ROWS_SQL,

@@ -24,6 +24,7 @@ _OPTIONS = {
     "--channels": {"nargs": "+", "help": "instead of the tracked ones"},
     "--limit": {"type": int, "default": collect.POSTS_PER_CHANNEL, "help": "posts per channel"},
     "--comments": {"help": "the comment feed, if POSTS is the raw post feed"},
+    "--pooled": {"action": "store_true", "help": "count all channels of a day instead of its first"},
     "--seed": {"type": int, "default": USUAL_TRAINING.seed},
     "--epochs": {"type": int, "default": USUAL_TRAINING.epochs},
     "--by-time": {"action": "store_true", "help": "test on later dates instead of random samples"},
@@ -71,7 +72,7 @@ def _train_tone(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join indicators and daily sentiment into the panel."""
-    panel.build_panel(spark, args.indicators, args.sentiment, args.output)
+    panel.build_panel(spark, args.indicators, args.sentiment, args.output, args.pooled)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +108,7 @@ _COMMANDS = {
     "indicators": (_indicators, "bars output"),
     "sentiment": (_sentiment, "posts model cleaned output --comments"),
     "train-tone": (_train_tone, "data output --seed"),
-    "panel": (_panel, "indicators sentiment output"),
+    "panel": (_panel, "indicators sentiment output --pooled"),
     "report": (_report, "panel output"),
     "charts": (_charts, "panel output"),
     "train": (_train, "panel model --seed --epochs --by-time"),

@@ -1,4 +1,4 @@
-"""Indicators over one series that is as long as the table, computed in parallel and exactly.
+"""Indicators and correlations over one series that is as long as the table, computed in parallel and exactly.
 
 The series is cut into blocks. Windows need only the end of the previous block. The exponential averages and the
 running volume depend on everything before, but a block changes them in a way that a few numbers describe: it adds to
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.indicators import LEAD_IN_ROWS, RUNNING_STATE, continue_indicators
 from tickertone.operators.ranking import with_position
+from tickertone.operators.rows import union_all
 from tickertone.operators.series import Series
 from tickertone.operators.smoothing import Smoothed, smooth
+from tickertone.operators.trends import CORRELATION_ROWS, rolling_correlations
 from tickertone.schemas import ddl
 
 SMALLEST_BLOCK = 1 << 12
@@ -27,23 +29,42 @@ _LEVELS = len(Smoothed._fields) - 1
 _SUMMARY = "block bigint, nulls bigint, first_close double, transition array<double>, gap double, obv bigint"
 
 
-def single_series_indicators(bars: DataFrame, order: Sequence[str], block_rows: int | None = None) -> DataFrame:
-    """Treat all bars as one series in ``order`` and add ``row_no`` and the ten indicators."""
-    numbered, count = with_position(bars, order)
+def _cut_into_blocks(
+    rows: DataFrame, order: Sequence[str], overlap: int, block_rows: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``row_no`` and ``block``, and for each block the ``overlap`` rows that lead into it."""
+    numbered, count = with_position(rows, order)
     if block_rows is None:
-        share = count // (16 * bars.sparkSession.sparkContext.defaultParallelism)
+        share = count // (16 * rows.sparkSession.sparkContext.defaultParallelism)
         block_rows = min(max(share, SMALLEST_BLOCK), LARGEST_BLOCK)
-    if block_rows < LEAD_IN_ROWS:
-        raise ValueError(f"A block needs at least {LEAD_IN_ROWS} rows.")
+    if block_rows < overlap:
+        raise ValueError(f"A block needs at least {overlap} rows.")
     blocks = numbered.withColumn("block", F.expr(f"(row_no - 1) DIV {block_rows}"))
-    lead_in = blocks.where(
-        f"(row_no - 1) % {block_rows} >= {block_rows - LEAD_IN_ROWS} AND block < {(count - 1) // block_rows}"
-    ).selectExpr("block + 1 AS block", "row_no", "close", "0L AS volume")
+    lead_in = (
+        blocks.withColumn("block", F.expr("block + 1"))
+        .withColumn("rows_between", F.expr(f"block * {block_rows} - row_no"))
+        .where(f"rows_between < {overlap} AND block * {block_rows} < {count}")
+    )
+    return blocks, lead_in
+
+
+def single_series_correlations(panel: DataFrame, order: Sequence[str], block_rows: int | None = None) -> DataFrame:
+    """Treat all panel rows as one series in ``order``, and give its rolling correlations."""
+    blocks, lead_in = _cut_into_blocks(panel, order, CORRELATION_ROWS - 1, block_rows)
+    keep = ["row_no", *order, "rows_between"]
+    correlations = rolling_correlations(union_all([blocks, lead_in]), series=_BY_BLOCK, keep=keep)
+    return correlations.where("rows_between IS NULL").drop("rows_between")
+
+
+def single_series_indicators(bars: DataFrame, order: Sequence[str], block_rows: int | None = None) -> DataFrame:
+    """Treat all bars as one series in ``order`` and add ``row_no`` and the ten indicators."""
+    blocks, lead_in = _cut_into_blocks(bars, order, LEAD_IN_ROWS, block_rows)
     starting_states = (
-        blocks.select(*lead_in.columns)
-        .union(lead_in.where(f"row_no = block * {block_rows}"))
+        union_all([blocks, lead_in.where("rows_between = 0")])
+        .select("block", "row_no", "close", "volume")
         .groupBy("block")
         .applyInArrow(_summarize_block, _SUMMARY)
+        # The only serial step streams through these summaries: one short row per block of up to a million bars.
         .repartition(1)
         .sortWithinPartitions("block")
         .mapInArrow(_chain_blocks, ddl({"block": "bigint", **RUNNING_STATE}))

@@ -20,6 +20,9 @@ from tickertone.functions.tone import (
 from tickertone.models.tone import ToneModel
 from tickertone.operators.rows import keep_first
 from tickertone.operators.threads import thread_heads, thread_texts, top_level_comments
+from tickertone.schemas import DAILY_SENTIMENT
+
+ALL_CHANNELS = "(all)"
 
 
 @dataclass(frozen=True)
@@ -109,6 +112,17 @@ def pool_channels(daily: DataFrame) -> DataFrame:
     return counts.withColumns(_derived_measures())
 
 
+def all_channels(daily: DataFrame) -> DataFrame:
+    """:func:`pool_channels` in the layout of a single channel, to stand in for :func:`first_channel`."""
+    return pool_channels(daily).withColumn("channel", F.lit(ALL_CHANNELS)).select(*DAILY_SENTIMENT)
+
+
+def compare_with_labels(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many comments of each hand-given ``label`` got each ``top_label``, and their share of that label."""
+    pairs = scored.join(labels, "comment_id").groupBy("label", "top_label").agg(F.expr("count(*) AS comments"))
+    return pairs.withColumn("share", F.col("comments") / F.sum("comments").over(Window.partitionBy("label")))
+
+
 def audit_label_rules(labelled: DataFrame) -> DataFrame:
     """Per channel, how many posts each rule decided, how many of them the model cut short, and how sure it was."""
     rule = deciding_rule(F.col("top_label"), F.col("sentiment")).alias("rule")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.statistics import correlation, least_squares, mean
 from tickertone.operators.metrics import ALL_TICKERS, also_pooled
-from tickertone.operators.series import Series, scan_series
+from tickertone.operators.series import BY_TICKER, Series, scan_series
 
 CORRELATION_ROWS = 30
 TREND_MEASURES = ("positive_ratio", "activity_count", "count_total")
@@ -45,7 +45,9 @@ def overlay(means: DataFrame, measure: str) -> DataFrame:
     return means.select("date", f"mean_{AVERAGED[measure]}", "mean_close")
 
 
-def rolling_correlations(panel: DataFrame, rows: int = CORRELATION_ROWS) -> DataFrame:
+def rolling_correlations(
+    panel: DataFrame, rows: int = CORRELATION_ROWS, series: Series = BY_TICKER, keep: Sequence[str] = ("ticker", "date")
+) -> DataFrame:
     """Each ticker's correlation of close with the positive ratio and with activity, over its latest ``rows``.
 
     It is null unless all those rows have both values and neither side is constant. Spark's own covariance and
@@ -66,7 +68,7 @@ def rolling_correlations(panel: DataFrame, rows: int = CORRELATION_ROWS) -> Data
         return correlations.T.clip(-1, 1), columns[:, len(values) :]
 
     outputs = [f"roll_corr_{short}" for short in measures.values()]
-    return scan_series(panel, ["close", *measures], step, outputs, keep=["ticker", "date"])
+    return scan_series(panel, ["close", *measures], step, outputs, series, keep)
 
 
 def mean_rolling_correlations(panel: DataFrame, rows: int = CORRELATION_ROWS) -> DataFrame:

@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.panel import merge_panel
 from tickertone.operators.rows import keep_first
+from tickertone.operators.sentiment import all_channels
 from tickertone.plans.checks import require_same_count
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
 from tickertone.sources.tables import Source, conform, open_source, with_arrival_order, write_table
 from tickertone.workspace import report_names, run_together
 
 
-def build_panel(spark: SparkSession, indicators: Source, sentiment: Source, output: str) -> DataFrame:
-    """Join each bar to the latest day's first channel, fill gaps forward and overwrite ``output``, in order.
+def build_panel(
+    spark: SparkSession, indicators: Source, sentiment: Source, output: str, pooled: bool = False
+) -> DataFrame:
+    """Join each bar to the latest day's sentiment, fill gaps forward and overwrite ``output``, in order.
 
-    Of rows that repeat a key, the first in its file counts. The job fails unless the panel has one row per bar.
+    A day's sentiment is that of its first channel or, if ``pooled``, of all its channels. Of rows that repeat a key,
+    the first in its file counts. The job fails unless the panel has one row per bar.
     """
     bars = _keyed_rows(spark, indicators, INDICATORS, [*BAR_KEY])
-    days = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"])
     rows, keys = bars.selectExpr("count(*)", "count(DISTINCT ticker, date)").first()
     if rows > keys:
-        bars = keep_first(with_arrival_order(bars, "arrival"), [*BAR_KEY], ["arrival"]).drop("arrival")
-    first_channels = keep_first(with_arrival_order(days, "arrival"), ["date"], ["channel", "arrival"]).drop("arrival")
-    panel = write_table(merge_panel(bars, first_channels, ordered=True).selectExpr(*PANEL), output)
+        bars = _first_in_file(bars, [*BAR_KEY])
+    daily = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"])
+    if pooled:
+        days = all_channels(_first_in_file(daily, ["date", "channel"]))
+    else:
+        days = _first_in_file(daily, ["date"], "channel")
+    panel = write_table(merge_panel(bars, days, ordered=True).selectExpr(*PANEL), output)
     tickers = panel.select("ticker").distinct()
     stored, _ = run_together(spark, panel.count, lambda: report_names(tickers, "Tickers found"))
     require_same_count(keys, stored, "the sentiment join")
@@ -32,6 +39,10 @@ def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[
     return conform(open_source(spark, source, schema), schema).dropna(subset=keys)
 
 
+def _first_in_file(rows: DataFrame, keys: list[str], *preferred: str) -> DataFrame:
+    return keep_first(with_arrival_order(rows, "arrival"), keys, [*preferred, "arrival"]).drop("arrival")
+
+
 def read_panel(spark: SparkSession, source: Source) -> DataFrame:
     """The panel's columns that a table or CSV export has, with null for whatever isn't a finite number."""
     rows = open_source(spark, source, PANEL)

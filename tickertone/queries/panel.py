@@ -8,7 +8,12 @@ from tickertone.operators.quality import reconcile_join
 from tickertone.plans.panel import build_panel
 from tickertone.queries.indicators import technical_indicators
 from tickertone.queries.prices import bars
-from tickertone.queries.sentiment import first_channel_sentiment, pooled_daily_sentiment, ticker_daily_sentiment
+from tickertone.queries.sentiment import (
+    daily_sentiment,
+    first_channel_sentiment,
+    pooled_daily_sentiment,
+    ticker_daily_sentiment,
+)
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, SENTIMENT_MEASURES
 from tickertone.sources.tables import read_input
 from tickertone.workspace import materialize, run_together, scratch_folder
@@ -24,6 +29,14 @@ def market_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(spark, indicators, sentiment, scratch_folder(spark, "panel"))
 
 
+def pooled_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel with the posts of all channels, where :func:`market_sentiment_panel` keeps one per day."""
+    indicators, sentiment = run_together(
+        spark, lambda: technical_indicators(spark, data_dir), lambda: daily_sentiment(spark, data_dir)
+    )
+    return build_panel(spark, indicators, sentiment, scratch_folder(spark, "panel"), pooled=True)
+
+
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of :func:`market_sentiment_panel` as one lazy plan, for queries that build on it."""
     return panel_from_bars(bars(spark, data_dir), first_channel_sentiment(spark, data_dir))

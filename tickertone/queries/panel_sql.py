@@ -18,6 +18,11 @@ FROM (SELECT b.*, s.* EXCLUDE (date) FROM ({bars}) b ASOF LEFT JOIN ({sentiment}
 
 PANEL_SQL = FILLED_JOIN_SQL.format(bars=TECHNICAL_INDICATORS_SQL, sentiment=FIRST_CHANNEL_SENTIMENT_SQL)
 
+POOLED_PANEL_SQL = FILLED_JOIN_SQL.format(
+    bars=TECHNICAL_INDICATORS_SQL,
+    sentiment=f"SELECT date, '(all)' AS channel, {MEASURES} FROM ({POOLED_SENTIMENT_SQL})",
+)
+
 BARS_WITH_SENTIMENT_SQL = f"""
 SELECT ticker, b.date, close, s.date AS sentiment_date, (b.date - s.date)::INTEGER AS age_days, channel, {MEASURES}
 FROM ({BARS_SQL}) b ASOF LEFT JOIN ({FIRST_CHANNEL_SENTIMENT_SQL}) s ON b.date >= s.date

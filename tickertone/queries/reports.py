@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators import bootstrap, correlation, profile, trends
+from tickertone.operators import bootstrap, correlation, long_series, profile, trends
 from tickertone.operators.series import forward_fill
 from tickertone.plans.reports import report_figures, write_chart_series, write_report
 from tickertone.queries.panel import asof_join_before_session, close_panel, panel
@@ -51,6 +51,12 @@ def rolling_correlation_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.mean_rolling_correlations(close_panel(spark, data_dir))
 
 
+def single_series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling correlations over all tickers' rows in date order, to reconcile with tools that see one series."""
+    rows = close_panel(spark, data_dir).select("date", "ticker", "close", *trends.CORRELATED)
+    return long_series.single_series_correlations(rows, ["date", "ticker"])
+
+
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight lines of close on three sentiment measures, per ticker and for the whole panel."""
     return trends.trend_lines_by_ticker(close_panel(spark, data_dir))

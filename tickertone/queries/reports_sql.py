@@ -37,17 +37,26 @@ FROM (SELECT a.column_name AS column_x, b.column_name AS column_y,
 GROUP BY column_x, column_y
 """
 
-ROLLING_CORRELATION_SQL = f"""
-SELECT ticker, date,
+# Both correlations over the window w.
+WINDOW_CORRELATIONS = """
        if(count(close + positive_ratio) OVER w = 30 AND min(close) OVER w < max(close) OVER w
           AND min(positive_ratio) OVER w < max(positive_ratio) OVER w,
           corr(close, positive_ratio) OVER w, NULL) AS roll_corr_pos,
        if(count(close + activity_count) OVER w = 30 AND min(close) OVER w < max(close) OVER w
           AND min(activity_count) OVER w < max(activity_count) OVER w,
           corr(close, activity_count) OVER w, NULL) AS roll_corr_activity
+"""
+
+ROLLING_CORRELATION_SQL = f"""
+SELECT ticker, date, {WINDOW_CORRELATIONS}
 FROM ({PANEL_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS 29 PRECEDING)
 """
 
+SINGLE_SERIES_CORRELATION_SQL = f"""
+SELECT row_number() OVER (ORDER BY date, ticker) AS row_no, date, ticker, {WINDOW_CORRELATIONS}
+FROM ({PANEL_SQL}) WINDOW w AS (ORDER BY date, ticker ROWS 29 PRECEDING)
+"""
+
 MEAN_ROLLING_CORRELATION_SQL = f"""
 SELECT date, count(roll_corr_pos) AS tickers_pos, avg(roll_corr_pos) AS mean_corr_pos,
        count(roll_corr_activity) AS tickers_activity, avg(roll_corr_activity) AS mean_corr_activity

@@ -8,6 +8,7 @@ from tickertone.operators.keywords import keyword_hits
 from tickertone.operators.sentiment import (
     Scorer,
     audit_label_rules,
+    compare_with_labels,
     first_channel,
     label_posts,
     pool_channels,
@@ -75,6 +76,13 @@ def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_label_rules(_labelled_posts(spark, data_dir))
 
 
+def tone_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored tone model's labels compare with the hand-given ones, to tell whether it needs replacing."""
+    labels = read_input(spark, data_dir, "tone_labels")
+    labelled = read_input(spark, data_dir, "forum_comments").join(labels, "comment_id", "left_semi")
+    return compare_with_labels(load_scorer(spark, data_dir).score_comments(labelled), labels)
+
+
 def incremental_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored daily summary after one update with what was fetched since the cut-off, beside its earlier counts."""
     stored = SentimentTables(spark, scratch_folder(spark, "sentiment-tables"), load_scorer(spark, data_dir))

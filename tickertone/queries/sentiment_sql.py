@@ -62,6 +62,11 @@ SELECT channel,
 FROM ({SCORED_POSTS_SQL}) GROUP BY channel, rule
 """
 
+TONE_CONFUSION_SQL = f"""
+SELECT label, top_label, count(*) AS comments, comments / sum(comments) OVER (PARTITION BY label) AS share
+FROM ({SCORED_COMMENTS_SQL}) JOIN tone_labels USING (comment_id) GROUP BY label, top_label
+"""
+
 EARLIER_SENTIMENT_SQL = DAILY_SENTIMENT_SQL.replace(
     "FROM forum_posts", "FROM (FROM forum_posts WHERE fetched_at < '2025-12-01')"
 ).replace("FROM forum_comments", "FROM (FROM forum_comments WHERE fetched_at < '2025-12-01')")

@@ -12,7 +12,7 @@ from tickertone.streaming.forum import (
     ThreadSentimentStream,
     TickerMentionStream,
 )
-from tickertone.streaming.job import backfill, in_id_order
+from tickertone.streaming.job import backfill, in_batches
 from tickertone.streaming.prices import (
     DOWNLOAD_SUMMARY,
     FirstBarStream,
@@ -22,11 +22,16 @@ from tickertone.streaming.prices import (
 )
 from tickertone.workspace import scratch_folder
 
+_ARRIVAL_ORDER = {
+    "price_bars": "bar_id",
+    "quote_files": "file_id",
+    "forum_posts": "fetched_at",
+    "forum_comments": "fetched_at",
+}
+
 
 def _history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table in batches by its id, which is its first column."""
-    rows = read_input(spark, data_dir, name)
-    return in_id_order(rows, rows.columns[0])
+    return in_batches(read_input(spark, data_dir, name), _ARRIVAL_ORDER[name])
 
 
 def stream_first_bars(spark: SparkSession, data_dir: str) -> DataFrame:

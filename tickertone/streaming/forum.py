@@ -11,7 +11,7 @@ from tickertone.operators.rows import union_all
 from tickertone.operators.sentiment import Scorer, first_channel, label_posts, summarize_sentiment
 from tickertone.operators.threads import distinct_posts, thread_heads, thread_texts, usable_comments
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, DAILY_SENTIMENT, TONE_VALUES
-from tickertone.streaming.job import StreamJob
+from tickertone.streaming.job import StreamJob, thin_out
 from tickertone.workspace import cached, materialize
 
 
@@ -21,7 +21,7 @@ def _thread_labels(comments: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def _running_summary(posts: DataFrame, thread_labels: DataFrame) -> DataFrame:
-    first_copies = distinct_posts(posts.select("post_id", "channel", "created_utc"))
+    first_copies = distinct_posts(thin_out(posts.select("post_id", "channel", "created_utc")))
     return summarize_sentiment(label_posts(first_copies, thread_labels))
 
 
@@ -78,10 +78,9 @@ class TickerMentionStream(StreamJob):
         dated = comments.withColumn("date", epoch_to_day(F.col("created_utc")))
         hits = keyword_hits(dated, F.col("body"), self.watchlist)
         # Streams have no distinct counts. One deduplication of comment and thread ids together gives both.
-        seen = hits.selectExpr(*BAR_KEY, "stack(2, false, comment_id, true, post_id) AS (is_thread, id)").distinct()
-        return seen.groupBy(*BAR_KEY).agg(
-            F.expr("count_if(NOT is_thread) AS comments"), F.expr("count_if(is_thread) AS threads")
-        )
+        ids = hits.selectExpr(*BAR_KEY, "stack(2, false, comment_id, true, post_id) AS (is_thread, id)")
+        counts = (F.expr("count_if(NOT is_thread) AS comments"), F.expr("count_if(is_thread) AS threads"))
+        return thin_out(ids).distinct().groupBy(*BAR_KEY).agg(*counts)
 
 
 class SentimentJoinStream(StreamJob):

@@ -4,8 +4,9 @@ No job has a watermark: forum rows and price revisions arrive weeks late and mus
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,11 +66,25 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, **options: str)
     return spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def in_id_order(rows: DataFrame, column: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Add a ``batch`` number that never falls as an id rises."""
-    low, high = (value or 0 for value in rows.agg(F.min(column), F.max(column)).first())
-    cuts = (low + (high - low) * part // batches for part in range(1, batches))
-    return rows.withColumn("batch", sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0)))
+def thin_out(rows: DataFrame) -> DataFrame:
+    """Drop exact copies within each Arrow batch.
+
+    A stream's deduplication, unlike a batch's, reduces nothing before its shuffle, so without this a row that is
+    repeated throughout a feed would flood one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def in_batches(rows: DataFrame, order: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Add a ``batch`` number that never falls as the column ``order`` rises, for batches of about equal size."""
+    cuts = rows.select(F.percentile_approx(order, [part / batches for part in range(1, batches + 1)], 100)).scalar()
+    passed = F.size(F.filter("cuts", lambda cut: cut < F.col(order)))
+    return rows.withColumn("cuts", cuts).withColumn("batch", passed).drop("cuts")
 
 
 def backfill(job: StreamJob, *histories: DataFrame) -> DataFrame:
