@@ -21,6 +21,8 @@ from tickertone.queries.panel_sql import PANEL_SQL
 from tickertone.queries.prices_sql import PRICE_HISTORY_SQL
 from tickertone.schemas import DAILY_SENTIMENT, FORECASTS, INDICATORS, PRICE_BARS
 from tickertone.sources.csv import read_csv, write_csv
+from tickertone.streaming.job import backfill, in_batches
+from tickertone.streaming.prices import FirstBarStream
 
 AS_OF = dt.date(2026, 1, 1)
 QUICK = Training(epochs=3)
@@ -94,6 +96,23 @@ def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshe
     assert {path.name for path in (tmp_path / "report").iterdir()} == subjects
 
 
+def test_a_stream_command_goes_on_from_a_backfill(spark, data_dir, tmp_path):
+    history = frame(spark, PRICE_BARS, [delivery(number, "A", number // 2, 1.0) for number in range(6)])
+    job = FirstBarStream(spark, str(tmp_path))
+    assert rows_of(backfill(job, in_batches(history, "bar_id", 2)), "bar_id") == [(0,), (2,), (4,)]
+    live = frame(spark, PRICE_BARS, [delivery(6, "A", 0, 2.0), delivery(7, "A", 3, 2.0)])
+    live.write.parquet(f"{tmp_path}/landing/price_bars/live")
+    cli.main(["stream", "first-bars", data_dir, f"{tmp_path}/landing", str(tmp_path)])
+    assert rows_of(job.table.read(), "bar_id") == [(0,), (2,), (4,), (7,)]
+
+
+def test_the_query_command(spark, data_dir, tmp_path):
+    cli.main(["query", "prices.ticker_coverage", data_dir, str(tmp_path)])
+    assert rows_of(spark.read.parquet(str(tmp_path)).where("days = 0"), "ticker") == [("GONE",)]
+    with pytest.raises(SystemExit):
+        cli.main(["query", "prices.unknown", data_dir, str(tmp_path)])
+
+
 def test_collection_goes_by_exchange_days_and_reports_missing_tickers(spark, tmp_path, caplog):
     rows = [
         delivery(1, "A", 0, 1.0, utc_offset=-60),

@@ -20,18 +20,18 @@ from tickertone.models.scaler import Scaler
 from tickertone.operators.bars import daily_bars
 from tickertone.operators.indicators import with_indicators
 from tickertone.operators.panel import panel_from_bars
-from tickertone.schemas import DAILY_SENTIMENT, FEATURES, FORUM_COMMENTS, FORUM_POSTS, PRICE_BARS, QUOTE_FILES
+from tickertone.schemas import DAILY_SENTIMENT, FEATURES, FORUM_COMMENTS, INPUT_TABLES, PRICE_BARS
 from tickertone.streaming import forum, prices
 from tickertone.streaming.job import read_feed
 
 
-def run(job, schemas, *batches, stop_after_commit=False):
+def run(job, *batches, stop_after_commit=False):
     """Land one batch (a list of rows per stream) after another. The second is interrupted once and then resumed."""
-    feeds = [f"{job.folder}/feed-{place}" for place in range(len(schemas))]
+    feeds = {f"{job.folder}/landing/{name}": INPUT_TABLES[name] for name in job.feeds}
     for number, batch in enumerate(batches):
-        for feed, schema, rows in zip(feeds, schemas, batch):
+        for (feed, schema), rows in zip(feeds.items(), batch):
             frame(job.spark, schema, rows).coalesce(2).write.parquet(feed, mode="append")
-        streams = [read_feed(job.spark, feed, schema) for feed, schema in zip(feeds, schemas)]
+        streams = [read_feed(job.spark, feed, schema) for feed, schema in feeds.items()]
         if number == 1:
             with stopping_once(job.table, stop_after_commit):
                 job.start(*streams, availableNow=True).awaitTermination()
@@ -49,7 +49,7 @@ def test_first_bars(spark, tmp_path):
         [delivery(3, "A", 5, 3.0), delivery(4, "A", 900, 4.0)],
         [delivery(5, "A", 0, 5.0), delivery(6, "A", 5, 6.0), delivery(7, "A", 900, 7.0)],
     )
-    table = run(prices.FirstBarStream(spark, str(tmp_path)), [PRICE_BARS], *zip(batches))
+    table = run(prices.FirstBarStream(spark, str(tmp_path)), *zip(batches))
     assert rows_of(table, "bar_id", "close") == [(1, None), (4, 4.0), (5, 5.0)]
 
 
@@ -61,7 +61,7 @@ def test_indicators(spark, tmp_path, stop_after_commit):
     arrivals = sorted(fresh + stale, key=lambda row: row["bar_id"])
     batches = [rows[::-1] for rows in (arrivals[:22], arrivals[22:51], arrivals[51:])]
     job = prices.IndicatorStream(spark, str(tmp_path))
-    table = run(job, [PRICE_BARS], *zip(batches), stop_after_commit=stop_after_commit)
+    table = run(job, *zip(batches), stop_after_commit=stop_after_commit)
     assert_same_rows(table, with_indicators(daily_bars(frame(spark, PRICE_BARS, fresh))).select(*table.columns))
     set_aside = rows_of(job.set_aside.read(), "bar_id", "ticker", "volume")
     assert set_aside == sorted((row["bar_id"], "A", row["volume"]) for row in stale)
@@ -73,7 +73,7 @@ def test_forecasts(spark, tmp_path):
     lengths = {"A": 70, "ENDS": 53, "SHORT": 51}
     bars = [wavy(9 * n + len(name), name, n, 3) for n in range(70) for name, days in lengths.items() if n < days]
     batches = (bars[:74], bars[74:165], [*bars[165:], delivery(9999, "A", 69, 1e6)])
-    table = run(prices.ForecastStream(spark, str(tmp_path), sentiment, forecaster), [PRICE_BARS], *zip(batches))
+    table = run(prices.ForecastStream(spark, str(tmp_path), sentiment, forecaster), *zip(batches))
     panel = panel_from_bars(daily_bars(frame(spark, PRICE_BARS, bars)), sentiment)
     assert rows_of(table, "ticker", "last_date") == [("A", day(69)), ("ENDS", day(52))]
     assert_same_rows(table, forecaster.next_day(forecaster.latest_rows(panel)))
@@ -85,7 +85,7 @@ def test_quote_files(spark, tmp_path):
 
     batches = (file(2, f"A,{day(5)},2"), file(3, f"A,{day(5)},", f"A,{day(5)},3", "bad"), file(1, f"A,{day(5)},1"))
     job = prices.QuoteFileStream(spark, str(tmp_path))
-    table = run(job, [QUOTE_FILES], *zip([*batches, file(4, f"A,{day(0)},4")]))
+    table = run(job, *zip([*batches, file(4, f"A,{day(0)},4")]))
     assert rows_of(table, *prices.DOWNLOAD_SUMMARY) == [("A", 4, 5, 1, day(0), day(5), None)]
     assert (job.quotes.read().count(), job.quarantine.read().count()) == (5, 1)
 
@@ -95,7 +95,7 @@ def test_daily_sentiment(spark, tmp_path, stop_after_commit):
     comments = frame(spark, FORUM_COMMENTS, [comment(1, 1, "gain")])
     job = forum.DailySentimentStream(spark, str(tmp_path), comments, small_scorer(spark))
     batches = ([post(1, 0), post(2, 900)], [post(1, 0), post(3, 0)], [post(3, 0), post(4, 0)])
-    table = run(job, [FORUM_POSTS], *zip(batches), stop_after_commit=stop_after_commit)
+    table = run(job, *zip(batches), stop_after_commit=stop_after_commit)
     assert rows_of(table, "date", "count_negative", "count_positive") == [(day(0), 2, 1), (day(900), 1, 0)]
 
 
@@ -106,7 +106,7 @@ def test_a_late_comment_pushes_an_earlier_arrival_out(spark, tmp_path):
         [comment(101, 1, "gain", list_pos=-1), full[0]],
         [full[-1], comment(102, 1, "loss loss"), comment(200, 2, "it is")],
     )
-    table = run(forum.ThreadSentimentStream(spark, str(tmp_path), small_scorer(spark)), [FORUM_COMMENTS], *zip(batches))
+    table = run(forum.ThreadSentimentStream(spark, str(tmp_path), small_scorer(spark)), *zip(batches))
     assert rows_of(table.drop("top_score")) == [(1, 100, 100, "Positive", "Positive"), (2, 1, 0, None, "Negative")]
 
 
@@ -117,7 +117,7 @@ def test_ticker_mentions(spark, tmp_path):
         [comment(1, 1, "acme $ACME"), comment(2, 1, "Acme's", parent_id=1), comment(3, 2, "acmeish")],
         [comment(4, 4, "acme"), comment(5, 4, None)],
     )
-    table = run(forum.TickerMentionStream(spark, str(tmp_path), watchlist), [FORUM_COMMENTS], *zip(batches))
+    table = run(forum.TickerMentionStream(spark, str(tmp_path), watchlist), *zip(batches))
     assert rows_of(table) == [row for name in "AB" for row in [(name, day(0), 3, 2), (name, day(900), 1, 1)]]
 
 
@@ -126,7 +126,6 @@ def test_late_posts_revise_joined_bars(spark, tmp_path):
     job = forum.SentimentJoinStream(spark, str(tmp_path), comments, small_scorer(spark))
     table = run(
         job,
-        [PRICE_BARS, FORUM_POSTS],
         ([delivery(number, "A", number, 1.0) for number in (0, 4, 8)], []),
         ([delivery(9, "A", 4, 2.0)], [post(1, 7, "alpha"), post(2, 2, "alpha")]),
         ([], [post(3, 2, "Zeta"), post(1, 7, "alpha")]),

@@ -3,9 +3,10 @@
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.dates import lookback_start
 from tickertone.models.pretrained import PretrainedModel
@@ -13,11 +14,42 @@ from tickertone.models.tone import LexiconModel
 from tickertone.models.training import USUAL_TRAINING, Training
 from tickertone.operators.sentiment import Scorer
 from tickertone.plans import collect, forecast, panel, prices, refresh, reports, sentiment, training
+from tickertone.schemas import INPUT_TABLES
 from tickertone.session import build_session
 from tickertone.sources.files import Location
-from tickertone.sources.tables import read_input
+from tickertone.sources.tables import read_input, write_table
+from tickertone.streaming.forum import (
+    DailySentimentStream,
+    SentimentJoinStream,
+    ThreadSentimentStream,
+    TickerMentionStream,
+)
+from tickertone.streaming.job import read_feed
+from tickertone.streaming.prices import FirstBarStream, ForecastStream, IndicatorStream, QuoteFileStream
+
+_STREAMS = {
+    "first-bars": FirstBarStream,
+    "indicators": IndicatorStream,
+    "forecasts": ForecastStream,
+    "quote-files": QuoteFileStream,
+    "daily-sentiment": DailySentimentStream,
+    "thread-sentiment": ThreadSentimentStream,
+    "ticker-mentions": TickerMentionStream,
+    "sentiment-join": SentimentJoinStream,
+}
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"tickertone.queries.{name}")
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"tickertone.queries has no {name}") from error
+
 
 _OPTIONS = {
+    "stream": {"choices": list(_STREAMS)},
+    "query": {"type": _find_query, "metavar": "QUERY", "help": "module and function, such as reports.linear_trend"},
+    "--every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
     "--as-of": {"type": dt.date.fromisoformat, "help": "the day before which history ends (default: today in UTC)"},
     "--tickers": {"nargs": "+", "help": "instead of the watchlist's"},
     "--keywords": {"nargs": "+", "help": "instead of the watchlist's"},
@@ -101,6 +133,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.full_refresh(spark, args.data, args.as_of, args.work, Training(seed=args.seed, epochs=args.epochs)).show()
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a stream's tables up to date with the Parquet files that have landed in LANDING/<input table>."""
+    job = _STREAMS[args.stream].for_data_folder(spark, args.output, args.data)
+    feeds = (read_feed(spark, f"{args.landing}/{name}", INPUT_TABLES[name]) for name in job.feeds)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(*feeds, **trigger).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the result of a ready-made analysis as a table."""
+    write_table(args.query(spark, args.data), args.output)
+
+
 _COMMANDS = {
     "collect-prices": (_collect_prices, "data output --as-of --tickers"),
     "collect-posts": (_collect_posts, "data output --as-of --channels --keywords --limit"),
@@ -114,6 +159,8 @@ _COMMANDS = {
     "train": (_train, "panel model --seed --epochs --by-time"),
     "forecast": (_forecast, "panel model output"),
     "refresh": (_refresh, "data work --as-of --seed --epochs"),
+    "stream": (_stream, "stream data landing output --every"),
+    "query": (_query, "query data output"),
 }
 
 

@@ -1,6 +1,6 @@
 """Health checks of the raw feeds and of the join between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.dates import epoch_to_day, utc_day
@@ -103,15 +103,20 @@ def monthly_coverage(raw: DataFrame, posts: DataFrame, comments: DataFrame) -> D
         (posts, created, {"posts": "post_id"}),
         (comments, created, {"comments": "comment_id", "threads": "post_id"}),
     ]
-    estimate = "hll_sketch_estimate(hll_sketch_agg(xxhash64({}), {})) AS {}"
     months = union_all(
         [
             rows.groupBy(F.trunc(day, "month").alias("month")).agg(
                 F.expr("count(*) AS raw_rows"),
-                *(F.expr(estimate.format(column, _SKETCH_BITS, name)) for name, column in counted.items()),
+                *(_distinct_estimate(column).alias(name) for name, column in counted.items()),
             )
             for rows, day, counted in feeds
         ]
     )
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in months.columns if name != "month")
     return months.groupBy("month").agg(*totals)
+
+
+def _distinct_estimate(column: str) -> Column:
+    sketch = F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS)
+    # A sketch that was never merged estimates from the order of its input too; a merged one only from its registers.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -49,7 +49,7 @@ def collect_prices(
     spark = raw.sparkSession
     listed = _name_table(spark, tickers, "ticker")
     write_csv(price_history(raw, listed, lookback_start(as_of, lookback_days), as_of), output)
-    bars = read_csv(spark, output, COLLECTED_BARS).fillna({"ticker": ""})
+    bars = read_csv(spark, output, COLLECTED_BARS, filled=["ticker"])
     without_data = listed.join(bars.select("ticker").distinct(), "ticker", "left_anti")
     report_names(without_data, "Listed tickers without data")
     return CollectedPrices(bars, without_data)

@@ -85,10 +85,12 @@ class IndicatorTable:
         winning = arrived.join(known, _KEY, "left").where("stored_id IS NULL OR bar_id < stored_id")
         new_bars = materialize(winning.select(*DELIVERIES), "new-bars")
 
-        stored = self.table.read().join(new_bars.groupBy("ticker").agg(F.expr("min(date) AS restart")), "ticker")
-        bars = keep_first(stored.where("date >= restart").select(*DELIVERIES).union(new_bars), _KEY, ["bar_id"])
-        settled = stored.where("date < restart").select(*_KEY, "close", *RUNNING_STATE)
-        with cached(top_per_group(settled, ["ticker"], [F.desc("date")], LEAD_IN_ROWS)) as lead_in:
+        restarts = new_bars.groupBy("ticker").agg(F.expr("min(date) AS restart"))
+        outdated = self.table.since_first_of(new_bars).join(restarts, "ticker").where("date >= restart")
+        bars = keep_first(outdated.select(*DELIVERIES).union(new_bars), _KEY, ["bar_id"])
+        settled = self.table.read().select(*_KEY, "close", *RUNNING_STATE).join(restarts, "ticker")
+        last_settled = top_per_group(settled.where("date < restart"), ["ticker"], [F.desc("date")], LEAD_IN_ROWS)
+        with cached(last_settled) as lead_in:
             repaired = continue_indicators(bars, lead_in, lead_in.where("rank = 1"))
             self.table.commit(repaired.withColumn("affected", F.lit(True)))
 

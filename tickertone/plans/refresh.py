@@ -38,7 +38,8 @@ def full_refresh(
     """Collect, enrich, train and forecast, and return each forecast beside the latest row that it rests on.
 
     Stages are stored under ``work_dir/<as_of>-seed-<seed>``. Started again, the job skips the finished ones and
-    redoes one that was half written. The tone model is the data folder's lexicon unless ``scorer`` is given.
+    redoes one that was half written, so other data or settings need another ``work_dir``. The tone model is the data
+    folder's lexicon unless ``scorer`` is given.
     """
     stages = _Stages(spark, data_dir, as_of, f"{work_dir}/{as_of}-seed-{settings.seed}", settings, scorer)
     run_together(
@@ -49,7 +50,7 @@ def full_refresh(
     stages.run(stages.panel, stages.model, stages.forecasts)
 
     latest = keep_last(complete_rows(stages.stored_panel()), ["ticker"], ["date"], F.expr("count(*) AS complete_rows"))
-    forecasts = read_csv(spark, stages.path("forecasts"), FORECASTS).fillna({"ticker": ""})
+    forecasts = read_csv(spark, stages.path("forecasts"), FORECASTS, filled=["ticker"])
     return latest.join(forecasts, "ticker").selectExpr(
         "ticker",
         "complete_rows",
@@ -92,7 +93,7 @@ class _Stages:
         collect_prices(self._input("price_bars"), self._input("watchlist"), self.as_of, output)
 
     def indicators(self, output: str) -> None:
-        bars = read_csv(self.spark, self.path("prices"), COLLECTED_BARS).fillna({"ticker": ""})
+        bars = read_csv(self.spark, self.path("prices"), COLLECTED_BARS, filled=["ticker"])
         add_indicators(self.spark, bars.withColumnRenamed("bar_stamp", "date"), output)
 
     def posts(self, output: str) -> None:
@@ -100,7 +101,7 @@ class _Stages:
         collect_posts(*feeds, lookback_start(self.as_of), output)
 
     def sentiment(self, output: str) -> None:
-        posts = read_csv(self.spark, self.path("posts"), COLLECTED_POSTS).fillna({"channel": ""})
+        posts = read_csv(self.spark, self.path("posts"), COLLECTED_POSTS, filled=["channel"])
         scorer = self.scorer or load_scorer(self.spark, self.data_dir)
         summarize_posts(self.spark, posts, output, self.path("cleaned_posts"), scorer)
 

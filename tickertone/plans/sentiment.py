@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import ENGLISH_STOP_WORDS, clean_tokens, split_cleaned
 from tickertone.models.tone import LexiconModel
-from tickertone.operators.sentiment import Scorer, summarize_sentiment, with_cleaned_texts, written_comments
+from tickertone.operators.sentiment import (
+    Scorer,
+    label_posts,
+    summarize_sentiment,
+    with_cleaned_texts,
+    written_comments,
+)
 from tickertone.operators.splits import TEST, TRAIN, random_split
 from tickertone.operators.threads import attach_comments, distinct_posts
 from tickertone.schemas import COLLECTED_POSTS, DAILY_SENTIMENT, FORUM_COMMENTS, FORUM_POSTS
@@ -46,6 +52,12 @@ def load_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(LexiconModel.load(spark, table_path(data_dir, "tone_lexicon")), load_stop_words(spark, data_dir))
 
 
+def labelled_posts(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    """Each post of a data folder once, with the tone of its comments; by default, by the folder's own scorer."""
+    scores = (scorer or load_scorer(spark, data_dir)).score_threads(read_input(spark, data_dir, "forum_comments"))
+    return label_posts(distinct_posts(read_input(spark, data_dir, "forum_posts")), scores)
+
+
 def read_posts(spark: SparkSession, posts: Source, comments: Source | None = None) -> DataFrame:
     """Each post once, with its comments as one text.
 

@@ -8,6 +8,7 @@ from tickertone.operators import sequences
 from tickertone.operators.metrics import metrics_by_ticker, with_last_close
 from tickertone.operators.splits import random_split, time_split
 from tickertone.plans import forecast, refresh, training
+from tickertone.plans.forecast import stored_model_paths
 from tickertone.queries.panel import panel
 from tickertone.queries.prices import AS_OF, bars
 from tickertone.schemas import BAR_KEY
@@ -27,10 +28,6 @@ def _sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(samples.select(*BAR_KEY), "samples")
 
 
-def _model_paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "scaler_ranges"), table_path(data_dir, "net_weights")
-
-
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored range of each model feature over all complete rows."""
     return Scaler.fit(complete_rows(spark, data_dir)).save(spark, scratch_folder(spark, "scaler"))
@@ -67,18 +64,18 @@ def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next close by the stored forecaster, as stored in CSV."""
     output = scratch_folder(spark, "forecasts")
-    return forecast.forecast_next_day(spark, panel(spark, data_dir), *_model_paths(data_dir), output).closes
+    return forecast.forecast_next_day(spark, panel(spark, data_dir), *stored_model_paths(data_dir), output).closes
 
 
 def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's close on the next five trading days, by feeding forecasts back into the stored network."""
-    forecaster = Forecaster.load(spark, *_model_paths(data_dir))
+    forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))
     return forecaster.days_ahead(forecaster.latest_rows(panel(spark, data_dir)), DAYS_AHEAD)
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored forecaster would have predicted for every past day, beside the actual close."""
-    scored = Forecaster.load(spark, *_model_paths(data_dir)).score(complete_rows(spark, data_dir))
+    scored = Forecaster.load(spark, *stored_model_paths(data_dir)).score(complete_rows(spark, data_dir))
     return scored.select(*BAR_KEY, "close", "predicted_close", "actual_scaled", "predicted_scaled")
 
 

@@ -10,34 +10,26 @@ from tickertone.operators.sentiment import (
     audit_label_rules,
     compare_with_labels,
     first_channel,
-    label_posts,
     pool_channels,
     summarize_sentiment,
 )
 from tickertone.plans.incremental import SentimentTables
-from tickertone.plans.sentiment import load_scorer, load_stop_words, summarize_posts, train_tone_model
-from tickertone.queries.forum import posts
+from tickertone.plans.sentiment import labelled_posts, load_scorer, load_stop_words, summarize_posts, train_tone_model
 from tickertone.queries.prices import split_arrivals
 from tickertone.schemas import TONE_VALUES
 from tickertone.sources.tables import read_input
 from tickertone.workspace import scratch_folder
 
 
-def _labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = load_scorer(spark, data_dir).score_threads(read_input(spark, data_dir, "forum_comments"))
-    return label_posts(posts(spark, data_dir), scores)
-
-
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's tone by its first comments, and that tone reduced to Positive or Negative."""
-    return _labelled_posts(spark, data_dir).select("post_id", *TONE_VALUES)
+    return labelled_posts(spark, data_dir).select("post_id", *TONE_VALUES)
 
 
 def pretrained_post_sentiment(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
     """:func:`post_sentiment` by the user's own ONNX language model, which reads at most 512 of its tokens."""
     scorer = Scorer(PretrainedModel.from_folder(spark, model_folder), load_stop_words(spark, data_dir))
-    scores = scorer.score_threads(read_input(spark, data_dir, "forum_comments"))
-    return label_posts(posts(spark, data_dir), scores).select("post_id", *TONE_VALUES)
+    return labelled_posts(spark, data_dir, scorer).select("post_id", *TONE_VALUES)
 
 
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,24 +48,24 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment row that stands for each day in the panel: that of its first channel in byte order."""
-    return first_channel(summarize_sentiment(_labelled_posts(spark, data_dir)))
+    return first_channel(summarize_sentiment(labelled_posts(spark, data_dir)))
 
 
 def pooled_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentiment row per day, from the posts of all channels."""
-    return pool_channels(summarize_sentiment(_labelled_posts(spark, data_dir)))
+    return pool_channels(summarize_sentiment(labelled_posts(spark, data_dir)))
 
 
 def ticker_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched ticker's own daily sentiment, from the posts that name its company."""
     text = F.concat_ws(" ", "title", "body")
-    hits = keyword_hits(_labelled_posts(spark, data_dir), text, read_input(spark, data_dir, "watchlist"))
+    hits = keyword_hits(labelled_posts(spark, data_dir), text, read_input(spark, data_dir, "watchlist"))
     return summarize_sentiment(hits.select("post_id", "ticker", "date", "sentiment").distinct(), ["ticker", "date"])
 
 
 def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how much of the sentiment comes from the model and how much from the rules around it."""
-    return audit_label_rules(_labelled_posts(spark, data_dir))
+    return audit_label_rules(labelled_posts(spark, data_dir))
 
 
 def tone_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.models.forecaster import Forecaster
-from tickertone.plans.sentiment import load_scorer
-from tickertone.queries.sentiment import first_channel_sentiment
-from tickertone.sources.tables import read_input, table_path
-from tickertone.streaming.forum import (
-    DailySentimentStream,
-    SentimentJoinStream,
-    ThreadSentimentStream,
-    TickerMentionStream,
-)
-from tickertone.streaming.job import backfill, in_batches
-from tickertone.streaming.prices import (
-    DOWNLOAD_SUMMARY,
-    FirstBarStream,
-    ForecastStream,
-    IndicatorStream,
-    QuoteFileStream,
-)
+from tickertone.sources.tables import read_input
+from tickertone.streaming import forum, prices
+from tickertone.streaming.job import StreamJob, backfill, in_batches
 from tickertone.workspace import scratch_folder
 
 _ARRIVAL_ORDER = {
@@ -30,57 +15,46 @@ _ARRIVAL_ORDER = {
 }
 
 
-def _history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return in_batches(read_input(spark, data_dir, name), _ARRIVAL_ORDER[name])
+def _backfilled(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.for_data_folder(spark, scratch_folder(spark, kind.__name__), data_dir)
+    return backfill(job, *(in_batches(read_input(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in job.feeds))
 
 
 def stream_first_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving bars, stored once per ticker and day."""
-    job = FirstBarStream(spark, scratch_folder(spark, "first-bars"))
-    return backfill(job, _history(spark, data_dir, "price_bars"))
+    return _backfilled(prices.FirstBarStream, spark, data_dir)
 
 
 def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running summary of each ticker's downloads."""
-    job = QuoteFileStream(spark, scratch_folder(spark, "quote-files"))
-    return backfill(job, _history(spark, data_dir, "quote_files")).select(*DOWNLOAD_SUMMARY)
+    return _backfilled(prices.QuoteFileStream, spark, data_dir).select(*prices.DOWNLOAD_SUMMARY)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten indicators of each bar that was its ticker's newest when it arrived."""
-    job = IndicatorStream(spark, scratch_folder(spark, "indicators"))
-    return backfill(job, _history(spark, data_dir, "price_bars"))
+    return _backfilled(prices.IndicatorStream, spark, data_dir)
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's next-day forecast, refreshed with every new bar."""
-    forecaster = Forecaster.load(spark, table_path(data_dir, "scaler_ranges"), table_path(data_dir, "net_weights"))
-    sentiment = first_channel_sentiment(spark, data_dir)
-    job = ForecastStream(spark, scratch_folder(spark, "forecasts"), sentiment, forecaster)
-    return backfill(job, _history(spark, data_dir, "price_bars"))
+    return _backfilled(prices.ForecastStream, spark, data_dir)
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sentiment summary, kept current as posts arrive."""
-    comments, scorer = read_input(spark, data_dir, "forum_comments"), load_scorer(spark, data_dir)
-    job = DailySentimentStream(spark, scratch_folder(spark, "daily-sentiment"), comments, scorer)
-    return backfill(job, _history(spark, data_dir, "forum_posts"))
+    return _backfilled(forum.DailySentimentStream, spark, data_dir)
 
 
 def stream_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thread's label, revised as its comments arrive."""
-    job = ThreadSentimentStream(spark, scratch_folder(spark, "thread-sentiment"), load_scorer(spark, data_dir))
-    return backfill(job, _history(spark, data_dir, "forum_comments"))
+    return _backfilled(forum.ThreadSentimentStream, spark, data_dir)
 
 
 def stream_ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the arriving comments that name each watched company."""
-    job = TickerMentionStream(spark, scratch_folder(spark, "mentions"), read_input(spark, data_dir, "watchlist"))
-    return backfill(job, _history(spark, data_dir, "forum_comments"))
+    return _backfilled(forum.TickerMentionStream, spark, data_dir)
 
 
 def stream_sentiment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars joined to the latest sentiment, while both bars and posts arrive."""
-    comments, scorer = read_input(spark, data_dir, "forum_comments"), load_scorer(spark, data_dir)
-    job = SentimentJoinStream(spark, scratch_folder(spark, "sentiment-join"), comments, scorer)
-    return backfill(job, _history(spark, data_dir, "price_bars"), _history(spark, data_dir, "forum_posts"))
+    return _backfilled(forum.SentimentJoinStream, spark, data_dir)

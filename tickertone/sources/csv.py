@@ -1,5 +1,7 @@
 """Headed CSV in the common dialect (RFC 4180), which spreadsheets and pandas read and write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,18 +40,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, filled: Sequence[str] = ()) -> DataFrame:
     """Read back what :func:`write_csv` wrote, failing on anything else. Without a schema, types are inferred.
 
-    Spark can't split a file whose fields may span lines; pass ``multi_line=False`` for tables without free text.
+    An empty field is null, except in the ``filled`` text columns, which never hold one. Fields may span lines, so
+    each file is read by one task, as it was written by one.
     """
     # Naming the line separator stops the parser from rewriting the line breaks inside quoted text.
-    reader = spark.read.options(
-        **_DIALECT, timestampNTZFormat=_TIME_FORMAT, multiLine=multi_line, lineSep="\n", mode="FAILFAST"
-    )
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=ddl(schema), enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, multiLine=True, lineSep="\n")
+    declared = {"inferSchema": True} if schema is None else {"schema": ddl(schema), "enforceSchema": False}
+    return reader.csv(path, mode="FAILFAST", **declared).fillna("", list(filled))
 
 
 def import_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:

@@ -55,11 +55,13 @@ class VersionedTable:
             changes = keep_last(union_all(ordered), self.keys, ["part"]).drop("part")
         return untouched.unionByName(changes).select(*self.schema)
 
+    def since_first_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows from the earliest ``date`` in ``rows`` onwards."""
+        return self.read(before).where(F.col("date") >= rows.select(F.min("date")).scalar())
+
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows with a key that occurs in ``rows``. If those are small, the table isn't shuffled for it."""
-        stored = self.read(before)
-        if "date" in self.keys:
-            stored = stored.where(F.col("date") >= rows.select(F.min("date")).scalar())
+        stored = self.since_first_of(rows, before) if "date" in self.keys else self.read(before)
         return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def has_version(self, version: int) -> bool:

@@ -10,7 +10,9 @@ from tickertone.operators.panel import join_sentiment
 from tickertone.operators.rows import union_all
 from tickertone.operators.sentiment import Scorer, first_channel, label_posts, summarize_sentiment
 from tickertone.operators.threads import distinct_posts, thread_heads, thread_texts, usable_comments
+from tickertone.plans.sentiment import load_scorer
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, DAILY_SENTIMENT, TONE_VALUES
+from tickertone.sources.tables import read_input
 from tickertone.streaming.job import StreamJob, thin_out
 from tickertone.workspace import cached, materialize
 
@@ -28,6 +30,7 @@ def _running_summary(posts: DataFrame, thread_labels: DataFrame) -> DataFrame:
 class DailySentimentStream(StreamJob):
     """Upserts the daily summary rows that arriving posts change. Posts are labelled by the stored ``comments``."""
 
+    feeds = ("forum_posts",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, comments: DataFrame, scorer: Scorer):
@@ -35,6 +38,10 @@ class DailySentimentStream(StreamJob):
         self.table = self._table("summary", DAILY_SENTIMENT, ["date", "channel"])
         self.thread_labels = _thread_labels(comments, scorer)
 
+    @classmethod
+    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        return cls(spark, folder, read_input(spark, data_dir, "forum_comments"), load_scorer(spark, data_dir))
+
     def prepare(self, posts: DataFrame) -> DataFrame:
         return _running_summary(posts, self.thread_labels)
 
@@ -45,6 +52,8 @@ class ThreadSentimentStream(StreamJob):
     ``heads`` keeps those comments and no others: one that isn't among the first can never come to be.
     """
 
+    feeds = ("forum_comments",)
+
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
         head = "array<struct<list_pos: bigint, comment_id: bigint, body: string>>"
@@ -53,6 +62,10 @@ class ThreadSentimentStream(StreamJob):
         self.heads = self._table("heads", {"post_id": "bigint", "head": head}, ["post_id"])
         self.scorer = scorer
 
+    @classmethod
+    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        return cls(spark, folder, load_scorer(spark, data_dir))
+
     def prepare(self, comments: DataFrame) -> DataFrame:
         return usable_comments(comments)
 
@@ -67,6 +80,7 @@ class ThreadSentimentStream(StreamJob):
 class TickerMentionStream(StreamJob):
     """Upserts, per watched ticker and day, how many distinct comments name it and in how many threads."""
 
+    feeds = ("forum_comments",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
@@ -74,6 +88,10 @@ class TickerMentionStream(StreamJob):
         self.table = self._table("mentions", {**BAR_KEY, "comments": "bigint", "threads": "bigint"}, [*BAR_KEY])
         self.watchlist = watchlist
 
+    @classmethod
+    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        return cls(spark, folder, read_input(spark, data_dir, "watchlist"))
+
     def prepare(self, comments: DataFrame) -> DataFrame:
         dated = comments.withColumn("date", epoch_to_day(F.col("created_utc")))
         hits = keyword_hits(dated, F.col("body"), self.watchlist)
@@ -89,6 +107,7 @@ class SentimentJoinStream(StreamJob):
     A stream-stream join can't take a result back, so a late post instead revises the stored bars that it reaches.
     """
 
+    feeds = ("price_bars", "forum_posts")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, comments: DataFrame, scorer: Scorer):
@@ -97,6 +116,10 @@ class SentimentJoinStream(StreamJob):
         self.summary = self._table("summary", DAILY_SENTIMENT, ["date", "channel"])
         self.thread_labels = _thread_labels(comments, scorer)
 
+    @classmethod
+    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        return cls(spark, folder, read_input(spark, data_dir, "forum_comments"), load_scorer(spark, data_dir))
+
     def prepare(self, raw: DataFrame, posts: DataFrame) -> DataFrame:
         bars = dated_deliveries(raw).select(*BAR_KEY, "bar_id", "close")
         return union_all([bars, _running_summary(posts, self.thread_labels)])

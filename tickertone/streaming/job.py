@@ -25,6 +25,8 @@ class StreamJob(ABC):
     batch that is replayed after a stop therefore neither loses nor doubles a row.
     """
 
+    # The input tables whose rows arrive as streams, in the order that :meth:`start` takes them.
+    feeds: tuple[str, ...]
     output_mode = "append"
     table: VersionedTable
 
@@ -32,6 +34,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> "StreamJob":
+        """The job, with whatever it needs besides its feeds taken from a data folder."""
+        return cls(spark, folder)
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, with whatever state Spark keeps for it."""
@@ -90,14 +97,14 @@ def in_batches(rows: DataFrame, order: str, batches: int = BACKFILL_BATCHES) ->
 def backfill(job: StreamJob, *histories: DataFrame) -> DataFrame:
     """Run stored rows through a new job, one ``batch`` after another, and return the job's table.
 
-    Each history feeds one of the job's streams. Its rows land unchanged in ``<job folder>/feed-<place>``, so a live
-    feed that goes on writing there continues from the state that the history has built.
+    There is one history for each of the job's feeds. Its rows land unchanged in ``<job folder>/landing/<feed>``, so a
+    live feed that goes on writing there continues from the state that the history has built.
     """
     spark = job.spark
     staging = Location(spark, f"{job.folder}/backfill")
     streams, arrivals = [], {}
-    for place, history in enumerate(histories):
-        staged, feed = staging / str(place), Location(spark, f"{job.folder}/feed-{place}")
+    for table, history in zip(job.feeds, histories, strict=True):
+        staged, feed = staging / table, Location(spark, f"{job.folder}/landing/{table}")
         history.write.partitionBy("batch").parquet(staged.path)
         feed.create_folder()
         streams.append(read_feed(spark, feed.path, dict(history.drop("batch").dtypes)))

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tickertone.models.forecaster import Forecaster
 from tickertone.operators.bars import dated_deliveries, first_deliveries
 from tickertone.operators.panel import join_sentiment
+from tickertone.operators.sentiment import first_channel, summarize_sentiment
+from tickertone.plans.forecast import stored_model_paths
+from tickertone.plans.sentiment import labelled_posts
 from tickertone.schemas import BAR_KEY, DELIVERIES, FORECASTS, INDICATOR_VALUES
 from tickertone.sources.quotes import (
     ACCEPTED_LINES,
@@ -33,6 +36,8 @@ DOWNLOAD_SUMMARY = {
 class FirstBarStream(StreamJob):
     """Appends the first delivery of each ticker's day. The table itself is the memory, so a repeat is never missed."""
 
+    feeds = ("price_bars",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._table("bars", DELIVERIES, BAR_KEY, append_only=True)
@@ -48,6 +53,8 @@ class FirstBarStream(StreamJob):
 class IndicatorStream(StreamJob):
     """Appends each new day's indicators. Repeated and late deliveries go to ``set_aside`` and change nothing."""
 
+    feeds = ("price_bars",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = {**BAR_KEY, "close": "double", **INDICATOR_VALUES}
@@ -66,12 +73,19 @@ class IndicatorStream(StreamJob):
 class ForecastStream(StreamJob):
     """Upserts the next-day forecast of every ticker that gets a new bar. ``sentiment`` has one row per date."""
 
+    feeds = ("price_bars",)
+
     def __init__(self, spark: SparkSession, folder: str, sentiment: DataFrame, forecaster: Forecaster):
         super().__init__(spark, folder)
         self.table = self._table("forecasts", FORECASTS, ["ticker"])
         self.sentiment = materialize(sentiment, "sentiment")
         self.forecaster = forecaster
 
+    @classmethod
+    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        sentiment = first_channel(summarize_sentiment(labelled_posts(spark, data_dir)))
+        return cls(spark, folder, sentiment, Forecaster.load(spark, *stored_model_paths(data_dir)))
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         return track_latest_rows(raw, self.forecaster.window)
 
@@ -85,6 +99,8 @@ class ForecastStream(StreamJob):
 class QuoteFileStream(StreamJob):
     """Loads files, in any order, into ``quotes`` and ``quarantine``, and upserts a summary of each ticker's lines."""
 
+    feeds = ("quote_files",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._table("summary", {**DOWNLOAD_SUMMARY, "file_id": "bigint"}, ["ticker"])
