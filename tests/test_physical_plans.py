@@ -4,17 +4,28 @@ import re
 
 import pytest
 
-from tests.support import configured, physical_plan
+from tests.support import assert_same_rows, configured, physical_plan
+from tickertone.operators import lookup
 from tickertone.queries import forecasting, forum, indicators, panel, prices, reports, sentiment
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark):
-    """Plan as for tables that are too large for Spark to broadcast by itself."""
+def nothing_is_small(spark, monkeypatch):
+    """Plan as for input tables that are all too large to broadcast."""
+    monkeypatch.setattr(lookup, "LARGEST_BROADCAST_BYTES", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
         yield
 
 
+@pytest.mark.parametrize("query", [sentiment.comment_sentiment, forum.keyword_mentions])
+def test_a_word_table_is_broadcast_by_its_size_with_the_same_result(spark, sample_dir, monkeypatch, query):
+    shuffled = query(spark, sample_dir)
+    monkeypatch.undo()
+    broadcast = query(spark, sample_dir)
+    assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(shuffled)
+    assert_same_rows(broadcast, shuffled)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.tone import TONES, softmax, top_label
+from tickertone.operators.lookup import broadcast_if_small
 from tickertone.schemas import TONE_LEXICON
 from tickertone.sources.files import Location
 from tickertone.sources.tables import read_table, write_table
@@ -41,14 +42,14 @@ class LexiconModel:
     max_tokens: int = MAX_TOKENS
 
     def logits(self, texts: DataFrame) -> DataFrame:
-        # Spark broadcasts a lexicon that is small enough; the words of a text then never leave their task.
+        # With the lexicon broadcast, the words of a text never leave their task.
         keys = [name for name in texts.columns if name != "words"]
         tokens = texts.selectExpr("*", "size(words) AS word_count").select(
             *keys, "word_count", F.explode_outer(F.slice("words", 1, self.max_tokens)).alias("token")
         )
         sums = ", ".join(f"coalesce(sum({name}), 0) + {bias!r}D" for name, bias in zip(_WEIGHTS, self.bias))
         return (
-            tokens.join(self.weights, "token", "left")
+            tokens.join(broadcast_if_small(self.weights), "token", "left")
             .groupBy(*keys, "word_count")
             .agg(
                 F.expr(f"least(word_count, {self.max_tokens}) AS tokens"),

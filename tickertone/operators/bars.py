@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import exchange_time, format_stamp, utc_day
 from tickertone.functions.numbers import finite_or_null
+from tickertone.operators.lookup import broadcast_if_small
 from tickertone.operators.rows import keep_first, keep_last
 from tickertone.operators.series import forward_fill
 from tickertone.schemas import BAR_KEY, BAR_VALUES, COLLECTED_BARS
@@ -47,7 +48,8 @@ def price_history(raw: DataFrame, tickers: DataFrame, start: dt.date, end: dt.da
     """All deliveries of the listed tickers from the exchange day ``start`` up to, but without, ``end``."""
     moment, offset = F.col("bar_time"), F.col("utc_offset")
     trade_date = exchange_time(moment, offset).cast("date")
-    wanted = raw.where((trade_date >= start) & (trade_date < end)).join(tickers, "ticker", "left_semi")
+    in_range = raw.where((trade_date >= start) & (trade_date < end))
+    wanted = in_range.join(broadcast_if_small(tickers), "ticker", "left_semi")
     return _finite_values(wanted).withColumn("bar_stamp", format_stamp(moment, offset)).select(*COLLECTED_BARS)
 
 

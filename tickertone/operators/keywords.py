@@ -1,8 +1,7 @@
 """Keyword search as a join of words with keywords, so that its cost doesn't multiply with the watchlist's length.
 
 A text holds a keyword if one of its runs of ASCII letters and digits equals it, ignoring case: ``$ABC`` and
-``abc's`` hold ``Abc``, while ``Abc50`` doesn't. The watchlist grows with the market, so Spark decides by its size
-whether to broadcast it.
+``abc's`` hold ``Abc``, while ``Abc50`` doesn't.
 """
 
 import datetime as dt
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import day_to_epoch
 from tickertone.functions.text import search_words
+from tickertone.operators.lookup import broadcast_if_small
 from tickertone.operators.threads import distinct_posts, newest_per_channel
 
 
@@ -19,7 +19,7 @@ def keyword_hits(rows: DataFrame, text: Column, keywords: DataFrame) -> DataFram
     """A copy of each row for every occurrence of a ``keyword`` in its text, with that keyword's other columns."""
     searchable = keywords.where(F.col("keyword").rlike(r"\A[A-Za-z0-9]+\z")).withColumn("keyword", F.lower("keyword"))
     words = rows.withColumn("keyword", F.explode(search_words(text))).withColumn("keyword", F.lower("keyword"))
-    return words.join(searchable, "keyword").drop("keyword")
+    return words.join(broadcast_if_small(searchable), "keyword").drop("keyword")
 
 
 def ticker_mentions(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -41,5 +41,5 @@ def matching_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
 def search_posts(raw: DataFrame, channels: DataFrame, keywords: DataFrame, start: dt.date, limit: int) -> DataFrame:
     """The ids of each listed channel's newest ``limit`` posts that hold a keyword and date from ``start`` or later."""
     recent = distinct_posts(raw.where(F.col("created_utc") >= day_to_epoch(start)))
-    matches = matching_posts(recent.join(channels, "channel", "left_semi"), keywords)
+    matches = matching_posts(recent.join(broadcast_if_small(channels), "channel", "left_semi"), keywords)
     return newest_per_channel(matches, limit).select("post_id")
