@@ -89,6 +89,9 @@ def test_stamps_become_utc_days(spark):
         "2024-01-08 23:59:59.5": dt.date(2024, 1, 8),
         "2024-01-08 00:00:00+05:30": dt.date(2024, 1, 7),
         "2024-01-08 20:30:00-03:30": dt.date(2024, 1, 9),
+        "2024-01-08 23:50:00-00:15": dt.date(2024, 1, 9),
+        "2024-01-08 00:00:00+25:00": dt.date(2024, 1, 6),
+        "2024-01-08 00:00:00+05:60": None,
         "2023-02-29": None,
         "Date": None,
     }

@@ -60,7 +60,6 @@ def format_stamp(utc_time: Column, offset_minutes: Column) -> Column:
 
 def parse_stamp(text: Column) -> Column:
     """An ISO day or time, with an optional offset like ``+05:30``, as UTC clock time; null if it isn't real."""
-    sign = F.when(F.length(text) > len("yyyy-MM-dd HH:mm"), F.substring(text, -6, 1))
-    size = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    to_utc = F.coalesce(F.when(sign == "+", -1).when(sign == "-", 1) * size, F.lit(0))
-    return F.timestamp_add("MINUTE", to_utc, text.try_cast("timestamp_ntz"))
+    offset = r"[+-]\d\d:[0-5]\d\z"
+    ahead = F.coalesce(F.regexp_substr(text, F.lit(offset)), F.lit("00:00")).cast("interval hour to minute")
+    return F.regexp_replace(text, offset, "").try_cast("timestamp_ntz") - ahead

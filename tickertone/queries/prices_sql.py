@@ -69,7 +69,7 @@ WITH numbered AS (
            [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(t AS DOUBLE)),
                try_cast(t AS DOUBLE), NULL) FOR t IN texts] AS n,
            CASE WHEN regexp_full_match(stamp,
-                    '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]\d\d:[0-5]\d)?)?')
+                    '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]([01]\d|2[0-3]):[0-5]\d)?)?')
                 THEN (try_cast(stamp[:19] AS TIMESTAMP) - to_minutes(if(len(stamp) > 19,
                       if(stamp[20] = '-', -1, 1) * (stamp[21:22]::INTEGER * 60 + stamp[24:25]::INTEGER), 0)))::DATE
            END AS date

@@ -25,7 +25,7 @@ ACCEPTED_LINES = {**LINE_KEY, **BAR_KEY, **BAR_VALUES}
 REJECTED_LINES = {**LINE_KEY, "text": "string", "reason": "string"}
 
 # A day, optionally with a time, optionally with an offset from UTC.
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]\d\d:\d\d)?)?\z"
+_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 _LINES_PER_PIECE = 4096
 
 
