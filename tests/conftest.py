@@ -9,6 +9,7 @@ from tickertone.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         # Far from UTC, and with daylight-saving gaps at midnight: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -141,17 +141,5 @@ class Database:
         return sql
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()

@@ -3,13 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, day, frame, post, rows_of
+from tests.support import day, frame, post, rows_of
 from tickertone.operators.asof import asof_join
 from tickertone.operators.keywords import search_posts
 from tickertone.operators.ranking import top_per_group, with_position
 from tickertone.operators.rows import keep_first, keep_last
 from tickertone.operators.sentiment import first_channel, pool_channels
 from tickertone.schemas import DAILY_SENTIMENT, FORUM_POSTS
+from tickertone.session import configured
 
 
 @pytest.mark.parametrize("keyed", [False, True])

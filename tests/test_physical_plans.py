@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, configured, physical_plan
+from tests.support import assert_same_rows, physical_plan
 from tickertone.operators import lookup
 from tickertone.queries import forecasting, forum, indicators, panel, prices, reports, sentiment
+from tickertone.session import configured
 
 
 @pytest.fixture(autouse=True)

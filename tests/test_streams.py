@@ -34,8 +34,9 @@ def run(job, *batches, stop_after_commit=False):
         streams = [read_feed(job.spark, feed, schema) for feed, schema in feeds.items()]
         if number == 1:
             with stopping_once(job.table, stop_after_commit):
-                job.start(*streams, availableNow=True).awaitTermination()
-        job.start(*streams, availableNow=True).awaitTermination()
+                job.start(*streams, partitions=2, availableNow=True).awaitTermination()
+        job.start(*streams, partitions=2, availableNow=True).awaitTermination()
+    assert job.spark.conf.get("spark.sql.shuffle.partitions") == "8"
     return job.table.read()
 
 

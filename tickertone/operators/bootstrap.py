@@ -51,7 +51,7 @@ def daily_mean_band(
         return pa.array(list(sums), pa.list_(pa.float64()))
 
     # An explicit partition count, because the work per byte is far above what adaptive execution assumes.
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(bars.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     added_up = "reduce(slice(strata, 2, size(strata)), strata[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
     totals = (
         rows.join(days, "date")

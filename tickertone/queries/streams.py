@@ -17,7 +17,10 @@ _ARRIVAL_ORDER = {
 
 def _backfilled(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     job = kind.for_data_folder(spark, scratch_folder(spark, kind.__name__), data_dir)
-    return backfill(job, *(in_batches(read_input(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in job.feeds))
+    histories = (in_batches(read_input(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in job.feeds)
+    # This state ends with the application, so it needs no spare partitions for a larger cluster later on.
+    cores, usual = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return backfill(job, *histories, partitions=cores if usual > 2 * cores else None)
 
 
 def stream_first_bars(spark: SparkSession, data_dir: str) -> DataFrame:

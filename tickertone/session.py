@@ -1,5 +1,8 @@
 """A Spark session for the command line and for tests. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -15,3 +18,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     }
     builder = SparkSession.builder.appName("tickertone").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

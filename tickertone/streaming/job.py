@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.schemas import Schema, ddl
+from tickertone.session import configured
 from tickertone.sources.files import Location
 from tickertone.sources.versioned import VersionedTable
 
@@ -47,15 +48,20 @@ class StreamJob(ABC):
         """Bring the tables up to date with one micro-batch of :meth:`prepare`, committing to ``table`` last."""
         self.table.commit(batch, batch_id)
 
-    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._handle)
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, *streams: DataFrame, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        ``partitions`` replaces the session's number of shuffle partitions. The first start fixes it for good, and each
+        costs a few files of state per micro-batch.
+        """
+        with configured(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+            writer = (
+                self.prepare(*streams)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(self._handle)
+            )
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_version(batch_id):
@@ -94,7 +100,7 @@ def in_batches(rows: DataFrame, order: str, batches: int = BACKFILL_BATCHES) ->
     return rows.withColumn("cuts", cuts).withColumn("batch", passed).drop("cuts")
 
 
-def backfill(job: StreamJob, *histories: DataFrame) -> DataFrame:
+def backfill(job: StreamJob, *histories: DataFrame, partitions: int | None = None) -> DataFrame:
     """Run stored rows through a new job, one ``batch`` after another, and return the job's table.
 
     There is one history for each of the job's feeds. Its rows land unchanged in ``<job folder>/landing/<feed>``, so a
@@ -115,5 +121,5 @@ def backfill(job: StreamJob, *histories: DataFrame) -> DataFrame:
     for number in sorted(arrivals):
         for staged, landed in arrivals[number]:
             staged.move_to(landed)
-        job.start(*streams, availableNow=True).awaitTermination()
+        job.start(*streams, partitions=partitions, availableNow=True).awaitTermination()
     return job.table.read()
