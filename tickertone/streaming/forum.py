@@ -135,5 +135,5 @@ class SentimentJoinStream(StreamJob):
             match = "struct(sentiment_date, channel, count_negative, count_positive)"
             reached = self.table.read(before=batch_id).where(F.col("date") >= F.lit(first_change).cast("date"))
             bars = union_all([new, reached.selectExpr(*new.columns, f"{match} AS old_match")])
-            joined = join_sentiment(bars, first_channel(self.summary.read()))
+            joined = join_sentiment(bars, first_channel(self.summary.read()), dates_of=union_all([arrived, reached]))
             self.table.commit(joined.where(f"NOT {match} <=> old_match"), batch_id)
