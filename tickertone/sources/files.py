@@ -22,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified_path(self) -> str:
+        """The full address, with the scheme and authority of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def mounted_path(self) -> str | None:
         """The absolute path for ordinary file access, unless this is on a remote file system."""
         address = self._files.makeQualified(self._path).toUri()
