@@ -4,12 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.decontamination import mark_contamination
+from tickertone.llm.license_templates import standard_templates
+from tickertone.llm.licenses import scan_licenses
+from tickertone.llm.line_dedup import deduplicate_lines
 from tickertone.llm.mixing import Mix, mix_sources, repeating_weights
+from tickertone.llm.neighbours import VectorIndex
 from tickertone.llm.quality import fit_quality_model
 from tickertone.llm.sharding import interleave_into_shards
 from tickertone.llm.simhash import near_duplicates
+from tickertone.llm.warc import read_archive, write_archive
 from tickertone.sources.tables import table_path
+from tickertone.workspace import scratch_folder
 
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 QUALITY_THRESHOLD = 0.3
 QUALITY_FOLDS = 5
 SHINGLE_WORDS = 3
@@ -41,6 +49,31 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive that stores equal payloads once, and list what reading it back finds."""
+    folder = scratch_folder(spark, "archive")
+    write_archive(read(spark, data_dir, "pages"), folder)
+
+    def page_of(record_id: str) -> Column:
+        return F.regexp_extract(record_id, r":(-?\d+)>$", 1).try_cast("long")
+
+    return read_archive(spark, folder, with_payloads=False).select(
+        page_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        page_of("refers_to").alias("refers_to"),
+        "url",
+        "file",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector, searched among all the others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS).neighbours
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's size and target."""
     return standard_mix(read(spark, data_dir, "documents").select("doc_id", "source", "text")).usage()
@@ -58,6 +91,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences whose text or notice each document contains, the closest first."""
+    return scan_licenses(read(spark, data_dir, "documents"), standard_templates(spark))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, which items, and where."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -82,3 +120,9 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return interleave_into_shards(docs, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that came before in the corpus, exactly or within two edits."""
+    shortened = deduplicate_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return shortened.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
