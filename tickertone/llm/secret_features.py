@@ -23,9 +23,9 @@ FEATURES = (
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DICTIONARY_WORD_LENGTHS = range(12, 2, -1)
 NEIGHBOURS_PER_SIDE = 3
-LEAST_SIGHTINGS = 2
-# A word's leaning counts as if it had also been seen this often with each label, so rare words say little.
-LEANING_PRIOR = 10
+# How often a word must occur to count. Rarer ones would tell the forest the labels of the very findings they are from.
+DICTIONARY_SIGHTINGS = 3
+LEANING_SIGHTINGS = 20
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,10 @@ class Vocabulary:
         """From rows of (path, before, value, after, is_secret). Real secrets' values are never stored."""
         ordinary = [f"{before} {'' if secret else value} {after}" for _, before, value, after, secret in findings]
         words = Counter(word for text in ordinary for word in set(_words(text)))
+        surroundings = (f"{before} {after}".lower() for _, before, _, after, _ in findings)
         return cls(
-            {word: count for word, count in words.items() if count >= LEAST_SIGHTINGS},
-            dict(Counter(a + b for text in ordinary for a, b in pairwise(text.lower()))),
+            {word: count for word, count in words.items() if count >= DICTIONARY_SIGHTINGS},
+            dict(Counter(a + b for text in surroundings for a, b in pairwise(text))),
             _leanings((_words(path), secret) for path, *_, secret in findings),
             _leanings((_neighbours(before, after), secret) for _, before, _, after, secret in findings),
         )
@@ -90,4 +91,5 @@ def _neighbours(before: str, after: str) -> list[str]:
 def _leanings(examples: Iterable[tuple[list[str], bool]]) -> dict[str, float]:
     """The smoothed log-odds that a finding with the word is a secret."""
     seen = Counter((word, secret) for words, secret in examples for word in set(words))
-    return {word: math.log((seen[word, True] + LEANING_PRIOR) / (seen[word, False] + LEANING_PRIOR)) for word, _ in seen}
+    frequent = (word for word, _ in seen if seen[word, True] + seen[word, False] >= LEANING_SIGHTINGS)
+    return {word: math.log((seen[word, True] + 1) / (seen[word, False] + 1)) for word in frequent}
