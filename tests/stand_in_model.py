@@ -1,4 +1,4 @@
-"""No pretrained language model is available offline, so one is made up for the inference job to load.
+"""A language model that is made up for the tests.
 
 It is the tone lexicon as an ONNX graph (a Gather and a ReduceSum) with a word-level tokenizer. It goes through the
 same loading, tokenizing, truncating and batching as a real model, and must give the lexicon's results exactly.
@@ -7,14 +7,10 @@ same loading, tokenizing, truncating and batching as a real model, and must give
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tickertone.queries.sentiment import pretrained_post_sentiment
 from tickertone.sources.files import Location
-from tickertone.sources.tables import read_input
-from tickertone.workspace import collect_bounded, scratch_folder
-
-MOST_TOKENS = 1_000_000
 
 # Not the library's class order, so that the mapping by id2label is exercised.
 LABELS = ("positive", "negative", "neutral")
@@ -24,16 +20,8 @@ FLOAT, INT64 = 1, 7
 ATTRIBUTE_INT, ATTRIBUTE_INTS = 2, 7
 
 
-def pretrained_tone_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    folder = scratch_folder(spark, "stand-in-model")
-    write_stand_in(read_input(spark, sf_dir, "tone_lexicon"), folder)
-    return pretrained_post_sentiment(spark, sf_dir, folder)
-
-
 def write_stand_in(lexicon: DataFrame, folder: str) -> None:
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    rows = collect_bounded(lexicon, MOST_TOKENS, "word weights")
+    rows = lexicon.collect()
     vocabulary = {token: place for place, token in enumerate(["[PAD]", "[UNK]", *(row.token for row in rows)])}
     weights = np.array([[0] * 3] * 2 + [[row[f"w_{label}"] for label in LABELS] for row in rows], np.float32)
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))

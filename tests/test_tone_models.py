@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from tests.support import comment, frame, rows_of
+from tests.stand_in_model import write_stand_in
+from tests.support import assert_same_rows, comment, frame, rows_of
 from tickertone.models.pretrained import PretrainedModel, session_classifier
 from tickertone.models.tone import LexiconModel
 from tickertone.operators.sentiment import Scorer
 from tickertone.plans.sentiment import train_tone_model
+from tickertone.queries.sentiment import post_sentiment, pretrained_post_sentiment
 from tickertone.schemas import FORUM_COMMENTS, TONE_LEXICON
+from tickertone.sources.tables import read_input
 
 CUES = {"Neutral": ["steady", "flat"], "Positive": ["gain", "rally"], "Negative": ["loss", "slump"]}
 
@@ -81,6 +84,11 @@ def test_a_language_model_gets_padded_and_truncated_input():
     assert feeds[0]["input_ids"].tolist() == [[2, 3, 0, 0], [2, 3, 4, 3]]
 
 
+def test_an_onnx_model_is_loaded_and_run_in_the_tasks(spark, sample_dir, tmp_path):
+    write_stand_in(read_input(spark, sample_dir, "tone_lexicon"), str(tmp_path))
+    assert_same_rows(pretrained_post_sentiment(spark, sample_dir, str(tmp_path)), post_sentiment(spark, sample_dir))
+
+
 def test_a_model_with_other_classes_is_refused(spark, tmp_path):
     (tmp_path / "config.json").write_text('{"id2label": {"0": "spam", "1": "ham"}}')
     with pytest.raises(ValueError, match="classes"):
