@@ -33,13 +33,16 @@ class Forecaster:
             raise ValueError(f"{self.window} rows of {len(features)} features don't fit a network of {inputs} inputs.")
 
     @classmethod
-    def load(cls, spark: SparkSession, scaler_path: str, weights_path: str, window: int = WINDOW_ROWS) -> "Forecaster":
-        return cls(Scaler.load(spark, scaler_path), load_network(spark, weights_path), window)
+    def load(cls, spark: SparkSession, scaler_path: str, weights_path: str) -> "Forecaster":
+        """A stored model of any window, which follows from the number of the network's inputs."""
+        scaler, network = Scaler.load(spark, scaler_path), load_network(spark, weights_path)
+        return cls(scaler, network, network.sizes[0] // max(len(scaler.features), 1))
 
-    def score(self, complete: DataFrame) -> DataFrame:
+    def score(self, complete: DataFrame, in_order: bool = False) -> DataFrame:
         """Predict every row that has a full window before it, in scaled and in price units.
 
-        The features other than the close are dropped, and any further columns pass through.
+        The features other than the close are dropped, and any further columns pass through. ``in_order`` spares a
+        shuffle if each ticker's rows already lie together and in date order.
         """
         features, window = self.scaler.features, self.window
         network, (offsets, widths) = self._in_doubles(), self.scaler.offsets_and_widths()
@@ -54,7 +57,7 @@ class Forecaster:
             return predictions[-len(values) :, None], rows[-window:]
 
         keep = [name for name in complete.columns if name == TARGET or name not in features]
-        scored = scan_series(complete, features, step, ["predicted_scaled"], keep=keep)
+        scored = scan_series(complete, features, step, ["predicted_scaled"], keep=keep, in_order=in_order)
         units = {
             "predicted_close": self.scaler.unscaled(F.col("predicted_scaled"), TARGET),
             "actual_scaled": self.scaler.scaled(TARGET),
@@ -83,8 +86,9 @@ class Forecaster:
             rows = windows.flatten().to_numpy().reshape(len(windows), window, len(features))
             closes = np.empty((len(rows), days))
             for day in range(days):
-                inputs = ((rows - offsets) / widths).reshape(len(rows), -1)
-                closes[:, day] = predict(network, inputs) * widths[target] + offsets[target]
+                # One product per ticker, so that its last digit doesn't depend on which others share its batch.
+                inputs = ((rows - offsets) / widths).reshape(len(rows), 1, -1)
+                closes[:, day] = predict(network, inputs)[:, 0] * widths[target] + offsets[target]
                 rows = np.concatenate([rows[:, 1:], np.where(fed_back, closes[:, day, None, None], rows[:, -1:])], 1)
             return pa.ListArray.from_arrays(np.arange(0, closes.size + 1, days), closes.ravel())
 

@@ -85,18 +85,18 @@ def backpropagate(layers: list, gradients: list, inputs: np.ndarray, targets: np
     return errors
 
 
-def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
+def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float, decay: float = SQUARE_DECAY) -> None:
     """Take step number ``step`` in place (Kingma and Ba, 2015), using ``gradient`` as scratch space.
 
-    The rows of ``state`` are the parameters and the decayed sums of the gradients and of their squares.
+    The rows of ``state`` are the parameters and the decayed sums of the gradients and, by ``decay``, of their squares.
     """
     parameters, total, squares = state
     total *= MEAN_DECAY
     total += gradient
-    squares *= SQUARE_DECAY
+    squares *= decay
     squares += np.square(gradient, out=gradient)
     to_mean = (1 - MEAN_DECAY) / (1 - MEAN_DECAY**step)
-    to_root = ((1 - SQUARE_DECAY) / (1 - SQUARE_DECAY**step)) ** 0.5
+    to_root = ((1 - decay) / (1 - decay**step)) ** 0.5
     np.sqrt(squares, out=gradient)
     gradient += EPSILON / to_root
     np.divide(total, gradient, out=gradient)

@@ -19,6 +19,11 @@ MOST_FEATURES = 10_000
 RANGE_TOLERANCE = 1e-9
 
 
+def range_of(value: str) -> str:
+    """The SQL aggregate for the least and greatest of a value."""
+    return f"array(double(min({value})), double(max({value})))"
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Each feature's least and greatest value, in input order. Both are None if it was fitted on no rows."""
@@ -27,7 +32,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
-        extremes = rows.selectExpr(*(f"array(double(min({name})), double(max({name})))" for name in features)).first()
+        extremes = rows.selectExpr(*(range_of(name) for name in features)).first()
         return cls({name: tuple(bounds) for name, bounds in zip(features, extremes)})
 
     @classmethod

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickertone.schemas import quoted
+from tickertone.schemas import Schema, ddl, quoted
 
 # Takes the next rows of a series and the state that the rows before left (None at its start).
 # Returns one row of results for each, and the new state.
@@ -74,6 +74,18 @@ def with_min_history(rows: DataFrame, least: int, series: Series = BY_TICKER) ->
     return rows.withColumn("series_length", length).where(F.col("series_length") >= least).drop("series_length")
 
 
+def tails_schema(fields: Schema) -> Schema:
+    """The columns of :func:`ticker_tails`."""
+    return {"ticker": "string", "tail": f"array<struct<{ddl(fields)}>>"}
+
+
+def ticker_tails(rows: DataFrame, fields: Schema, length: int) -> DataFrame:
+    """One row per ticker, whose ``tail`` has its last ``length`` rows in order. The first of ``fields`` is the date."""
+    newest = f"slice(sort_array(collect_list(struct({', '.join(fields)})), false), 1, {length})"
+    recent = rows.withColumn("age", F.expr("row_number() OVER (PARTITION BY ticker ORDER BY date DESC)"))
+    return recent.where(F.col("age") <= length).groupBy("ticker").agg(F.expr(f"reverse({newest}) AS tail"))
+
+
 def scan_series(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -81,11 +93,13 @@ def scan_series(
     outputs: Sequence[str],
     series: Series = BY_TICKER,
     keep: Sequence[str] | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Run ``step`` along each series and add its results to the ``keep`` columns (by default, all).
 
     Rows stream through in Arrow batches with the state carried between them, so no series is ever held whole.
     ``step`` sees the ``inputs`` as doubles, with NaN for null, and a NaN that it returns becomes null.
+    ``in_order`` promises that each series already lies together and in order, which Spark forgets after an Arrow pass.
     """
     keys = list(series.keys)
     kept = list(rows.columns if keep is None else keep)
@@ -104,7 +118,9 @@ def scan_series(
             yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *added], [*kept, *outputs])
 
     needed = rows.selectExpr(*map(quoted, dict.fromkeys([*kept, *keys, series.order, *inputs])))
-    return needed.repartition(*keys).sortWithinPartitions(*keys, series.order).mapInArrow(scan, schema)
+    if not in_order:
+        needed = needed.repartition(*keys).sortWithinPartitions(*keys, series.order)
+    return needed.mapInArrow(scan, schema)
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -114,4 +114,4 @@ class _Stages:
 
     def forecasts(self, output: str) -> None:
         scaler, weights = self.path("model/scaler"), self.path("model/weights")
-        forecast_next_day(self.spark, self.stored_panel(), scaler, weights, output, self.settings.window)
+        forecast_next_day(self.spark, self.stored_panel(), scaler, weights, output)
