@@ -74,10 +74,10 @@ def stopping_once(table: VersionedTable, after_commit: bool = False):
     """Expect the block to die while it writes to ``table``, just before or just after the write is marked done."""
     mark_done = Location.mark_done
 
-    def stop(folder: Location) -> None:
+    def stop(folder: Location, note: bytes = b"") -> None:
         ours = folder.path.startswith(f"{table.folder.path}/")
         if after_commit or not ours:
-            mark_done(folder)
+            mark_done(folder, note)
         if ours:
             raise InterruptedError("stopped for the test")
 
@@ -85,6 +85,24 @@ def stopping_once(table: VersionedTable, after_commit: bool = False):
         yield
 
 
+@contextmanager
+def partitions_read(table: VersionedTable):
+    """Collect the partitions of ``table`` that the block opens."""
+    scan, opened = table._scan_paths, set()
+
+    def noting(paths: list[str]) -> DataFrame:
+        opened.update(int(path.rpartition("=")[2]) for path in paths)
+        return scan(paths)
+
+    with mock.patch.object(table, "_scan_paths", noting):
+        yield opened
+
+
+def month_of(number: int) -> int:
+    """The monthly partition of a day."""
+    return day(number).year * 12 + day(number).month - 1
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by all their columns with nulls first."""
     chosen = table.select(*columns) if columns else table

@@ -9,6 +9,8 @@ from tests.support import (
     delivery,
     epoch,
     frame,
+    month_of,
+    partitions_read,
     post,
     rows_of,
     small_scorer,
@@ -17,10 +19,12 @@ from tests.support import (
 from tickertone.models.forecaster import Forecaster
 from tickertone.models.network import initial_network
 from tickertone.models.scaler import Scaler
+from tickertone.operators import lookup
 from tickertone.operators.bars import daily_bars
 from tickertone.operators.indicators import with_indicators
 from tickertone.operators.panel import panel_from_bars
 from tickertone.schemas import DAILY_SENTIMENT, FEATURES, FORUM_COMMENTS, INPUT_TABLES, PRICE_BARS
+from tickertone.session import configured
 from tickertone.streaming import forum, prices
 from tickertone.streaming.job import read_feed
 
@@ -98,6 +102,7 @@ def test_daily_sentiment(spark, tmp_path, stop_after_commit):
     batches = ([post(1, 0), post(2, 900)], [post(1, 0), post(3, 0)], [post(3, 0), post(4, 0)])
     table = run(job, *zip(batches), stop_after_commit=stop_after_commit)
     assert rows_of(table, "date", "count_negative", "count_positive") == [(day(0), 2, 1), (day(900), 1, 0)]
+    assert list((tmp_path / "checkpoint/state").rglob("*.changelog")), "the state must be RocksDB's"
 
 
 def test_a_late_comment_pushes_an_earlier_arrival_out(spark, tmp_path):
@@ -111,14 +116,17 @@ def test_a_late_comment_pushes_an_earlier_arrival_out(spark, tmp_path):
     assert rows_of(table.drop("top_score")) == [(1, 100, 100, "Positive", "Positive"), (2, 1, 0, None, "Negative")]
 
 
-def test_ticker_mentions(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.LARGEST_BROADCAST_BYTES, -1])
+def test_ticker_mentions(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "LARGEST_BROADCAST_BYTES", broadcast_bytes)
     watchlist = frame(spark, "ticker string, keyword string", [("A", "Acme"), ("B", "ACME"), ("C", None)])
     batches = (
         [comment(1, 1, "acme $ACME"), comment(9, 1, "acme", created_utc=epoch(900))],
         [comment(1, 1, "acme $ACME"), comment(2, 1, "Acme's", parent_id=1), comment(3, 2, "acmeish")],
         [comment(4, 4, "acme"), comment(5, 4, None)],
     )
-    table = run(forum.TickerMentionStream(spark, str(tmp_path), watchlist), *zip(batches))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = run(forum.TickerMentionStream(spark, str(tmp_path), watchlist), *zip(batches))
     assert rows_of(table) == [row for name in "AB" for row in [(name, day(0), 3, 2), (name, day(900), 1, 1)]]
 
 
@@ -138,4 +146,32 @@ def test_late_posts_revise_joined_bars(spark, tmp_path):
         (day(4), 1.0, 2, "Zeta", 1, 1),
         (day(8), 1.0, 1, "alpha", 0, 1),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "joined/0000000002-changes")), "date") == [(day(4),)]
+    assert rows_of(job.table.changes(2), "date") == [(day(4),)]
+
+
+def test_a_late_post_rejoins_only_the_bars_up_to_the_next_sentiment_day(spark, tmp_path, monkeypatch):
+    job = forum.SentimentJoinStream(spark, str(tmp_path), frame(spark, FORUM_COMMENTS, []), small_scorer(spark))
+    run(job, ([delivery(number, "A", number, 1.0) for number in range(800)], [post(1, 0), post(2, 45)]))
+    join, joined = forum.join_sentiment, []
+
+    def noting(bars, *others, **options):
+        joined.extend(rows_of(bars, "date"))
+        return join(bars, *others, **options)
+
+    monkeypatch.setattr(forum, "join_sentiment", noting)
+    with partitions_read(job.table) as opened:
+        frame(spark, INPUT_TABLES["forum_posts"], [post(3, 40)]).write.parquet(f"{tmp_path}/landing/forum_posts/late")
+        feeds = (read_feed(spark, f"{tmp_path}/landing/{name}", INPUT_TABLES[name]) for name in job.feeds)
+        job.start(*feeds, availableNow=True).awaitTermination()
+    assert joined == [(day(number),) for number in range(40, 45)] and opened == {month_of(40)}
+    expected = [(day(number), day(0 if number < 40 else 40 if number < 45 else 45)) for number in range(800)]
+    assert rows_of(job.table.read(), "date", "sentiment_date") == expected
+
+
+def test_a_frequent_key_is_spread_over_the_tasks_of_a_plain_shuffle_join(spark):
+    words = spark.range(4000).selectExpr("id", "IF(id % 2 = 0, 'the', string(id)) AS word")
+    table = frame(spark, "word string", [("the",), ("7",), ("absent",)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup.join_on_frequent_key(words, table, "word", words.id)
+        tasks = [task for (task,) in joined.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 2001 and max(map(tasks.count, set(tasks))) < 1000

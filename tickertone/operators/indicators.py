@@ -123,13 +123,22 @@ def continue_indicators(bars: DataFrame, lead_in: DataFrame, state: DataFrame, s
     ``lead_in`` holds the closes of the last ``LEAD_IN_ROWS`` earlier rows, and ``state`` the ``RUNNING_STATE`` after
     them, one row per series. A series that is in neither starts afresh.
     """
-    earlier = lead_in.selectExpr(*series.keys, series.order, "close", "0L AS volume", "true AS is_lead_in")
-    windowed = with_window_indicators(bars.unionByName(earlier, allowMissingColumns=True), series)
-    carried = state.selectExpr(*series.keys, *(f"{name} AS carried_{name}" for name in RUNNING_STATE))
-    resumed = (
-        windowed.where("is_lead_in IS NULL")
-        .join(carried, list(series.keys), "left")
-        .withColumn("obv", F.expr("obv + IF(carried_gap IS NULL, 0, carried_obv)"))
-        .drop("is_lead_in", "carried_obv")
+    earlier = lead_in.selectExpr(*series.keys, series.order, "close", "true AS is_lead_in")
+    earlier = earlier.join(state.select(*series.keys, *RUNNING_STATE), list(series.keys), "left")
+    return resume_indicators(bars.unionByName(earlier, allowMissingColumns=True), series)
+
+
+def resume_indicators(rows: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """:func:`continue_indicators` for one table, with a single shuffle.
+
+    ``is_lead_in`` is true in the earlier rows, of which the last has the ``RUNNING_STATE``, and null in the others.
+    """
+    latest = f"last(IF(is_lead_in, struct({', '.join(RUNNING_STATE)}), NULL)) IGNORE NULLS {series.so_far}"
+    carrying = rows.withColumns({"carried": F.expr(latest), "volume": F.expr("IF(is_lead_in, 0, volume)")})
+    windowed = with_window_indicators(carrying.drop(*RUNNING_STATE), series).where("is_lead_in IS NULL")
+    resumed = windowed.selectExpr(
+        "* EXCEPT (is_lead_in, carried, obv)",
+        "obv + IF(carried.gap IS NULL, 0, carried.obv) AS obv",
+        *(f"carried.{name} AS carried_{name}" for name in Smoothed._fields),
     )
     return with_exponential_indicators(resumed, series=series)

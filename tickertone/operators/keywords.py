@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import day_to_epoch
 from tickertone.functions.text import search_words
-from tickertone.operators.lookup import broadcast_if_small
+from tickertone.operators.lookup import broadcast_if_small, is_small, join_on_frequent_key
 from tickertone.operators.threads import distinct_posts, newest_per_channel
 
 
@@ -19,6 +19,8 @@ def keyword_hits(rows: DataFrame, text: Column, keywords: DataFrame) -> DataFram
     """A copy of each row for every occurrence of a ``keyword`` in its text, with that keyword's other columns."""
     searchable = keywords.where(F.col("keyword").rlike(r"\A[A-Za-z0-9]+\z")).withColumn("keyword", F.lower("keyword"))
     words = rows.withColumn("keyword", F.explode(search_words(text))).withColumn("keyword", F.lower("keyword"))
+    if rows.isStreaming and not is_small(searchable):
+        return join_on_frequent_key(words, searchable, "keyword", F.hash(text)).drop("keyword")
     return words.join(broadcast_if_small(searchable), "keyword").drop("keyword")
 
 

@@ -1,15 +1,33 @@
 """Joining many rows to a table that is usually, but not certainly, small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LARGEST_BROADCAST_BYTES = 32 << 20
+BLOOM_BITS = 1 << 26
+SALTS = 32
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size allows broadcasting it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= LARGEST_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if Spark's estimate of its size allows it.
+    """Mark a small table for broadcast. A larger one is shuffled, and adaptive execution splits its frequent keys."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def join_on_frequent_key(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+    """An inner join to a large table that needs no adaptive execution, which a stateful stream doesn't get.
 
-    A larger one is joined by shuffle, in which adaptive execution splits the partitions of frequent keys.
+    A Bloom filter of fixed size turns away most rows without a partner before the shuffle. The others are dealt over
+    ``SALTS`` tasks per key by ``spread``.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= LARGEST_BROADCAST_BYTES else table
+    place = f"pmod(xxhash64({key}), {BLOOM_BITS})"
+    cell, bit = F.expr(f"{place} div 64").alias("bloom_cell"), F.expr(f"shiftleft(1L, int({place} % 64))")
+    bloom = table.groupBy(cell).agg(F.bit_or(bit).alias("bloom_bits"))
+    likely = rows.select("*", cell).join(F.broadcast(bloom), "bloom_cell").where(F.col("bloom_bits").bitwiseAND(bit) != 0)
+    salted = likely.drop(*bloom.columns).withColumn("salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
+    copies = table.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies, [key, "salt"]).drop("salt")

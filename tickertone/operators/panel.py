@@ -1,6 +1,8 @@
 """Bringing prices and sentiment together."""
 
-from collections.abc import Sequence
+import datetime as dt
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +26,29 @@ def join_sentiment(
     return joined.selectExpr("*", "datediff(date, sentiment_date) AS age_days")
 
 
+def days_reached(changes: DataFrame, sentiment: DataFrame) -> Callable[[dt.date], bool]:
+    """A test for the days that take their sentiment from a changed one: from each of those up to the next with any."""
+    days = sentiment.selectExpr("date", "false AS changed").union(changes.selectExpr("date", "true"))
+    # One row per calendar day.
+    changed = dict(days.groupBy("date").agg(F.max("changed")).collect())
+    known = sorted(changed)
+    return lambda day: bool(place := bisect_right(known, day)) and changed[known[place - 1]]
+
+
 def join_sentiment_before_session(sessions: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Give each session bar the latest sentiment of a UTC day that was over when its trading day began."""
     known_until = last_day_before_session(F.col("trade_date"), F.col("utc_offset"))
     return asof_join(sessions, sentiment.withColumnRenamed("date", "sentiment_date"), known_until, "sentiment_date")
 
 
-def merge_panel(bars: DataFrame, sentiment: DataFrame, ordered: bool = False) -> DataFrame:
+def merge_panel(bars: DataFrame, sentiment: DataFrame, dates_of: DataFrame | None = None) -> DataFrame:
     """Bars, with whatever indicators they have, beside the shared sentiment, and every column filled forward.
 
-    With ``ordered``, the shuffle that filling needs anyway also puts the whole result in ticker and date order.
+    Bars that are already laid out by ticker keep that layout if ``dates_of`` names a cheaper table with their dates.
     """
-    joined = join_sentiment(in_series_order(bars) if ordered else bars.repartition("ticker"), sentiment, dates_of=bars)
-    return forward_fill(joined.drop("sentiment_date", "age_days"))
+    if dates_of is None:
+        bars, dates_of = bars.repartition("ticker"), bars
+    return forward_fill(join_sentiment(bars, sentiment, dates_of=dates_of).drop("sentiment_date", "age_days"))
 
 
 def panel_from_bars(bars: DataFrame, sentiment: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tickertone.functions.tone import (
     top_label,
 )
 from tickertone.models.tone import ToneModel
-from tickertone.operators.rows import keep_first
+from tickertone.operators.rows import keep_first, union_all
 from tickertone.operators.threads import thread_heads, thread_texts, top_level_comments
 from tickertone.schemas import DAILY_SENTIMENT
 
@@ -92,6 +92,12 @@ def summarize_sentiment(labelled: DataFrame, keys: Sequence[str] = ("date", "cha
     return counts.withColumns(_derived_measures())
 
 
+def add_up_sentiment(summaries: Sequence[DataFrame], keys: Sequence[str] = ("date", "channel")) -> DataFrame:
+    """One summary of all the posts that several summaries count."""
+    totals = (F.sum(name).alias(name) for name in ("count_negative", "count_positive"))
+    return union_all(summaries).groupBy(*keys).agg(*totals).withColumns(_derived_measures())
+
+
 def _derived_measures() -> dict[str, Column]:
     total = F.expr("count_negative + count_positive")
     return {"count_total": total, "positive_ratio": safe_ratio(F.col("count_positive"), total), "activity_count": total}

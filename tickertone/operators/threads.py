@@ -8,6 +8,7 @@ from tickertone.operators.ranking import top_per_group
 
 COMMENTS_PER_POST = 100
 COMMENT_SEPARATOR = " ||| "
+THREAD_HEADS = {"post_id": "bigint", "head": "array<struct<list_pos: bigint, comment_id: bigint, body: string>>"}
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -43,6 +44,13 @@ def thread_heads(top_level: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFr
     return first_comments(top_level, limit).groupBy("post_id").agg(in_order)
 
 
+def revised_heads(stored: DataFrame, usable: DataFrame) -> DataFrame:
+    """The :func:`thread_heads` that new comments add or change. One that isn't among the first can never come to be."""
+    heads = thread_heads(stored.select("post_id", F.inline("head")).unionByName(usable).distinct())
+    compared = heads.join(stored.selectExpr("post_id", "head.comment_id AS old_ids"), "post_id", "left")
+    return compared.where("NOT head.comment_id <=> old_ids").drop("old_ids")
+
+
 def thread_texts(heads: DataFrame) -> DataFrame:
     """For :func:`thread_heads`, the number of ``comments_used`` and their unchanged bodies as one text."""
     text = F.array_join("head.body", COMMENT_SEPARATOR)
@@ -57,5 +65,6 @@ def attach_comments(posts: DataFrame, comments: DataFrame, limit: int = COMMENTS
 
 def with_thread_size(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Add ``top_level``, the number of all top-level comments of each post."""
-    sizes = top_level_comments(comments).groupBy("post_id").agg(F.expr("count(*) AS top_level"))
+    ids = usable_comments(comments).select("post_id", "comment_id").distinct()
+    sizes = ids.groupBy("post_id").agg(F.expr("count(*) AS top_level"))
     return posts.join(sizes, "post_id", "left").fillna({"top_level": 0})

@@ -1,24 +1,26 @@
 """Keeping stored tables current with new rows instead of computing all history again.
 
-Each class owns the tables under one folder. An update writes only the rows that change, becomes visible at once or
-not at all, and changes nothing when it is applied a second time.
+Each class owns the tables under one folder. An update reads only the partitions that it touches, writes only the rows
+that change, can be repeated after a stop, and changes nothing when it is applied a second time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.bars import dated_deliveries, first_deliveries, latest_deliveries
-from tickertone.operators.indicators import LEAD_IN_ROWS, RUNNING_STATE, continue_indicators, with_indicators
+from tickertone.operators.indicators import LEAD_IN_ROWS, RUNNING_STATE, resume_indicators, with_indicators
 from tickertone.operators.ranking import top_per_group
-from tickertone.operators.rows import keep_first, keep_last
-from tickertone.operators.sentiment import Scorer, label_posts, summarize_sentiment
-from tickertone.operators.threads import distinct_posts
+from tickertone.operators.rows import keep_first, keep_last, union_all
+from tickertone.operators.sentiment import Scorer, add_up_sentiment, label_posts, summarize_sentiment
+from tickertone.operators.series import BY_TICKER
+from tickertone.operators.threads import THREAD_HEADS, distinct_posts, revised_heads, thread_texts, usable_comments
 from tickertone.schemas import BAR_KEY, BAR_VALUES, DAILY_SENTIMENT, DELIVERIES, INDICATOR_VALUES
 from tickertone.sources.quotes import LINE_KEY, REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
-from tickertone.sources.versioned import VersionedTable
-from tickertone.workspace import cached, materialize
+from tickertone.sources.versioned import BY_MONTH, BY_POST_RANGE, VersionedTable
+from tickertone.workspace import cached
 
 _KEY = list(BAR_KEY)
+_ACTION = "IF(action != 'inserted', 'updated', 'inserted')"
 
 
 class RevisedBars:
@@ -28,16 +30,16 @@ class RevisedBars:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, {**DELIVERIES, "action": "string"}, _KEY)
+        self.table = VersionedTable(spark, folder, {**DELIVERIES, "action": "string"}, _KEY, BY_MONTH)
 
     def load(self, raw: DataFrame) -> None:
         self.table.replace(latest_deliveries(dated_deliveries(raw)).withColumn("action", F.lit("kept")))
 
     def merge(self, raw: DataFrame) -> None:
-        arrived = materialize(latest_deliveries(dated_deliveries(raw)), "revisions")
-        stored = self.table.matching(arrived).selectExpr(*_KEY, "bar_id AS stored_id", "action")
-        newer = arrived.join(stored, _KEY, "left").where("stored_id IS NULL OR bar_id > stored_id")
-        self.table.commit(newer.withColumn("action", F.expr("IF(action != 'inserted', 'updated', 'inserted')")))
+        with cached(latest_deliveries(dated_deliveries(raw))) as arrived:
+            stored = self.table.matching(arrived).selectExpr(*_KEY, "bar_id AS stored_id", "action")
+            newer = arrived.join(stored, _KEY, "left").where("stored_id IS NULL OR bar_id > stored_id")
+            self.table.commit(newer.withColumn("action", F.expr(_ACTION)))
 
 
 class DownloadedBars:
@@ -48,7 +50,7 @@ class DownloadedBars:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = {**BAR_KEY, **BAR_VALUES, "file_id": "bigint", "action": "string"}
-        self.table = VersionedTable(spark, f"{folder}/bars", schema, _KEY)
+        self.table = VersionedTable(spark, f"{folder}/bars", schema, _KEY, BY_MONTH)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", REJECTED_LINES, LINE_KEY)
 
     def load(self, bars: DataFrame) -> None:
@@ -57,65 +59,100 @@ class DownloadedBars:
     def merge(self, files: DataFrame) -> None:
         with cached(parse_lines(files)) as lines:
             self.quarantine.commit(rejected_lines(lines))
-            arrived = materialize(keep_last(accepted_lines(lines), _KEY, ["file_id", "-line_no"]), "downloads")
-        stored = self.table.matching(arrived).selectExpr(*_KEY, "file_id AS stored_id", "action")
-        newer = arrived.join(stored, _KEY, "left").where("stored_id IS NULL OR file_id > stored_id")
-        self.table.commit(newer.withColumn("action", F.expr("IF(action != 'inserted', 'updated', 'inserted')")))
+            arrived = keep_last(accepted_lines(lines), _KEY, ["file_id", "-line_no"])
+            stored = self.table.matching(accepted_lines(lines)).selectExpr(*_KEY, "file_id AS stored_id", "action")
+            newer = arrived.join(stored, _KEY, "left").where("stored_id IS NULL OR file_id > stored_id")
+            self.table.commit(newer.withColumn("action", F.expr(_ACTION)))
 
 
 class IndicatorTable:
     """The indicators of each ticker's first deliveries. ``affected`` marks rows that an update has written.
 
-    Every row keeps the running state behind its indicators, so an update recomputes a ticker only from its earliest
-    new bar onwards.
+    Every row keeps the running state behind its indicators, and ``lead_in_from``, the earliest day that its windows
+    reach back to. ``ends`` has that day for each ticker's last row. An update therefore recomputes a ticker only from
+    its earliest new bar onwards, and knows which months it needs for that without searching the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = {**DELIVERIES, **INDICATOR_VALUES, **RUNNING_STATE, "affected": "boolean"}
-        self.table = VersionedTable(spark, folder, schema, _KEY)
+        ends = {**BAR_KEY, "lead_in_from": "date"}
+        schema = {**DELIVERIES, **INDICATOR_VALUES, **RUNNING_STATE, **ends, "affected": "boolean"}
+        self.table = VersionedTable(spark, f"{folder}/rows", schema, _KEY, BY_MONTH)
+        self.ends = VersionedTable(spark, f"{folder}/ends", ends, ["ticker"])
 
     def load(self, raw: DataFrame) -> None:
-        bars = first_deliveries(dated_deliveries(raw)).select(*DELIVERIES)
-        self.table.replace(with_indicators(bars).withColumn("affected", F.lit(False)))
+        """Store the history, as the table's first version. Once that is there, loading again changes nothing."""
+        bars = _with_lead_in_day(first_deliveries(dated_deliveries(raw)).select(*DELIVERIES))
+        self.table.commit(with_indicators(bars).withColumn("affected", F.lit(False)), version=0)
+        self._note_ends()
 
     def update(self, raw: DataFrame) -> None:
         """Apply deliveries that add tickers, extend histories or fill old gaps."""
-        arrived = materialize(first_deliveries(dated_deliveries(raw)), "deliveries")
-        known = self.table.matching(arrived).selectExpr(*_KEY, "bar_id AS stored_id")
-        winning = arrived.join(known, _KEY, "left").where("stored_id IS NULL OR bar_id < stored_id")
-        new_bars = materialize(winning.select(*DELIVERIES), "new-bars")
+        self._note_ends()
+        deliveries = dated_deliveries(raw)
+        known = self.table.matching(deliveries).selectExpr(*_KEY, "bar_id AS stored_id")
+        winning = first_deliveries(deliveries).join(known, _KEY, "left").where("stored_id IS NULL OR bar_id < stored_id")
+        with cached(winning.select(*DELIVERIES)) as new_bars, cached(self._rows_around(new_bars)) as stored:
+            bars = keep_first(stored.where("date >= restart").select(*DELIVERIES).union(new_bars), _KEY, ["bar_id"])
+            lead_in = top_per_group(stored.where("date < restart"), ["ticker"], [F.desc("date")], LEAD_IN_ROWS)
+            lead_in = lead_in.selectExpr(*_KEY, "close", *RUNNING_STATE, "true AS is_lead_in")
+            repaired = resume_indicators(_with_lead_in_day(union_all([bars, lead_in])))
+            self.table.commit(repaired.withColumn("affected", F.lit(True)))
+        self._note_ends()
 
+    def _rows_around(self, new_bars: DataFrame) -> DataFrame:
+        """Each ticker's stored rows from its earliest new day, ``restart``, onwards, and the lead-in before them."""
         restarts = new_bars.groupBy("ticker").agg(F.expr("min(date) AS restart"))
-        outdated = self.table.since_first_of(new_bars).join(restarts, "ticker").where("date >= restart")
-        bars = keep_first(outdated.select(*DELIVERIES).union(new_bars), _KEY, ["bar_id"])
-        settled = self.table.read().select(*_KEY, "close", *RUNNING_STATE).join(restarts, "ticker")
-        last_settled = top_per_group(settled.where("date < restart"), ["ticker"], [F.desc("date")], LEAD_IN_ROWS)
-        with cached(last_settled) as lead_in:
-            repaired = continue_indicators(bars, lead_in, lead_in.where("rank = 1"))
-            self.table.commit(repaired.withColumn("affected", F.lit(True)))
+        spans = restarts.join(self.ends.read().withColumnRenamed("date", "last_date"), "ticker")
+        outdated = rows_between(self.table, spans.drop("lead_in_from"), "restart", "last_date")
+        reach = spans.unionByName(outdated.select(*spans.columns)).groupBy("ticker", "restart", "last_date")
+        return rows_between(self.table, reach.agg(F.expr("min(lead_in_from) AS first_date")), "first_date", "last_date")
+
+    def _note_ends(self) -> None:
+        # An update rewrites a ticker up to its end, so the last row that it wrote is the ticker's last.
+        self.ends.follow(self.table, lambda version: keep_last(self.table.changes(version), ["ticker"], ["date"]))
+
+
+def rows_between(table: VersionedTable, spans: DataFrame, first: str, last: str) -> DataFrame:
+    """Each ticker's rows from the day ``first`` to ``last`` of its one row in ``spans``, read from just those months."""
+    months = spans.where(f"{first} <= {last}").selectExpr(
+        f"explode(sequence(0, int(months_between(trunc({last}, 'MM'), trunc({first}, 'MM'))))) AS later", first
+    )
+    stored = table.read(partitions=table.partitions_of(months.selectExpr(f"add_months({first}, later) AS date")))
+    return stored.join(spans, "ticker").where(f"date BETWEEN {first} AND {last}")
+
+
+def _with_lead_in_day(bars: DataFrame) -> DataFrame:
+    earliest = f"coalesce(lag(date, {LEAD_IN_ROWS}) {BY_TICKER.over}, min(date) {BY_TICKER.so_far})"
+    return bars.withColumn("lead_in_from", F.expr(earliest))
 
 
 class SentimentTables:
-    """Each post's label, and the daily summary of the labels."""
+    """The first comments of each thread, each post's label, and the daily summary of the labels."""
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         self.scorer = scorer
         labels = {"post_id": "bigint", "date": "date", "channel": "string", "sentiment": "string"}
-        self.labels = VersionedTable(spark, f"{folder}/labels", labels, ["post_id"])
+        self.heads = VersionedTable(spark, f"{folder}/heads", THREAD_HEADS, ["post_id"], BY_POST_RANGE)
+        self.labels = VersionedTable(spark, f"{folder}/labels", labels, ["post_id"], BY_POST_RANGE)
         self.summary = VersionedTable(spark, f"{folder}/summary", DAILY_SENTIMENT, ["date", "channel"])
 
-    def load(self, posts: DataFrame, comments: DataFrame) -> None:
-        labels = self.labels.replace(label_posts(distinct_posts(posts), self.scorer.score_threads(comments)))
-        self.summary.replace(summarize_sentiment(labels))
-
-    def update(self, new_posts: DataFrame, new_comments: DataFrame, all_comments: DataFrame) -> None:
-        """Score the new posts and the stored ones with new comments, and count their days again.
+    def update(self, new_posts: DataFrame, new_comments: DataFrame) -> None:
+        """Score the new posts and the stored ones with new comments, and correct the counts of their days.
 
-        ``all_comments`` is the whole feed so far, which includes comments that arrived before their post. What is
-        touched follows from the input alone, so a run that stopped between the two tables can simply be repeated.
+        The first update loads the history. A comment may come before its post. What is touched follows from the input
+        alone, so a run that stopped between two tables can simply be repeated.
         """
-        commented = self.labels.matching(new_comments).drop("sentiment")
-        touched = materialize(distinct_posts(new_posts).select(*commented.columns).union(commented).distinct(), "posts")
-        threads = all_comments.join(touched.select("post_id"), "post_id", "left_semi")
-        self.labels.commit(label_posts(touched, self.scorer.score_threads(threads)))
-        self.summary.commit(summarize_sentiment(self.labels.read().join(touched, self.summary.keys, "left_semi")))
+        comments = usable_comments(new_comments)
+        self.heads.commit(revised_heads(self.heads.matching(comments), comments))
+        commented = self.labels.matching(comments).drop("sentiment")
+        with cached(distinct_posts(new_posts).select(*commented.columns).union(commented).distinct()) as touched:
+            threads = thread_texts(self.heads.matching(touched)).select("post_id", "comments")
+            self.labels.commit(label_posts(touched, self.scorer.score_texts(threads, "comments")))
+        self.summary.follow(self.labels, self._recount)
+
+    def _recount(self, version: int) -> DataFrame:
+        """The stored counts, plus the labels that a version wrote, less those that they replaced."""
+        labels = self.labels.changes(version)
+        replaced = summarize_sentiment(self.labels.matching(labels, before=version))
+        withdrawn = replaced.withColumns({name: -F.col(name) for name in ("count_negative", "count_positive")})
+        return add_up_sentiment([self.summary.matching(labels, before=version), summarize_sentiment(labels), withdrawn])

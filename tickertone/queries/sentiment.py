@@ -78,14 +78,13 @@ def tone_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored daily summary after one update with what was fetched since the cut-off, beside its earlier counts."""
     stored = SentimentTables(spark, scratch_folder(spark, "sentiment-tables"), load_scorer(spark, data_dir))
-    comments = read_input(spark, data_dir, "forum_comments")
     old_posts, new_posts = split_arrivals(read_input(spark, data_dir, "forum_posts"), "fetched_at")
-    old_comments, new_comments = split_arrivals(comments, "fetched_at")
-    stored.load(old_posts, old_comments)
+    old_comments, new_comments = split_arrivals(read_input(spark, data_dir, "forum_comments"), "fetched_at")
+    stored.update(old_posts, old_comments)
     previous = stored.summary.read().selectExpr(
         "date", "channel", "count_positive AS previous_positive", "count_total AS previous_total"
     )
-    stored.update(new_posts, new_comments, comments)
+    stored.update(new_posts, new_comments)
     return stored.summary.read().join(previous, ["date", "channel"], "left")
 
 

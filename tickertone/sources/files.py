@@ -54,9 +54,14 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
-    def mark_done(self) -> None:
-        """Record that the folder is completely written."""
-        (self / DONE_MARKER).write_bytes(b"")
+    def mark_done(self, note: bytes = b"") -> None:
+        """Record that the folder is completely written. The mark appears together with its whole ``note``."""
+        pending = self / f"{DONE_MARKER}.pending"
+        pending.write_bytes(note)
+        pending.move_to(self / DONE_MARKER)
+
+    def done_note(self) -> bytes:
+        return (self / DONE_MARKER).read_bytes()
 
     def is_done(self) -> bool:
         return (self / DONE_MARKER).exists()

@@ -1,12 +1,16 @@
 """Appends and upserts on plain Parquet that can be stopped and repeated at any point.
 
 Every write goes to a new numbered folder, which counts only once it is marked done, so its cost follows the size of
-the change and nothing that a reader relies on is ever touched. One writer at a time is assumed. Nothing is deleted:
-folders older than the latest ``-full`` one are no longer read and can be expired by a storage lifecycle rule.
+the change and nothing that a reader relies on is ever touched. The mark lists the folders that each partition then
+consists of. One writer at a time is assumed. Nothing is deleted: what the latest marks don't list is no longer read
+and can be expired by a storage lifecycle rule.
 """
 
-import re
-from collections.abc import Iterable
+import datetime as dt
+import json
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +20,20 @@ from tickertone.schemas import Schema, ddl, quoted
 from tickertone.sources.files import Location
 from tickertone.sources.tables import empty_table
 
-_PART = re.compile(r"(\d{10})-(changes|full)")
+# Ways to partition a table, as SQL over its keys. Ranges of ids wrap around, so their number is bounded like months'.
+WHOLE = "0"
+BY_MONTH = "year(date) * 12 + month(date) - 1"
+BY_POST_RANGE = "pmod(shiftright(post_id, 16), 1024)"
+
+# For each partition, the folders that hold its rows, oldest first.
+Layout = dict[int, list[str]]
 
 
 class VersionedTable:
-    """A table in which a later row replaces an earlier one with the same ``keys``.
+    """A table in which a later row replaces an earlier one with the same ``keys``. Versions count from 0, without gaps.
 
-    An ``append_only`` table is never given a key twice, so reading it is a plain scan. If the keys include a ``date``,
-    files are sorted by it, and looking up recent keys skips most of the history.
+    Lookups read only the partitions that their keys fall into, and only a partition that has been written to more than
+    ``compact_after`` times is rewritten. An ``append_only`` table is never given a key twice, so it is plainly scanned.
     """
 
     def __init__(
@@ -32,6 +42,7 @@ class VersionedTable:
         path: str,
         schema: Schema,
         keys: Iterable[str],
+        partition: str = WHOLE,
         append_only: bool = False,
         compact_after: int = 32,
     ):
@@ -39,79 +50,127 @@ class VersionedTable:
         self.folder = Location(spark, path)
         self.schema = schema
         self.keys = list(keys)
+        self.partition = partition
         self.append_only = append_only
         self.compact_after = compact_after
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was committed."""
-        parts = self._live_parts(before)
-        if self.append_only or len(parts) < 2:
-            return self._scan(*parts)
-        base, *later = parts
-        changes = self._scan(*later)
-        untouched = self._scan(base).join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(later) > 1:
-            ordered = [self._scan(part).withColumn("part", F.lit(place)) for place, part in enumerate(later)]
-            changes = keep_last(union_all(ordered), self.keys, ["part"]).drop("part")
-        return untouched.unionByName(changes).select(*self.schema)
-
-    def since_first_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows from the earliest ``date`` in ``rows`` onwards."""
-        return self.read(before).where(F.col("date") >= rows.select(F.min("date")).scalar())
+    def read(self, before: int | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was committed; by default, of all partitions."""
+        layout = self._layout(before)
+        return self._merge(layout if partitions is None else {part: layout[part] for part in layout.keys() & partitions})
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that rows with the table's keys belong to."""
+        if self.partition == WHOLE:
+            return [0]
+        return [part for (part,) in rows.selectExpr(self.partition).distinct().collect()]
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows with a key that occurs in ``rows``. If those are small, the table isn't shuffled for it."""
-        stored = self.since_first_of(rows, before) if "date" in self.keys else self.read(before)
+        stored = self.read(before, self.partitions_of(rows))
         return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
+    def on_days(self, wanted: Callable[[dt.date], bool], before: int | None = None) -> DataFrame:
+        """Of a table partitioned ``BY_MONTH``, the rows of the days that are ``wanted``."""
+        days = {}
+        for month in self._layout(before):
+            first = dt.date(month // 12, month % 12 + 1, 1)
+            its_days = (first + dt.timedelta(days=later) for later in range(31))
+            days |= {day: month for day in its_days if day.month == first.month and wanted(day)}
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return self.read(before, set(days.values())).where(f"date IN ({listed or 'NULL'})")
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        return self._scan(f"{version:010d}-changes", self._mark(version)["written"])
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The current state of the rows that this version or any later one wrote."""
+        layout = defaultdict(list)
+        for later in range(version, self.next_version()):
+            for part in self._mark(later)["written"]:
+                layout[part].append(f"{later:010d}-changes")
+        return self._merge(layout)
+
     def has_version(self, version: int) -> bool:
         return (self.folder / f"{version:010d}-changes").is_done()
 
+    def next_version(self) -> int:
+        """Found by bisection, so that a long history costs only a few looks."""
+        beyond = 1
+        while self.has_version(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda version: not self.has_version(version))
+
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows, at most one per key, and return them as stored.
 
         A version that is already committed is left alone, which makes a replayed micro-batch harmless.
         """
-        part = f"{self._next_version() if version is None else version:010d}-changes"
-        self._write(rows, part)
-        if not self.append_only and len(self._live_parts()) > self.compact_after:
-            self.compact()
-        return self._scan(part)
+        version = self.next_version() if version is None else version
+        return self.changes(version) if self.has_version(version) else self._add(rows, version, self._layout(version))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        part = f"{self._next_version():010d}-full"
-        self._write(rows, part)
-        return self._scan(part)
-
-    def compact(self) -> None:
-        """Fold the changes so far into one folder, so that reading is a plain scan again."""
-        if len(self._live_parts()) > 1:
-            self._write(self.read(), f"{self._next_version() - 1:010d}-full")
-
-    def _write(self, rows: DataFrame, part: str) -> None:
-        target = self.folder / part
-        if not target.is_done():
-            ordered = rows.sortWithinPartitions("date") if "date" in self.keys else rows
-            ordered.selectExpr(*map(quoted, self.schema)).write.parquet(target.path, mode="overwrite")
-            target.mark_done()
-
-    def _scan(self, *parts: str) -> DataFrame:
-        if not parts:
+        return self._add(rows, self.next_version(), {})
+
+    def follow(self, source: "VersionedTable", derive: Callable[[int], DataFrame]) -> None:
+        """Catch up with the table that this one is derived from, by committing ``derive(version)`` for each it lacks."""
+        for version in range(self.next_version(), source.next_version()):
+            self.commit(derive(version), version)
+
+    def _add(self, rows: DataFrame, version: int, layout: Layout) -> DataFrame:
+        changes, folded = f"{version:010d}-changes", f"{version:010d}-full"
+        written = self._write(rows, changes)
+        layout |= {part: [*layout.get(part, []), changes] for part in written}
+        if crowded := {part: layout[part] for part in written if len(layout[part]) > self.compact_after}:
+            # Appended rows replace nothing, so what has been folded before is left alone, unless that has piled up.
+            kept = {part: self._settled(folders) for part, folders in crowded.items()}
+            self._write(self._merge({part: folders[len(kept[part]) :] for part, folders in crowded.items()}), folded)
+            layout |= {part: [*kept[part], folded] for part in crowded}
+        (self.folder / changes).mark_done(json.dumps({"written": written, "layout": list(layout.items())}).encode())
+        return self._scan(changes, written)
+
+    def _settled(self, folders: list[str]) -> list[str]:
+        folded = [name for name in folders if name.endswith("-full")]
+        return folded if self.append_only and len(folded) <= self.compact_after // 2 else []
+
+    def _write(self, rows: DataFrame, name: str) -> list[int]:
+        target, rows = self.folder / name, rows.selectExpr(*map(quoted, self.schema))
+        if self.partition == WHOLE:
+            rows.write.parquet(f"{target.path}/part=0", mode="overwrite")
+            return [0]
+        parted = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        ordered = parted.sortWithinPartitions("part", "date" if "date" in self.keys else self.keys[0])
+        ordered.write.option("partitionOverwriteMode", "static").parquet(target.path, "overwrite", "part")
+        return [int(entry.removeprefix("part=")) for entry in target.names() if entry.startswith("part=")]
+
+    def _merge(self, layout: Layout) -> DataFrame:
+        """Each partition's first folder is its bulk and is only filtered; just the later changes are compared."""
+        oldest, later = defaultdict(list), defaultdict(list)
+        for part, folders in layout.items():
+            for place, name in enumerate(folders):
+                (later if place and not self.append_only else oldest)[name].append(part)
+        bulk = self._scan_paths([f"{name}/part={part}" for name, parts in oldest.items() for part in parts])
+        if not later:
+            return bulk
+        scans = [self._scan(name, later[name]).withColumn("age", F.lit(place)) for place, name in enumerate(sorted(later))]
+        changes = union_all(scans)
+        latest = keep_last(changes, self.keys, ["age"]) if len(scans) > 1 else changes
+        untouched = bulk.join(changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(latest.drop("age")).select(*self.schema)
+
+    def _scan(self, name: str, partitions: Iterable[int]) -> DataFrame:
+        return self._scan_paths([f"{name}/part={part}" for part in partitions])
+
+    def _scan_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.folder.path}/{part}" for part in parts))
-
-    def _live_parts(self, before: int | None = None) -> list[str]:
-        """The finished folders from the latest full one onwards, oldest first."""
-        parts = []
-        for name in reversed(self.folder.names()):
-            match = _PART.fullmatch(name)
-            if match and (before is None or int(match[1]) < before) and (self.folder / name).is_done():
-                parts.append(name)
-                if match[2] == "full":
-                    break
-        return parts[::-1]
-
-    def _next_version(self) -> int:
-        parts = self._live_parts()
-        return int(_PART.fullmatch(parts[-1])[1]) + 1 if parts else 0
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.folder.path}/{path}" for path in paths))
+
+    def _mark(self, version: int) -> dict:
+        return json.loads((self.folder / f"{version:010d}-changes").done_note())
+
+    def _layout(self, before: int | None) -> Layout:
+        version = (self.next_version() if before is None else before) - 1
+        return dict(self._mark(version)["layout"]) if version >= 0 else {}

@@ -6,44 +6,60 @@ from pyspark.sql import functions as F
 from tickertone.functions.dates import epoch_to_day
 from tickertone.operators.bars import dated_deliveries, first_deliveries
 from tickertone.operators.keywords import keyword_hits
-from tickertone.operators.panel import join_sentiment
+from tickertone.operators.panel import days_reached, join_sentiment
 from tickertone.operators.rows import union_all
-from tickertone.operators.sentiment import Scorer, first_channel, label_posts, summarize_sentiment
-from tickertone.operators.threads import distinct_posts, thread_heads, thread_texts, usable_comments
+from tickertone.operators.sentiment import Scorer, add_up_sentiment, first_channel, label_posts, summarize_sentiment
+from tickertone.operators.threads import THREAD_HEADS, distinct_posts, revised_heads, thread_texts, usable_comments
 from tickertone.plans.sentiment import load_scorer
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, DAILY_SENTIMENT, TONE_VALUES
 from tickertone.sources.tables import read_input
+from tickertone.sources.versioned import BY_MONTH, BY_POST_RANGE, VersionedTable
 from tickertone.streaming.job import StreamJob, thin_out
-from tickertone.workspace import cached, materialize
+from tickertone.workspace import cached, scratch_folder
 
 
-def _thread_labels(comments: DataFrame, scorer: Scorer) -> DataFrame:
-    """Scored once, rather than again in every micro-batch."""
-    return materialize(scorer.score_threads(comments).select("post_id", "sentiment"), "thread-labels")
+class _PostStream(StreamJob):
+    """Counts each arriving post once into ``summary``, labelled by the stored ``comments``.
 
-
-def _running_summary(posts: DataFrame, thread_labels: DataFrame) -> DataFrame:
-    first_copies = distinct_posts(thin_out(posts.select("post_id", "channel", "created_utc")))
-    return summarize_sentiment(label_posts(first_copies, thread_labels))
-
-
-class DailySentimentStream(StreamJob):
-    """Upserts the daily summary rows that arriving posts change. Posts are labelled by the stored ``comments``."""
-
-    feeds = ("forum_posts",)
-    output_mode = "update"
+    The threads are scored once per start. A micro-batch then reads only the labels in its posts' ranges of ids.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, comments: DataFrame, scorer: Scorer):
         super().__init__(spark, folder)
-        self.table = self._table("summary", DAILY_SENTIMENT, ["date", "channel"])
-        self.thread_labels = _thread_labels(comments, scorer)
+        self.summary = self._table("summary", DAILY_SENTIMENT, ["date", "channel"])
+        labels = {"post_id": "bigint", "sentiment": "string"}
+        self.labels = VersionedTable(spark, scratch_folder(spark, "thread-labels"), labels, ["post_id"], BY_POST_RANGE)
+        self.labels.replace(scorer.score_threads(comments))
 
     @classmethod
     def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
         return cls(spark, folder, read_input(spark, data_dir, "forum_comments"), load_scorer(spark, data_dir))
 
+    def _first_copies(self, posts: DataFrame) -> DataFrame:
+        first = distinct_posts(thin_out(posts.select("post_id", "channel", "created_utc")))
+        return first.select("post_id", "date", "channel")
+
+    def _count(self, posts: DataFrame, batch_id: int) -> DataFrame:
+        """Add new posts to the summary, and return the rows that this changes."""
+        added = summarize_sentiment(label_posts(posts, self.labels.matching(posts)))
+        return self.summary.commit(add_up_sentiment([added, self.summary.matching(posts, before=batch_id)]), batch_id)
+
+
+class DailySentimentStream(_PostStream):
+    """Upserts the daily summary rows that arriving posts change."""
+
+    feeds = ("forum_posts",)
+
+    @property
+    def table(self) -> VersionedTable:
+        return self.summary
+
     def prepare(self, posts: DataFrame) -> DataFrame:
-        return _running_summary(posts, self.thread_labels)
+        return self._first_copies(posts)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._count(batch, batch_id)
 
 
 class ThreadSentimentStream(StreamJob):
@@ -56,10 +72,9 @@ class ThreadSentimentStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
-        head = "array<struct<list_pos: bigint, comment_id: bigint, body: string>>"
         schema = {"post_id": "bigint", "comments_used": "int", **TONE_VALUES}
-        self.table = self._table("labels", schema, ["post_id"])
-        self.heads = self._table("heads", {"post_id": "bigint", "head": head}, ["post_id"])
+        self.table = self._table("labels", schema, ["post_id"], BY_POST_RANGE)
+        self.heads = self._table("heads", THREAD_HEADS, ["post_id"], BY_POST_RANGE)
         self.scorer = scorer
 
     @classmethod
@@ -70,10 +85,7 @@ class ThreadSentimentStream(StreamJob):
         return usable_comments(comments)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.heads.matching(batch, before=batch_id)) as stored:
-            heads = thread_heads(stored.select("post_id", F.inline("head")).unionByName(batch).distinct())
-            compared = heads.join(stored.selectExpr("post_id", "head.comment_id AS old_ids"), "post_id", "left")
-            changed = self.heads.commit(compared.where("NOT head.comment_id <=> old_ids"), batch_id)
+        changed = self.heads.commit(revised_heads(self.heads.matching(batch, before=batch_id), batch), batch_id)
         self.table.commit(self.scorer.score_texts(thread_texts(changed), "comments"), batch_id)
 
 
@@ -101,39 +113,32 @@ class TickerMentionStream(StreamJob):
         return thin_out(ids).distinct().groupBy(*BAR_KEY).agg(*counts)
 
 
-class SentimentJoinStream(StreamJob):
+class SentimentJoinStream(_PostStream):
     """Keeps each ticker's first bars joined to the latest day's first channel while bars and posts both arrive.
 
-    A stream-stream join can't take a result back, so a late post instead revises the stored bars that it reaches.
+    A stream-stream join can't take a result back, so a late post instead revises the stored bars that it reaches:
+    those from its day up to the next day with sentiment.
     """
 
     feeds = ("price_bars", "forum_posts")
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, comments: DataFrame, scorer: Scorer):
-        super().__init__(spark, folder)
-        self.table = self._table("joined", BARS_WITH_SENTIMENT, [*BAR_KEY])
-        self.summary = self._table("summary", DAILY_SENTIMENT, ["date", "channel"])
-        self.thread_labels = _thread_labels(comments, scorer)
-
-    @classmethod
-    def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
-        return cls(spark, folder, read_input(spark, data_dir, "forum_comments"), load_scorer(spark, data_dir))
+        super().__init__(spark, folder, comments, scorer)
+        self.table = self._table("joined", BARS_WITH_SENTIMENT, [*BAR_KEY], BY_MONTH)
 
     def prepare(self, raw: DataFrame, posts: DataFrame) -> DataFrame:
         bars = dated_deliveries(raw).select(*BAR_KEY, "bar_id", "close")
-        return union_all([bars, _running_summary(posts, self.thread_labels)])
+        return union_all([bars, self._first_copies(posts)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            changed_days = self.summary.commit(batch.where("bar_id IS NULL"), batch_id)
-            (first_change,) = changed_days.agg(F.min("date")).first()
+            changed_days = self._count(batch.where("post_id IS NOT NULL").select("post_id", "date", "channel"), batch_id)
             arrived = batch.where("bar_id IS NOT NULL").select(*BAR_KEY, "bar_id", "close")
             known = self.table.matching(arrived, before=batch_id)
             new = first_deliveries(arrived).join(known, [*BAR_KEY], "left_anti").select(*BAR_KEY, "close")
 
-            match = "struct(sentiment_date, channel, count_negative, count_positive)"
-            reached = self.table.read(before=batch_id).where(F.col("date") >= F.lit(first_change).cast("date"))
+            match, daily = "struct(sentiment_date, channel, count_negative, count_positive)", self.summary.read()
+            reached = self.table.on_days(days_reached(changed_days, daily), before=batch_id)
             bars = union_all([new, reached.selectExpr(*new.columns, f"{match} AS old_match")])
-            joined = join_sentiment(bars, first_channel(self.summary.read()), dates_of=union_all([arrived, reached]))
+            joined = join_sentiment(bars, first_channel(daily), dates_of=union_all([arrived, reached]))
             self.table.commit(joined.where(f"NOT {match} <=> old_match"), batch_id)

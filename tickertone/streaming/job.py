@@ -14,10 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.schemas import Schema, ddl
 from tickertone.session import configured
 from tickertone.sources.files import Location
-from tickertone.sources.versioned import VersionedTable
+from tickertone.sources.versioned import WHOLE, VersionedTable
 
 BACKFILL_BATCHES = 3
 
+# Without a watermark, the ids that a stream has seen are kept for good. RocksDB holds them on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that keeps ``table``, any side tables and its checkpoint together under one folder.
@@ -54,7 +62,8 @@ class StreamJob(ABC):
         ``partitions`` replaces the session's number of shuffle partitions. The first start fixes it for good, and each
         costs a few files of state per micro-batch.
         """
-        with configured(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+        width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with configured(self.spark, STATE_ON_DISK | width):
             writer = (
                 self.prepare(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -70,8 +79,10 @@ class StreamJob(ABC):
         else:
             self.store(batch, batch_id)
 
-    def _table(self, name: str, schema: Schema, keys: Iterable[str], append_only: bool = False) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, append_only)
+    def _table(
+        self, name: str, schema: Schema, keys: Iterable[str], partition: str = WHOLE, append_only: bool = False
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition, append_only)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema, **options: str) -> DataFrame:

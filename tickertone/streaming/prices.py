@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tickertone.models.forecaster import Forecaster
 from tickertone.operators.bars import dated_deliveries, first_deliveries
+from tickertone.operators.indicators import LEAD_IN_ROWS
 from tickertone.operators.panel import join_sentiment
+from tickertone.operators.rows import union_all
 from tickertone.operators.sentiment import first_channel, summarize_sentiment
+from tickertone.operators.series import forward_fill, tails_schema, ticker_tails
 from tickertone.plans.forecast import stored_model_paths
 from tickertone.plans.sentiment import labelled_posts
-from tickertone.schemas import BAR_KEY, DELIVERIES, FORECASTS, INDICATOR_VALUES
+from tickertone.schemas import BAR_KEY, DELIVERIES, FORECASTS, INDICATOR_VALUES, INDICATORS, PRICE_FEATURES
 from tickertone.sources.quotes import (
     ACCEPTED_LINES,
     LINE_KEY,
@@ -18,9 +21,10 @@ from tickertone.sources.quotes import (
     parse_lines,
     rejected_lines,
 )
+from tickertone.sources.versioned import BY_MONTH
 from tickertone.streaming.job import StreamJob
-from tickertone.streaming.ticker_state import track_indicators, track_latest_rows
-from tickertone.workspace import cached, materialize
+from tickertone.streaming.ticker_state import REMEMBERED, accepted_bars
+from tickertone.workspace import cached, materialize, run_together
 
 DOWNLOAD_SUMMARY = {
     "ticker": "string",
@@ -40,7 +44,7 @@ class FirstBarStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._table("bars", DELIVERIES, BAR_KEY, append_only=True)
+        self.table = self._table("bars", DELIVERIES, BAR_KEY, BY_MONTH, append_only=True)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return dated_deliveries(raw)
@@ -60,24 +64,35 @@ class IndicatorStream(StreamJob):
         schema = {**BAR_KEY, "close": "double", **INDICATOR_VALUES}
         self.table = self._table("indicators", schema, BAR_KEY, append_only=True)
         self.set_aside = self._table("set_aside", DELIVERIES, ["bar_id"], append_only=True)
+        self.tails = self._table("tails", tails_schema(REMEMBERED), ["ticker"])
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return track_indicators(raw)
+        return dated_deliveries(raw)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.set_aside.commit(batch.where("NOT accepted"), batch_id)
-            self.table.commit(batch.where("accepted"), batch_id)
+        tails = self.tails.read(before=batch_id)
+        with cached(accepted_bars(batch, tails)) as accepted:
+            extended = tails.join(accepted, "ticker", "left_semi").select("ticker", F.inline("tail"))
+            new_tails = ticker_tails(union_all([accepted, extended]), REMEMBERED, LEAD_IN_ROWS)
+            run_together(
+                self.spark,
+                lambda: self.tails.commit(new_tails, batch_id),
+                lambda: self.set_aside.commit(batch.join(accepted, "bar_id", "left_anti"), batch_id),
+            )
+            self.table.commit(accepted, batch_id)
 
 
 class ForecastStream(StreamJob):
     """Upserts the next-day forecast of every ticker that gets a new bar. ``sentiment`` has one row per date."""
 
     feeds = ("price_bars",)
+    _filled = {f"filled_{name}": name for name in PRICE_FEATURES}
+    _remembered = {**REMEMBERED, **{filled: INDICATORS[name] for filled, name in _filled.items()}}
 
     def __init__(self, spark: SparkSession, folder: str, sentiment: DataFrame, forecaster: Forecaster):
         super().__init__(spark, folder)
         self.table = self._table("forecasts", FORECASTS, ["ticker"])
+        self.tails = self._table("tails", tails_schema(self._remembered), ["ticker"])
         self.sentiment = materialize(sentiment, "sentiment")
         self.forecaster = forecaster
 
@@ -87,13 +102,21 @@ class ForecastStream(StreamJob):
         return cls(spark, folder, sentiment, Forecaster.load(spark, *stored_model_paths(data_dir)))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return track_latest_rows(raw, self.forecaster.window)
+        return dated_deliveries(raw)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        tails = self.tails.matching(batch, before=batch_id)
+        accepted = accepted_bars(batch, tails).withColumns({copy: F.col(name) for copy, name in self._filled.items()})
+        rows = forward_fill(union_all([accepted, tails.select("ticker", F.inline("tail"))]), list(self._filled))
+        extended = ticker_tails(rows, self._remembered, max(self.forecaster.window, LEAD_IN_ROWS))
+        compared = extended.join(tails.selectExpr("ticker", "tail.date AS old_dates"), "ticker", "left")
+        changed = self.tails.commit(compared.where("NOT tail.date <=> old_dates"), batch_id)
+
         # Filled forward, a ticker's rows stay complete once they are, so its last rows are its last complete ones.
-        with cached(batch):
-            latest = self.forecaster.latest_rows(join_sentiment(batch, self.sentiment))
-            self.table.commit(self.forecaster.next_day(latest), batch_id)
+        features = (f"{copy} AS {name}" for copy, name in self._filled.items())
+        recent = changed.select("ticker", F.inline("tail")).selectExpr(*BAR_KEY, *features)
+        latest = self.forecaster.latest_rows(join_sentiment(recent, self.sentiment))
+        self.table.commit(self.forecaster.next_day(latest), batch_id)
 
 
 class QuoteFileStream(StreamJob):

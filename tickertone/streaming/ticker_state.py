@@ -1,188 +1,30 @@
-"""Stateful operators that carry each ticker's history through a stream of bars.
+"""Carrying each ticker's history through a stream of bars, as one row per ticker that holds its last few bars.
 
-A bar is accepted if its day is later than that of every earlier delivery of its ticker. The state has a fixed size:
-the last day, the last few closes, and the running averages and volume.
+A bar is accepted if its day is later than that of every earlier delivery of its ticker. The indicators are those of
+the batch job, continued from the stored ``tail``.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tickertone.operators.bars import dated_deliveries
-from tickertone.operators.indicators import (
-    AVERAGE_ROWS,
-    BAND_ROWS,
-    BAND_WIDTH,
-    LEAD_IN_ROWS,
-    MOMENTUM_ROWS,
-    STRENGTH_ROWS,
-)
-from tickertone.operators.smoothing import Smoothed, smooth
-from tickertone.schemas import BAR_VALUES, INDICATOR_VALUES, PRICE_FEATURES, Schema, ddl
-
-Columns = dict[str, np.ndarray]
-
-# pandas would turn an integer column with nulls into floats, so the nulls of volumes travel as flags beside them.
-_ARRIVED = {"day": "int", "bar_id": "bigint", **BAR_VALUES, "has_volume": "boolean"}
-_EMITTED = {"ticker": "string", "accepted": "boolean", **_ARRIVED, **INDICATOR_VALUES, "has_obv": "boolean"}
-_MEMORY = "last_day int, bars bigint, closes array<double>, smoothed array<double>, obv bigint, has_obv boolean"
-
-
-class _Memory(NamedTuple):
-    last_day: int = -(2**31)
-    bars: int = 0
-    closes: tuple[float, ...] = (np.nan,) * LEAD_IN_ROWS
-    smoothed: tuple[float, ...] = tuple(Smoothed())
-    obv: int = 0
-    has_obv: bool = True
-
-
-def track_indicators(raw: DataFrame) -> DataFrame:
-    """Every arriving delivery, with whether it is ``accepted`` and, if so, its ten indicators."""
-
-    def set_aside(ticker: str | pd.Series, rows: Columns) -> pd.DataFrame:
-        blank = {name: 0 if kind == "bigint" else np.nan for name, kind in INDICATOR_VALUES.items()}
-        return pd.DataFrame({"ticker": ticker, "accepted": False, **rows, **blank, "has_obv": False})
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        outrun, ticker = key
-        if outrun:
-            yield from (set_aside(chunk.pop("ticker"), chunk[list(_ARRIVED)]) for chunk in chunks)
-            return
-        memory, accepted = _Memory(*state.get) if state.exists else _Memory(), None
-        for chunk in chunks:
-            accepted, others = _sort_out(accepted, chunk, memory.last_day)
-            if len(others["day"]):
-                yield set_aside(ticker, others)
-        if len(accepted["day"]):
-            indicators, memory = _advance(accepted, memory)
-            state.update(memory)
-            yield pd.DataFrame({"ticker": ticker, "accepted": True, **accepted, **indicators})
-
-    # Rows that are already outrun need no state, so they are spread over all tasks whatever their ticker.
-    spread = 4 * int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = _screen(raw).selectExpr("*", f"IF(outrun, string(pmod(hash(bar_id), {spread})), ticker) AS lane")
-    emitted = _with_state(lanes.groupBy("outrun", "lane"), update, _EMITTED, _MEMORY)
-    restored = {
-        "date": F.date_from_unix_date("day"),
-        "volume": F.expr("IF(has_volume, volume, NULL)"),
-        "obv": F.expr("IF(has_obv, obv, NULL)"),
-    }
-    return emitted.withColumns(restored).drop("day", "has_volume", "has_obv")
-
-
-def track_latest_rows(raw: DataFrame, window: int) -> DataFrame:
-    """For each ticker with newly accepted bars, its last ``window`` rows of price features, filled forward."""
-    names = ["day", *PRICE_FEATURES]
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *remembered, latest = state.get if state.exists else (*_Memory(), [])
-        memory, accepted = _Memory(*remembered), None
-        for chunk in chunks:
-            accepted, _ = _sort_out(accepted, chunk, memory.last_day)
-        if len(accepted["day"]):
-            indicators, memory = _advance(accepted, memory)
-            values = {**accepted, **indicators}
-            for name in ("volume", "obv"):
-                values[name] = np.where(values[f"has_{name}"], values[name], np.nan)
-            rows = np.vstack([np.reshape(latest, (-1, len(names))), np.column_stack([values[name] for name in names])])
-            filled = pd.DataFrame(rows, columns=names).ffill().tail(window)
-            state.update((*memory, filled.to_numpy().ravel().tolist()))
-            yield filled.assign(ticker=key[0])
 
-    tickers, schema = _screen(raw).where("NOT outrun").groupBy("ticker"), dict.fromkeys(names, "double")
-    emitted = _with_state(tickers, update, {**schema, "ticker": "string"}, f"{_MEMORY}, latest array<double>")
-    return emitted.selectExpr("ticker", "date_from_unix_date(int(day)) AS date", *PRICE_FEATURES)
+from tickertone.operators.bars import first_deliveries
+from tickertone.operators.indicators import RUNNING_STATE, resume_indicators
+from tickertone.operators.rows import union_all
+from tickertone.operators.series import BY_TICKER
+from tickertone.schemas import DELIVERIES
 
+# What a tail must hold of each bar.
+REMEMBERED = {"date": "date", "close": "double", **RUNNING_STATE}
 
-def _with_state(groups: GroupedData, update: Callable, emitted: Schema, memory: str) -> DataFrame:
-    return groups.applyInPandasWithState(update, ddl(emitted), memory, "append", GroupStateTimeout.NoTimeout)
 
+def accepted_bars(deliveries: DataFrame, tails: DataFrame) -> DataFrame:
+    """The deliveries that extend their ticker's history, with their indicators and running state.
 
-def _screen(raw: DataFrame) -> DataFrame:
-    """Mark as ``outrun`` the deliveries that an earlier one in the same Arrow batch already rules out.
-
-    This happens before the shuffle, so a ticker that floods the feed doesn't flood the task that holds its state.
-    """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tickers = batch["ticker"].dictionary_encode().indices.to_numpy().astype(np.int64)
-            order = np.lexsort((batch["bar_id"].to_numpy(), tickers))
-            # Each ticker's days are lifted above those of the one before, so one running maximum serves them all.
-            outrun = np.empty(len(batch), bool)
-            outrun[order] = ~_is_ahead(((tickers << 32) + batch["day"].to_numpy())[order], _Memory().last_day)
-            yield batch.append_column("outrun", pa.array(outrun))
-
-    plain = {"day": F.unix_date("date"), "has_volume": F.isnotnull("volume"), "volume": F.expr("coalesce(volume, 0)")}
-    rows = dated_deliveries(raw).withColumns(plain).selectExpr("ticker", *_ARRIVED)
-    return rows.mapInArrow(mark, ddl({"ticker": "string", **_ARRIVED, "outrun": "boolean"}))
-
-
-def _is_ahead(days: np.ndarray, last_day: int) -> np.ndarray:
-    """Which days are later than ``last_day`` and than all days before them."""
-    return days > np.maximum.accumulate(np.append(last_day, days[:-1]))
-
-
-def _sort_out(so_far: Columns | None, chunk: pd.DataFrame, last_day: int) -> tuple[Columns, Columns]:
-    """Divide a chunk and the rows accepted so far into those that still are accepted and the others.
-
-    Chunks come in any order, but only rows of distinct days are kept between them, however many there are.
+    Only a day's first delivery can, and the others are merged away before any shuffle. So a ticker that floods the
+    feed still reaches its task with at most one row per calendar day.
     """
-    rows = {name: chunk[name].to_numpy() for name in _ARRIVED}
-    if so_far is not None:
-        rows = {name: np.concatenate([so_far[name], values]) for name, values in rows.items()}
-    order = np.argsort(rows["bar_id"])
-    ahead = _is_ahead(rows["day"][order], last_day)
-    return tuple({name: values[part] for name, values in rows.items()} for part in (order[ahead], order[~ahead]))
-
-
-def _advance(bars: Columns, memory: _Memory) -> tuple[Columns, _Memory]:
-    """The indicators of a ticker's next bars, as :mod:`tickertone.operators.indicators` defines them."""
-    close = bars["close"]
-    closes = np.concatenate([memory.closes, close])
-    trailing = sliding_window_view(closes, LEAD_IN_ROWS + 1)
-    # Distances from the newest close, so that a flat stretch gives exactly that close and no spread.
-    distances = trailing - close[:, None]
-    middle = close + distances[:, -BAND_ROWS:].mean(axis=1)
-    spread = BAND_WIDTH * distances[:, -BAND_ROWS:].std(axis=1, ddof=1)
-
-    changes = np.nan_to_num(np.diff(trailing[:, -STRENGTH_ROWS - 1 :]))
-    gains, moves = changes.clip(min=0).sum(axis=1), np.abs(changes).sum(axis=1)
-    warm = memory.bars + np.arange(1, len(close) + 1) >= STRENGTH_ROWS
-
-    direction = np.sign(changes[:, -1]).astype(np.int64)
-    obv = memory.obv + np.cumsum(direction * bars["volume"])
-    has_obv = memory.has_obv & np.logical_and.accumulate(bars["has_volume"] | (direction == 0))
-
-    states = smooth(close, Smoothed(*memory.smoothed))
-    averages = Smoothed(*states.T)
-    macd = averages.ema_fast - averages.ema_slow
-    indicators = {
-        "sma_14": close + distances[:, -AVERAGE_ROWS:].mean(axis=1),
-        "ema_14": averages.ema,
-        "rsi_14": gains / np.where(warm & (moves > 0), moves, np.nan) * 100,
-        "macd": macd,
-        "macd_signal": averages.macd_signal,
-        "macd_diff": macd - averages.macd_signal,
-        "bb_upper": middle + spread,
-        "bb_lower": middle - spread,
-        "momentum_10": close - trailing[:, -MOMENTUM_ROWS - 1],
-        "obv": obv,
-        "has_obv": has_obv,
-    }
-    return indicators, _Memory(
-        last_day=int(bars["day"][-1]),
-        bars=memory.bars + len(close),
-        closes=tuple(closes[-LEAD_IN_ROWS:].tolist()),
-        smoothed=tuple(states[-1].tolist()),
-        obv=int(obv[-1]),
-        has_obv=bool(has_obv[-1]),
-    )
+    remembered = tails.select("ticker", F.inline("tail")).selectExpr("ticker", *REMEMBERED, "true AS is_lead_in")
+    rows = union_all([first_deliveries(deliveries).select(*DELIVERIES), remembered])
+    arrived_before = "OVER (PARTITION BY ticker ORDER BY bar_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    outrun = rows.withColumn("outrun", F.expr(f"date <= max(date) {arrived_before}"))
+    return resume_indicators(outrun.where("is_lead_in OR outrun IS NOT TRUE").drop("outrun"), BY_TICKER)
