@@ -8,15 +8,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import day, frame, month_of, partitions_read, rows_of
 from tickertone.plans.checks import RowCountMismatch, require_same_count
 from tickertone.plans.collect import export_csv, ingest_quotes
-from tickertone.plans.prices import read_bars
+from tickertone.plans.prices import add_indicators, import_ticker_files, screen_bars
 from tickertone.plans.sentiment import read_posts
 from tickertone.schemas import QUOTE_FILES
-from tickertone.sources.csv import read_csv
+from tickertone.sources.csv import import_csv, read_csv
+from tickertone.sources.quotes import read_ticker_files
 from tickertone.sources.tables import conform
-from tickertone.sources.versioned import VersionedTable
+from tickertone.sources.versioned import BY_MONTH, VersionedTable
 from tickertone.workspace import collect_bounded, report_names, scratch_folder
 
 PIECES = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\x00", "\ufeff", "\u2028", "\U0001f680", "NULL"]
@@ -50,8 +51,48 @@ def test_bars_from_another_tools_csv(spark, tmp_path):
         b"A,2024-01-07,2,2,2,2,2,0\r\n"
         b"A,soon,3,3,3,3,3,0\r\n"
     )
-    bars = read_bars(spark, str(path)).select("date", "close", "volume", "dividends", "stock_splits", "deliveries")
-    assert rows_of(bars) == [(dt.date(2024, 1, 7), None, 310, None, 0.0, 2)]
+    bars = screen_bars(spark, str(path)).kept
+    found = rows_of(bars, "date", "close", "volume", "dividends", "stock_splits", "deliveries")
+    assert found == [(dt.date(2024, 1, 7), None, 310, None, 0.0, 2)]
+
+
+def test_a_file_without_tickers_with_any_offsets_and_with_unreadable_dates(spark, tmp_path, caplog):
+    stamps = {
+        "2024-01-10 00:00:00+0530": 8,
+        "2024-01-11 22:00:00-04": 11,
+        "2024-01-14T00:10:00.5 +00:30": 12,
+        "2024-01-15T23:59:59Z": 14,
+        "2024-01-16 23:45-0030": 16,
+        " 2024-01-20 ": 19,
+    }
+    unreadable = ["01/08/2024", "2024-01-08 00:00:00 Asia/Kolkata", "2024-01-08-04", "2024-02-30"]
+    path = tmp_path / "bars.csv"
+    path.write_text("Date,Open,High,Low,Close,Volume\n" + "".join(f"{stamp},1,1,1,1,1\n" for stamp in [*stamps, *unreadable]))
+    stored = add_indicators(spark, str(path), f"{tmp_path}/out", ticker="A")
+    assert rows_of(stored, "ticker", "date") == [("A", day(number)) for number in stamps.values()]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/_rejected_bars"), "date") == list(zip(unreadable))
+    assert "4 rows of bars" in caplog.text
+
+
+def test_one_file_per_ticker(spark, tmp_path):
+    first, second = tmp_path / "a b.csv", tmp_path / "b.csv"
+    first.write_text(f"\ufeffDate,Close\r\n{day(0)},9\r\n{day(2)} 00:00:00+0530,\r\nnever,1\r\n")
+    second.write_text(f"Ticker,Date,Close\nOTHER,{day(1)},2\n,{day(2)},3\n")
+    files = read_ticker_files(spark, {str(first): "A", str(second): "A"})
+    history, *counts = import_ticker_files(files, f"{tmp_path}/out", start=day(1))
+    assert rows_of(history, "ticker", "date", "file_id", "close") == [("A", day(1), 0, None), ("A", day(2), 1, 3.0)]
+    assert counts == [2, 1, 1]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/_rejected_lines")) == [(0, 4, "never,1", "bad_date")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_line_breaks_in_another_tools_text_are_kept(spark, tmp_path, line_end, quoting):
+    rows = [(text, place, text) for place, text in enumerate(["a\r\nb", "a\nb\r\n", "a\rb", '"c",', " plain ", None])]
+    with (tmp_path / "texts.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([("First", "Place", "Last"), *rows])
+    schema = {"first": "string", "place": "bigint", "last": "string"}
+    assert import_csv(spark, f"{tmp_path}/texts.csv", schema, multi_line=True).collect() == rows
 
 
 def test_posts_from_another_tools_csv(spark, tmp_path):
@@ -116,10 +157,22 @@ class TestVersionedTable:
     def test_many_changes_are_folded_into_one_folder(self, table, rows):
         for version in range(4):
             table.commit(rows((0, str(version)), (version + 1, "new")), version)
-        assert {Path(path).parent.name for path in table.read().inputFiles()} == {"0000000003-full"}
+        assert {Path(path).parents[1].name for path in table.read().inputFiles()} == {"0000000003-full"}
         assert rows_of(table.read()) == [(0, "3"), *((key, "new") for key in range(1, 5))]
         assert rows_of(table.read(before=3).where("key = 0")) == [(0, "2")]
 
+    @pytest.mark.parametrize("append_only", [False, True])
+    def test_only_touched_months_are_read_and_folded(self, spark, tmp_path, append_only):
+        table = VersionedTable(spark, str(tmp_path), {"date": "date"}, ["date"], BY_MONTH, append_only, compact_after=2)
+        table.commit(frame(spark, "date date", [(day(number),) for number in (0, 400, 800)]))
+        with partitions_read(table) as opened:
+            for number in range(1, 7):
+                table.commit(frame(spark, "date date", [(day(number),)]))
+            assert rows_of(table.matching(frame(spark, "date date", [(day(3),), (day(9),)]))) == [(day(3),)]
+        assert opened == {month_of(0)} and table.next_version() == 7
+        assert len({Path(path).parent for path in table.read().inputFiles()}) <= 4
+        assert rows_of(table.read()) == [(day(number),) for number in (*range(7), 400, 800)]
+
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
@@ -139,8 +192,10 @@ def test_oversized_settings_are_refused(spark):
         collect_bounded(spark.range(6), 5, "settings")
 
 
-def test_a_report_counts_all_names(spark):
-    assert report_names(spark.range(500), "Numbers") == 500
+def test_a_report_keeps_and_counts_all_names(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "tickertone"):
+        assert rows_of(report_names(spark.range(500), "Numbers", str(tmp_path))) == list(zip(range(500)))
+    assert "Numbers: 500" in caplog.text
 
 
 def test_lost_rows_stop_a_job():

@@ -9,6 +9,10 @@ SECONDS_PER_DAY = 86_400
 MINUTES_PER_DAY = 1_440
 LOOKBACK_DAYS = 16 * 365
 
+# The day or clock time of a stamp that ends there or goes on with a known kind of zone, and its offset from UTC.
+_CLOCK = r"\A\s*([+-]?[\d-]+(?:[ T][\d:.]+(?= ?(?:Z|UTC|[+-]\d\d(?::?[0-5]\d)?)?\s*\z)|(?=\s*\z)))"
+_OFFSET = r"\A\s*[+-]?[\d-]+[ T][\d:.]+ ?([+-][\d:]+)"
+
 
 def lookback_start(as_of: dt.date, days: int = LOOKBACK_DAYS) -> dt.date:
     """The first day of the history that a collection as of a day covers."""
@@ -59,7 +63,10 @@ def format_stamp(utc_time: Column, offset_minutes: Column) -> Column:
 
 
 def parse_stamp(text: Column) -> Column:
-    """An ISO day or time, with an optional offset like ``+05:30``, as UTC clock time; null if it isn't real."""
-    offset = r"[+-]\d\d:[0-5]\d\z"
-    ahead = F.coalesce(F.regexp_substr(text, F.lit(offset)), F.lit("00:00")).cast("interval hour to minute")
-    return F.regexp_replace(text, offset, "").try_cast("timestamp_ntz") - ahead
+    """An ISO day or time as UTC clock time. It may end in ``Z``, ``UTC`` or an offset: ``+05:30``, ``+0530`` or ``-04``.
+
+    A time that isn't real is null, and so is one with any other kind of zone.
+    """
+    offset = F.rpad(F.replace(F.regexp_extract(text, _OFFSET, 1), F.lit(":")), 5, "0")
+    ahead = F.overlay(offset, F.lit(":"), 4, 0).try_cast("interval hour to minute")
+    return F.regexp_extract(text, _CLOCK, 1).try_cast("timestamp_ntz") - ahead

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.dates import exchange_time, format_stamp, utc_day
+from tickertone.functions.dates import MINUTES_PER_DAY, exchange_time, format_stamp, utc_day
 from tickertone.functions.numbers import finite_or_null
 from tickertone.operators.lookup import broadcast_if_small
 from tickertone.operators.rows import keep_first, keep_last
@@ -48,7 +48,10 @@ def price_history(raw: DataFrame, tickers: DataFrame, start: dt.date, end: dt.da
     """All deliveries of the listed tickers from the exchange day ``start`` up to, but without, ``end``."""
     moment, offset = F.col("bar_time"), F.col("utc_offset")
     trade_date = exchange_time(moment, offset).cast("date")
-    in_range = raw.where((trade_date >= start) & (trade_date < end))
+    # Implied by the exact test, but on the stored columns themselves, so that it reaches the scan.
+    near = f"bar_time >= TIMESTAMP_NTZ '{start - dt.timedelta(1)}' AND bar_time < TIMESTAMP_NTZ '{end + dt.timedelta(1)}'"
+    possible = f"{near} OR utc_offset < -{MINUTES_PER_DAY} OR utc_offset > {MINUTES_PER_DAY}"
+    in_range = raw.where(possible).where((trade_date >= start) & (trade_date < end))
     wanted = in_range.join(broadcast_if_small(tickers), "ticker", "left_semi")
     return _finite_values(wanted).withColumn("bar_stamp", format_stamp(moment, offset)).select(*COLLECTED_BARS)
 

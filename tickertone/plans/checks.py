@@ -1,7 +1,12 @@
-"""Checks that stop a job before a wrong result is used."""
+"""Checks that stop a job before a wrong result is used, and keeping what a job had to leave out."""
 
 import logging
 
+from pyspark.sql import DataFrame
+
+from tickertone.sources.tables import write_table
+from tickertone.workspace import run_together
+
 log = logging.getLogger(__name__)
 
 
@@ -13,3 +18,14 @@ def require_same_count(before: int, after: int, step: str) -> None:
     if after != before:
         raise RowCountMismatch(f"{before} rows went into {step}, but {after} came out.")
     log.info("%d rows went into %s and came out of it.", after, step)
+
+
+def write_with_quarantine(rows: DataFrame, output: str, **rejected: DataFrame) -> DataFrame:
+    """Overwrite a table. Each input's ``rejected`` rows are counted and, if any, kept in ``output/_rejected_NAME``."""
+    counting = (some.count for some in rejected.values())
+    stored, *counts = run_together(rows.sparkSession, lambda: write_table(rows, output), *counting)
+    for (name, some), count in zip(rejected.items(), counts):
+        if count:
+            some.write.parquet(f"{output}/_rejected_{name}")
+            log.warning("%d rows of %s lack a usable key and are kept in %s/_rejected_%s.", count, name, output, name)
+    return stored

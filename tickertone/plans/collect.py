@@ -45,14 +45,17 @@ def _name_table(spark: SparkSession, names: Names, column: str) -> DataFrame:
 def collect_prices(
     raw: DataFrame, tickers: Names, as_of: dt.date, output: str, lookback_days: int = LOOKBACK_DAYS
 ) -> CollectedPrices:
-    """Overwrite ``output`` with the tickers' bars of the look-back period as CSV, and report tickers without any."""
+    """Overwrite ``output`` with the tickers' bars of the look-back period as CSV.
+
+    The tickers without any are listed in ``output/_tickers_without_data``.
+    """
     spark = raw.sparkSession
     listed = _name_table(spark, tickers, "ticker")
     write_csv(price_history(raw, listed, lookback_start(as_of, lookback_days), as_of), output)
     bars = read_csv(spark, output, COLLECTED_BARS, filled=["ticker"])
     without_data = listed.join(bars.select("ticker").distinct(), "ticker", "left_anti")
-    report_names(without_data, "Listed tickers without data")
-    return CollectedPrices(bars, without_data)
+    reported = report_names(without_data, "Listed tickers without data", f"{output}/_tickers_without_data")
+    return CollectedPrices(bars, reported)
 
 
 def collect_posts(

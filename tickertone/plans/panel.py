@@ -1,13 +1,14 @@
 """The panel job: every bar with its indicators and the latest known sentiment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators.panel import merge_panel
 from tickertone.operators.rows import keep_first
 from tickertone.operators.sentiment import all_channels
-from tickertone.plans.checks import require_same_count
+from tickertone.plans.checks import require_same_count, write_with_quarantine
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
-from tickertone.sources.tables import Source, conform, open_source, with_arrival_order, write_table
+from tickertone.sources.tables import Screened, Source, conform, open_source, screen, with_arrival_order
 from tickertone.workspace import report_names, run_together
 
 
@@ -17,26 +18,35 @@ def build_panel(
     """Join each bar to the latest day's sentiment, fill gaps forward and overwrite ``output``, in order.
 
     A day's sentiment is that of its first channel or, if ``pooled``, of all its channels. Of rows that repeat a key,
-    the first in its file counts. The job fails unless the panel has one row per bar.
+    the first in its file counts. The job fails unless the panel has one row per bar. All tickers found are listed in
+    ``output/_tickers``, and rows without a usable key are quarantined.
     """
     bars = _keyed_rows(spark, indicators, INDICATORS, [*BAR_KEY])
-    rows, keys = bars.selectExpr("count(*)", "count(DISTINCT ticker, date)").first()
-    if rows > keys:
-        bars = _first_in_file(bars, [*BAR_KEY])
     daily = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"])
     if pooled:
-        days = all_channels(_first_in_file(daily, ["date", "channel"]))
+        days = all_channels(_first_in_file(daily.kept, ["date", "channel"]))
     else:
-        days = _first_in_file(daily, ["date"], "channel")
-    panel = write_table(merge_panel(bars, days, ordered=True).selectExpr(*PANEL), output)
+        days = _first_in_file(daily.kept, ["date"], "channel")
+    before_join = Observation()
+    distinct = _distinct_in_order(bars.kept).observe(before_join, F.count("*").alias("bars"))
+    merged = merge_panel(distinct, days, dates_of=bars.kept).selectExpr(*PANEL)
+    panel = write_with_quarantine(merged, output, bars=bars.rejected, sentiment=daily.rejected)
     tickers = panel.select("ticker").distinct()
-    stored, _ = run_together(spark, panel.count, lambda: report_names(tickers, "Tickers found"))
-    require_same_count(keys, stored, "the sentiment join")
+    stored, _ = run_together(spark, panel.count, lambda: report_names(tickers, "Tickers found", f"{output}/_tickers"))
+    # Spark drops the observation from a plan that turns out to be empty.
+    require_same_count(before_join.get["bars"] if stored else bars.kept.count(), stored, "the sentiment join")
     return panel
 
 
-def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[str]) -> DataFrame:
-    return conform(open_source(spark, source, schema), schema).dropna(subset=keys)
+def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[str]) -> Screened:
+    return screen(open_source(spark, source, {**schema, "date": "string"}), schema, keys)
+
+
+def _distinct_in_order(bars: DataFrame) -> DataFrame:
+    """Lay the bars out in ticker and date order. Repeats then follow their first, so dropping them needs no shuffle."""
+    previous = F.expr("lag(date) OVER (PARTITION BY ticker ORDER BY date, arrival)")
+    ranges = with_arrival_order(bars, "arrival").repartitionByRange("ticker")
+    return ranges.withColumn("previous", previous).where("NOT date <=> previous").drop("arrival", "previous")
 
 
 def _first_in_file(rows: DataFrame, keys: list[str], *preferred: str) -> DataFrame:

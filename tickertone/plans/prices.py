@@ -1,31 +1,76 @@
-"""Price jobs: prepare the daily series and add the indicators."""
+"""Price jobs: prepare the daily series, add the indicators, and import one file per ticker."""
+
+import datetime as dt
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators.bars import first_deliveries
 from tickertone.operators.indicators import with_indicators
+from tickertone.operators.rows import keep_first
 from tickertone.operators.series import in_series_order, with_row_number
-from tickertone.schemas import BAR_KEY, BAR_VALUES, BARS, DELIVERIES, INDICATORS
-from tickertone.sources.tables import Source, conform, open_source, with_arrival_order, write_table
+from tickertone.plans.checks import write_with_quarantine
+from tickertone.schemas import BAR_KEY, BAR_VALUES, BARS, DELIVERIES, INDICATOR_VALUES, INDICATORS
+from tickertone.sources.quotes import LINE_KEY, accepted_lines, parse_lines, rejected_lines
+from tickertone.sources.tables import Screened, Source, open_source, screen, with_arrival_order, write_table
+from tickertone.workspace import cached
+
+log = logging.getLogger(__name__)
+
+
+class ImportedHistory(NamedTuple):
+    """The stored history, and how many lines it ``kept``, found ``repeated`` and ``rejected``."""
+
+    history: DataFrame
+    kept: int
+    repeated: int
+    rejected: int
 
 
-def read_bars(spark: SparkSession, source: Source) -> DataFrame:
+def screen_bars(spark: SparkSession, source: Source, ticker: str | None = None) -> Screened:
     """The first bar of each ticker and UTC day in the raw feed, in a table of dated bars or in their CSV export.
 
-    Without a ``bar_id``, the first is the first in its file. Rows that lack a ticker or a real date are left out.
+    Without a ``bar_id``, the first is the first in its file. ``ticker`` names the ticker of all rows, for a file that
+    doesn't. Rows that lack a ticker or a real date are rejected, with their date as it was written.
     """
-    rows = with_arrival_order(open_source(spark, source, DELIVERIES), "bar_id")
+    rows = with_arrival_order(open_source(spark, source, {**DELIVERIES, "date": "string"}), "bar_id")
     if "date" not in rows.columns:
         rows = rows.withColumnRenamed("bar_time", "date")
-    return first_deliveries(conform(rows, DELIVERIES, optional=("dividends", "stock_splits")).dropna(subset=[*BAR_KEY]))
+    if ticker is not None:
+        rows = rows.withColumn("ticker", F.lit(ticker))
+    kept, rejected = screen(rows, DELIVERIES, [*BAR_KEY], optional=("dividends", "stock_splits"))
+    return Screened(first_deliveries(kept), rejected)
 
 
-def prepare_bars(spark: SparkSession, source: Source, output: str) -> DataFrame:
+def prepare_bars(spark: SparkSession, source: Source, output: str, ticker: str | None = None) -> DataFrame:
     """Overwrite ``output`` with one bar per ticker and day, numbered and stored in ticker and date order."""
-    numbered = with_row_number(in_series_order(read_bars(spark, source)))
-    return write_table(numbered.select(*BAR_KEY, "row_no", "bar_id", *BAR_VALUES, "deliveries"), output)
+    bars, rejected = screen_bars(spark, source, ticker)
+    numbered = with_row_number(in_series_order(bars)).select(*BAR_KEY, "row_no", "bar_id", *BAR_VALUES, "deliveries")
+    return write_with_quarantine(numbered, output, bars=rejected)
 
 
-def add_indicators(spark: SparkSession, source: Source, output: str) -> DataFrame:
+def add_indicators(spark: SparkSession, source: Source, output: str, ticker: str | None = None) -> DataFrame:
     """Overwrite ``output`` with every ticker's daily bars and their ten indicators."""
-    return write_table(with_indicators(read_bars(spark, source).select(*BARS)).select(*INDICATORS), output)
+    bars, rejected = screen_bars(spark, source, ticker)
+    return write_with_quarantine(with_indicators(bars.select(*BARS)).select(*INDICATORS), output, bars=rejected)
+
+
+def import_ticker_files(files: DataFrame, output: str, start: dt.date | None = None) -> ImportedHistory:
+    """Overwrite ``output`` with the history and indicators of price files, given as (file_id, ticker, content).
+
+    A day's first line counts, by file and then by place. Days before ``start`` are left out before anything is
+    computed. Lines that can't be loaded go to ``output/_rejected_lines``.
+    """
+    with cached(parse_lines(files, named=True)) as lines:
+        accepted = accepted_lines(lines).where(F.col("date") >= start) if start else accepted_lines(lines)
+        firsts = keep_first(accepted, [*BAR_KEY], [*LINE_KEY])
+        # Kept in memory, because choosing the ranges for an ordered write reads its input once more.
+        with cached(with_indicators(firsts).select(*BAR_KEY, *LINE_KEY, *BAR_VALUES, *INDICATOR_VALUES)) as rows:
+            history = write_table(in_series_order(rows), output)
+        rejected_lines(lines).write.parquet(f"{output}/_rejected_lines")
+        kept = history.count()
+        result = ImportedHistory(history, kept, accepted.count() - kept, rejected_lines(lines).count())
+    log.info("Lines: %d kept, %d repeated, %d rejected", *result[1:])
+    return result

@@ -19,6 +19,7 @@ from tickertone.operators.sentiment import (
 )
 from tickertone.operators.splits import TEST, TRAIN, random_split
 from tickertone.operators.threads import attach_comments, distinct_posts
+from tickertone.plans.checks import write_with_quarantine
 from tickertone.schemas import COLLECTED_POSTS, DAILY_SENTIMENT, FORUM_COMMENTS, FORUM_POSTS
 from tickertone.sources.tables import (
     Source,
@@ -87,12 +88,14 @@ def summarize_posts(
 ) -> DataFrame:
     """Label each post by its comments and overwrite ``output`` with the counts per day and channel.
 
-    The cleaned posts are kept in ``cleaned_output``. A post without a time or a channel counts nowhere.
+    The cleaned posts are kept in ``cleaned_output``. Those without a time or a channel are quarantined, not counted.
     """
-    cleaned = clean_posts(spark, posts, cleaned_output, scorer.stop_words, comments).dropna(subset=["ts", "channel"])
+    cleaned = clean_posts(spark, posts, cleaned_output, scorer.stop_words, comments)
+    placed = F.expr("ts IS NOT NULL AND channel IS NOT NULL")
     words = split_cleaned(F.col("cleaned_comments")).alias("words")
-    labelled = scorer.score_words(cleaned.select("post_id", F.expr("date(ts) AS date"), "channel", words))
-    return write_table(summarize_sentiment(labelled).select(*DAILY_SENTIMENT), output)
+    labelled = scorer.score_words(cleaned.where(placed).select("post_id", F.expr("date(ts) AS date"), "channel", words))
+    summary = summarize_sentiment(labelled).select(*DAILY_SENTIMENT)
+    return write_with_quarantine(summary, output, posts=cleaned.where(~placed))
 
 
 def train_tone_model(

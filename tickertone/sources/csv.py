@@ -56,13 +56,19 @@ def import_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool
     """Read the columns of ``schema`` that a file from another tool has, whatever their order.
 
     Headings match ignoring case, with a space for an underscore (``Stock Splits``). Times are brought to UTC and
-    dates to UTC days. A value that doesn't parse becomes null. All files of a folder must have the same header.
+    dates to UTC days. A value that doesn't parse becomes null. All files of a folder must have the same header and the
+    same line ends, LF or CRLF. With ``multi_line``, the line breaks inside quoted text are kept exactly.
     """
-    fields = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    headings = {heading.strip().lower().replace(" ", "_"): heading for heading in fields.columns}
+    # Left to detect the line ends, the parser would also rewrite them inside text. So LF ends a record, and in a CRLF
+    # file the CR before it is taken off the last field.
+    line_ends = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
+    fields = spark.read.options(**_DIALECT, **line_ends).csv(path, enforceSchema=False)
+    texts = {heading.strip().lower().replace(" ", "_"): F.col(quoted(heading)) for heading in fields.columns}
+    if multi_line and texts and spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+        last = list(texts)[-1]
+        texts[last] = F.nullif(F.regexp_replace(texts[last], r"\r\z", ""), F.lit(""))
     columns: list[Column] = []
     for name, kind in schema.items():
-        heading = headings.get(name) or headings.get(_OTHER_HEADINGS.get(name))
-        if heading:
-            columns.append(_PARSERS[kind](F.col(quoted(heading))).alias(name))
+        if heading := next((heading for heading in (name, _OTHER_HEADINGS.get(name)) if heading in texts), None):
+            columns.append(_PARSERS[kind](texts[heading]).alias(name))
     return fields.select(*columns)

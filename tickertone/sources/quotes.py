@@ -1,11 +1,16 @@
 """Downloaded price files, one table row per file, each with a header of its own and nothing quoted."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.dates import parse_stamp
 from tickertone.functions.numbers import as_number
+from tickertone.operators.lookup import broadcast_if_small
 from tickertone.schemas import BAR_KEY, BAR_VALUES
+from tickertone.sources.files import Location
 
 # The heading of each bar column in a downloaded file.
 HEADINGS = {
@@ -24,14 +29,27 @@ LINE_KEY = {"file_id": "bigint", "line_no": "bigint"}
 ACCEPTED_LINES = {**LINE_KEY, **BAR_KEY, **BAR_VALUES}
 REJECTED_LINES = {**LINE_KEY, "text": "string", "reason": "string"}
 
-# A day, optionally with a time, optionally with an offset from UTC.
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
+# A day, optionally with a time, optionally with an offset from UTC whose minutes take the place of the braces.
+_DATE_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d( \d\d:\d\d:\d\d([+-]([01]\d|2[0-3]){})?)?\z"
+_USUAL_MINUTES, _ANY_MINUTES = r":[0-5]\d", r"(:?[0-5]\d)?"
 _LINES_PER_PIECE = 4096
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty data line: its typed values, and the ``text`` and ``reason`` if it is rejected."""
-    lines = _type_fields(_split_files(files).where("line_no > 1"))
+def read_ticker_files(spark: SparkSession, tickers: Mapping[str, str]) -> DataFrame:
+    """``(file_id, ticker, content)`` of price files, given each one's path and ticker. Ids count from 0 in that order."""
+    paths = [Location(spark, path).qualified_path() for path in tickers]
+    named = pa.table({"path": paths, "file_id": range(len(paths)), "ticker": list(tickers.values())})
+    files = spark.read.format("binaryFile").load(paths).join(broadcast_if_small(spark.createDataFrame(named)), "path")
+    return files.select("file_id", "ticker", F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("content"))
+
+
+def parse_lines(files: DataFrame, named: bool = False) -> DataFrame:
+    """One row per non-empty data line: its typed values, and the ``text`` and ``reason`` if it is rejected.
+
+    Files that are ``named`` come with a ``ticker``, which counts instead of any in their lines. They come from other
+    tools than the usual downloader, so offsets like ``+0530`` and ``-04`` are accepted too.
+    """
+    lines = _type_fields(_split_files(files, *["ticker"] * named).where("line_no > 1"), named)
     return lines.select(*ACCEPTED_LINES, F.expr("IF(reason IS NULL, NULL, text) AS text"), "reason")
 
 
@@ -61,15 +79,15 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame) -> DataFrame:
+def _split_files(files: DataFrame, *kept: str) -> DataFrame:
     """The header and the non-empty lines of each file, each knowing the place of every column (-1 if absent)."""
     places = ", ".join(f"int(array_position(header, '{heading}')) - 1" for heading in HEADINGS.values())
     lines = (
-        files.select("file_id", F.split("content", r"\r?\n").alias("lines"))
+        files.select("file_id", *kept, F.split("content", r"\r?\n").alias("lines"))
         .withColumn("header", F.expr("transform(split(lines[0], ','), heading -> trim(heading))"))
-        .selectExpr("file_id", "lines", "size(header) AS width", f"array({places}) AS places")
+        .selectExpr("file_id", *kept, "lines", "size(header) AS width", f"array({places}) AS places")
         .withColumn("absent_columns", F.expr("size(filter(places, place -> place < 0))"))
-        .selectExpr("file_id", "width", "places", "absent_columns", "posexplode_outer(lines) AS (line_no, text)")
+        .selectExpr("file_id", *kept, "width", "places", "absent_columns", "posexplode_outer(lines) AS (line_no, text)")
         .withColumn("line_no", F.expr("line_no + 1L"))
         .where("line_no = 1 OR text != ''")
     )
@@ -77,12 +95,12 @@ def _split_files(files: DataFrame) -> DataFrame:
     return lines.repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
 
 
-def _type_fields(lines: DataFrame) -> DataFrame:
+def _type_fields(lines: DataFrame, named: bool = False) -> DataFrame:
     raw = {f"raw_{name}": F.expr(f"trim(get(fields, places[{place}]))") for place, name in enumerate(HEADINGS)}
-    stamp = F.col("raw_date")
+    stamp, shape = F.col("raw_date"), _DATE_SHAPE.format(_ANY_MINUTES if named else _USUAL_MINUTES)
     typed = {
-        "ticker": F.expr("nullif(raw_ticker, '')"),
-        "date": F.when(stamp.rlike(_DATE_SHAPE), parse_stamp(stamp).cast("date")),
+        "ticker": F.nullif(F.col("ticker" if named else "raw_ticker"), F.lit("")),
+        "date": F.when(stamp.rlike(shape), parse_stamp(stamp).cast("date")),
         **{name: as_number(F.col(f"raw_{name}"), "string", kind) for name, kind in BAR_VALUES.items()},
     }
     verdict = {

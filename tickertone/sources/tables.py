@@ -1,11 +1,14 @@
 """Parquet tables, and job inputs that may be a table, a CSV export or a DataFrame."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.dates import utc_day
+from tickertone.functions.dates import parse_stamp, utc_day
 from tickertone.functions.numbers import as_number
 from tickertone.schemas import INPUT_TABLES, Schema, ddl, quoted
 from tickertone.sources.csv import import_csv
@@ -14,6 +17,13 @@ from tickertone.sources.files import Location
 Source = str | DataFrame
 
 
+class Screened(NamedTuple):
+    """The rows of an input that a job can use, and the others as they came."""
+
+    kept: DataFrame
+    rejected: DataFrame
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -52,22 +62,35 @@ def conform(rows: DataFrame, schema: Schema, optional: Collection[str] = ()) ->
 
     An absent column is an error unless it is ``optional``, in which case it is null.
     """
+    return rows.select(*_conformed(rows, schema, optional).values())
+
+
+def screen(rows: DataFrame, schema: Schema, required: Sequence[str], optional: Collection[str] = ()) -> Screened:
+    """:func:`conform`, setting aside the rows in which a ``required`` column is missing or doesn't parse."""
+    columns = _conformed(rows, schema, optional)
+    usable = reduce(and_, (F.isnotnull(columns[name]) for name in required))
+    return Screened(rows.where(usable).select(*columns.values()), rows.where(~usable))
+
+
+def _conformed(rows: DataFrame, schema: Schema, optional: Collection[str]) -> dict[str, Column | str]:
     found = dict(rows.dtypes)
     if absent := [name for name in schema if name not in found and name not in optional]:
         raise ValueError(f"The input lacks the columns {absent}.")
-    columns = []
-    for name, kind in schema.items():
+
+    def column(name: str, kind: str) -> Column | str:
         if name not in found:
-            columns.append(F.lit(None).cast(kind).alias(name))
-        elif found[name] == kind and kind != "double":
-            columns.append(name)
-        elif kind == "date":
-            columns.append(utc_day(F.col(name), found[name]).alias(name))
-        elif kind in ("double", "bigint"):
-            columns.append(as_number(F.col(name), found[name], kind).alias(name))
-        else:
-            columns.append(F.col(name).cast(kind))
-    return rows.select(*columns)
+            return F.lit(None).cast(kind).alias(name)
+        if found[name] == kind and kind != "double":
+            return name
+        if kind == "date":
+            return utc_day(F.col(name), found[name]).alias(name)
+        if kind in ("double", "bigint"):
+            return as_number(F.col(name), found[name], kind).alias(name)
+        if (found[name], kind) == ("string", "timestamp_ntz"):
+            return parse_stamp(F.col(name)).alias(name)
+        return F.col(name).cast(kind)
+
+    return {name: column(name, kind) for name, kind in schema.items()}
 
 
 def with_arrival_order(rows: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tickertone.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-NAMES_SHOWN = 20
+NAMES_PREVIEWED = 20
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,14 +61,15 @@ def collect_bounded(rows: DataFrame, most: int, what: str) -> list[Row]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that the tail of one doesn't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
-def report_names(names: DataFrame, what: str) -> int:
-    """Log how many rows a one-column table has, with the first few of them, and return the count."""
-    shown = [row[0] for row in names.orderBy(*names.columns).limit(NAMES_SHOWN).collect()]
-    count = names.count() if len(shown) == NAMES_SHOWN else len(shown)
-    log.info("%s: %d %s%s", what, count, shown, " ..." if count > len(shown) else "")
-    return count
+def report_names(names: DataFrame, what: str, output: str) -> DataFrame:
+    """Overwrite ``output`` with all rows of a one-column table, and point to it in the log with a count and a preview."""
+    stored = write_table(names, output)
+    first = [row[0] for row in stored.orderBy(*names.columns).limit(NAMES_PREVIEWED).collect()]
+    count = stored.count() if len(first) == NAMES_PREVIEWED else len(first)
+    log.info("%s: %d, all listed in %s, starting with %s", what, count, output, first)
+    return stored
