@@ -21,69 +21,81 @@ _DRAWS_AT_ONCE = 1 << 16
 _LINE_SUMS = ("weight", "x", "y", "xx", "xy")
 
 
-def daily_mean_band(
-    bars: DataFrame,
-    value: str = "close",
+def daily_mean_band(bars: DataFrame, value: str = "close", seed: int = 0, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
+    """Per date: ``n``, the mean of ``value`` across tickers, and a band for it if there are at least two."""
+    bands = mean_bands(bars.withColumn("value", F.col(value)), ["date"], seed, stratum_rows=stratum_rows)
+    return bands.withColumnRenamed("mean_value", f"mean_{value}")
+
+
+def mean_bands(
+    values: DataFrame,
+    keys: Sequence[str],
     seed: int = 0,
     resamples: int = RESAMPLES,
     level: float = LEVEL,
     stratum_rows: int = STRATUM_ROWS,
 ) -> DataFrame:
-    """Per date: ``n``, the mean of ``value`` across tickers, and a band for it if there are at least two.
+    """Per group, ``n`` and ``mean_value`` of the tickers' ``value``, with a band if there are at least two.
 
-    A day with more than ``stratum_rows`` tickers is dealt at random into strata of about that size, which are
-    resampled in separate tasks. Random strata this large differ too little to narrow the band.
+    ``keys`` are the date and at most a series name, so the calendar bounds the number of groups. A group is dealt into
+    strata of about ``stratum_rows``, which different tasks resample. One multinomial draw per resample says how many
+    of its values come from each stratum, so this is the plain bootstrap however many strata there are.
     """
-    rows = materialize(bars.selectExpr("date", "ticker", f"double({value}) AS value").dropna(subset="value"), "values")
-    # One row per calendar day.
-    days = F.broadcast(
-        rows.groupBy("date").agg(
-            F.expr("count(*) AS n"),
-            mean("value").alias("centre"),
-            F.expr("min(value) AS lowest"),
-            F.expr("max(value) AS highest"),
-        )
+    rows = materialize(values.selectExpr(*keys, "ticker", "double(value) AS value").dropna(subset="value"), "values")
+    groups = rows.groupBy(*keys).agg(
+        F.expr("count(*) AS n"),
+        mean("value").alias("mean_value"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
     )
+    varying = rows.join(F.broadcast(groups.where("lowest < highest")), list(keys))
+    dealt = varying.withColumn("stratum", F.expr(f"pmod(xxhash64({seed}L, ticker), ceil(n / {stratum_rows}))"))
+    in_order = F.expr("sort_array(collect_list(struct(stratum, count))) AS strata")
+    sizes = dealt.groupBy(*keys, "stratum").count().groupBy(*keys).agg(in_order)
 
     @F.arrow_udf("array<double>")
-    def resampled_sums(seeds: pa.Array, strata: pa.Array) -> pa.Array:
-        sums = (_resample(stratum.values.to_numpy(), key.as_py(), resamples) for key, stratum in zip(seeds, strata))
-        return pa.array(list(sums), pa.list_(pa.float64()))
+    def resampled_sums(members: pa.Array, seeds: pa.Array, all_sizes: pa.Array, places: pa.Array) -> pa.Array:
+        strata = zip(members, seeds.to_pylist(), all_sizes.to_pylist(), places.to_pylist())
+        return pa.array([_resample(own.values.to_numpy(), *rest, resamples) for own, *rest in strata], pa.list_(pa.float64()))
 
     # An explicit partition count, because the work per byte is far above what adaptive execution assumes.
-    tasks = max(bars.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    added_up = "reduce(slice(strata, 2, size(strata)), strata[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    tasks = max(values.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    group_seed, place = F.xxhash64(F.lit(seed), *keys), F.expr("array_position(strata.stratum, stratum) - 1")
+    added_up = "reduce(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
     totals = (
-        rows.join(days, "date")
-        .withColumn("stratum", F.expr(f"pmod(xxhash64({seed}L, ticker), ceil(n / {stratum_rows}))"))
-        .repartition(tasks, "date", "stratum")
-        .groupBy(*days.columns, "stratum")
+        dealt.repartition(tasks, *keys, "stratum")
+        .groupBy(*keys, "stratum")
         .agg(F.expr("sort_array(collect_list(value)) AS members"))
-        .withColumn("sums", resampled_sums(F.expr(f"xxhash64({seed}L, date, stratum)"), "members"))
-        .groupBy(*days.columns)
-        .agg(F.expr("sort_array(collect_list(struct(stratum, sums))).sums AS strata"))
-        .withColumn("total", F.sort_array(F.expr(added_up)))
+        .join(F.broadcast(sizes), list(keys))
+        .withColumn("sums", resampled_sums("members", group_seed, "strata.count", place))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(stratum, sums))).sums AS parts"))
+        .select(*keys, F.sort_array(F.expr(added_up)).alias("total"))
     )
 
     def percentile(fraction: float) -> str:
         place, weight = divmod(fraction * (resamples - 1), 1)
         return f"(total[{place:.0f}] * {1 - weight}D + total[{min(place + 1, resamples - 1):.0f}] * {weight}D) / n"
 
-    return totals.selectExpr(
-        "date",
+    # A group of equal values has no resamples, and then both ends fall on its mean.
+    return groups.join(totals, list(keys), "left").selectExpr(
+        *keys,
         "n",
-        f"centre AS mean_{value}",
-        f"IF(n > 1, greatest(lowest, least(centre, {percentile((1 - level) / 2)})), NULL) AS band_low",
-        f"IF(n > 1, least(highest, greatest(centre, {percentile((1 + level) / 2)})), NULL) AS band_high",
+        "mean_value",
+        f"IF(n > 1, greatest(lowest, least(mean_value, {percentile((1 - level) / 2)})), NULL) AS band_low",
+        f"IF(n > 1, least(highest, greatest(mean_value, {percentile((1 + level) / 2)})), NULL) AS band_high",
     )
 
 
-def _resample(values: np.ndarray, seed: int, resamples: int) -> np.ndarray:
-    """The sums of ``resamples`` draws, each of as many values as there are, with replacement."""
-    random = np.random.default_rng(seed % 2**64)
+def _resample(values: np.ndarray, seed: int, sizes: list[int], place: int, resamples: int) -> np.ndarray:
+    """What the stratum at ``place`` among ``sizes`` adds to each resample's sum. All strata draw the same counts."""
+    counts = np.random.default_rng(seed % 2**64).multinomial(sum(sizes), np.divide(sizes, sum(sizes)), resamples)[:, place]
+    random, sums = np.random.default_rng([seed % 2**64, place + 1]), []
     step = max(1, _DRAWS_AT_ONCE // len(values))
-    shapes = ((min(step, resamples - done), len(values)) for done in range(0, resamples, step))
-    return np.concatenate([values.take(random.integers(len(values), size=shape)).sum(axis=1) for shape in shapes])
+    for some in np.split(counts, range(step, resamples, step)):
+        drawn = np.append(values.take(random.integers(len(values), size=some.sum())), 0)
+        sums.append(np.add.reduceat(drawn, np.cumsum(some) - some) * (some > 0))
+    return np.concatenate(sums)
 
 
 def trend_band(

@@ -6,21 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.operators.bootstrap import mean_bands, trend_band
 from tickertone.operators.correlation import correlation_matrix
 from tickertone.operators.profile import QUARTILES, describe, missing_report
 from tickertone.operators.rows import union_all
 from tickertone.operators.trends import (
+    AVERAGED,
     CORRELATED,
     TREND_MEASURES,
     daily_means,
     mean_rolling_correlations,
     overlay,
+    rolling_correlations,
     trend_lines,
 )
 from tickertone.plans.panel import read_panel
+from tickertone.schemas import BAR_KEY, SENTIMENT_MEASURES
 from tickertone.sources.csv import read_csv, write_csv
 from tickertone.sources.tables import Source, write_table
-from tickertone.workspace import run_together
+from tickertone.workspace import materialize, run_together
 
 
 def write_report(spark: SparkSession, source: Source, folder: str) -> dict[str, DataFrame]:
@@ -82,3 +86,32 @@ def write_chart_series(spark: SparkSession, source: Source, folder: str) -> Data
     overlays = {f"{folder}/overlay_{name}": overlay(means, name).orderBy("date") for name in CORRELATED}
     run_together(spark, *(partial(write_table, series, path) for path, series in overlays.items()))
     return means
+
+
+def write_bands(spark: SparkSession, source: Source, report: str, charts: str, seed: int = 0) -> DataFrame:
+    """Add 95% bootstrap bands to the folders of the report and the charts, and return those of all daily series.
+
+    The report gets ``series_bands`` and ``trend_bands``, and each chart a table of its own name with ``_bands``.
+    A series or trend whose column the stored panel lacks is skipped.
+    """
+    panel = rows = read_panel(spark, source)
+    present = [name for name in AVERAGED if name in panel.columns]
+    overlaid, fitted = ([name for name in some if {name, "close"} <= set(present)] for some in (CORRELATED, TREND_MEASURES))
+    if overlaid:
+        rows = rolling_correlations(panel, keep=[*BAR_KEY, *present])
+        present = [name for name in rows.columns if name not in BAR_KEY]
+    pairs = ", ".join(f"'{name}', double({name})" for name in present)
+    values = rows.selectExpr(*BAR_KEY, f"explode(CAST(map({pairs}) AS map<string, double>)) AS (series, value)")
+    bands = materialize(mean_bands(values, ["series", "date"], seed), "bands")
+
+    def store(path: str, *series: str) -> DataFrame:
+        return write_table(bands.where(F.col("series").isin(*series)).orderBy("date", "series"), path)
+
+    tables = [
+        partial(store, f"{report}/series_bands", *present),
+        partial(store, f"{charts}/sentiment_summary_bands", *SENTIMENT_MEASURES),
+        *(partial(store, f"{charts}/overlay_{name}_bands", name, "close") for name in overlaid),
+    ]
+    if fitted:
+        tables.append(lambda: write_table(trend_band(panel, fitted, seed), f"{report}/trend_bands"))
+    return run_together(spark, *tables)[0]
