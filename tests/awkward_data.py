@@ -123,7 +123,11 @@ def _quote_files(rng: random.Random) -> list[tuple]:
         rng.shuffle(lines)
         ending = rng.choice(("\n", "\r\n"))
         contents.append(ending.join([header, *lines]) + rng.choice(("", ending)))
-    return [(place, "quotes.csv", content) for place, content in enumerate(contents)]
+    offsets = ("+0530", "-04", "+24", "+053", "+05:30")
+    days = ((START + dt.timedelta(days=number)).date() for number in range(60))
+    contents.append("Date,Close\n" + "\n".join(f"{day} 02:00:00{offsets[day.day % 5]},{day.day}" for day in days))
+    names = ("quotes.csv", "_1.csv", "A_B_1.csv", "a_b_2.csv", "NEW_.csv")
+    return [(place, names[place % len(names)], content) for place, content in enumerate(contents)]
 
 
 def _text(rng: random.Random) -> str | None:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import Database, assert_same_rows
-from tickertone.queries import forecasting, forecasting_sql, prices, prices_sql, reports, reports_sql, sentiment
+from tickertone.queries import forecasting, forecasting_sql, panel_sql, prices, prices_sql, reports, reports_sql, sentiment
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,19 @@ def test_the_forecaster_holds_up_on_later_dates(spark, database, samples):
         assert errors.rmse[name] < rows.close.std() / 2
 
 
+def test_every_fold_and_every_candidate_learns(spark, database, samples):
+    folds = fetch(forecasting.walk_forward_backtest, spark, database).set_index("fold")
+    blocks = np.ceil(10 * samples.date.rank(method="max") / len(samples))
+    for fold in range(1, 5):
+        trained, tested = samples[blocks <= fold + 4], samples[blocks == fold + 6]
+        sizes = [len(trained), sum(blocks == fold + 5), len(tested), min(tested.date), max(tested.date)]
+        assert folds.loc[fold, "n_train":"last_date"].tolist() == sizes
+        assert folds.train_rmse[fold] < trained.close.std() / 2
+    candidates = fetch(forecasting.tune_forecaster, spark, database).sort_values("candidate")
+    assert candidates.window_rows.tolist() == [30, 10, 60, 30] and candidates.val_loss.max() < samples.target.var() / 20
+    assert candidates.val_loss[candidates.chosen].item() == candidates.val_loss.min()
+
+
 def test_refreshed_forecasts_follow_the_price_levels(spark, database):
     forecasts = fetch(forecasting.full_refresh, spark, database)
     assert forecasts.next_day_close.corr(forecasts.last_close) > 0.9
@@ -79,6 +92,21 @@ def test_estimated_quartiles_come_with_exact_counts_and_extremes(spark, database
     assert (np.diff(estimated.to_pandas().loc[:, "min_value":"max_value"]) >= 0).all()
 
 
+def test_the_reports_bands_belong_to_its_series(spark, database):
+    bands = reports.report_bands(spark, database.data_dir).toArrow()
+    means = database.run(
+        f"""SELECT series, date, count(*) AS n, avg(value) AS mean_value
+            FROM (UNPIVOT (FROM ({panel_sql.PANEL_SQL}) JOIN ({reports_sql.ROLLING_CORRELATION_SQL}) USING (ticker, date))
+                  ON COLUMNS('^(close|count_.*|positive_ratio|activity_count|roll_corr_.*)$') INTO NAME series VALUE value)
+            GROUP BY ALL"""
+    )
+    assert_same_rows(bands.select(means.column_names), means, tolerance=1e-6)
+    bands = bands.to_pandas()
+    assert bands.series.nunique() == 8 and bands.eval("(band_low <= mean_value <= band_high) == (n > 1)").all()
+    assert bands.query("series == 'count_total' and n > 1").eval("band_low == band_high").all()
+    assert bands.query("series == 'close' and n > 1").eval("band_low < band_high").all()
+
+
 def test_bands_enclose_what_they_are_about(spark, database):
     days = reports.daily_mean_band(spark, database.data_dir).toArrow()
     means = f"SELECT date, count(close) AS n, avg(close) AS mean_close FROM ({prices_sql.FILLED_BARS_SQL})"

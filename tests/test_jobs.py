@@ -1,8 +1,13 @@
 """The jobs end to end, through the command line and through a full refresh."""
 
+import csv
 import datetime as dt
 import logging
 import math
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +15,13 @@ import pytest
 from tests.awkward_data import write_awkward_tables
 from tests.support import Database, assert_same_rows, day, delivery, frame, rows_of
 from tickertone import cli
+from tickertone.models import workers
 from tickertone.models.training import Training
 from tickertone.plans import refresh
 from tickertone.plans.collect import collect_prices
+from tickertone.plans.forecast import forecast_next_day, stored_model_paths
 from tickertone.plans.panel import build_panel
-from tickertone.plans.reports import report_figures, write_report
+from tickertone.plans.reports import report_figures, write_bands, write_report
 from tickertone.queries.forecasting_sql import COMPLETE_ROWS_SQL
 from tickertone.queries.forum_sql import COLLECTED_POSTS_SQL
 from tickertone.queries.panel_sql import PANEL_SQL
@@ -73,6 +80,31 @@ def test_a_stopped_refresh_redoes_only_the_broken_stage(spark, data_dir, refresh
     assert rows_of(refresh.full_refresh(spark, data_dir, AS_OF, str(tmp_path), QUICK)) == rows_of(refreshed)
 
 
+def test_a_refresh_that_resumes_on_another_number_of_cores_gives_the_same_rows(spark, sample_dir, tmp_path, monkeypatch):
+    settings = Training(epochs=3, shard_samples=1000)
+    unbroken = rows_of(refresh.full_refresh(spark, sample_dir, AS_OF, f"{tmp_path}/unbroken", settings))
+
+    def stop_in_the_last_epoch(*arguments, epoch, **options):
+        if epoch == 3:
+            raise InterruptedError
+        return workers.sweep(*arguments, epoch=epoch, **options)
+
+    monkeypatch.setattr("tickertone.models.training.sweep", stop_in_the_last_epoch)
+    with pytest.raises(InterruptedError):
+        refresh.full_refresh(spark, sample_dir, AS_OF, f"{tmp_path}/stopped", settings)
+    resume = f"""
+import datetime
+from tickertone.models.training import Training
+from tickertone.plans.refresh import full_refresh
+from tickertone.session import build_session
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "3"}})
+full_refresh(spark, {sample_dir!r}, {AS_OF!r}, "{tmp_path}/stopped", {settings!r})
+"""
+    fresh = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY")}
+    subprocess.run([sys.executable, "-c", resume], cwd=Path(__file__).parents[1], env=fresh, check=True, timeout=600)
+    assert rows_of(refresh.full_refresh(spark, sample_dir, AS_OF, f"{tmp_path}/stopped", settings)) == unbroken
+
+
 def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshed, tmp_path):
     for command in (
         "collect-prices {data} {out}/prices --as-of 2026-01-01",
@@ -95,6 +127,25 @@ def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshe
     subjects = {"columns", "statistics", "correlations", "daily_means", "rolling_correlations", "trends"}
     assert {path.name for path in (tmp_path / "report").iterdir()} == subjects
 
+    (tmp_path / "one.csv").write_text("Date,Close\n2024-01-01,1\n2024-01-02,2\n")
+    for command in (
+        "bands {out}/panel {out}/report {out}/charts",
+        "export {out}/indicators {out}/cleaned {out}/sentiment {out}/panel {out}/csv",
+        "tune {out}/panel {out}/tuned --epochs 1 --candidates 7,32,0.01",
+        "forecast {out}/panel {out}/tuned/candidate-1 {out}/short-window",
+        "walk-forward {out}/panel {out}/folds --epochs 1 --window 5 --cut-offs 2025-11-01 2025-12-01 2026-01-01",
+        "import-tickers {out}/imported X=F:{out}/one.csv --start 2024-01-02",
+    ):
+        cli.main([word.format(out=tmp_path) for word in command.split()])
+    assert {"series_bands", "trend_bands"} < {path.name for path in (tmp_path / "report").iterdir()}
+    assert set(pq.read_table(tmp_path / "charts/overlay_activity_count_bands")["series"].to_pylist()) == {"activity_count", "close"}
+    exported = [row for path in sorted(tmp_path.glob("csv/panel/*.csv")) for row in csv.DictReader(path.read_text().splitlines())]
+    assert len(exported) == collected.run(PANEL_SQL).num_rows
+    assert exported == sorted(exported, key=lambda row: (row["ticker"], row["date"]))
+    assert_same_rows(*(read_csv(spark, f"{tmp_path}/{name}", FORECASTS) for name in ("short-window", "tuned/forecasts")))
+    assert sorted(pq.read_table(tmp_path / "folds/metrics")["fold"].to_pylist()) == [0, 1]
+    assert pq.read_table(tmp_path / "imported", columns=["ticker", "close"]).to_pylist() == [{"ticker": "X=F", "close": 2}]
+
 
 def test_a_stream_command_goes_on_from_a_backfill(spark, data_dir, tmp_path):
     history = frame(spark, PRICE_BARS, [delivery(number, "A", number // 2, 1.0) for number in range(6)])
@@ -126,6 +177,18 @@ def test_collection_goes_by_exchange_days_and_reports_missing_tickers(spark, tmp
     assert "['B', 'C']" in caplog.text
 
 
+def test_every_reported_ticker_can_be_read_back(spark, data_dir, tmp_path):
+    names = [f"T{number:02d}" for number in range(45)]
+    collect_prices(frame(spark, PRICE_BARS, []), names, day(9), f"{tmp_path}/prices")
+    bars = frame(spark, INDICATORS, [{"ticker": name, "date": day(0)} for name in [*names, None]])
+    panel = build_panel(spark, bars, frame(spark, DAILY_SENTIMENT, []), f"{tmp_path}/panel")
+    forecast_next_day(spark, panel, *stored_model_paths(data_dir), f"{tmp_path}/forecasts")
+    for report in ("prices/_tickers_without_data", "panel/_tickers", "forecasts/_skipped_tickers"):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{report}")) == list(zip(names))
+    assert spark.read.parquet(f"{tmp_path}/panel/_rejected_bars").count() == 1
+    assert build_panel(spark, bars.limit(0), frame(spark, DAILY_SENTIMENT, []), f"{tmp_path}/panel").count() == 0
+
+
 def test_the_panel_drops_repeated_keys_and_is_stored_in_order(spark, tmp_path):
     bars = [{"ticker": name, "date": day(number), "close": 1.0} for number in (2, 0, 1) for name in "BA"]
     write_csv(frame(spark, INDICATORS, [*bars, {**bars[0], "close": 9.0}]).coalesce(1), f"{tmp_path}/indicators")
@@ -147,3 +210,5 @@ def test_a_report_skips_what_the_panel_lacks(spark, tmp_path, measure, subjects)
     trends = rows_of(report_figures(tables).where("section = 'trend'"), "item", "stat", "value")
     line = [(measure, "intercept", pytest.approx(3)), (measure, "slope", pytest.approx(2))]
     assert trends == (line if subjects else [])
+    bands = write_bands(spark, panel, str(tmp_path), f"{tmp_path}/charts")
+    assert set(rows_of(bands, "series")) == {("close",), (measure,)} and (tmp_path / "trend_bands").exists() == bool(subjects)

@@ -4,10 +4,16 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, day, frame, physical_plan
 from tickertone.operators import lookup
+from tickertone.operators.bars import dated_deliveries, price_history
+from tickertone.operators.series import tails_schema
+from tickertone.plans import panel as panel_job
 from tickertone.queries import forecasting, forum, indicators, panel, prices, reports, sentiment
+from tickertone.schemas import DAILY_SENTIMENT
 from tickertone.session import configured
+from tickertone.sources.tables import read_input
+from tickertone.streaming.ticker_state import REMEMBERED, accepted_bars
 
 
 @pytest.fixture(autouse=True)
@@ -68,5 +74,39 @@ def test_threads_are_filtered_in_the_scan_trimmed_before_the_shuffle_and_cleaned
     assert optimized.count("regexp_extract_all") == 1
 
 
+def test_a_look_back_reaches_the_scan(spark, sample_dir):
+    raw, watchlist = (read_input(spark, sample_dir, name) for name in ("price_bars", "watchlist"))
+    plan = physical_plan(price_history(raw, watchlist, day(0), day(9)))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(bar_time,2023-12-31.*LessThan\(bar_time,2024-01-11", plan)
+
+
+def test_threads_are_counted_without_their_bodies(spark, sample_dir):
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*body", physical_plan(forum.post_threads(spark, sample_dir)))) == 1
+
+
+def test_scoring_history_reuses_the_panels_shuffle(spark, sample_dir):
+    plan = physical_plan(forecasting.score_history(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, 8\)", plan)) == 1
+
+
+def test_the_stored_panel_shuffles_its_bars_once(spark, sample_dir, tmp_path, monkeypatch):
+    write, plans = panel_job.write_with_quarantine, []
+
+    def noting(rows, *others, **rejected):
+        plans.append(physical_plan(rows))
+        return write(rows, *others, **rejected)
+
+    monkeypatch.setattr(panel_job, "write_with_quarantine", noting)
+    bars, days = indicators.technical_indicators(spark, sample_dir), frame(spark, DAILY_SENTIMENT, [(day(0), "a")])
+    panel_job.build_panel(spark, bars, days, str(tmp_path))
+    assert re.findall(r"Exchange (\w+)\(ticker", plans[0]) == ["rangepartitioning"]
+
+
+def test_streamed_bars_are_reduced_before_any_shuffle_and_enter_python_once(spark, sample_dir):
+    deliveries = dated_deliveries(read_input(spark, sample_dir, "price_bars"))
+    plan = physical_plan(accepted_bars(deliveries, frame(spark, tails_schema(REMEMBERED), [("A", [{"date": day(0)}])])))
+    assert "partial_min_by" in plan and plan.count("Exchange") == 2 and len(re.findall("Arrow|Python|Pandas", plan)) == 1
+
+
 def test_the_audit_reads_each_file_once(spark, sample_dir):
     assert physical_plan(prices.quote_file_audit(spark, sample_dir)).count("FileScan") == 1

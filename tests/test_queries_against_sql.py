@@ -47,6 +47,7 @@ STATEMENTS = {
     indicators.on_balance_volume: indicators_sql.ON_BALANCE_VOLUME_SQL,
     indicators.single_series_indicators: indicators_sql.SINGLE_SERIES_INDICATORS_SQL,
     indicators.incremental_indicators: indicators_sql.UPDATED_INDICATORS_SQL,
+    indicators.imported_ticker_files: indicators_sql.IMPORTED_HISTORY_SQL,
     forum.collect_forum_posts: forum_sql.COLLECTED_POSTS_SQL,
     forum.posts_csv_roundtrip: forum_sql.EXPORTED_POSTS_SQL,
     forum.keyword_mentions: forum_sql.KEYWORD_MENTIONS_SQL,
@@ -69,6 +70,7 @@ STATEMENTS = {
     panel.asof_join_before_session: panel_sql.SESSIONS_WITH_SENTIMENT_SQL,
     panel.asof_join_by_ticker: panel_sql.BARS_WITH_OWN_SENTIMENT_SQL,
     panel.merge_row_check: panel_sql.JOIN_COUNTS_SQL,
+    panel.export_processed_csv: panel_sql.EXPORT_TOTALS_SQL,
     reports.eda_report: reports_sql.REPORT_FIGURES_SQL,
     reports.sentiment_price_series: reports_sql.DAILY_MEANS_SQL,
     reports.panel_missing_report: reports_sql.MISSING_REPORT_SQL,
@@ -90,6 +92,8 @@ STATEMENTS = {
     forecasting.score_history: forecasting_sql.SCORED_HISTORY_SQL,
     forecasting.backtest_metrics: forecasting_sql.BACKTEST_METRICS_SQL,
     forecasting.last_value_baseline: forecasting_sql.LAST_VALUE_METRICS_SQL,
+    forecasting.signal_backtest: forecasting_sql.SIGNAL_BACKTEST_SQL,
+    forecasting.forecast_ledger: forecasting_sql.SETTLED_FORECASTS_SQL,
     forecasting.scaler_drift: forecasting_sql.SCALER_DRIFT_SQL,
     streams.stream_first_bars: streams_sql.FIRST_BARS_SQL,
     streams.stream_quote_files: streams_sql.DOWNLOAD_SUMMARY_SQL,

@@ -5,18 +5,34 @@ import datetime as dt
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.dates import lookback_start
+from tickertone.functions.text import ENGLISH_STOP_WORDS
+from tickertone.models.forecaster import Forecaster
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.tone import LexiconModel
 from tickertone.models.training import USUAL_TRAINING, Training
 from tickertone.operators.sentiment import Scorer
-from tickertone.plans import collect, forecast, panel, prices, refresh, reports, sentiment, training
+from tickertone.plans import (
+    collect,
+    experiments,
+    export,
+    forecast,
+    panel,
+    prices,
+    refresh,
+    reports,
+    sentiment,
+    training,
+)
+from tickertone.plans.ledger import ForecastLedger
 from tickertone.schemas import INPUT_TABLES
 from tickertone.session import build_session
 from tickertone.sources.files import Location
+from tickertone.sources.quotes import read_ticker_files
 from tickertone.sources.tables import read_input, write_table
 from tickertone.streaming.forum import (
     DailySentimentStream,
@@ -46,11 +62,30 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"tickertone.queries has no {name}") from error
 
 
+def _ticker_file(text: str) -> tuple[str, str]:
+    ticker, path = text.split(":", 1)
+    return path, ticker
+
+
+def _candidate(text: str) -> Training:
+    window, batch_size, rate = text.split(",")
+    return Training(window=int(window), batch_size=int(batch_size), learning_rate=float(rate))
+
+
+def _training(args: argparse.Namespace) -> Training:
+    return Training(args.seed, args.epochs, args.batch_size, args.rate, window=args.window)
+
+
+_TRAINING_OPTIONS = "--seed --epochs --window --batch-size --rate"
 _OPTIONS = {
+    "files": {"nargs": "+", "type": _ticker_file, "metavar": "TICKER:FILE", "help": "an earlier file wins a day"},
     "stream": {"choices": list(_STREAMS)},
     "query": {"type": _find_query, "metavar": "QUERY", "help": "module and function, such as reports.linear_trend"},
     "--every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
     "--as-of": {"type": dt.date.fromisoformat, "help": "the day before which history ends (default: today in UTC)"},
+    "--start": {"type": dt.date.fromisoformat, "help": "the first day wanted"},
+    "--ticker": {"help": "the ticker of all rows, for a file without such a column"},
+    "--stop-words": {"metavar": "DATA", "help": "use this data folder's stop words instead of the built-in ones"},
     "--tickers": {"nargs": "+", "help": "instead of the watchlist's"},
     "--keywords": {"nargs": "+", "help": "instead of the watchlist's"},
     "--channels": {"nargs": "+", "help": "instead of the tracked ones"},
@@ -59,14 +94,25 @@ _OPTIONS = {
     "--pooled": {"action": "store_true", "help": "count all channels of a day instead of its first"},
     "--seed": {"type": int, "default": USUAL_TRAINING.seed},
     "--epochs": {"type": int, "default": USUAL_TRAINING.epochs},
+    "--window": {"type": int, "default": USUAL_TRAINING.window, "help": "rows that a forecast rests on"},
+    "--batch-size": {"type": int, "default": USUAL_TRAINING.batch_size},
+    "--rate": {"type": float, "default": USUAL_TRAINING.learning_rate, "help": "the learning rate at the start"},
+    "--candidates": {
+        "nargs": "+",
+        "type": _candidate,
+        "default": experiments.USUAL_CANDIDATES,
+        "metavar": "WINDOW,BATCH,RATE",
+    },
+    "--cut-offs": {"nargs": "+", "type": dt.date.fromisoformat, "help": "any three successive days end a fold's sets"},
     "--by-time": {"action": "store_true", "help": "test on later dates instead of random samples"},
 }
 
 
 def _collect_prices(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store sixteen years of bars for the watched tickers as CSV."""
+    """Store the watched tickers' bars as CSV; by default, those of sixteen years."""
     tickers = args.tickers or read_input(spark, args.data, "watchlist")
-    collect.collect_prices(read_input(spark, args.data, "price_bars"), tickers, args.as_of, args.output)
+    days = (args.as_of - (args.start or lookback_start(args.as_of))).days
+    collect.collect_prices(read_input(spark, args.data, "price_bars"), tickers, args.as_of, args.output, days)
 
 
 def _collect_posts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,7 +120,7 @@ def _collect_posts(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds = (read_input(spark, args.data, name) for name in ("forum_posts", "forum_comments"))
     channels = args.channels or read_input(spark, args.data, "tracked_channels")
     keywords = args.keywords or read_input(spark, args.data, "watchlist")
-    collect.collect_posts(*feeds, channels, keywords, lookback_start(args.as_of), args.output, args.limit)
+    collect.collect_posts(*feeds, channels, keywords, args.start or lookback_start(args.as_of), args.output, args.limit)
 
 
 def _ingest_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +130,12 @@ def _ingest_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the ten technical indicators to daily bars."""
-    prices.add_indicators(spark, args.bars, args.output)
+    prices.add_indicators(spark, args.bars, args.output, args.ticker)
+
+
+def _import_tickers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn price files that hold one ticker each into one history with indicators."""
+    prices.import_ticker_files(read_ticker_files(spark, dict(args.files)), args.output, args.start)
 
 
 def _sentiment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,13 +144,14 @@ def _sentiment(spark: SparkSession, args: argparse.Namespace) -> None:
         model = PretrainedModel.from_folder(spark, args.model)
     else:
         model = LexiconModel.load(spark, args.model)
-    sentiment.summarize_posts(spark, args.posts, args.output, args.cleaned, Scorer(model), args.comments)
+    stop_words = sentiment.load_stop_words(spark, args.stop_words) if args.stop_words else ENGLISH_STOP_WORDS
+    sentiment.summarize_posts(spark, args.posts, args.output, args.cleaned, Scorer(model, stop_words), args.comments)
 
 
 def _train_tone(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn a tone lexicon from the hand-labelled comments, and store it under OUTPUT/model."""
     comments, labels = (read_input(spark, args.data, name) for name in ("forum_comments", "tone_labels"))
-    sentiment.train_tone_model(comments, labels, args.output, seed=args.seed)
+    sentiment.train_tone_model(comments, labels, args.output, sentiment.load_stop_words(spark, args.data), args.seed)
 
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,10 +169,41 @@ def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
     reports.write_chart_series(spark, args.panel, args.output)
 
 
+def _bands(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add bootstrap bands to a stored report and its chart series."""
+    reports.write_bands(spark, args.panel, args.report, args.charts, args.seed)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the four processed tables as CSV, and show control totals of the files."""
+    totals = export.export_processed(spark, args.indicators, args.cleaned, args.sentiment, args.panel, args.output)
+    totals.show(100)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forecaster, and store it with its test errors."""
     train = training.train_by_time if args.by_time else training.train_and_evaluate
-    train(spark, args.panel, args.model, Training(seed=args.seed, epochs=args.epochs)).show()
+    train(spark, args.panel, args.model, _training(args)).show()
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train under several settings, and forecast with the one that validates best."""
+    candidates = [replace(settings, epochs=args.epochs) for settings in args.candidates]
+    experiments.tune_forecaster(spark, args.panel, args.model, args.seed, candidates).show()
+
+
+def _walk_forward(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain at several cut-off dates and test on the period after each."""
+    experiments.walk_forward(spark, args.panel, args.work, _training(args), args.cut_offs).show()
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the day's arrivals to the stored panel, log the forecasts, and settle the earlier ones."""
+    forecaster = Forecaster.load(spark, *forecast.stored_model_paths(args.data))
+    ledger = ForecastLedger(spark, args.work, sentiment.load_scorer(spark, args.data), forecaster)
+    feeds = [read_input(spark, args.data, name) for name in ("price_bars", "forum_posts", "forum_comments")]
+    ledger.run(args.as_of, *feeds)
+    ledger.settle(feeds[0])
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +213,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run every stage from the raw feeds to fresh forecasts, resuming after a stop."""
-    refresh.full_refresh(spark, args.data, args.as_of, args.work, Training(seed=args.seed, epochs=args.epochs)).show()
+    refresh.full_refresh(spark, args.data, args.as_of, args.work, _training(args)).show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,18 +230,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    "collect-prices": (_collect_prices, "data output --as-of --tickers"),
-    "collect-posts": (_collect_posts, "data output --as-of --channels --keywords --limit"),
+    "collect-prices": (_collect_prices, "data output --as-of --start --tickers"),
+    "collect-posts": (_collect_posts, "data output --as-of --start --channels --keywords --limit"),
     "ingest-quotes": (_ingest_quotes, "data output quarantine"),
-    "indicators": (_indicators, "bars output"),
-    "sentiment": (_sentiment, "posts model cleaned output --comments"),
+    "indicators": (_indicators, "bars output --ticker"),
+    "import-tickers": (_import_tickers, "output files --start"),
+    "sentiment": (_sentiment, "posts model cleaned output --comments --stop-words"),
     "train-tone": (_train_tone, "data output --seed"),
     "panel": (_panel, "indicators sentiment output --pooled"),
     "report": (_report, "panel output"),
     "charts": (_charts, "panel output"),
-    "train": (_train, "panel model --seed --epochs --by-time"),
+    "bands": (_bands, "panel report charts --seed"),
+    "export": (_export, "indicators cleaned sentiment panel output"),
+    "train": (_train, f"panel model {_TRAINING_OPTIONS} --by-time"),
+    "tune": (_tune, "panel model --seed --epochs --candidates"),
+    "walk-forward": (_walk_forward, f"panel work {_TRAINING_OPTIONS} --cut-offs"),
     "forecast": (_forecast, "panel model output"),
-    "refresh": (_refresh, "data work --as-of --seed --epochs"),
+    "refresh": (_refresh, f"data work --as-of {_TRAINING_OPTIONS}"),
+    "daily": (_daily, "data work --as-of"),
     "stream": (_stream, "stream data landing output --every"),
     "query": (_query, "query data output"),
 }

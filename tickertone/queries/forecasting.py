@@ -1,5 +1,7 @@
 """Preparing model input, applying the stored forecaster and training new ones."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.models.forecaster import Forecaster
@@ -7,15 +9,19 @@ from tickertone.models.scaler import Scaler
 from tickertone.operators import sequences
 from tickertone.operators.metrics import metrics_by_ticker, with_last_close
 from tickertone.operators.splits import random_split, time_split
-from tickertone.plans import forecast, refresh, training
+from tickertone.operators.trading import backtest_signals
+from tickertone.plans import experiments, forecast, refresh, training
 from tickertone.plans.forecast import stored_model_paths
+from tickertone.plans.ledger import ForecastLedger
+from tickertone.plans.sentiment import load_scorer
 from tickertone.queries.panel import panel
-from tickertone.queries.prices import AS_OF, bars
+from tickertone.queries.prices import AS_OF, CUT_OFF, bars
 from tickertone.schemas import BAR_KEY
-from tickertone.sources.tables import table_path
+from tickertone.sources.tables import read_input, table_path
 from tickertone.workspace import materialize, scratch_folder
 
 DAYS_AHEAD = 5
+LEDGER_DAYS = (CUT_OFF, CUT_OFF + dt.timedelta(days=1), AS_OF)
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,9 @@ def split_samples_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that forecasts rest on: the latest 30 complete ones of each ticker that has as many."""
-    return sequences.full_windows(forecast.store_latest_rows(sequences.latest_rows(panel(spark, data_dir))))
+    latest = materialize(sequences.latest_rows(panel(spark, data_dir)), "latest-rows")
+    forecast.report_skipped(latest, scratch_folder(spark, "windows"))
+    return sequences.full_windows(latest)
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored forecaster would have predicted for every past day, beside the actual close."""
-    scored = Forecaster.load(spark, *stored_model_paths(data_dir)).score(complete_rows(spark, data_dir))
+    scored = Forecaster.load(spark, *stored_model_paths(data_dir)).score(complete_rows(spark, data_dir), in_order=True)
     return scored.select(*BAR_KEY, "close", "predicted_close", "actual_scaled", "predicted_scaled")
 
 
@@ -84,6 +92,22 @@ def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_by_ticker(score_history(spark, data_dir), "actual_scaled", "predicted_scaled")
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, whether holding it only when the stored forecaster predicts a rise would have beaten holding it."""
+    forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))
+    return backtest_signals(forecaster.score(with_last_close(complete_rows(spark, data_dir)), in_order=True))
+
+
+def forecast_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts of three daily runs, each from what had arrived by then, settled against the closes that followed."""
+    forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))
+    ledger = ForecastLedger(spark, scratch_folder(spark, "ledger"), load_scorer(spark, data_dir), forecaster)
+    feeds = [read_input(spark, data_dir, name) for name in ("price_bars", "forum_posts", "forum_comments")]
+    for as_of in LEDGER_DAYS:
+        ledger.run(as_of, *feeds)
+    return ledger.settle(feeds[0])
+
+
 def last_value_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasting that tomorrow's close equals today's, per ticker and pooled."""
     closes = with_last_close(bars(spark, data_dir).where("close IS NOT NULL"))
@@ -111,6 +135,16 @@ def train_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_by_time(spark, panel(spark, data_dir), scratch_folder(spark, "model"))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of forecasters trained up to four different dates, each on the period that followed, and pooled."""
+    return experiments.walk_forward(spark, panel(spark, data_dir), scratch_folder(spark, "folds"))
+
+
+def tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation loss of four settings of window, batch and rate, and how the best one does in the test."""
+    return experiments.tune_forecaster(spark, panel(spark, data_dir), scratch_folder(spark, "candidates"))
+
+
 def sentiment_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sentiment helps: the test errors of forecasters trained with it and without it."""
     return training.compare_without_sentiment(spark, panel(spark, data_dir), scratch_folder(spark, "models"))

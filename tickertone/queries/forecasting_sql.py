@@ -116,6 +116,43 @@ SELECT ticker, date, close, predicted_close, actual_scaled, p AS predicted_scale
 FROM ({NETWORK_OUTPUT_SQL.format(samples=HISTORY_INPUTS_SQL)})
 """
 
+SIGNAL_BACKTEST_SQL = f"""
+WITH samples AS (
+    SELECT *, predicted_close > base AS is_held,
+           product(if(is_held, close / base, 1)) OVER (PARTITION BY ticker ORDER BY date) AS wealth
+    FROM ({SCORED_HISTORY_SQL})
+    JOIN (SELECT ticker, date, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS base FROM ({COMPLETE_ROWS_SQL}))
+        USING (ticker, date)
+    WHERE base > 0 AND close > 0
+)
+SELECT ticker, count(*) AS n, count(*) FILTER (is_held) AS held, count(*) FILTER (is_held = (close > base)) AS hits,
+       arg_max(wealth, date) AS strategy_growth, product(close / base) AS hold_growth,
+       max(1 - wealth / peak) AS max_drawdown
+FROM (SELECT *, greatest(max(wealth) OVER (PARTITION BY ticker ORDER BY date), 1) AS peak FROM samples)
+GROUP BY ticker
+"""
+
+# The complete rows that were known when the day {as_of} began.
+KNOWN_ROWS_SQL = (
+    COMPLETE_ROWS_SQL.replace("FROM price_bars", "FROM (FROM price_bars WHERE loaded_at < '{as_of}')")
+    .replace("FROM forum_posts", "FROM (FROM forum_posts WHERE fetched_at < '{as_of}')")
+    .replace("FROM forum_comments", "FROM (FROM forum_comments WHERE fetched_at < '{as_of}')")
+)
+
+ISSUED_FORECASTS_SQL = " UNION ALL ".join(
+    f"""(WITH known AS MATERIALIZED ({KNOWN_ROWS_SQL.replace("{as_of}", as_of)})
+         SELECT DATE '{as_of}' AS as_of, ticker, date AS last_date, close AS last_close, predicted_close AS next_day_close
+         FROM ({NETWORK_OUTPUT_SQL.format(samples=LATEST_INPUTS_SQL.format(complete="FROM known"))})
+         JOIN known USING (ticker, date))"""
+    for as_of in ("2025-12-01", "2025-12-02", "2026-01-01")
+)
+
+SETTLED_FORECASTS_SQL = f"""
+SELECT f.*, b.date AS target_date, b.close AS actual_close, next_day_close - b.close AS error
+FROM ({ISSUED_FORECASTS_SQL}) f
+ASOF LEFT JOIN (FROM ({BARS_SQL}) WHERE close IS NOT NULL) b ON f.ticker = b.ticker AND f.last_date < b.date
+"""
+
 # The errors of {rows} with a target y and an error e.
 ERROR_METRICS_SQL = """
 SELECT coalesce(ticker, '(all)') AS ticker, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,

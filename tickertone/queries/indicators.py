@@ -1,12 +1,13 @@
 """Technical indicators of each ticker's daily bars, together and one by one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators import indicators, long_series
 from tickertone.operators.indicators import with_trailing
 from tickertone.operators.smoothing import with_smoothing
 from tickertone.plans.incremental import IndicatorTable
-from tickertone.plans.prices import add_indicators
+from tickertone.plans.prices import add_indicators, import_ticker_files
 from tickertone.queries.prices import bars, split_arrivals
 from tickertone.schemas import BAR_KEY, INDICATOR_VALUES, PRICE_BARS
 from tickertone.sources.tables import conform, read_input
@@ -67,6 +68,13 @@ def single_series_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select("bar_id", "row_no", "ticker", *INDICATOR_VALUES)
 
 
+def imported_ticker_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history and indicators of all price files, each holding the ticker that its name starts with."""
+    ticker = F.regexp_extract("file_name", r"(?s)\A(.*)_", 1)
+    files = read_input(spark, data_dir, "quote_files").withColumn("ticker", ticker)
+    return import_ticker_files(files, scratch_folder(spark, "imported-history")).history
+
+
 def incremental_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored indicator table after one update with the bars that arrived since the cut-off."""
     stored = IndicatorTable(spark, scratch_folder(spark, "indicator-table"))

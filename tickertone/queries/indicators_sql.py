@@ -1,6 +1,6 @@
 """The indicator queries in DuckDB SQL, with the exponential averages as a row-by-row recursion."""
 
-from tickertone.queries.prices_sql import BARS_SQL, DELIVERIES_SQL, VALUES
+from tickertone.queries.prices_sql import BARS_SQL, DELIVERIES_SQL, QUOTE_LINES_SQL, VALUES
 
 INDICATORS = "sma_14, ema_14, rsi_14, macd, macd_signal, macd_diff, bb_upper, bb_lower, momentum_10, obv"
 
@@ -62,6 +62,23 @@ SELECT ticker, date, close, {INDICATORS},
 FROM ({BAR_INDICATORS_SQL})
 """
 
+NAMED_LINES_SQL = rf"""
+SELECT * EXCLUDE (ticker), nullif(regexp_extract(file_name, '(?s)^(.*)_', 1), '') AS ticker
+FROM ({QUOTE_LINES_SQL}) JOIN (SELECT file_id, file_name FROM quote_files) USING (file_id)
+"""
+
+IMPORTED_SERIES_SQL = f"""
+SELECT ticker, any_offset_date AS date, file_id, line_no, {VALUES}, ticker AS series,
+       dense_rank() OVER (PARTITION BY ticker ORDER BY any_offset_date) AS row_no
+FROM ({NAMED_LINES_SQL}) WHERE verdict != 'bad_width' AND ticker IS NOT NULL AND any_offset_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticker, any_offset_date ORDER BY file_id, line_no) = 1
+"""
+
+IMPORTED_HISTORY_SQL = f"""
+SELECT ticker, date, file_id, line_no, {VALUES}, {INDICATORS}
+FROM ({SERIES_INDICATORS_SQL.format(rows=IMPORTED_SERIES_SQL)})
+"""
+
 ONE_SERIES_SQL = f"""
 SELECT *, 0 AS series, row_number() OVER (ORDER BY ticker, bar_time, bar_id) AS row_no FROM ({DELIVERIES_SQL})
 """

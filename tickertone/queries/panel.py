@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.operators.bars import session_bars
 from tickertone.operators.panel import join_sentiment, join_sentiment_before_session, merge_panel, panel_from_bars
 from tickertone.operators.quality import reconcile_join
+from tickertone.plans.export import export_processed
 from tickertone.plans.panel import build_panel
+from tickertone.plans.sentiment import load_scorer, summarize_posts
 from tickertone.queries.indicators import technical_indicators
 from tickertone.queries.prices import bars
 from tickertone.queries.sentiment import (
@@ -37,6 +39,19 @@ def pooled_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(spark, indicators, sentiment, scratch_folder(spark, "panel"), pooled=True)
 
 
+def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the indicators, cleaned posts, daily sentiment and panel, as read back from CSV exports."""
+    folder, scorer = scratch_folder(spark, "export"), load_scorer(spark, data_dir)
+    posts, comments = (read_input(spark, data_dir, name) for name in ("forum_posts", "forum_comments"))
+    indicators, sentiment = run_together(
+        spark,
+        lambda: technical_indicators(spark, data_dir),
+        lambda: summarize_posts(spark, posts, f"{folder}/sentiment", f"{folder}/posts", scorer, comments),
+    )
+    stored_panel = build_panel(spark, indicators, sentiment, f"{folder}/panel")
+    return export_processed(spark, indicators, f"{folder}/posts", sentiment, stored_panel, f"{folder}/csv")
+
+
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of :func:`market_sentiment_panel` as one lazy plan, for queries that build on it."""
     return panel_from_bars(bars(spark, data_dir), first_channel_sentiment(spark, data_dir))

@@ -1,9 +1,10 @@
 """The joins of bars and sentiment in DuckDB SQL."""
 
-from tickertone.queries.forum_sql import POSTS_SQL
+from tickertone.queries.forum_sql import CLEANED_POSTS_SQL, EXPORTED_POSTS_SQL, POST_THREADS_SQL, POSTS_SQL
 from tickertone.queries.indicators_sql import TECHNICAL_INDICATORS_SQL
 from tickertone.queries.prices_sql import BARS_SQL, DELIVERIES_SQL
 from tickertone.queries.sentiment_sql import (
+    DAILY_SENTIMENT_SQL,
     FIRST_CHANNEL_SENTIMENT_SQL,
     MEASURES,
     POOLED_SENTIMENT_SQL,
@@ -23,6 +24,36 @@ POOLED_PANEL_SQL = FILLED_JOIN_SQL.format(
     sentiment=f"SELECT date, '(all)' AS channel, {MEASURES} FROM ({POOLED_SENTIMENT_SQL})",
 )
 
+PROCESSED_POSTS_SQL = f"""
+SELECT * EXCLUDE (top_level, comments_used)
+FROM (SELECT DISTINCT * FROM ({EXPORTED_POSTS_SQL}))
+JOIN ({POST_THREADS_SQL}) USING (post_id) JOIN ({CLEANED_POSTS_SQL}) USING (post_id)
+"""
+
+# The control totals of the table {rows}, under its {name}.
+CONTROL_TOTALS_SQL = """
+SELECT '{name}' AS table_name, column_name, count(*) AS n_rows, count(*) - count(cell.text) AS missing,
+       coalesce(CASE any_value(cell.kind)
+           WHEN 'VARCHAR' THEN sum(strlen(cell.text))
+           WHEN 'DATE' THEN sum(try_cast(cell.text AS DATE) - DATE '1970-01-01')
+           WHEN 'TIMESTAMP' THEN sum(epoch(try_cast(cell.text AS TIMESTAMP)))
+           WHEN 'BIGINT' THEN sum(abs(try_cast(cell.text AS BIGINT)))
+           ELSE fsum(abs(try_cast(cell.text AS DOUBLE))) END, 0) AS total
+FROM (UNPIVOT (SELECT struct_pack(kind := typeof(COLUMNS(*)), text := nullif(COLUMNS(*)::VARCHAR, '')) FROM ({rows}))
+      ON COLUMNS(*) INTO NAME column_name VALUE cell)
+GROUP BY column_name
+"""
+
+EXPORT_TOTALS_SQL = " UNION ALL ".join(
+    CONTROL_TOTALS_SQL.format(name=name, rows=rows)
+    for name, rows in (
+        ("indicators", TECHNICAL_INDICATORS_SQL),
+        ("posts", PROCESSED_POSTS_SQL),
+        ("sentiment", DAILY_SENTIMENT_SQL),
+        ("panel", PANEL_SQL),
+    )
+)
+
 BARS_WITH_SENTIMENT_SQL = f"""
 SELECT ticker, b.date, close, s.date AS sentiment_date, (b.date - s.date)::INTEGER AS age_days, channel, {MEASURES}
 FROM ({BARS_SQL}) b ASOF LEFT JOIN ({FIRST_CHANNEL_SENTIMENT_SQL}) s ON b.date >= s.date

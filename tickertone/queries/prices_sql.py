@@ -69,13 +69,15 @@ WITH numbered AS (
            [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(t AS DOUBLE)),
                try_cast(t AS DOUBLE), NULL) FOR t IN texts] AS n,
            CASE WHEN regexp_full_match(stamp,
-                    '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+                    '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]([01]\d|2[0-3])(:?[0-5]\d)?)?)?')
                 THEN (try_cast(stamp[:19] AS TIMESTAMP) - to_minutes(if(len(stamp) > 19,
-                      if(stamp[20] = '-', -1, 1) * (stamp[21:22]::INTEGER * 60 + stamp[24:25]::INTEGER), 0)))::DATE
-           END AS date
+                      if(stamp[20] = '-', -1, 1) * (stamp[21:22]::INTEGER * 60
+                          + if(len(stamp) > 22, stamp[-2:]::INTEGER, 0)), 0)))::DATE
+           END AS any_offset_date,
+           if(len(stamp) IN (10, 19, 25), any_offset_date, NULL) AS date
     FROM named
 )
-SELECT file_id, line_no, ticker, date, n[1] AS open, n[2] AS high, n[3] AS low, n[4] AS close,
+SELECT file_id, line_no, ticker, date, any_offset_date, n[1] AS open, n[2] AS high, n[3] AS low, n[4] AS close,
        if(n[5] = floor(n[5]), try_cast(texts[5] AS BIGINT), NULL) AS volume, n[6] AS dividends, n[7] AS stock_splits,
        len([t FOR t IN texts IF t != '']) AS given,
        CASE WHEN NOT fits THEN 'bad_width' WHEN ticker IS NULL THEN 'no_ticker' WHEN date IS NULL THEN 'bad_date'

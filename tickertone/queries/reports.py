@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import bootstrap, correlation, long_series, profile, trends
 from tickertone.operators.series import forward_fill
-from tickertone.plans.reports import report_figures, write_chart_series, write_report
+from tickertone.plans.reports import report_figures, write_bands, write_chart_series, write_report
 from tickertone.queries.panel import asof_join_before_session, close_panel, panel
 from tickertone.queries.prices import bars
 from tickertone.workspace import materialize, scratch_folder
@@ -72,6 +72,12 @@ def daily_mean_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.daily_mean_band(forward_fill(bars(spark, data_dir), ["close"]))
 
 
+def report_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily means of close, sentiment and their rolling correlations, with 95% bootstrap bands."""
+    stored_panel, folder = materialize(close_panel(spark, data_dir), "panel"), scratch_folder(spark, "bands")
+    return write_bands(spark, stored_panel, f"{folder}/report", f"{folder}/charts")
+
+
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, whether the sentiment known before a trading day moves with that day's return."""
     return trends.return_correlations(asof_join_before_session(spark, data_dir))

@@ -99,6 +99,7 @@ POSTS = {
     "url": "string",
 }
 COLLECTED_POSTS = {**POSTS, "comments": "string"}
+CLEANED_POSTS = {**COLLECTED_POSTS, "cleaned_title": "string", "cleaned_body": "string", "cleaned_comments": "string"}
 DELIVERIES = {**BAR_KEY, "bar_id": "bigint", **BAR_VALUES}
 BARS = {"date": "date", **BAR_VALUES, "ticker": "string"}
 INDICATORS = {**BARS, **INDICATOR_VALUES}
