@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
         # The inputs are tiny, so the optimizing compiler would only take time away from them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

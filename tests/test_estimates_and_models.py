@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from tests.support import Database, assert_same_rows
-from tickertone.queries import forecasting, forecasting_sql, panel_sql, prices, prices_sql, reports, reports_sql, sentiment
+from tickertone.queries import (
+    forecasting,
+    forecasting_sql,
+    panel_sql,
+    prices,
+    prices_sql,
+    reports,
+    reports_sql,
+    sentiment,
+)
 
 
 @pytest.fixture(scope="module")
@@ -96,8 +105,10 @@ def test_the_reports_bands_belong_to_its_series(spark, database):
     bands = reports.report_bands(spark, database.data_dir).toArrow()
     means = database.run(
         f"""SELECT series, date, count(*) AS n, avg(value) AS mean_value
-            FROM (UNPIVOT (FROM ({panel_sql.PANEL_SQL}) JOIN ({reports_sql.ROLLING_CORRELATION_SQL}) USING (ticker, date))
-                  ON COLUMNS('^(close|count_.*|positive_ratio|activity_count|roll_corr_.*)$') INTO NAME series VALUE value)
+            FROM (UNPIVOT (FROM ({panel_sql.PANEL_SQL})
+                           JOIN ({reports_sql.ROLLING_CORRELATION_SQL}) USING (ticker, date))
+                  ON COLUMNS('^(close|count_.*|positive_ratio|activity_count|roll_corr_.*)$')
+                  INTO NAME series VALUE value)
             GROUP BY ALL"""
     )
     assert_same_rows(bands.select(means.column_names), means, tolerance=1e-6)

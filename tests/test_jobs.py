@@ -80,7 +80,7 @@ def test_a_stopped_refresh_redoes_only_the_broken_stage(spark, data_dir, refresh
     assert rows_of(refresh.full_refresh(spark, data_dir, AS_OF, str(tmp_path), QUICK)) == rows_of(refreshed)
 
 
-def test_a_refresh_that_resumes_on_another_number_of_cores_gives_the_same_rows(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_refresh_that_resumes_on_fewer_cores_gives_the_same_rows(spark, sample_dir, tmp_path, monkeypatch):
     settings = Training(epochs=3, shard_samples=1000)
     unbroken = rows_of(refresh.full_refresh(spark, sample_dir, AS_OF, f"{tmp_path}/unbroken", settings))
 
@@ -138,13 +138,16 @@ def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshe
     ):
         cli.main([word.format(out=tmp_path) for word in command.split()])
     assert {"series_bands", "trend_bands"} < {path.name for path in (tmp_path / "report").iterdir()}
-    assert set(pq.read_table(tmp_path / "charts/overlay_activity_count_bands")["series"].to_pylist()) == {"activity_count", "close"}
-    exported = [row for path in sorted(tmp_path.glob("csv/panel/*.csv")) for row in csv.DictReader(path.read_text().splitlines())]
+    overlay = pq.read_table(tmp_path / "charts/overlay_activity_count_bands")
+    assert set(overlay["series"].to_pylist()) == {"activity_count", "close"}
+    files = sorted(tmp_path.glob("csv/panel/*.csv"))
+    exported = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert len(exported) == collected.run(PANEL_SQL).num_rows
     assert exported == sorted(exported, key=lambda row: (row["ticker"], row["date"]))
-    assert_same_rows(*(read_csv(spark, f"{tmp_path}/{name}", FORECASTS) for name in ("short-window", "tuned/forecasts")))
+    reloaded, tuned = (read_csv(spark, f"{tmp_path}/{name}", FORECASTS) for name in ("short-window", "tuned/forecasts"))
+    assert_same_rows(reloaded, tuned)
     assert sorted(pq.read_table(tmp_path / "folds/metrics")["fold"].to_pylist()) == [0, 1]
-    assert pq.read_table(tmp_path / "imported", columns=["ticker", "close"]).to_pylist() == [{"ticker": "X=F", "close": 2}]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/imported"), "ticker", "close") == [("X=F", 2)]
 
 
 def test_a_stream_command_goes_on_from_a_backfill(spark, data_dir, tmp_path):
@@ -211,4 +214,5 @@ def test_a_report_skips_what_the_panel_lacks(spark, tmp_path, measure, subjects)
     line = [(measure, "intercept", pytest.approx(3)), (measure, "slope", pytest.approx(2))]
     assert trends == (line if subjects else [])
     bands = write_bands(spark, panel, str(tmp_path), f"{tmp_path}/charts")
-    assert set(rows_of(bands, "series")) == {("close",), (measure,)} and (tmp_path / "trend_bands").exists() == bool(subjects)
+    assert set(rows_of(bands, "series")) == {("close",), (measure,)}
+    assert (tmp_path / "trend_bands").exists() == bool(subjects)

@@ -81,7 +81,8 @@ def test_a_look_back_reaches_the_scan(spark, sample_dir):
 
 
 def test_threads_are_counted_without_their_bodies(spark, sample_dir):
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*body", physical_plan(forum.post_threads(spark, sample_dir)))) == 1
+    plan = physical_plan(forum.post_threads(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*body", plan)) == 1
 
 
 def test_scoring_history_reuses_the_panels_shuffle(spark, sample_dir):
@@ -105,7 +106,8 @@ def test_the_stored_panel_shuffles_its_bars_once(spark, sample_dir, tmp_path, mo
 def test_streamed_bars_are_reduced_before_any_shuffle_and_enter_python_once(spark, sample_dir):
     deliveries = dated_deliveries(read_input(spark, sample_dir, "price_bars"))
     plan = physical_plan(accepted_bars(deliveries, frame(spark, tails_schema(REMEMBERED), [("A", [{"date": day(0)}])])))
-    assert "partial_min_by" in plan and plan.count("Exchange") == 2 and len(re.findall("Arrow|Python|Pandas", plan)) == 1
+    assert "partial_min_by" in plan and plan.count("Exchange") == 2
+    assert len(re.findall("Arrow|Python|Pandas", plan)) == 1
 
 
 def test_the_audit_reads_each_file_once(spark, sample_dir):

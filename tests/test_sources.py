@@ -67,7 +67,8 @@ def test_a_file_without_tickers_with_any_offsets_and_with_unreadable_dates(spark
     }
     unreadable = ["01/08/2024", "2024-01-08 00:00:00 Asia/Kolkata", "2024-01-08-04", "2024-02-30"]
     path = tmp_path / "bars.csv"
-    path.write_text("Date,Open,High,Low,Close,Volume\n" + "".join(f"{stamp},1,1,1,1,1\n" for stamp in [*stamps, *unreadable]))
+    lines = ["Date,Open,High,Low,Close,Volume", *(f"{stamp},1,1,1,1,1" for stamp in [*stamps, *unreadable])]
+    path.write_text("\n".join(lines))
     stored = add_indicators(spark, str(path), f"{tmp_path}/out", ticker="A")
     assert rows_of(stored, "ticker", "date") == [("A", day(number)) for number in stamps.values()]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/_rejected_bars"), "date") == list(zip(unreadable))

@@ -20,7 +20,7 @@ from tickertone.models.forecaster import Forecaster
 from tickertone.models.network import initial_network
 from tickertone.models.scaler import Scaler
 from tickertone.operators import lookup
-from tickertone.operators.bars import daily_bars
+from tickertone.operators.bars import daily_bars, dated_deliveries
 from tickertone.operators.indicators import with_indicators
 from tickertone.operators.panel import panel_from_bars
 from tickertone.schemas import DAILY_SENTIMENT, FEATURES, FORUM_COMMENTS, INPUT_TABLES, PRICE_BARS
@@ -67,7 +67,8 @@ def test_indicators(spark, tmp_path, stop_after_commit):
     batches = [rows[::-1] for rows in (arrivals[:22], arrivals[22:51], arrivals[51:])]
     job = prices.IndicatorStream(spark, str(tmp_path))
     table = run(job, *zip(batches), stop_after_commit=stop_after_commit)
-    assert_same_rows(table, with_indicators(daily_bars(frame(spark, PRICE_BARS, fresh))).select(*table.columns))
+    in_one_go = with_indicators(dated_deliveries(frame(spark, PRICE_BARS, fresh)))
+    assert_same_rows(table, in_one_go.select(*table.columns))
     set_aside = rows_of(job.set_aside.read(), "bar_id", "ticker", "volume")
     assert set_aside == sorted((row["bar_id"], "A", row["volume"]) for row in stale)
 

@@ -63,7 +63,7 @@ def format_stamp(utc_time: Column, offset_minutes: Column) -> Column:
 
 
 def parse_stamp(text: Column) -> Column:
-    """An ISO day or time as UTC clock time. It may end in ``Z``, ``UTC`` or an offset: ``+05:30``, ``+0530`` or ``-04``.
+    """An ISO day or time as UTC clock time. It may end in ``Z``, ``UTC``, ``+05:30``, ``+0530`` or ``-04``.
 
     A time that isn't real is null, and so is one with any other kind of zone.
     """

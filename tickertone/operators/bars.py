@@ -49,7 +49,8 @@ def price_history(raw: DataFrame, tickers: DataFrame, start: dt.date, end: dt.da
     moment, offset = F.col("bar_time"), F.col("utc_offset")
     trade_date = exchange_time(moment, offset).cast("date")
     # Implied by the exact test, but on the stored columns themselves, so that it reaches the scan.
-    near = f"bar_time >= TIMESTAMP_NTZ '{start - dt.timedelta(1)}' AND bar_time < TIMESTAMP_NTZ '{end + dt.timedelta(1)}'"
+    earliest, latest = start - dt.timedelta(days=1), end + dt.timedelta(days=1)
+    near = f"bar_time >= TIMESTAMP_NTZ '{earliest}' AND bar_time < TIMESTAMP_NTZ '{latest}'"
     possible = f"{near} OR utc_offset < -{MINUTES_PER_DAY} OR utc_offset > {MINUTES_PER_DAY}"
     in_range = raw.where(possible).where((trade_date >= start) & (trade_date < end))
     wanted = in_range.join(broadcast_if_small(tickers), "ticker", "left_semi")

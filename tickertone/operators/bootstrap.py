@@ -21,7 +21,9 @@ _DRAWS_AT_ONCE = 1 << 16
 _LINE_SUMS = ("weight", "x", "y", "xx", "xy")
 
 
-def daily_mean_band(bars: DataFrame, value: str = "close", seed: int = 0, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
+def daily_mean_band(
+    bars: DataFrame, value: str = "close", seed: int = 0, stratum_rows: int = STRATUM_ROWS
+) -> DataFrame:
     """Per date: ``n``, the mean of ``value`` across tickers, and a band for it if there are at least two."""
     bands = mean_bands(bars.withColumn("value", F.col(value)), ["date"], seed, stratum_rows=stratum_rows)
     return bands.withColumnRenamed("mean_value", f"mean_{value}")
@@ -56,7 +58,8 @@ def mean_bands(
     @F.arrow_udf("array<double>")
     def resampled_sums(members: pa.Array, seeds: pa.Array, all_sizes: pa.Array, places: pa.Array) -> pa.Array:
         strata = zip(members, seeds.to_pylist(), all_sizes.to_pylist(), places.to_pylist())
-        return pa.array([_resample(own.values.to_numpy(), *rest, resamples) for own, *rest in strata], pa.list_(pa.float64()))
+        sums = [_resample(own.values.to_numpy(), *others, resamples) for own, *others in strata]
+        return pa.array(sums, pa.list_(pa.float64()))
 
     # An explicit partition count, because the work per byte is far above what adaptive execution assumes.
     tasks = max(values.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
@@ -89,7 +92,8 @@ def mean_bands(
 
 def _resample(values: np.ndarray, seed: int, sizes: list[int], place: int, resamples: int) -> np.ndarray:
     """What the stratum at ``place`` among ``sizes`` adds to each resample's sum. All strata draw the same counts."""
-    counts = np.random.default_rng(seed % 2**64).multinomial(sum(sizes), np.divide(sizes, sum(sizes)), resamples)[:, place]
+    shares = np.divide(sizes, sum(sizes))
+    counts = np.random.default_rng(seed % 2**64).multinomial(sum(sizes), shares, resamples)[:, place]
     random, sums = np.random.default_rng([seed % 2**64, place + 1]), []
     step = max(1, _DRAWS_AT_ONCE // len(values))
     for some in np.split(counts, range(step, resamples, step)):

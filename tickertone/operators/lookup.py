@@ -27,7 +27,8 @@ def join_on_frequent_key(rows: DataFrame, table: DataFrame, key: str, spread: Co
     place = f"pmod(xxhash64({key}), {BLOOM_BITS})"
     cell, bit = F.expr(f"{place} div 64").alias("bloom_cell"), F.expr(f"shiftleft(1L, int({place} % 64))")
     bloom = table.groupBy(cell).agg(F.bit_or(bit).alias("bloom_bits"))
-    likely = rows.select("*", cell).join(F.broadcast(bloom), "bloom_cell").where(F.col("bloom_bits").bitwiseAND(bit) != 0)
+    checked = rows.select("*", cell).join(F.broadcast(bloom), "bloom_cell")
+    likely = checked.where(F.col("bloom_bits").bitwiseAND(bit) != 0)
     salted = likely.drop(*bloom.columns).withColumn("salt", F.pmod(spread, F.lit(SALTS)).cast("int"))
     copies = table.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies, [key, "salt"]).drop("salt")

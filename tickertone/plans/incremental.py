@@ -90,7 +90,8 @@ class IndicatorTable:
         self._note_ends()
         deliveries = dated_deliveries(raw)
         known = self.table.matching(deliveries).selectExpr(*_KEY, "bar_id AS stored_id")
-        winning = first_deliveries(deliveries).join(known, _KEY, "left").where("stored_id IS NULL OR bar_id < stored_id")
+        compared = first_deliveries(deliveries).join(known, _KEY, "left")
+        winning = compared.where("stored_id IS NULL OR bar_id < stored_id")
         with cached(winning.select(*DELIVERIES)) as new_bars, cached(self._rows_around(new_bars)) as stored:
             bars = keep_first(stored.where("date >= restart").select(*DELIVERIES).union(new_bars), _KEY, ["bar_id"])
             lead_in = top_per_group(stored.where("date < restart"), ["ticker"], [F.desc("date")], LEAD_IN_ROWS)
@@ -113,7 +114,7 @@ class IndicatorTable:
 
 
 def rows_between(table: VersionedTable, spans: DataFrame, first: str, last: str) -> DataFrame:
-    """Each ticker's rows from the day ``first`` to ``last`` of its one row in ``spans``, read from just those months."""
+    """Each ticker's rows from the day ``first`` to ``last`` of its one row in ``spans``, from just those months."""
     months = spans.where(f"{first} <= {last}").selectExpr(
         f"explode(sequence(0, int(months_between(trunc({last}, 'MM'), trunc({first}, 'MM'))))) AS later", first
     )

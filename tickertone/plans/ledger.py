@@ -52,7 +52,7 @@ class ForecastLedger:
         }
 
     def run(self, as_of: dt.date, bars: DataFrame, posts: DataFrame, comments: DataFrame) -> None:
-        """Apply what the raw feeds got between the last run and the start of ``as_of``, and issue that day's forecasts."""
+        """Apply what the raw feeds got between the last run and the start of ``as_of``, and issue the forecasts."""
         if (self._runs / str(as_of)).is_done():
             log.info("The run of %s is already finished.", as_of)
             return
@@ -82,7 +82,7 @@ class ForecastLedger:
         (self._runs / str(as_of)).mark_done(json.dumps(reached).encode())
 
     def settle(self, bars: DataFrame) -> DataFrame:
-        """Overwrite ``settled`` with every forecast, the first close in the raw feed after its last day, and its error."""
+        """Overwrite ``settled`` with every forecast, the raw feed's first close after its last day, and its error."""
         closes = daily_bars(bars).where("close IS NOT NULL")
         outcomes = closes.selectExpr("ticker", "date AS last_date", "struct(date, close) AS outcome")
         # Going back in time, with a day's forecasts before its close, each forecast has just passed its outcome.

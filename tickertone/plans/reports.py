@@ -96,7 +96,8 @@ def write_bands(spark: SparkSession, source: Source, report: str, charts: str, s
     """
     panel = rows = read_panel(spark, source)
     present = [name for name in AVERAGED if name in panel.columns]
-    overlaid, fitted = ([name for name in some if {name, "close"} <= set(present)] for some in (CORRELATED, TREND_MEASURES))
+    paired = present if "close" in present else []
+    overlaid, fitted = ([name for name in measures if name in paired] for measures in (CORRELATED, TREND_MEASURES))
     if overlaid:
         rows = rolling_correlations(panel, keep=[*BAR_KEY, *present])
         present = [name for name in rows.columns if name not in BAR_KEY]

@@ -99,7 +99,7 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts of three daily runs, each from what had arrived by then, settled against the closes that followed."""
+    """The forecasts of three daily runs, each from what had arrived by then, settled against the next closes."""
     forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))
     ledger = ForecastLedger(spark, scratch_folder(spark, "ledger"), load_scorer(spark, data_dir), forecaster)
     feeds = [read_input(spark, data_dir, name) for name in ("price_bars", "forum_posts", "forum_comments")]

@@ -141,7 +141,8 @@ KNOWN_ROWS_SQL = (
 
 ISSUED_FORECASTS_SQL = " UNION ALL ".join(
     f"""(WITH known AS MATERIALIZED ({KNOWN_ROWS_SQL.replace("{as_of}", as_of)})
-         SELECT DATE '{as_of}' AS as_of, ticker, date AS last_date, close AS last_close, predicted_close AS next_day_close
+         SELECT DATE '{as_of}' AS as_of, ticker, date AS last_date, close AS last_close,
+                predicted_close AS next_day_close
          FROM ({NETWORK_OUTPUT_SQL.format(samples=LATEST_INPUTS_SQL.format(complete="FROM known"))})
          JOIN known USING (ticker, date))"""
     for as_of in ("2025-12-01", "2025-12-02", "2026-01-01")

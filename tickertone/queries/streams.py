@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.schemas import BAR_KEY, INDICATOR_VALUES
 from tickertone.sources.tables import read_input
 from tickertone.streaming import forum, prices
 from tickertone.streaming.job import StreamJob, backfill, in_batches
@@ -35,7 +36,7 @@ def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten indicators of each bar that was its ticker's newest when it arrived."""
-    return _backfilled(prices.IndicatorStream, spark, data_dir)
+    return _backfilled(prices.IndicatorStream, spark, data_dir).select(*BAR_KEY, "close", *INDICATOR_VALUES)
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session for the command line and for tests. The library itself works with any session."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,7 +16,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # The panel alone compiles more classes than the default of 100, so that jobs would evict their own code.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Each stream runs in a copy of the session. Isolated, it would compile all its code and start Python anew.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
+    if master and master.startswith("local") and os.name == "posix":
+        # Quicker than TCP between a task and its Python worker. On clusters, the socket's path can be too long.
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
+        # On one machine, listing a table's partitions gains nothing from being a job.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
     builder = SparkSession.builder.appName("tickertone").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

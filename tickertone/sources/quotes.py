@@ -36,7 +36,7 @@ _LINES_PER_PIECE = 4096
 
 
 def read_ticker_files(spark: SparkSession, tickers: Mapping[str, str]) -> DataFrame:
-    """``(file_id, ticker, content)`` of price files, given each one's path and ticker. Ids count from 0 in that order."""
+    """``(file_id, ticker, content)`` of price files, given each one's path and ticker. Ids follow that order."""
     paths = [Location(spark, path).qualified_path() for path in tickers]
     named = pa.table({"path": paths, "file_id": range(len(paths)), "ticker": list(tickers.values())})
     files = spark.read.format("binaryFile").load(paths).join(broadcast_if_small(spark.createDataFrame(named)), "path")

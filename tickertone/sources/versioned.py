@@ -29,6 +29,10 @@ BY_POST_RANGE = "pmod(shiftright(post_id, 16), 1024)"
 Layout = dict[int, list[str]]
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
 class VersionedTable:
     """A table in which a later row replaces an earlier one with the same ``keys``. Versions count from 0, without gaps.
 
@@ -57,7 +61,8 @@ class VersionedTable:
     def read(self, before: int | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was committed; by default, of all partitions."""
         layout = self._layout(before)
-        return self._merge(layout if partitions is None else {part: layout[part] for part in layout.keys() & partitions})
+        wanted = layout.keys() if partitions is None else layout.keys() & partitions
+        return self._merge({part: layout[part] for part in sorted(wanted)})
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that rows with the table's keys belong to."""
@@ -115,7 +120,7 @@ class VersionedTable:
         return self._add(rows, self.next_version(), {})
 
     def follow(self, source: "VersionedTable", derive: Callable[[int], DataFrame]) -> None:
-        """Catch up with the table that this one is derived from, by committing ``derive(version)`` for each it lacks."""
+        """Catch up with the table that this one derives from, by committing ``derive(version)`` for each it lacks."""
         for version in range(self.next_version(), source.next_version()):
             self.commit(derive(version), version)
 
@@ -124,7 +129,6 @@ class VersionedTable:
         written = self._write(rows, changes)
         layout |= {part: [*layout.get(part, []), changes] for part in written}
         if crowded := {part: layout[part] for part in written if len(layout[part]) > self.compact_after}:
-            # Appended rows replace nothing, so what has been folded before is left alone, unless that has piled up.
             kept = {part: self._settled(folders) for part, folders in crowded.items()}
             self._write(self._merge({part: folders[len(kept[part]) :] for part, folders in crowded.items()}), folded)
             layout |= {part: [*kept[part], folded] for part in crowded}
@@ -132,8 +136,13 @@ class VersionedTable:
         return self._scan(changes, written)
 
     def _settled(self, folders: list[str]) -> list[str]:
-        folded = [name for name in folders if name.endswith("-full")]
-        return folded if self.append_only and len(folded) <= self.compact_after // 2 else []
+        """The leading folders that folding leaves alone: if rows are only appended, those that span more versions than
+        all later ones. A row is then rewritten only logarithmically often.
+        """
+        ends, count = [-1, *map(_version_of, folders)], 0
+        while self.append_only and count < len(folders) - 2 and 2 * ends[count + 1] > ends[count] + ends[-1]:
+            count += 1
+        return folders[:count]
 
     def _write(self, rows: DataFrame, name: str) -> list[int]:
         target, rows = self.folder / name, rows.selectExpr(*map(quoted, self.schema))
@@ -154,11 +163,11 @@ class VersionedTable:
         bulk = self._scan_paths([f"{name}/part={part}" for name, parts in oldest.items() for part in parts])
         if not later:
             return bulk
-        scans = [self._scan(name, later[name]).withColumn("age", F.lit(place)) for place, name in enumerate(sorted(later))]
+        scans = [self._scan(name, later[name]).withColumn("turn", F.lit(_version_of(name))) for name in later]
         changes = union_all(scans)
-        latest = keep_last(changes, self.keys, ["age"]) if len(scans) > 1 else changes
+        latest = keep_last(changes, self.keys, ["turn"]) if len(scans) > 1 else changes
         untouched = bulk.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.drop("age")).select(*self.schema)
+        return untouched.unionByName(latest.drop("turn")).select(*self.schema)
 
     def _scan(self, name: str, partitions: Iterable[int]) -> DataFrame:
         return self._scan_paths([f"{name}/part={part}" for part in partitions])

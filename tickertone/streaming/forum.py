@@ -97,7 +97,8 @@ class TickerMentionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
         super().__init__(spark, folder)
-        self.table = self._table("mentions", {**BAR_KEY, "comments": "bigint", "threads": "bigint"}, [*BAR_KEY])
+        schema = {**BAR_KEY, "comments": "bigint", "threads": "bigint"}
+        self.table = self._table("mentions", schema, [*BAR_KEY], BY_MONTH)
         self.watchlist = watchlist
 
     @classmethod
@@ -132,7 +133,8 @@ class SentimentJoinStream(_PostStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            changed_days = self._count(batch.where("post_id IS NOT NULL").select("post_id", "date", "channel"), batch_id)
+            posts = batch.where("post_id IS NOT NULL").select("post_id", "date", "channel")
+            changed_days = self._count(posts, batch_id)
             arrived = batch.where("bar_id IS NOT NULL").select(*BAR_KEY, "bar_id", "close")
             known = self.table.matching(arrived, before=batch_id)
             new = first_deliveries(arrived).join(known, [*BAR_KEY], "left_anti").select(*BAR_KEY, "close")

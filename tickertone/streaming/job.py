@@ -53,7 +53,7 @@ class StreamJob(ABC):
         """The streaming part of the job, with whatever state Spark keeps for it."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch of :meth:`prepare`, committing to ``table`` last."""
+        """Bring the tables up to date with one micro-batch of :meth:`prepare`."""
         self.table.commit(batch, batch_id)
 
     def start(self, *streams: DataFrame, partitions: int | None = None, **trigger: object) -> StreamingQuery:
@@ -76,8 +76,7 @@ class StreamJob(ABC):
         if self.table.has_version(batch_id):
             # The tables are ahead of the checkpoint. The batch must still run for Spark's state to catch up.
             batch.write.format("noop").mode("overwrite").save()
-        else:
-            self.store(batch, batch_id)
+        self.store(batch, batch_id)
 
     def _table(
         self, name: str, schema: Schema, keys: Iterable[str], partition: str = WHOLE, append_only: bool = False
@@ -129,8 +128,14 @@ def backfill(job: StreamJob, *histories: DataFrame, partitions: int | None = Non
             if name.startswith("batch="):
                 number = int(name.removeprefix("batch="))
                 arrivals.setdefault(number, []).append((staged / name, feed / f"backfill-{number}"))
-    for number in sorted(arrivals):
-        for staged, landed in arrivals[number]:
-            staged.move_to(landed)
-        job.start(*streams, partitions=partitions, availableNow=True).awaitTermination()
+    query = job.start(*streams, partitions=partitions)
+    try:
+        for number in sorted(arrivals):
+            for staged, landed in arrivals[number]:
+                staged.move_to(landed)
+            # A look for files that began before they landed also ends a wait, so a second one makes sure.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.table.read()

@@ -61,7 +61,7 @@ class IndicatorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = {**BAR_KEY, "close": "double", **INDICATOR_VALUES}
+        schema = {**BAR_KEY, "bar_id": "bigint", "close": "double", **INDICATOR_VALUES, **REMEMBERED}
         self.table = self._table("indicators", schema, BAR_KEY, append_only=True)
         self.set_aside = self._table("set_aside", DELIVERIES, ["bar_id"], append_only=True)
         self.tails = self._table("tails", tails_schema(REMEMBERED), ["ticker"])
@@ -71,15 +71,14 @@ class IndicatorStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         tails = self.tails.read(before=batch_id)
-        with cached(accepted_bars(batch, tails)) as accepted:
-            extended = tails.join(accepted, "ticker", "left_semi").select("ticker", F.inline("tail"))
-            new_tails = ticker_tails(union_all([accepted, extended]), REMEMBERED, LEAD_IN_ROWS)
-            run_together(
-                self.spark,
-                lambda: self.tails.commit(new_tails, batch_id),
-                lambda: self.set_aside.commit(batch.join(accepted, "bar_id", "left_anti"), batch_id),
-            )
-            self.table.commit(accepted, batch_id)
+        accepted = self.table.commit(accepted_bars(batch, tails), batch_id)
+        extended = tails.join(accepted, "ticker", "left_semi").select("ticker", F.inline("tail"))
+        new_tails = ticker_tails(accepted.selectExpr("ticker", *REMEMBERED).union(extended), REMEMBERED, LEAD_IN_ROWS)
+        run_together(
+            self.spark,
+            lambda: self.tails.commit(new_tails, batch_id),
+            lambda: self.set_aside.commit(batch.join(accepted, "bar_id", "left_anti"), batch_id),
+        )
 
 
 class ForecastStream(StreamJob):

@@ -67,7 +67,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def report_names(names: DataFrame, what: str, output: str) -> DataFrame:
-    """Overwrite ``output`` with all rows of a one-column table, and point to it in the log with a count and a preview."""
+    """Overwrite ``output`` with all rows of a one-column table, and point to it in the log with a preview."""
     stored = write_table(names, output)
     first = [row[0] for row in stored.orderBy(*names.columns).limit(NAMES_PREVIEWED).collect()]
     count = stored.count() if len(first) == NAMES_PREVIEWED else len(first)
