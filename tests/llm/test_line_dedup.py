@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import classes_by, classes_of, documents, prose, sample_rows, with_clashing_columns
 from tests.support import frame, rows_of
+from tickertone.llm import line_dedup
 from tickertone.llm.edit_distance import Lines
 from tickertone.llm.line_dedup import deduplicate_lines, link_close_lines
 from tickertone.llm.queries import deduplicated_lines
@@ -41,7 +43,7 @@ def test_banded_distances_equal_the_full_table(limit):
     assert lines.may_be_close(a, a + 400, limit)[expected <= limit].all()
 
 
-@pytest.mark.parametrize(("edits", "tile_lines"), [(1, 256), (2, 256), (2, 4), (3, 9)])
+@pytest.mark.parametrize(("edits", "tile_lines"), [(1, 256), (2, 256), (2, 4), (3, 9), (1, 1), (2, 1)])
 def test_the_join_equals_brute_force(spark, edits, tile_lines):
     draw = random.Random(edits + tile_lines)
     lines = ["shared start " * (n % 2) + "".join(draw.choices(LETTERS, k=draw.randint(9, 12))) for n in range(110)]
@@ -55,6 +57,23 @@ def test_the_join_equals_brute_force(spark, edits, tile_lines):
     assert links and classes_of(range(len(lines)), links) == classes_by(range(len(lines)), close)
 
 
+def test_a_crowd_under_one_heading_is_cut_apart_instead_of_compared_in_full(spark, monkeypatch):
+    draw = random.Random(5)
+    lines = ["Order number " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(3000)]
+    lines += [mistyped(line, 2, draw) for line in lines[:200]]
+    in_tiles, compared = line_dedup._in_tiles, []
+
+    def counting(members):
+        pairs = members.groupBy("bucket").agg(F.count_if("is_segment") * F.count("*"))
+        compared.extend(count for _, count in pairs.collect())
+        return in_tiles(members)
+
+    monkeypatch.setattr(line_dedup, "_in_tiles", counting)
+    links = rows_of(link_close_lines(frame(spark, "line_id bigint, line string", enumerate(lines)), 2, 12, 16))
+    assert classes_of(range(3200), links) == {number: number % 3000 for number in range(3200)}
+    assert sum(compared) < 3000**2 / 10
+
+
 def test_only_the_first_line_of_each_class_stays(spark):
     long = prose(1, 6000)
     rows = [

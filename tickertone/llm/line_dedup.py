@@ -3,9 +3,14 @@
 A line is cut into one segment more than edits are allowed, so any close line contains one of them unchanged, and
 nearly in the same place. Segments are indexed by their line's length and their number, and each line probes that index
 with just the substrings that could be such a segment. Only lines that meet there are fetched and compared.
+
+Where very many lines meet, as under a shared heading, the rest of any two close ones is close too. So the shared
+segment is cut out, and the same join runs on what is left.
 """
 
 from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +21,20 @@ from pyspark.sql import functions as F
 from tickertone.llm.components import LINKS, Forest, connected_components
 from tickertone.llm.edit_distance import MOST_EDITS, Lines
 from tickertone.llm.rows import look_up, row_key, rows_by_key, with_group_value
+from tickertone.operators.rows import union_all
 from tickertone.session import configured
 from tickertone.workspace import materialize
 
 PAIRS_AT_ONCE = 1 << 16
+TILE_CHARACTERS = 1 << 22
+# A bucket is crowded if its segments fill more rows of tiles than this.
+MOST_TILE_ROWS = 8
 # Each step ends in a stored table, after which its shuffle files only take up the executors' disks.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_LENGTH = "(length(rest) div 4)"
+
 
 def deduplicate_lines(
     docs: DataFrame, max_edits: int = 2, min_length: int = 12, id_col: str = "doc_id", text_col: str = "text"
@@ -63,20 +74,29 @@ def deduplicate_lines(
     return rows_by_key(docs, id_col).join(removed, "key", "left").select(row.alias("row")).select("row.*")
 
 
-def link_close_lines(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int = 256) -> DataFrame:
+def link_close_lines(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int = 512) -> DataFrame:
     """Links ``(a, b)`` that connect the ids of ``(line_id, line)`` just as all pairs within ``max_edits`` would.
 
-    An index bucket that many lines meet in is cut into tiles of about ``tile_lines`` by ``tile_lines``, which are
-    compared in different tasks. No pair is skipped, and none leaves its task unless it joins two classes.
+    The lines that meet in a bucket of the index are compared in tiles of about ``tile_lines`` by ``tile_lines``, or
+    fewer if they are long. No close pair is skipped, and none leaves its task unless it joins two classes.
     """
     if not 0 <= max_edits <= min(MOST_EDITS, min_length - 1):
         raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and less than min_length.")
-    lines = lines.withColumn("length", F.length("line")).where(F.col("length") >= min_length)
+    lines = lines.where(F.substring("line", min_length, 1) != "")
+    # Four bytes to a character, so that a substring is found without walking through the line.
+    rests = lines.selectExpr("line_id", "encode(line, 'UTF-32') AS rest", "0L AS parent", "true AS indexable")
+    tiled = []
     with configured(lines.sparkSession, SPLIT_SKEWED_JOINS):
-        members = materialize(_bucket_members(lines, max_edits), "line-buckets")
-    texts = lines.select("line_id", "line").dropDuplicates(["line_id"])
+        while True:
+            members = materialize(_bucket_members(rests, max_edits), "line-buckets")
+            members = materialize(_with_grid(members, max_edits, tile_lines), "line-grids")
+            tiled.append(_in_tiles(members.where("NOT crowded")))
+            if (crowded := members.where("crowded")).isEmpty():
+                break
+            rests = materialize(_without_shared_segment(rests, crowded, max_edits), "line-rests")
+    texts = lines.dropDuplicates(["line_id"])
     entry = F.struct("line_id", "line", "is_segment", "indexed", "probing")
-    tiles = _in_tiles(members, tile_lines).join(texts, "line_id").groupBy("bucket", "tile").agg(F.collect_list(entry))
+    tiles = union_all(tiled).join(texts, "line_id").groupBy("bucket", "tile").agg(F.collect_list(entry))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_link_tiles(batch[0], max_edits) for batch in batches)
@@ -94,52 +114,82 @@ def _later_lines(places: DataFrame, classes: DataFrame) -> DataFrame:
     return later.groupBy("place.key").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
 
 
-def _bucket(max_edits: int, shorter_by: int, segment: int, shift: int) -> Column:
-    """The index key of a line's substring, taken as that segment of a line that is ``shorter_by`` characters shorter."""
-    length = f"(length - {shorter_by})"
-    start, end = (f"int({cut} * bigint({length}) div {max_edits + 1})" for cut in (segment, segment + 1))
-    return F.expr(f"xxhash64({length}, {segment}, substring(line, {start} + {shift + 1}, {end} - {start}))")
+class _Substring(NamedTuple):
+    """SQL for a substring of ``rest``: the ``bucket`` it falls into, and the rest ``without`` it."""
+
+    bucket: str
+    without: str
 
 
-def _bucket_members(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``(bucket, line_id, is_segment)`` for the buckets in which one line's segment meets another line.
+def _substrings(max_edits: int) -> list[_Substring]:
+    """A line's own segments, followed by the substrings that could be a segment of a close line that is no longer.
 
     Some unchanged segment i has at most i edits before it and ``max_edits - i`` after it, which bounds its shift.
     """
-    segments = [(0, segment, 0) for segment in range(max_edits + 1)]
-    probes = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by, segment, shift) not in segments
+
+    def substring(shorter_by: int, shift: int, segment: int) -> _Substring:
+        length = f"({_LENGTH} - {shorter_by})"
+        start, end = (f"4 * int({cut} * {length} div {max_edits + 1} + {shift})" for cut in (segment, segment + 1))
+        return _Substring(
+            f"xxhash64(parent, {length}, {segment}, substring(rest, {start} + 1, {end} - {start}))",
+            f"concat(substring(rest, 1, {start}), substring(rest, {end} + 1))",
+        )
+
+    edits = range(max_edits + 1)
+    return [
+        substring(shorter_by, shift, segment)
+        for shorter_by, shift, segment in product(edits, sorted(range(-max_edits, max_edits + 1), key=abs), edits)
+        if abs(shift) <= segment and abs(shorter_by - shift) <= max_edits - segment
     ]
 
-    def entries(substrings: list[tuple[int, int, int]]) -> DataFrame:
-        buckets = F.array(*(_bucket(max_edits, *substring) for substring in substrings))
-        return lines.select("line_id", F.posexplode(buckets).alias("number", "bucket"))
 
-    sole_line = F.when(F.min("line_id") == F.max("line_id"), F.min("line_id"))
-    # With one stored row per bucket the join can't multiply rows, and adaptive execution splits a frequent line's probes.
-    index = materialize(entries(segments).groupBy("bucket").agg(sole_line.alias("sole_line")), "segment-index")
-    hits = entries(segments + probes).join(index, "bucket").where("NOT line_id <=> sole_line")
-    both = hits.selectExpr("bucket", f"stack(2, line_id, number <= {max_edits}, sole_line, true) AS (id, is_segment)")
-    members = both.where("id IS NOT NULL").selectExpr("bucket", "id AS line_id", "is_segment")
-    return members.groupBy("bucket", "line_id").agg(F.max("is_segment").alias("is_segment"))
+def _bucket_members(rests: DataFrame, max_edits: int) -> DataFrame:
+    """``(bucket, length, line_id, is_segment)`` for the buckets in which one line's segment meets another line."""
+
+    def entries(substrings: list[_Substring]) -> DataFrame:
+        buckets = F.array(*(F.expr(substring.bucket) for substring in substrings))
+        numbered = rests.select("*", F.posexplode(buckets).alias("number", "bucket"))
+        return numbered.withColumn("is_segment", F.col("indexable") & (F.col("number") <= max_edits))
+
+    substrings = _substrings(max_edits)
+    index = entries(substrings[: max_edits + 1]).where("indexable").groupBy("bucket")
+    sole_line = F.expr("IF(min(line_id) = max(line_id), min(line_id), NULL) AS sole_line")
+    # With one stored row per bucket, the join can't multiply rows and adaptive execution can split a frequent probe.
+    index = materialize(index.agg(sole_line, F.expr(f"max({_LENGTH}) AS length")), "segment-index")
+    hits = entries(substrings).join(index, "bucket").where("NOT line_id <=> sole_line")
+    both = hits.selectExpr("bucket", "length", "stack(2, line_id, is_segment, sole_line, true) AS (id, own)")
+    members = both.where("id IS NOT NULL").groupBy("bucket", "length", F.col("id").alias("line_id"))
+    return members.agg(F.max("own").alias("is_segment"))
 
 
-def _in_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
-    """Lay each bucket out as a grid. A segment is ``indexed`` along one row; every line is ``probing`` down a column."""
+def _with_grid(members: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """Add the ``height`` and ``width`` of each bucket in tiles, and whether it is ``crowded`` and can be cut again."""
+    side = f"greatest(1, least({tile_lines}, {TILE_CHARACTERS} div max(length)))"
     grids = members.groupBy("bucket").agg(
-        F.ceil(F.count_if("is_segment") / tile_lines).alias("height"), F.ceil(F.count("*") / tile_lines).alias("width")
+        F.expr(f"ceil(count_if(is_segment) / {side}) AS height"), F.expr(f"ceil(count(*) / {side}) AS width")
     )
     placed = look_up(members, grids.where("width > 1"), "bucket", ["line_id"]).fillna(1, ["height", "width"])
-    placed = placed.selectExpr("*", "pmod(xxhash64(line_id), height) AS y", "pmod(line_id, width) AS x")
-    column = "sequence(x, x + (height - 1) * width, width)"
-    tiles = f"if(is_segment, array_union({column}, sequence(y * width, y * width + width - 1)), {column})"
-    return placed.withColumn("tile", F.explode(F.expr(tiles))).selectExpr(
-        "bucket", "tile", "line_id", "is_segment", "is_segment AND tile div width = y AS indexed", "tile % width = x AS probing"
+    return placed.withColumn("crowded", F.expr(f"height > {MOST_TILE_ROWS} AND length >= {2 * (max_edits + 1)}"))
+
+
+def _without_shared_segment(rests: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
+    """For each line in a crowded bucket, what is left without the substring that brought it there."""
+    buckets = crowded.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
+    cuts = (
+        f"""IF(array_contains(buckets, {bucket}),
+               struct({without} AS rest, {bucket} AS parent, indexable AND {number <= max_edits} AS indexable), NULL)"""
+        for number, (bucket, without) in enumerate(_substrings(max_edits))
     )
+    return rests.distinct().join(buckets, "line_id").selectExpr("line_id", f"inline(array_compact(array({', '.join(cuts)})))")
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """A segment is ``indexed`` in the tiles of one row of its bucket's grid; every line is ``probing`` in a column's."""
+    placed = members.selectExpr("*", "pmod(xxhash64(line_id), height) AS y", "pmod(line_id, width) AS x")
+    column = "sequence(x, x + (height - 1) * width, width)"
+    tiles = f"IF(is_segment, array_union({column}, sequence(y * width, y * width + width - 1)), {column})"
+    roles = ("is_segment AND tile div width = y AS indexed", "tile % width = x AS probing")
+    return placed.withColumn("tile", F.explode(F.expr(tiles))).selectExpr("bucket", "tile", "line_id", "is_segment", *roles)
 
 
 def _link_tiles(tiles: pa.ListArray, max_edits: int) -> pa.RecordBatch:
