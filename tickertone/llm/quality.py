@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.llm.rows import seeded_sample
 from tickertone.sources.files import Location
+from tickertone.workspace import materialize
 
 CHARACTER_GRAMS = (3, 4)
 PASSAGE_CHARACTERS = 1 << 18
@@ -109,8 +111,8 @@ def fit_quality_model(
     given = labels.where(F.col(label_col).cast("double").isin(0, 1))
     given = given.groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label"))
     sizes = texts.groupBy("id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    drawn = sizes.where(F.col("bytes") <= settings.sample_bytes).join(given, "id")
-    drawn = drawn.orderBy(F.xxhash64(F.lit(settings.seed), "id"), "id").limit(settings.sample_rows).toArrow()
+    labelled = materialize(sizes.where(F.col("bytes") <= settings.sample_bytes).join(given, "id"), "labelled-ids")
+    drawn = seeded_sample(labelled, settings.sample_rows, settings.seed, ["id"]).toArrow()
     chosen = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= settings.sample_bytes)
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "id")
     examples = sorted(set(map(tuple, sample.select("id", F.make_valid_utf8("text"), "label").collect())))

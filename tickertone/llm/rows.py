@@ -13,6 +13,15 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
+def seeded_sample(rows: DataFrame, most: int, seed: int, keys: Sequence[str]) -> DataFrame:
+    """The first ``most`` rows in a seeded order of their unique ``keys``. ``rows`` is read twice, so it should be stored.
+
+    Nearly all others are turned away at the scan, so what meets in one place doesn't grow with the number of tasks.
+    """
+    draw = uniform(F.lit(seed), *keys)
+    return rows.where(draw * rows.count() < most + 10 * most**0.5 + 50).orderBy(draw, *keys).limit(most)
+
+
 def row_key(rows: DataFrame, id_col: str) -> Column:
     """A small struct that stands for a whole row, even where ids are null or repeated. It sorts by id, nulls last."""
     values = [F.col(quoted(name)).cast("string") for name in rows.columns]

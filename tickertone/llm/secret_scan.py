@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickertone.llm.rows import row_key, rows_by_key
+from tickertone.llm.rows import row_key, rows_by_key, seeded_sample
 from tickertone.llm.secret_features import Vocabulary
 from tickertone.sources.files import Location
+from tickertone.workspace import materialize
 
 # Shapes that may be a credential. Each has one group, the value, and is valid both in Python and in RE2.
 RULES = {
@@ -81,7 +82,7 @@ class SecretModel:
         """
         labelled = findings.where(F.col("is_secret").isNotNull())
         labelled = labelled.select(*_description(), F.col("is_secret").cast("boolean")).distinct()
-        sample = labelled.orderBy(F.xxhash64(F.lit(seed), *labelled.columns)).limit(sample_rows).collect()
+        sample = seeded_sample(materialize(labelled, "findings"), sample_rows, seed, labelled.columns).collect()
         vocabulary = Vocabulary.learn(sample)
         if len({row.is_secret for row in sample}) < 2:
             return cls(vocabulary, None)
