@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.kmeans_tree import KMeansTree
+from tickertone.llm.rows import seeded_sample
 from tickertone.operators.ranking import top_per_group
 from tickertone.workspace import materialize
 
@@ -63,9 +64,9 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Fit the tree on a seeded sample of at most ``fit_rows`` vectors, ``leaf_rows`` to a leaf, and index all."""
         usable = materialize(_usable(vectors, id_col, vector_col), "vectors")
-        count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        dimensions = usable.agg(F.max(F.size("vector"))).first()[0] or 1
         usable = _padded(usable, dimensions)
-        sample = _matrix(_sample(usable, count, fit_rows, seed)["vector"], dimensions)
+        sample = _matrix(seeded_sample(usable, fit_rows, seed, ["id"]).toArrow()["vector"], dimensions)
         tree = KMeansTree.fit(sample, branching, leaf_rows, seed)
 
         @F.arrow_udf("int")
@@ -94,7 +95,7 @@ class VectorIndex:
         asked = materialize(_padded(_usable(queries, self.id_col, self.vector_col), dimensions), "queries")
         # Ties go to smaller ids and a query excludes one row, so no later copy of a vector can be in any result.
         rows = materialize(top_per_group(self.rows, ["vector"], [F.col("id")], k + 1).drop("rank"), "candidates")
-        sample = _sample(asked, asked.count(), calibration_queries, seed=0)
+        sample = seeded_sample(asked, calibration_queries, 0, ["id"]).toArrow()
         visits, measured = _calibrate(self.tree, sample, _brute_force(rows, sample, dimensions, k), recall)
         log.info("Visiting %d of %d leaves gives a recall of %.3f.", visits, len(self.tree.leaves()), measured)
         found = _search_blocks(self.tree, rows, asked, visits, k, block_rows)
@@ -114,12 +115,6 @@ def _padded(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.withColumn("vector", F.slice(F.concat("vector", zeros), 1, dimensions))
 
 
-def _sample(rows: DataFrame, count: int, most: int, seed: int) -> pa.Table:
-    """The ``most`` rows with the least hashes. Most others are turned away before they are shuffled."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(count, 1)))
-    return rows.where(draw < 2 * most + 100).orderBy(draw, "id").limit(most).toArrow()
-
-
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(column), np.float64).reshape(-1, dimensions)
 
@@ -218,7 +213,9 @@ def _search_blocks(tree: KMeansTree, rows: DataFrame, queries: DataFrame, visits
                 block = block or _Block(pa.Table.from_batches(stored), dimensions)
                 yield from block.answer(probes, k)
 
-    probes = queries.mapInArrow(route, f"{queries.schema.toDDL()}, block int, leaves array<int>")
+    # An explicit partition count, because routing costs far more per byte than a scan's splits assume.
+    shared_out = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    probes = shared_out.mapInArrow(route, f"{queries.schema.toDDL()}, block int, leaves array<int>")
     filed = rows.withColumn("block", block_of("leaf", F.xxhash64("id")))
     # A task gets one block: first its rows, which it keeps, and then any number of probes, which it streams.
     together = filed.unionByName(probes, allowMissingColumns=True).repartitionById(n_blocks, "block")
