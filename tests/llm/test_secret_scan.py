@@ -4,6 +4,8 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -31,6 +33,8 @@ def finding(n):
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # Once it has observed a query, a session can no longer be serialised along with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     return SecretModel.fit(frame(spark, FINDINGS, map(finding, range(1000))), sample_rows=600)
 
 
@@ -42,10 +46,15 @@ def test_held_out_findings_of_every_kind_are_judged_right(spark, model):
 
 
 def test_each_rule_finds_its_value(spark):
-    values = {"private_key": noise(1, 64) + "\n", "url_password": "p4$$word", "assignment": "hunter22", "long_token": noise(2, 30)}
+    values = {
+        "private_key": noise(1, 64) + "\n",
+        "url_password": "p4$$word",
+        "assignment": "hunter22",
+        "long_token": noise(2, 30),
+    }
     text = (
         "é\U0001f680 -----BEGIN RSA PRIVATE KEY-----\n{private_key}-----END RSA PRIVATE KEY----- "
-        "db://me:{url_password}@host API_KEY = '{assignment}' and {long_token}."
+        "db://me:{url_password}@host PAYMENT_SERVICE_API_KEY_2 = '{assignment}' and {long_token}."
     ).format(**values)
     found = find_candidates(documents(spark, [(1, text)])).collect()
     assert {row.rule: text[row.start : row.end] for row in found} == {row.rule: row.value for row in found} == values
@@ -80,6 +89,7 @@ def test_without_both_labels_no_candidate_is_dismissed(spark, rows):
 
 def test_features_tell_words_from_noise():
     vocabulary = Vocabulary.learn([finding(n) for n in range(100)])
-    wordy, random_like = (dict(zip(FEATURES, vocabulary.features("", "", value, ""))) for value in ("YourSecret", "q7Zx0Vb9Kw"))
+    described = (vocabulary.features("", "", value, "") for value in ("YourSecret", "q7Zx0Vb9Kw"))
+    wordy, random_like = (dict(zip(FEATURES, features)) for features in described)
     assert (wordy["length"], wordy["dictionary_coverage"], random_like["dictionary_coverage"]) == (10, 1, 0)
     assert all(wordy[name] < random_like[name] for name in ("class_changes", "transition_surprise", "entropy"))

@@ -23,9 +23,11 @@ FEATURES = (
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DICTIONARY_WORD_LENGTHS = range(12, 2, -1)
 NEIGHBOURS_PER_SIDE = 3
-# How often a word must occur to count. Rarer ones would tell the forest the labels of the very findings they are from.
-DICTIONARY_SIGHTINGS = 3
-LEANING_SIGHTINGS = 20
+LEAST_SIGHTINGS = 3
+FOLDS = 4
+
+# Path, text before, value, text after, and whether the value is a secret.
+Finding = tuple[str, str, str, str, bool]
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,13 @@ class Vocabulary:
     neighbour_leanings: dict[str, float]
 
     @classmethod
-    def learn(cls, findings: Sequence[tuple[str, str, str, str, bool]]) -> "Vocabulary":
-        """From rows of (path, before, value, after, is_secret). Real secrets' values are never stored."""
+    def learn(cls, findings: Sequence[Finding]) -> "Vocabulary":
+        """Real secrets' values are never stored."""
         ordinary = [f"{before} {'' if secret else value} {after}" for _, before, value, after, secret in findings]
         words = Counter(word for text in ordinary for word in set(_words(text)))
         surroundings = (f"{before} {after}".lower() for _, before, _, after, _ in findings)
         return cls(
-            {word: count for word, count in words.items() if count >= DICTIONARY_SIGHTINGS},
+            {word: count for word, count in words.items() if count >= LEAST_SIGHTINGS},
             dict(Counter(a + b for text in surroundings for a, b in pairwise(text))),
             _leanings((_words(path), secret) for path, *_, secret in findings),
             _leanings((_neighbours(before, after), secret) for _, before, _, after, secret in findings),
@@ -55,7 +57,8 @@ class Vocabulary:
         length, lower = max(len(value), 1), value.lower()
         classes = [(letter.isdigit(), letter.isupper(), letter.islower()) for letter in value]
         of_path = [0.0, *(self.path_leanings.get(word, 0.0) for word in _words(path))]
-        of_neighbours = [0.0, *(self.neighbour_leanings.get(word, 0.0) for word in _neighbours(before, after))]
+        nearby = _neighbours(before, after).items()
+        of_neighbours = [0.0, *(self.neighbour_leanings.get(word, 0.0) / distance for word, distance in nearby)]
         return [
             len(value),
             -sum(count / length * math.log2(count / length) for count in Counter(value).values()),
@@ -74,22 +77,35 @@ class Vocabulary:
         """How many characters dictionary words cover, taking the longest from left to right."""
         place = covered = 0
         while place < len(value):
-            pieces = (value[place : place + length] for length in DICTIONARY_WORD_LENGTHS if place + length <= len(value))
+            lengths = (length for length in DICTIONARY_WORD_LENGTHS if place + length <= len(value))
+            pieces = (value[place : place + length] for length in lengths)
             word = next((piece for piece in pieces if piece in self.dictionary), "")
             place, covered = place + max(len(word), 1), covered + len(word)
         return covered
 
 
+def unbiased_features(findings: Sequence[Finding]) -> list[list[float]]:
+    """Each finding's features by a vocabulary of the other folds. Its own would give its label away in rare words."""
+    vocabularies = [
+        Vocabulary.learn([finding for place, finding in enumerate(findings) if place % FOLDS != fold])
+        for fold in range(FOLDS)
+    ]
+    return [vocabularies[place % FOLDS].features(*finding[:-1]) for place, finding in enumerate(findings)]
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in WORD.findall(text)]
 
 
-def _neighbours(before: str, after: str) -> list[str]:
-    return _words(before)[-NEIGHBOURS_PER_SIDE:] + _words(after)[:NEIGHBOURS_PER_SIDE]
+def _neighbours(before: str, after: str) -> dict[str, int]:
+    """The nearest words and their distances. A value is usually named before it, so later words count as farther."""
+    leading, trailing = _words(before)[::-1][:NEIGHBOURS_PER_SIDE], _words(after)[:NEIGHBOURS_PER_SIDE]
+    ranked = [*enumerate(leading, 1), *enumerate(trailing, 2)]
+    return {word: distance for distance, word in sorted(ranked, reverse=True)}
 
 
-def _leanings(examples: Iterable[tuple[list[str], bool]]) -> dict[str, float]:
+def _leanings(examples: Iterable[tuple[Iterable[str], bool]]) -> dict[str, float]:
     """The smoothed log-odds that a finding with the word is a secret."""
     seen = Counter((word, secret) for words, secret in examples for word in set(words))
-    frequent = (word for word, _ in seen if seen[word, True] + seen[word, False] >= LEANING_SIGHTINGS)
+    frequent = (word for word, _ in seen if seen[word, True] + seen[word, False] >= LEAST_SIGHTINGS)
     return {word: math.log((seen[word, True] + 1) / (seen[word, False] + 1)) for word in frequent}

@@ -15,15 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.llm.rows import row_key, rows_by_key, seeded_sample
-from tickertone.llm.secret_features import Vocabulary
+from tickertone.llm.secret_features import Vocabulary, unbiased_features
 from tickertone.sources.files import Location
-from tickertone.workspace import materialize
+from tickertone.workspace import materialize, scratch_folder
 
 # Shapes that may be a credential. Each has one group, the value, and is valid both in Python and in RE2.
 RULES = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{40,})",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,})@",
-    "assignment": r"""(?i:password|passwd|pwd|secret|token|key|credentials?)["']? ?[:=] ?["']?([^\s"',;]{6,})""",
+    "assignment": (
+        r"\b[\w-]{0,40}(?i:password|passwd|pwd|secret|token|key|credential)[\w-]{0,12}"
+        r"""["']? ?[:=] ?["']?([^\s"',;]{6,})"""
+    ),
     "long_token": r"((?:[A-Za-z0-9+/_-]{20,})(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
 CONTEXT_CHARACTERS = 60
@@ -43,13 +46,14 @@ def find_candidates(
         F.coalesce(F.col(path_col), F.lit("")).alias("path"),
         F.make_valid_utf8(text_col).alias("text"),
     )
-    found = StructType.fromDDL("rule string, start int, end int, " + ", ".join(f"{name} string" for name in DESCRIPTION))
+    found = StructType.fromDDL(", ".join(["rule string, start int, end int", *map("{} string".format, DESCRIPTION)]))
     fields = StructType([texts.schema["key"], *found])
     schema, any_rule, rule_names = to_arrow_schema(fields), "|".join(RULES.values()), list(RULES)
 
     def describe(row: dict, match: re.Match) -> dict:
         start, end = match.span(match.lastindex)
-        before, after = row["text"][max(0, start - CONTEXT_CHARACTERS) : start], row["text"][end : end + CONTEXT_CHARACTERS]
+        before = row["text"][max(0, start - CONTEXT_CHARACTERS) : start]
+        after = row["text"][end : end + CONTEXT_CHARACTERS]
         where = {"rule": rule_names[match.lastindex - 1], "start": start, "end": end}
         return row | where | {"before": before, "value": match[match.lastindex], "after": after}
 
@@ -86,11 +90,14 @@ class SecretModel:
         vocabulary = Vocabulary.learn(sample)
         if len({row.is_secret for row in sample}) < 2:
             return cls(vocabulary, None)
-        features, labels = [vocabulary.features(*row[:-1]) for row in sample], [float(row.is_secret) for row in sample]
+        features, labels = unbiased_features(sample), [float(row.is_secret) for row in sample]
         examples = findings.sparkSession.createDataFrame(pa.table({"features": features, "label": labels}))
         # Bootstrap draws follow partitions, so the bounded sample stays in one.
         examples = examples.coalesce(1).withColumn("features", array_to_vector("features"))
-        return cls(vocabulary, RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(examples))
+        # Storing the forest sheds its training summary, which holds the session and so can't always be sent to tasks.
+        path = f"{scratch_folder(findings.sparkSession, 'secret-model')}/forest"
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(examples).save(path)
+        return cls(vocabulary, RandomForestClassificationModel.load(path))
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """Add, or replace, the ``probability`` that a row with the ``DESCRIPTION`` columns is a real secret."""
@@ -103,7 +110,8 @@ class SecretModel:
             rows = zip(*(column.to_pylist() for column in (path, before, value, after)))
             return pa.array([vocabulary.features(*row) for row in rows], pa.list_(pa.float64()))
 
-        described = candidates.select(F.struct("*").alias("row"), array_to_vector(features(*_description())).alias("features"))
+        vectors = array_to_vector(features(*_description()))
+        described = candidates.select(F.struct("*").alias("row"), vectors.alias("features"))
         judged = F.col("row").withField("probability", vector_to_array(F.col("probability"))[1])
         return self.forest.transform(described).select(judged.alias("row")).select("row.*")
 
