@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import classes_of
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from tickertone.llm.components import LINKS, connected_components
-from tickertone.llm.rows import look_up, row_key, uniform, with_group_value, with_running_total
+from tickertone.llm.rows import look_up, row_key, rows_by_key, uniform, with_group_value, with_running_total
 from tickertone.session import configured
+from tickertone.workspace import materialize
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -46,11 +47,16 @@ def test_a_large_group_is_summed_in_all_tasks(skewed):
 
 
 def test_row_keys_tell_rows_apart_and_sort_null_ids_last(spark):
-    rows = frame(spark, "id int, a string, b string", [(None, "x", None), (2, "x", None), (2, None, "x"), (2, "x", None)])
+    rows = frame(spark, "id int, a string, b string", [(None, "x", None), (2, None, "x"), *[(2, "x", None)] * 2])
     keys = rows.select(row_key(rows, "id").alias("key")).distinct().orderBy("key")
     assert [row.key.id for row in keys.collect()] == [2, 2, None]
 
 
+def test_rows_meet_their_stored_keys_in_one_shuffle_each(skewed):
+    keys = materialize(skewed.select(row_key(skewed, "id").alias("key")), "keys")
+    assert physical_plan(rows_by_key(skewed, "id").join(keys, "key")).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("links_per_task", [100, 10_000])
 def test_components_of_a_chain_a_star_and_random_links(spark, links_per_task):
     draw = random.Random(1)

@@ -14,7 +14,7 @@ def uniform(*values: Column | str) -> Column:
 
 
 def seeded_sample(rows: DataFrame, most: int, seed: int, keys: Sequence[str]) -> DataFrame:
-    """The first ``most`` rows in a seeded order of their unique ``keys``. ``rows`` is read twice, so it should be stored.
+    """The first ``most`` rows of a stored table, in a seeded order of their unique ``keys``.
 
     Nearly all others are turned away at the scan, so what meets in one place doesn't grow with the number of tasks.
     """
@@ -26,7 +26,9 @@ def row_key(rows: DataFrame, id_col: str) -> Column:
     """A small struct that stands for a whole row, even where ids are null or repeated. It sorts by id, nulls last."""
     values = [F.col(quoted(name)).cast("string") for name in rows.columns]
     content = F.xxhash64(*values, *(value.isNull() for value in values))
-    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), content.alias("content"))
+    # With the nullable fields of a key that was stored. Otherwise joining the two takes a cast, and so another shuffle.
+    kind = f"struct<no_id: boolean, id: {rows.select(id_col).dtypes[0][1]}, content: bigint>"
+    return F.struct(F.col(id_col).isNull(), id_col, content).cast(kind)
 
 
 def rows_by_key(rows: DataFrame, id_col: str) -> DataFrame:
@@ -42,7 +44,7 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFr
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per ``key``. Rows of one key are dealt over all tasks by the ``spread`` columns."""
+    """Left-join a table with one row per ``key``. The ``spread`` columns deal one key's rows over all tasks."""
     salted = _salted(rows, spread)
     needed = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(needed, [key, "salt"], "left").drop("salt")
@@ -51,7 +53,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str])
 def with_group_value(
     rows: DataFrame, key: str, spread: Sequence[str], name: str, combine: Callable[[Column], Column], value: Column
 ) -> DataFrame:
-    """Add ``name``: the minimum, maximum or sum (``combine``) of ``value`` over all rows of the same non-null ``key``."""
+    """Add ``name``: the minimum, maximum or sum (``combine``) of ``value`` over the rows of each non-null ``key``."""
     salted = _salted(rows, spread)
     parts = salted.groupBy(key, "salt").agg(combine(value).alias(name))
     whole = parts.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
