@@ -39,7 +39,8 @@ def test_banded_distances_equal_the_full_table(limit):
     seconds = [mistyped(line, draw.randint(0, 2 * limit + 2), draw) for line in firsts]
     lines, a = Lines(firsts + seconds), np.arange(400)
     expected = np.minimum([levenshtein(*pair) for pair in zip(firsts, seconds)], limit + 1)
-    assert lines.distances(a, a + 400, limit).tolist() == lines.distances(a + 400, a, limit).tolist() == expected.tolist()
+    for pairs in ((a, a + 400), (a + 400, a)):
+        assert lines.distances(*pairs, limit).tolist() == expected.tolist()
     assert lines.may_be_close(a, a + 400, limit)[expected <= limit].all()
 
 

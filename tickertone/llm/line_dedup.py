@@ -10,7 +10,6 @@ segment is cut out, and the same join runs on what is left.
 
 from collections.abc import Iterator
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +32,6 @@ MOST_TILE_ROWS = 8
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-_LENGTH = "(length(rest) div 4)"
-
 
 def deduplicate_lines(
     docs: DataFrame, max_edits: int = 2, min_length: int = 12, id_col: str = "doc_id", text_col: str = "text"
@@ -114,49 +111,39 @@ def _later_lines(places: DataFrame, classes: DataFrame) -> DataFrame:
     return later.groupBy("place.key").agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
 
 
-class _Substring(NamedTuple):
-    """SQL for a substring of ``rest``: the ``bucket`` it falls into, and the rest ``without`` it."""
-
-    bucket: str
-    without: str
-
-
-def _substrings(max_edits: int) -> list[_Substring]:
-    """A line's own segments, followed by the substrings that could be a segment of a close line that is no longer.
+def _substrings(rests: DataFrame, max_edits: int, with_probes: bool = True) -> DataFrame:
+    """A row for each segment of ``rest``, and for each substring that could be a segment of a close line no longer.
 
-    Some unchanged segment i has at most i edits before it and ``max_edits - i`` after it, which bounds its shift.
+    Adds its ``bucket``, whether it ``is_segment``, and the rest ``without`` it. Some unchanged segment i has at most i
+    edits before it and ``max_edits - i`` after it, which bounds its shift.
     """
-
-    def substring(shorter_by: int, shift: int, segment: int) -> _Substring:
-        length = f"({_LENGTH} - {shorter_by})"
-        start, end = (f"4 * int({cut} * {length} div {max_edits + 1} + {shift})" for cut in (segment, segment + 1))
-        return _Substring(
-            f"xxhash64(parent, {length}, {segment}, substring(rest, {start} + 1, {end} - {start}))",
-            f"concat(substring(rest, 1, {start}), substring(rest, {end} + 1))",
-        )
-
     edits = range(max_edits + 1)
-    return [
-        substring(shorter_by, shift, segment)
-        for shorter_by, shift, segment in product(edits, sorted(range(-max_edits, max_edits + 1), key=abs), edits)
+    kinds = ", ".join(
+        f"struct({shorter_by} AS shorter_by, {shift} AS shift, {segment} AS segment)"
+        for shorter_by, shift, segment in product(edits, range(-max_edits, max_edits + 1), edits)
         if abs(shift) <= segment and abs(shorter_by - shift) <= max_edits - segment
-    ]
+        if with_probes or shorter_by == shift == 0
+    )
+    start, end = (f"4 * int({cut} * length div {max_edits + 1} + shift)" for cut in ("segment", "(segment + 1)"))
+    return (
+        rests.selectExpr("*", f"inline(array({kinds}))")
+        .withColumn("length", F.expr("length(rest) div 4 - shorter_by"))
+        .selectExpr(
+            "*",
+            f"xxhash64(parent, length, segment, substring(rest, {start} + 1, {end} - {start})) AS bucket",
+            "indexable AND shorter_by = 0 AND shift = 0 AS is_segment",
+            f"concat(substring(rest, 1, {start}), substring(rest, {end} + 1)) AS without",
+        )
+    )
 
 
 def _bucket_members(rests: DataFrame, max_edits: int) -> DataFrame:
     """``(bucket, length, line_id, is_segment)`` for the buckets in which one line's segment meets another line."""
-
-    def entries(substrings: list[_Substring]) -> DataFrame:
-        buckets = F.array(*(F.expr(substring.bucket) for substring in substrings))
-        numbered = rests.select("*", F.posexplode(buckets).alias("number", "bucket"))
-        return numbered.withColumn("is_segment", F.col("indexable") & (F.col("number") <= max_edits))
-
-    substrings = _substrings(max_edits)
-    index = entries(substrings[: max_edits + 1]).where("indexable").groupBy("bucket")
+    index = _substrings(rests.where("indexable"), max_edits, with_probes=False).groupBy("bucket")
     sole_line = F.expr("IF(min(line_id) = max(line_id), min(line_id), NULL) AS sole_line")
     # With one stored row per bucket, the join can't multiply rows and adaptive execution can split a frequent probe.
-    index = materialize(index.agg(sole_line, F.expr(f"max({_LENGTH}) AS length")), "segment-index")
-    hits = entries(substrings).join(index, "bucket").where("NOT line_id <=> sole_line")
+    index = materialize(index.agg(sole_line, F.expr("max(length) AS length")), "segment-index")
+    hits = _substrings(rests, max_edits).drop("length").join(index, "bucket").where("NOT line_id <=> sole_line")
     both = hits.selectExpr("bucket", "length", "stack(2, line_id, is_segment, sole_line, true) AS (id, own)")
     members = both.where("id IS NOT NULL").groupBy("bucket", "length", F.col("id").alias("line_id"))
     return members.agg(F.max("own").alias("is_segment"))
@@ -175,21 +162,19 @@ def _with_grid(members: DataFrame, max_edits: int, tile_lines: int) -> DataFrame
 def _without_shared_segment(rests: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
     """For each line in a crowded bucket, what is left without the substring that brought it there."""
     buckets = crowded.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
-    cuts = (
-        f"""IF(array_contains(buckets, {bucket}),
-               struct({without} AS rest, {bucket} AS parent, indexable AND {number <= max_edits} AS indexable), NULL)"""
-        for number, (bucket, without) in enumerate(_substrings(max_edits))
-    )
-    return rests.distinct().join(buckets, "line_id").selectExpr("line_id", f"inline(array_compact(array({', '.join(cuts)})))")
+    cuts = _substrings(rests.distinct().join(buckets, "line_id"), max_edits).where("array_contains(buckets, bucket)")
+    return cuts.selectExpr("line_id", "without AS rest", "bucket AS parent", "is_segment AS indexable")
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
-    """A segment is ``indexed`` in the tiles of one row of its bucket's grid; every line is ``probing`` in a column's."""
+    """A segment is ``indexed`` along one row of its bucket's grid; every line is ``probing`` down one column."""
     placed = members.selectExpr("*", "pmod(xxhash64(line_id), height) AS y", "pmod(line_id, width) AS x")
     column = "sequence(x, x + (height - 1) * width, width)"
     tiles = f"IF(is_segment, array_union({column}, sequence(y * width, y * width + width - 1)), {column})"
     roles = ("is_segment AND tile div width = y AS indexed", "tile % width = x AS probing")
-    return placed.withColumn("tile", F.explode(F.expr(tiles))).selectExpr("bucket", "tile", "line_id", "is_segment", *roles)
+    return placed.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(
+        "bucket", "tile", "line_id", "is_segment", *roles
+    )
 
 
 def _link_tiles(tiles: pa.ListArray, max_edits: int) -> pa.RecordBatch:
