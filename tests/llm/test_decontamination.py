@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, plain_overlap, prose, sample_rows, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
+from tickertone.llm.__main__ import main
 from tickertone.llm.decontamination import BenchmarkMatcher, mark_contamination
 from tickertone.llm.queries import benchmark_overlap
 
@@ -36,6 +37,11 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_the_command_line_stores_a_job(spark, sample_dir, tmp_path):
+    main(["contamination", sample_dir, f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(benchmark_overlap(spark, sample_dir))
+
+
 def test_spans_point_into_the_original_text(spark):
     items = frame(spark, "item_id string, question string, answer string", [("q", "Who wrote Ödön?", "No one did")])
     text = "\U0001f680 ... WHO\n\twrote -- Ödön!? Perhaps no-one did; no one didn't."

@@ -40,7 +40,8 @@ def test_the_scan_equals_brute_force(spark, threshold):
     texts = ["".join(draw.choice(pieces) + draw.choice([" ", "\n", "\n\n"]) for _ in range(n % 5)) for n in range(300)]
     texts.append(f"{templates[0][1]} " * 300)
     found = scan_licenses(documents(spark, enumerate(texts)), frame(spark, TEMPLATES, templates), threshold)
-    assert rows_of(found, "doc_id", "matches") == [(n, plain_matches(text, templates, threshold)) for n, text in enumerate(texts)]
+    expected = [plain_matches(text, templates, threshold) for text in texts]
+    assert rows_of(found, "doc_id", "matches") == list(enumerate(expected))
 
 
 def test_every_built_in_wording_is_recognised_amid_prose(spark):
@@ -53,7 +54,7 @@ def test_every_built_in_wording_is_recognised_amid_prose(spark):
 def test_odd_rows_and_varied_spellings(spark):
     commented = textwrap.indent(textwrap.fill(LICENSE_TEXTS["MIT"].upper().replace("SELL", "LEND"), 60), " * ")
     rows = [(None, "Released under the MIT licence"), (1, None), (2, ""), (3, "the license of the rights holder")]
-    rows += [(4, f"/* Copyright (c) 2020 Some One\r\n{commented}"), (5, "Copyright 2020 Some One. All rights reserved.")]
+    rows += [(4, f"/* Copyright (c) 2020 Someone\r\n{commented}"), (5, "Copyright 2020 Someone. All rights reserved.")]
     rows += [(6, f"{prose(0, 100_000)}\nLICENSED under CC BY-NC 4.0!")] * 2
     odd_templates = frame(spark, TEMPLATES, [(None, "the license of the rights holder"), ("X", None), ("Y", "license")])
     found = scan_licenses(with_clashing_columns(documents(spark, rows)), standard_templates(spark).union(odd_templates))

@@ -55,7 +55,7 @@ def test_odd_rows_meet_their_targets(spark):
     assert_on_target(mix.usage(), rows)
     mixed = mix.documents()
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(row.text)) for row in mixed.collect()) == sum(row.taken for row in mix.usage().collect())
+    assert sum(len(WORD.findall(row.text)) for row in mixed.collect()) == mix.usage().agg(F.sum("taken")).first()[0]
 
 
 def test_blocks_documents_and_counts_agree_on_every_run(spark):

@@ -29,7 +29,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_held_out_labels_change_no_score(spark):

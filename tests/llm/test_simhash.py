@@ -3,7 +3,15 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import classes_by, classes_of, documents, plain_simhash, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    classes_by,
+    classes_of,
+    documents,
+    plain_simhash,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 from tickertone.llm import simhash
 from tickertone.llm.queries import simhash_components
@@ -50,7 +58,8 @@ def test_the_index_misses_no_link(spark, distance, segment_size):
         values.append(draw.choice(values) ^ sum(1 << bit for bit in flipped))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     links = link_fingerprints(frame(spark, "fingerprint bigint", zip(signed)), distance, segment_size)
-    assert classes_of(signed, rows_of(links)) == classes_by(signed, lambda a, b: ((a ^ b) % 2**64).bit_count() <= distance)
+    expected = classes_by(signed, lambda a, b: ((a ^ b) % 2**64).bit_count() <= distance)
+    assert classes_of(signed, rows_of(links)) == expected
 
 
 def test_shared_bits_dismiss_nearly_all_pairs(monkeypatch):

@@ -37,7 +37,8 @@ def listing(spark, folder):
 
 
 def test_the_sample_pages_come_back(spark, sample_dir):
-    assert listing(spark, sample_dir) == expected_listing([tuple(row.values()) for row in sample_rows(sample_dir, "pages")])
+    rows = [tuple(row.values()) for row in sample_rows(sample_dir, "pages")]
+    assert listing(spark, sample_dir) == expected_listing(rows)
 
 
 def test_odd_pages_come_back(spark, tmp_path):
@@ -57,7 +58,8 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
     ]
     assert 2 < len({row.shard for row in manifest}) < len(manifest) and max(map(len, files.values())) <= 12_000
     lines = b"".join(map(gzip.decompress, files.values())).decode().splitlines()
-    assert [line.split()[1] for line in lines if line.startswith("WARC-Target-URI")] == sorted(url for _, url, _ in ROWS)
+    urls = [line.split()[1] for line in lines if line.startswith("WARC-Target-URI")]
+    assert urls == sorted(url for _, url, _ in ROWS)
     first_member = zlib.decompressobj(31).decompress(files[manifest[0].name])
     assert first_member.count(b"WARC/1.1\r\n") == 1 and b"WARC-Type: warcinfo" in first_member
 

@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         first = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
         merged = materialize(groups.withColumn("parent", first).distinct(), "groups")
         passes.append(merged.where("root = parent").select("node", "parent"))
-        links = merged.where("root != parent").selectExpr("root AS a", "parent AS b")
+        links = merged.where("root != parent").selectExpr("root AS a", "parent AS b").distinct()
     if not passes:
         return links.selectExpr("a AS node", "b AS component")
     labels = passes.pop().withColumnRenamed("parent", "component")

@@ -53,4 +53,5 @@ class Lines:
 
     def _columns(self, lines: np.ndarray, first: int, count: int) -> np.ndarray:
         places = np.arange(first, first + count)[:, None]
-        return np.where(places < self.lengths[lines], self.codes.take(self.starts[lines] + places, mode="clip"), PADDING)
+        codes = self.codes.take(self.starts[lines] + places, mode="clip")
+        return np.where(places < self.lengths[lines], codes, PADDING)

@@ -14,7 +14,7 @@ OPTIMISM = 2.5
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Nodes are numbered level by level from the root, 0. ``slack`` is how far a node's best leaf may beat its centre."""
+    """Nodes are numbered level by level from 0. ``slack`` is how far a node's best leaf may beat its centre."""
 
     centres: np.ndarray
     children: list[range]

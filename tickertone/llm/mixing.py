@@ -40,7 +40,7 @@ class Mix:
     slots: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: its id, ``size``, its source's ``source_size`` and ``target``, ``taken`` tokens and ``source``."""
+        """Per document: its id, ``size``, ``source_size``, the source's ``target``, ``taken`` and ``source``."""
         place = ["source", "first_token", "size"]
         taken = self._pieces().groupBy(*place).agg(F.sum("tokens").alias("taken"))
         counted = self.layout.join(taken, place, "left").join(F.broadcast(self.sources), "source")
@@ -64,7 +64,7 @@ class Mix:
         return rows_by_key(self.docs, self.id_col).join(takes, "key").select(row.alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
-        """``(shard, slot, source, tokens)``. Only a source's last block of an epoch can be short of the block length."""
+        """``(shard, slot, source, tokens)``. Only a source's last block of an epoch can be short."""
         part = F.struct("start", "tokens", "shard", "slot", "first_token")
         takes = self._pieces().groupBy("key", "source").agg(F.collect_list(part).alias("parts"))
         slices = _slices(F.col("row")[self.text_col], TOKEN)
@@ -111,7 +111,7 @@ def mix_sources(
     if min(block_length, shard_blocks) < 1 or min(budget, max_epochs) < 0:
         raise ValueError("Blocks and shards need a positive size; the budget and the epochs can't be negative.")
     size = F.coalesce(F.regexp_count(text_col, F.lit(TOKEN)), F.lit(0)).cast("long")
-    source = F.struct(F.col(source_col).alias("name"))
+    source = F.struct(F.col(source_col).cast("string").alias("name"))
     keys = docs.select(row_key(docs, id_col).alias("key"), source.alias("source"), size.alias("size"))
     sizes = materialize(keys.withColumn("place", uniform(F.lit(seed), "key")), "sizes")
 
@@ -145,7 +145,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Water-filling in closed form: tokens per unit of weight are the most that any set of full sources leaves."""
-    given = weights.groupBy(F.struct(F.col("source").alias("name")).alias("source")).agg(F.max("weight").alias("given"))
+    given = weights.groupBy(F.expr("struct(string(source) AS name) AS source")).agg(F.max("weight").alias("given"))
     sources = (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
@@ -163,7 +163,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
 
 
 def _with_quotas(targets: DataFrame, length: int) -> DataFrame:
-    """Add each source's ``wanted`` tokens, its ``n_blocks`` per epoch, and its ``quota`` of numbered tickets for slots."""
+    """Add each source's ``wanted`` tokens, its ``n_blocks`` per epoch, and its ``quota`` of numbered tickets."""
     rest = "wanted % greatest(source_size, 1)"
     quota = f"wanted div greatest(source_size, 1) * n_blocks + ({rest} + {length - 1}) div {length}"
     return (

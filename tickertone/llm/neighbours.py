@@ -30,7 +30,7 @@ ROUNDING_MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class Search:
-    """``neighbours`` as (query_id, rank, id, score), the calibrated leaf ``visits``, and the ``recall`` measured there."""
+    """``neighbours`` as (query_id, rank, id, score), the calibrated leaf ``visits``, and their measured ``recall``."""
 
     neighbours: DataFrame
     visits: int
@@ -244,7 +244,8 @@ class _Block:
         leaves, cuts = np.unique(named[order], return_index=True)
         visitors = np.split(pc.list_parent_indices(probes["leaves"]).to_numpy()[order], cuts[1:])
         scores = np.full((len(queries), len(self.ids)), -np.inf)
-        for who, start, end in zip(visitors, *(np.searchsorted(self.leaves, leaves, side) for side in ("left", "right"))):
+        starts, ends = (np.searchsorted(self.leaves, leaves, side) for side in ("left", "right"))
+        for who, start, end in zip(visitors, starts, ends):
             scores[who, start:end] = queries[who] @ self.vectors[start:end].T
         scores[query_ids[:, None] == self.ids] = -np.inf
         query, row, score = _best(scores, queries, self.vectors, self.ids, k)

@@ -22,7 +22,7 @@ def interleave_into_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    source = F.struct(F.col(source_col).alias("name"))
+    source = F.struct(F.col(source_col).cast("string").alias("name"))
     keys = docs.select(row_key(docs, id_col).alias("key"), source.alias("source"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("source"))
     drawn = materialize(keys.withColumn("draw", uniform(F.lit(seed), "key", copy)), "draws")
