@@ -17,7 +17,7 @@ from tickertone.operators.threads import THREAD_HEADS, distinct_posts, revised_h
 from tickertone.schemas import BAR_KEY, BAR_VALUES, DAILY_SENTIMENT, DELIVERIES, INDICATOR_VALUES
 from tickertone.sources.quotes import LINE_KEY, REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
 from tickertone.sources.versioned import BY_MONTH, BY_POST_RANGE, VersionedTable
-from tickertone.workspace import cached
+from tickertone.workspace import cached, materialized
 
 _KEY = list(BAR_KEY)
 _ACTION = "IF(action != 'inserted', 'updated', 'inserted')"
@@ -36,7 +36,7 @@ class RevisedBars:
         self.table.replace(latest_deliveries(dated_deliveries(raw)).withColumn("action", F.lit("kept")))
 
     def merge(self, raw: DataFrame) -> None:
-        with cached(latest_deliveries(dated_deliveries(raw))) as arrived:
+        with materialized(latest_deliveries(dated_deliveries(raw)), "revisions") as arrived:
             stored = self.table.matching(arrived).selectExpr(*_KEY, "bar_id AS stored_id", "action")
             newer = arrived.join(stored, _KEY, "left").where("stored_id IS NULL OR bar_id > stored_id")
             self.table.commit(newer.withColumn("action", F.expr(_ACTION)))
@@ -92,7 +92,10 @@ class IndicatorTable:
         known = self.table.matching(deliveries).selectExpr(*_KEY, "bar_id AS stored_id")
         compared = first_deliveries(deliveries).join(known, _KEY, "left")
         winning = compared.where("stored_id IS NULL OR bar_id < stored_id")
-        with cached(winning.select(*DELIVERIES)) as new_bars, cached(self._rows_around(new_bars)) as stored:
+        with (
+            materialized(winning.select(*DELIVERIES), "new-bars") as new_bars,
+            materialized(self._rows_around(new_bars), "stored-bars") as stored,
+        ):
             bars = keep_first(stored.where("date >= restart").select(*DELIVERIES).union(new_bars), _KEY, ["bar_id"])
             lead_in = top_per_group(stored.where("date < restart"), ["ticker"], [F.desc("date")], LEAD_IN_ROWS)
             lead_in = lead_in.selectExpr(*_KEY, "close", *RUNNING_STATE, "true AS is_lead_in")
@@ -146,7 +149,8 @@ class SentimentTables:
         comments = usable_comments(new_comments)
         self.heads.commit(revised_heads(self.heads.matching(comments), comments))
         commented = self.labels.matching(comments).drop("sentiment")
-        with cached(distinct_posts(new_posts).select(*commented.columns).union(commented).distinct()) as touched:
+        posts = distinct_posts(new_posts).select(*commented.columns)
+        with materialized(posts.union(commented).distinct(), "touched-posts") as touched:
             threads = thread_texts(self.heads.matching(touched)).select("post_id", "comments")
             self.labels.commit(label_posts(touched, self.scorer.score_texts(threads, "comments")))
         self.summary.follow(self.labels, self._recount)

@@ -1,5 +1,8 @@
 """Markers and small files on whatever file system the cluster uses (local, HDFS or an object store)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
@@ -50,6 +53,16 @@ class Location:
         self.create_folder()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def short_lived_folder(self) -> Iterator[None]:
+        """:meth:`create_temporary_folder`, but removed as soon as the block ends."""
+        self.create_temporary_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}.")

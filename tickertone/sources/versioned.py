@@ -8,6 +8,7 @@ and can be expired by a storage lifecycle rule.
 
 import datetime as dt
 import json
+import threading
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.rows import keep_last, union_all
 from tickertone.schemas import Schema, ddl, quoted
+from tickertone.session import configured
 from tickertone.sources.files import Location
 from tickertone.sources.tables import empty_table
 
@@ -28,6 +30,9 @@ BY_POST_RANGE = "pmod(shiftright(post_id, 16), 1024)"
 # For each partition, the folders that hold its rows, oldest first.
 Layout = dict[int, list[str]]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = threading.Lock()
+
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
@@ -175,7 +180,10 @@ class VersionedTable:
     def _scan_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.folder.path}/{path}" for path in paths))
+        # By default, Spark would start one task for each folder just to list it.
+        one_wave = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with _LISTING, configured(self.spark, one_wave if len(paths) > 1 else {}):
+            return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.folder.path}/{path}" for path in paths))
 
     def _mark(self, version: int) -> dict:
         return json.loads((self.folder / f"{version:010d}-changes").done_note())

@@ -20,11 +20,15 @@ NAMES_PREVIEWED = 20
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``, which lasts until the application ends."""
-    folder = Location(spark, f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder = _new_location(spark, purpose)
     folder.create_temporary_folder()
     return folder.path
 
 
+def _new_location(spark: SparkSession, purpose: str) -> Location:
+    return Location(spark, f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -41,6 +45,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the block only, so that a job which runs again and again piles nothing up."""
+    folder = _new_location(rows.sparkSession, purpose)
+    with folder.short_lived_folder():
+        yield write_table(rows, f"{folder.path}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory for the block. The lineage stays, so lost parts are recomputed."""
