@@ -98,6 +98,11 @@ def test_only_the_first_line_of_each_class_stays(spark):
     ]
 
 
+def test_bytes_that_are_no_utf8_count_as_one_wrong_character(spark):
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat('broken line ', IF(id = 0, 'x', string(X'FF'))) AS text")
+    assert rows_of(deduplicate_lines(docs), "doc_id", "removed_lines") == [(0, []), (1, [0])]
+
+
 def test_no_documents(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
 

@@ -46,7 +46,7 @@ def deduplicate_lines(
     that share an id are separate documents, and wholly equal rows are returned once. Input columns with the added
     names are replaced, and an empty table stays empty.
     """
-    lines = docs.select(row_key(docs, id_col).alias("key"), F.split(F.make_valid_utf8(text_col), "\n").alias("lines"))
+    lines = docs.select(row_key(docs, id_col).alias("key"), F.split(text_col, "\n").alias("lines"))
     lines = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
     lines = lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.xxhash64("line"))
     with configured(docs.sparkSession, FREE_SHUFFLES):
@@ -62,10 +62,11 @@ def deduplicate_lines(
     text = F.col("row")[text_col]
     # The one-element array binds the lines, so that the text is split once and not once per line.
     shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     row = (
         F.col("row")
         .withField(text_col, F.when(F.col("removed").isNull(), text).otherwise(shortened))
-        .withField("n_lines", F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)))
+        .withField("n_lines", F.coalesce(line_feeds + 1, F.lit(0)))
         .withField("removed_lines", F.coalesce("removed", F.array().cast("array<int>")))
     )
     return rows_by_key(docs, id_col).join(removed, "key", "left").select(row.alias("row")).select("row.*")
