@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.rows import row_key, rows_by_key, uniform, with_running_total
+from tickertone.llm.rows import RowKeys, uniform, with_running_total
 from tickertone.workspace import materialize
 
 TOKEN = r"[^\x20\x09-\x0D]+"
@@ -31,8 +31,7 @@ class Mix:
     ``sources`` has one row per source, ``layout`` one per document, and ``slots`` one per block of the output.
     """
 
-    docs: DataFrame
-    id_col: str
+    keys: RowKeys
     text_col: str
     block_length: int
     sources: DataFrame
@@ -41,11 +40,10 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: its id, ``size``, ``source_size``, the source's ``target``, ``taken`` and ``source``."""
-        place = ["source", "first_token", "size"]
-        taken = self._pieces().groupBy(*place).agg(F.sum("tokens").alias("taken"))
-        counted = self.layout.join(taken, place, "left").join(F.broadcast(self.sources), "source")
+        taken = self._pieces().groupBy("key", "copy").agg(F.sum("tokens").alias("taken"))
+        counted = self.layout.join(taken, ["key", "copy"], "left").join(F.broadcast(self.sources), "source")
         return counted.select(
-            F.col("key.id").alias(self.id_col),
+            F.col("key.id").alias(self.keys.id_col),
             "size",
             "source_size",
             "target",
@@ -57,19 +55,19 @@ class Mix:
         """The input rows, once per epoch that takes from them. A text taken in part is cut down to those parts."""
         parts = F.sort_array(F.collect_list(F.struct("start", "tokens"))).alias("parts")
         whole = (F.sum("tokens") == F.col("size")).alias("whole")
-        takes = self._pieces().groupBy("key", "first_token", "size", "epoch").agg(parts, whole)
+        takes = self._pieces().groupBy("key", "copy", "size", "epoch").agg(parts, whole)
         text = F.col("row")[self.text_col]
         cut = F.array_join(F.flatten(_slices(text, TOKEN + SPACING)), "")
         row = F.col("row").withField(self.text_col, F.when(F.col("whole"), text).otherwise(cut))
-        return rows_by_key(self.docs, self.id_col).join(takes, "key").select(row.alias("row")).select("row.*")
+        return self.keys.with_rows(takes).select(row.alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
         """``(shard, slot, source, tokens)``. Only a source's last block of an epoch can be short."""
         part = F.struct("start", "tokens", "shard", "slot", "first_token")
-        takes = self._pieces().groupBy("key", "source").agg(F.collect_list(part).alias("parts"))
+        takes = self._pieces().groupBy("key", "copy", "source").agg(F.collect_list(part).alias("parts"))
         slices = _slices(F.col("row")[self.text_col], TOKEN)
         filled = F.zip_with("parts", slices, lambda part, words: part.withField("words", words))
-        pieces = rows_by_key(self.docs, self.id_col).join(takes, "key").select("source", F.inline(filled))
+        pieces = self.keys.with_rows(takes).select("source", F.inline(filled))
         tokens = F.flatten(F.sort_array(F.collect_list(F.struct("first_token", "words")))["words"])
         return pieces.groupBy("shard", "slot", F.col("source.name").alias("source")).agg(tokens.alias("tokens"))
 
@@ -111,19 +109,18 @@ def mix_sources(
     if min(block_length, shard_blocks) < 1 or min(budget, max_epochs) < 0:
         raise ValueError("Blocks and shards need a positive size; the budget and the epochs can't be negative.")
     size = F.coalesce(F.regexp_count(text_col, F.lit(TOKEN)), F.lit(0)).cast("long")
-    source = F.struct(F.col(source_col).cast("string").alias("name"))
-    keys = docs.select(row_key(docs, id_col).alias("key"), source.alias("source"), size.alias("size"))
-    sizes = materialize(keys.withColumn("place", uniform(F.lit(seed), "key")), "sizes")
+    keys = RowKeys(docs, id_col, source=F.struct(F.col(source_col).cast("string").alias("name")), size=size)
 
-    sources = materialize(_with_quotas(_targets(sizes, weights, budget, max_epochs), block_length), "sources")
+    sources = materialize(_with_quotas(_targets(keys.table, weights, budget, max_epochs), block_length), "sources")
     n_sources, n_slots = sources.agg(F.count("*"), F.coalesce(F.sum("quota"), F.lit(0))).first()
     if n_sources > MOST_SOURCES:
         raise ValueError(f"Expected at most {MOST_SOURCES} sources.")
 
-    stream = with_running_total(sizes, ["source"], "place", ["key"], F.col("size"))
-    layout = materialize(stream.selectExpr("key", "source", "size", "before AS first_token"), "layout")
+    shuffled = keys.unfolded(keys.table).withColumn("place", uniform(F.lit(seed), "key", "copy"))
+    stream = with_running_total(shuffled, ["source"], "place", ["key", "copy"], F.col("size"))
+    layout = materialize(stream.selectExpr("key", "copy", "source", "size", "before AS first_token"), "layout")
     slots = _slots(_draw_counts(sources, n_slots, shard_blocks, seed), sources, block_length, seed)
-    return Mix(docs, id_col, text_col, block_length, sources, layout, slots)
+    return Mix(keys, text_col, block_length, sources, layout, slots)
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float], source_col: str = "source") -> DataFrame:
@@ -148,7 +145,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     given = weights.groupBy(F.expr("struct(string(source) AS name) AS source")).agg(F.max("weight").alias("given"))
     sources = (
         sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.expr("sum(size * copies) AS source_size"))
         .join(given, "source", "left")
         .withColumn("weight", F.greatest(F.nanvl(F.col("given").cast("double"), F.lit(0.0)), F.lit(0.0)))
         .withColumn("most", F.col("source_size") * float(max_epochs))

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.schemas import quoted
+from tickertone.workspace import materialize
+
+# The most copies of one row that stay together.
+COPIES_AT_ONCE = 50_000
 
 
 def uniform(*values: Column | str) -> Column:
@@ -37,6 +41,33 @@ def rows_by_key(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.select(row_key(rows, id_col).alias("key"), whole.alias("row")).dropDuplicates(["key"])
 
 
+class RowKeys:
+    """A stored stand-in for ``rows``: its ``table`` has the ``key``, ``values`` and ``copies`` of each different row.
+
+    Copies are counted before the shuffle, so one row may make up any share of the input. If one has more than
+    ``COPIES_AT_ONCE``, unfolding and joining take another shuffle to spread it. Their results stay the same.
+    """
+
+    def __init__(self, rows: DataFrame, id_col: str, **values: Column):
+        keyed = rows.select(row_key(rows, id_col).alias("key"), *(value.alias(name) for name, value in values.items()))
+        self.rows, self.id_col = rows, id_col
+        self.table = materialize(keyed.groupBy("key", *values).agg(F.count("*").alias("copies")), "row-keys")
+        self.crowded = (self.table.agg(F.max("copies")).first()[0] or 0) > COPIES_AT_ONCE
+
+    def unfolded(self, counted: DataFrame) -> DataFrame:
+        """Repeat each row of ``table``, or of what was derived from it, ``copies`` times, numbered by ``copy``."""
+        runs = counted.withColumn("copy", F.explode(F.expr(f"sequence(1L, copies, {COPIES_AT_ONCE})")))
+        if self.crowded:
+            runs = runs.repartition(_shuffle_width(runs), "key", "copy")
+        numbers = F.expr(f"sequence(copy, least(copy + {COPIES_AT_ONCE - 1}, copies))")
+        return runs.withColumn("copy", F.explode(numbers)).drop("copies")
+
+    def with_rows(self, wanted: DataFrame) -> DataFrame:
+        """Add the whole input row, as the struct ``row``, to a table that names it by ``key`` and ``copy``."""
+        whole = rows_by_key(self.rows, self.id_col)
+        return look_up(wanted, whole, "key", ["copy"]) if self.crowded else whole.join(wanted, "key")
+
+
 def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """Add fields of a struct as columns, computing it once. They replace input columns of the same names."""
     holder = "_" * max(map(len, [*rows.columns, *names])) + "result"

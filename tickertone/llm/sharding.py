@@ -1,9 +1,9 @@
 """Cutting a corpus into shards that each have the corpus's own mixture of sources."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.rows import row_key, rows_by_key, uniform, with_running_total
+from tickertone.llm.rows import RowKeys, uniform, with_running_total
 from tickertone.workspace import materialize
 
 
@@ -22,20 +22,18 @@ def interleave_into_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    source = F.struct(F.col(source_col).cast("string").alias("name"))
-    keys = docs.select(row_key(docs, id_col).alias("key"), source.alias("source"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("source"))
-    drawn = materialize(keys.withColumn("draw", uniform(F.lit(seed), "key", copy)), "draws")
+    keys = RowKeys(docs, id_col, source=F.struct(F.col(source_col).cast("string").alias("name")))
+    drawn = keys.unfolded(keys.table).withColumn("draw", uniform(F.lit(seed), "key", "copy"))
 
-    ranked = with_running_total(drawn, ["source"], "draw", ["key"], F.lit(1))
+    ranked = with_running_total(drawn, ["source"], "draw", ["key", "copy"], F.lit(1))
     fraction = (F.col("before") + uniform(F.lit(seed), "source")) / F.col("total")
-    spread = materialize(ranked.select("key", "source", fraction.alias("fraction")), "fractions")
+    spread = materialize(ranked.select("key", "copy", "source", fraction.alias("fraction")), "fractions")
 
     ordered = with_running_total(spread, [], "fraction", ["source"], F.lit(1))
     cut = ordered.withColumn("shard", F.expr(f"int(before * {shards} div total)"))
-    slots = cut.selectExpr("key", "shard", f"before - (shard * total + {shards - 1}) div {shards} AS slot")
+    slots = cut.selectExpr("key", "copy", "shard", f"before - (shard * total + {shards - 1}) div {shards} AS slot")
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return rows_by_key(docs, id_col).join(slots, "key").select(placed.alias("row")).select("row.*")
+    return keys.with_rows(slots).select(placed.alias("row")).select("row.*")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

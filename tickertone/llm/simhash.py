@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.components import LINKS, Forest, connected_components
-from tickertone.llm.rows import look_up, row_key, rows_by_key, with_group_value
+from tickertone.llm.rows import RowKeys, look_up, rows_by_key, with_group_value
 from tickertone.operators.ranking import with_position
 from tickertone.workspace import materialize
 
@@ -36,7 +36,8 @@ def near_duplicates(
     fingerprint 0 and link like any other. Repeated rows each get a result. A null id names a component only if it has
     no other. Further columns are ignored, and an empty table gives no rows.
     """
-    groups = _with_first_of_group(docs.select(id_col, text_col), shingle_words, max_distance, id_col, text_col)
+    keys = _fingerprinted(docs.select(id_col, text_col), shingle_words, max_distance, id_col, text_col)
+    groups = keys.unfolded(_with_first_of_group(keys.table, max_distance))
     return groups.select(F.col("key.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"))
 
 
@@ -44,7 +45,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one unchanged row of each component of :func:`near_duplicates`: one with its least id."""
-    firsts = _with_first_of_group(docs, shingle_words, max_distance, id_col, text_col).where("key = first")
+    keys = _fingerprinted(docs, shingle_words, max_distance, id_col, text_col)
+    firsts = _with_first_of_group(keys.table, max_distance).where("key = first")
     return rows_by_key(docs, id_col).join(firsts, "key", "left_semi").select("row.*")
 
 
@@ -93,11 +95,13 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, segment_size:
     return pairs.repartition(tasks, "a", "b").mapInArrow(link, LINKS)
 
 
-def _with_first_of_group(docs: DataFrame, words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+def _fingerprinted(docs: DataFrame, words: int, max_distance: int, id_col: str, text_col: str) -> RowKeys:
     if words < 1 or max_distance < 0:
         raise ValueError("A shingle has at least one word, and a distance can't be negative.")
-    keyed = docs.select(row_key(docs, id_col).alias("key"), simhash(F.col(text_col), words).alias("fingerprint"))
-    prints = materialize(keyed, "fingerprints")
+    return RowKeys(docs, id_col, fingerprint=simhash(F.col(text_col), words))
+
+
+def _with_first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:
     components = connected_components(link_fingerprints(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     grouped = look_up(prints, components, "fingerprint", ["key"])
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
