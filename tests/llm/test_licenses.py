@@ -1,8 +1,9 @@
 """The copyright holders and the random templates are made up for the tests."""
 
 import random
+import re
 import textwrap
-from itertools import pairwise
+from itertools import accumulate, pairwise, product
 
 import pytest
 
@@ -13,18 +14,34 @@ from tickertone.llm.licenses import scan_licenses
 from tickertone.llm.queries import license_scan
 
 TEMPLATES = "license string, text string"
+REWORDED_NOTICE = "Provided under the GNU General Public License, version 3."
+
+
+def plain_passages(text, name, wording, threshold):
+    pairs, theirs = list(pairwise(text.split())), list(pairwise(wording.split()))
+    breaks = {0, *accumulate(len(line.split()) for line in text.split("\n"))}
+    starts = [n for n, pair in enumerate(pairs) if n in breaks or pair == theirs[0]]
+    stops = [n + 1 for n, pair in enumerate(pairs) if n + 2 in breaks or pair == theirs[-1]]
+    for (start, later), (earlier, stop) in product(pairwise([*starts, len(pairs)]), pairwise([0, *stops])):
+        ours = set(pairs[start:stop])
+        dice = 2 * len(ours & set(theirs)) / (len(ours) + len(set(theirs)))
+        if dice >= threshold and ours != set(pairs[later:stop]) and ours != set(pairs[start:earlier]):
+            yield (-dice, start - stop, name), set(range(start, stop))
+
+
+def uncovered(passages):
+    return [
+        (rank, places)
+        for rank, places in passages
+        if not any(rival < rank and 2 * len(places & covered) > len(places) for rival, covered in passages)
+    ]
 
 
 def plain_matches(text, templates, threshold):
     best = {}
-    for passage in {text, *text.split("\n"), *text.split("\n\n")}:
-        ours, scores = set(pairwise(passage.split())), []
-        for name, wording in templates:
-            theirs = set(pairwise(wording.split()))
-            scores.append((-2 * len(ours & theirs) / (len(ours) + len(theirs)), name))
-        shortfall, name = min(scores)
-        if -shortfall >= threshold:
-            best[name] = max(best.get(name, 0), -shortfall)
+    fits = [fit for template in templates for fit in uncovered(list(plain_passages(text, *template, threshold)))]
+    for (shortfall, _, name), _ in uncovered(fits):
+        best[name] = max(best.get(name, 0), -shortfall)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
 
@@ -51,6 +68,36 @@ def test_every_built_in_wording_is_recognised_amid_prose(spark):
     assert rows_of(found, "doc_id", "license", "dice") == [(n, name, 1.0) for n, (name, _) in enumerate(wordings)]
 
 
+def in_paragraphs(text):
+    paragraphs = re.split(r"(?<=[.:]) (?=\d\. |The above|Th\w+ [Ss]oftware is provided)", " ".join(text.split()))
+    return "\n\n".join(textwrap.fill(paragraph, 50) for paragraph in paragraphs)
+
+
+def matches_in(spark, texts):
+    found = scan_licenses(documents(spark, enumerate(texts)), standard_templates(spark))
+    return [matches for _, matches in rows_of(found, "doc_id", "matches")]
+
+
+def test_licences_of_several_paragraphs_are_found_in_a_long_text(spark):
+    texts = [f"{prose(1, 2000)}\n\n{in_paragraphs(text)}\n\n{prose(2, 2000)}" for text in LICENSE_TEXTS.values()]
+    assert matches_in(spark, texts) == [[(name, 1.0)] for name in LICENSE_TEXTS]
+
+
+def test_notices_are_found_in_the_middle_of_a_line(spark):
+    notices = [". Released under the MIT License.", " is released under the MIT License and"]
+    notices += [". Released under the MIT License" * 3000, f". {REWORDED_NOTICE}", ". Code under the MIT License."]
+    texts = [f"{prose(1, 300)}{notice} {prose(2, 300)}" for notice in notices]
+    assert matches_in(spark, texts) == [*[[("MIT", 1.0)]] * 3, [("GPL-3.0", 0.875)], []]
+
+
+def test_a_licence_outranks_reserved_rights_and_hides_no_notice_beside_it(spark):
+    reworded = in_paragraphs(LICENSE_TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Someone nor"))
+    texts = [f"Copyright 2020 Someone.\nAll rights reserved.\n\n{reworded}\n\n{prose(1, 500)}"]
+    texts.append(f"{REWORDED_NOTICE}\n{in_paragraphs(LICENSE_TEXTS['MIT'])}\n{prose(1, 500)}")
+    names = [[name for name, _ in matches] for matches in matches_in(spark, texts)]
+    assert names == [["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"], ["MIT", "GPL-3.0"]]
+
+
 def test_odd_rows_and_varied_spellings(spark):
     commented = textwrap.indent(textwrap.fill(LICENSE_TEXTS["MIT"].upper().replace("SELL", "LEND"), 60), " * ")
     rows = [(None, "Released under the MIT licence"), (1, None), (2, ""), (3, "the license of the rights holder")]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 # Ways to say which licence applies, and the names by which each licence is known.
 NOTICE_FORMS = (
     "Licensed under {}",
@@ -70,7 +71,7 @@ LICENSE_TEXTS = {
         direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or
         profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection
         with the use or performance of this software.""",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the

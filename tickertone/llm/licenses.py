@@ -1,17 +1,24 @@
 """Recognising licences by the Dice coefficient of word bigrams. Only built-in Spark functions are used."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm.license_templates import RIGHTS_RESERVED
 from tickertone.workspace import materialize
 
 MOST_TEMPLATE_BIGRAMS = 2_000_000
 # A leading copyright statement, up to the end of its sentence or line. It names a holder, not terms.
 COPYRIGHT_STATEMENT = r"^[^\p{L}\p{N}\n]{0,12}copyright *(?:\(c\)|©|\d)[^.\n]*"
 SEPARATORS = r"[^\p{L}\p{N}]+"
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+WORD = r"[\p{L}\p{N}]+"
+# What ends a line or a sentence between two words. The point in "2.0" doesn't.
+BREAK = r"[\n\r。！？]|[.!?][^.!?\s]*\s"
 # Spellings that don't change a licence's terms.
 VARIANTS = {"licence": "license", "https": "http", "&": " and "}
+# Overlapping passages meet in blocks of so many bigrams, so that not all of a text's passages are paired.
+BLOCK_BIGRAMS = 64
 
 
 def scan_licenses(
@@ -19,9 +26,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Per id: the best ``license`` with its ``dice``, and ``matches``, each licence found with its best coefficient.
 
-    Every line, every paragraph and the whole text are compared with the ``templates``, a table of (license, text), as
-    sets of word bigrams that ignore case, punctuation and copyright statements. A passage counts for its closest
-    template if that reaches ``threshold``. Ties go to the licence that sorts first.
+    Every run of consecutive sentences or lines is compared with the ``templates``, a table of (license, text), as sets
+    of word bigrams that ignore case, punctuation and copyright statements. A passage may also start inside a sentence
+    with a template's first two words, or end there with its last two. It counts if it reaches ``threshold`` and no
+    closer match covers most of it. Ties go to the longer passage, then to the licence that sorts first. Matches are
+    listed closest first, except that "All rights reserved", which also heads many licences, comes last.
 
     A document without a match, such as a null or empty one, has a null licence and no matches. Rows that share an id,
     or a null id, are parts of one document. Templates with a null licence or under two words are ignored, as are other
@@ -30,27 +39,17 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and not above 1.")
     known = materialize(_template_bigrams(templates, threshold), "license-bigrams")
-    count, largest = known.agg(F.count("*"), F.coalesce(F.max("largest"), F.lit(0))).first()
-    if count > MOST_TEMPLATE_BIGRAMS:
+    if (known.agg(F.sum(F.size("wording"))).first()[0] or 0) > MOST_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates have more than {MOST_TEMPLATE_BIGRAMS} bigrams.")
 
     texts = docs.select(F.col(id_col).alias("id"), _normalised(F.col(text_col)).alias("text"))
-    units = F.concat(F.split("text", "\n"), F.split("text", PARAGRAPH_BREAK), F.array("text"))
-    passages = texts.select("id", F.explode(F.array_distinct(units)).alias("text"))
-    passages = _with_bigrams(passages.withColumn("passage", F.xxhash64("text")))
-    in_reach = F.explode(F.when(F.col("size") <= largest, F.col("bigrams")))
-    probes = passages.select("id", "passage", "size", in_reach.alias("bigram"))
-    shared = (
-        probes.join(F.broadcast(known), "bigram")
-        .where(F.col("size").between(F.col("smallest"), F.col("largest")))
-        .groupBy("id", "passage", "size", "license", "template", "template_size")
-        .agg(F.size(F.collect_set("bigram")).alias("shared"))
-    )
-    close = shared.withColumn("dice", F.expr("2 * shared / (size + template_size)")).where(F.col("dice") >= threshold)
+    close = materialize(_close_passages(_stretches(_candidates(texts, known)), threshold), "license-passages")
+    # Each template's own best fit comes first, or a licence padded with a notice beside it would hide that notice.
+    closest = _uncovered(_uncovered(close, "part", "template"), "part")
 
-    closest = close.groupBy("id", "passage").agg(F.expr("min(struct(-dice AS shortfall, license)) AS match"))
-    per_license = closest.groupBy("id", "match.license").agg(F.min("match").alias("match"))
-    in_order = "transform(sort_array(collect_list(match)), found -> struct(found.license, -found.shortfall AS dice))"
+    per_license = closest.groupBy("id", "license").agg((-F.max("dice")).alias("shortfall"))
+    match = f"struct(license = '{RIGHTS_RESERVED}' AS reserved, shortfall, license)"
+    in_order = f"transform(sort_array(collect_list({match})), found -> struct(found.license, -found.shortfall AS dice))"
     found = per_license.groupBy(F.col("id").alias("found_id")).agg(F.expr(in_order).alias("matches"))
     ids = docs.select(F.col(id_col).alias("id")).distinct()
     return ids.join(found, F.expr("id <=> found_id"), "left").select(
@@ -68,28 +67,117 @@ def _normalised(text: Column) -> Column:
     return text
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its different ``bigrams``, and their number, ``size``."""
-    words = passages.withColumn("words", F.array_remove(F.split("text", SEPARATORS), ""))
+def _word_pairs(combine: Callable[[Column, Column], Column]) -> Column:
     count = F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.xxhash64(a, b))
-    bigrams = words.withColumn("bigrams", F.array_distinct(pairs)).drop("text", "words")
-    # A size that can't be null keeps Spark from deriving a filter that would compute the bigrams a second time.
-    return bigrams.withColumn("size", F.coalesce(F.array_size("bigrams"), F.lit(0)))
+    return F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), combine)
+
+
+def _with_bigrams(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of ``text`` and the hashes of its ``bigrams``, both in order and with repeats."""
+    words = texts.withColumn("words", F.array_remove(F.split("text", SEPARATORS), ""))
+    # An array that can't be null keeps Spark from deriving a filter that would compute the bigrams a second time.
+    return words.withColumn("bigrams", F.coalesce(_word_pairs(lambda a, b: F.xxhash64(a, b)), F.array()))
 
 
 def _template_bigrams(templates: DataFrame, threshold: float) -> DataFrame:
-    """One row per template and bigram, with the ``smallest`` and ``largest`` passage that could reach the threshold.
+    """Per template: its different bigrams as ``wording``, the longest and so likely the rarest first, its ``opening``
+    and ``closing`` bigram, and the ``smallest`` and ``largest`` passage that could reach the threshold.
 
     Two sets share at most the smaller one, so their sizes can't differ by more than a factor of (2 - t) / t.
     """
     wordings = templates.select("license", _normalised(F.col("text")).alias("text")).dropna().distinct()
     factor = (2 - threshold) / threshold * (1 + 1e-12)
-    return _with_bigrams(wordings.withColumn("template", F.xxhash64("text"))).select(
-        F.explode("bigrams").alias("bigram"),
+    measured = _word_pairs(lambda a, b: F.struct(F.length(a) + F.length(b), F.xxhash64(a, b).alias("bigram")))
+    usable = _with_bigrams(wordings).where("size(words) > 1")
+    return usable.withColumn("wording", F.array_distinct(F.sort_array(measured, asc=False)["bigram"])).select(
+        F.xxhash64("license", "text").alias("template"),
         "license",
-        "template",
-        F.col("size").alias("template_size"),
-        F.ceil(F.col("size") / factor).alias("smallest"),
-        F.floor(F.col("size") * factor).alias("largest"),
+        "wording",
+        F.element_at("bigrams", 1).alias("opening"),
+        F.element_at("bigrams", -1).alias("closing"),
+        F.ceil(F.size("wording") / factor).cast("int").alias("smallest"),
+        F.floor(F.size("wording") * factor).alias("largest"),
+    )
+
+
+def _candidates(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each text beside each template of which it has ``smallest`` bigrams, as any close passage must.
+
+    It then has one of any ``size - smallest + 1`` of them, so only so many are looked up, and the first one counts.
+    """
+    anchors = known.selectExpr(
+        "template", "posexplode(slice(wording, 1, size(wording) - smallest + 1)) AS (earlier, bigram)"
+    )
+    probes = _with_bigrams(texts).selectExpr("id", "text", "bigrams", "explode(array_distinct(bigrams)) AS bigram")
+    return (
+        probes.join(F.broadcast(anchors), "bigram")
+        .join(F.broadcast(known), "template")
+        .where("NOT arrays_overlap(slice(wording, 1, earlier), bigrams)")
+        .where("size(array_intersect(bigrams, wording)) >= smallest")
+    )
+
+
+def _stretches(candidates: DataFrame) -> DataFrame:
+    """A row for each ``start`` of a passage that could be close, with the bigrams ``ahead``, whether each ``ends`` a
+    passage, and how many of them ``lead`` up to the next start.
+
+    A stretch is doubled until the text ends, it has too many different bigrams, or all its leading ones have come
+    again: from there on, the next start gives the same sets. That keeps the work on repetitive texts linear.
+    """
+    breaks = F.transform(F.split("text", WORD), lambda gap: gap.rlike(BREAK))
+    marked = candidates.withColumns({"part": F.xxhash64("id", "text"), "breaks": breaks, "total": F.size("bigrams")})
+    marked = marked.selectExpr(
+        "*",
+        "filter(sequence(0, total - 1), n -> n = 0 OR breaks[n] OR bigrams[n] = opening) AS starts",
+        "transform(bigrams, (pair, n) -> n = total - 1 OR breaks[n + 2] OR pair = closing) AS endings",
+        "transform(sequence(0, int(log2(total))), n -> int(least(total, largest * pow(2, n + 1)))) AS reaches",
+    )
+    far_enough = """s.start + reach >= total
+        OR size(array_distinct(slice(bigrams, s.start + 1, reach))) > largest
+        OR reach > s.lead AND 0 = size(array_except(
+            slice(bigrams, s.start + 1, s.lead), slice(bigrams, s.start + s.lead + 1, reach - s.lead)))"""
+    reach = f"aggregate(reaches, 0, (found, reach) -> IF(found = 0 AND ({far_enough}), reach, found))"
+    ahead, ends = (f"slice({name}, s.start + 1, s.reach)" for name in ("bigrams", "endings"))
+    spans = "transform(starts, (place, n) -> struct(place AS start, nvl(get(starts, n + 1), total) - place AS lead))"
+    spans = f"transform({spans}, s -> struct(s.start, s.lead, {reach} AS reach))"
+    spans = f"filter({spans}, s -> size(array_intersect({ahead}, wording)) >= smallest)"
+    stretches = f"inline(transform({spans}, s -> struct(s.start, s.lead, {ahead} AS ahead, {ends} AS ends)))"
+    return marked.selectExpr("id", "part", "template", "license", "wording", "smallest", "largest", stretches)
+
+
+def _close_passages(stretches: DataFrame, threshold: float) -> DataFrame:
+    """The passages that reach the threshold, by ``start`` and ``length``, unless a shorter one inside has the same set.
+
+    The set of a passage is the first so many different bigrams from its start, so each ``size`` is scored once.
+    """
+    dice = "2 * size(array_intersect(slice(seen, 1, n), wording)) / (n + size(wording))"
+    sizes = "sequence(smallest, int(least(largest, size(seen))))"
+    scores = F.expr(f"transform({sizes}, n -> struct(n AS size, {dice} AS dice))")
+    return (
+        stretches.withColumn("seen", F.array_distinct("ahead"))
+        .select("*", F.inline(F.filter(scores, lambda score: score["dice"] >= threshold)))
+        .withColumn("filled", F.expr("int(array_position(ahead, seen[size - 1]))"))
+        .withColumn("length", F.expr("filled - 1 + int(array_position(slice(ends, filled, size(ends)), true))"))
+        .where("size(array_distinct(slice(ahead, 1, length))) = size")
+        .where("size(array_distinct(slice(ahead, lead + 1, greatest(length - lead, 0)))) < size")
+        .select("id", "part", "template", "license", "start", "length", "dice")
+        .distinct()
+    )
+
+
+def _uncovered(passages: DataFrame, *keys: str) -> DataFrame:
+    """The passages of which no better one with the same ``keys`` covers over half, and with that the middle."""
+    rank = "struct(-dice AS shortfall, -length AS brevity, license)"
+    blocks = f"sequence(start div {BLOCK_BIGRAMS}, (start + length) div {BLOCK_BIGRAMS})"
+    rivals = passages.selectExpr(
+        *(f"{key} AS rival_{key}" for key in keys),
+        f"struct(start, start + length AS stop, {rank} AS rank) AS rival",
+        f"explode({blocks}) AS block",
     )
+    covers = [
+        *(f"{key} = rival_{key}" for key in keys),
+        f"block = (start + length div 2) div {BLOCK_BIGRAMS}",
+        f"rival.rank < {rank}",
+        "2 * (least(start + length, rival.stop) - greatest(start, rival.start)) > length",
+    ]
+    return passages.join(rivals, F.expr(" AND ".join(covers)), "left_anti")

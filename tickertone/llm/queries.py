@@ -92,7 +92,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences whose text or notice each document contains, the closest first."""
+    """The licences whose text or notice each document contains, the best first."""
     return scan_licenses(read(spark, data_dir, "documents"), standard_templates(spark))
 
 
