@@ -64,6 +64,17 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
     assert first_member.count(b"WARC/1.1\r\n") == 1 and b"WARC-Type: warcinfo" in first_member
 
 
+def test_urls_with_a_long_common_start_are_sorted_and_listed_whole(spark, tmp_path):
+    rows = [(n, f"http://long.example/{'a' * 300}/{n * 37 % 200:03d}", html) for n, _, html in ROWS]
+    manifest = write_archive(frame(spark, PAGES, rows), str(tmp_path), layout=SMALL).orderBy("name").collect()
+    files = (gzip.decompress(content).decode().splitlines() for content in contents(tmp_path).values())
+    urls = [[line.split()[1] for line in lines if line.startswith("WARC-Target-URI")] for lines in files]
+    assert [url for some in urls for url in some] == sorted(url for _, url, _ in rows)
+    assert [(row.first_key, row.last_key) for row in manifest] == [(some[0], some[-1]) for some in urls]
+    assert len({row.shard for row in manifest}) > 2
+    assert read_archive(spark, str(tmp_path)).where("record_type = 'revisit'").count() == 50
+
+
 def test_small_payloads_null_ids_and_repeated_rows(spark, tmp_path):
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "larger"), (3, "u", "larger"), (3, "u", "another")]
     rows += [(4, "v", "larger"), (None, "w", "larger")]

@@ -32,7 +32,6 @@ MANIFEST = "_manifest"
 MANIFEST_FIELDS = "shard int, name string, records long, bytes long, sha256 string, first_key string, last_key string"
 MOST_SHARDS = 16_384
 SAMPLES_PER_SHARD = 32
-SORTED_URL_CHARACTERS = 200
 HEADER_BYTES = 400
 BATCH_BYTES = 8 << 20
 
@@ -74,7 +73,7 @@ def write_archive(
         F.make_valid_utf8(url_col).alias("url"),
         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    sort_key = (f"left(coalesce(url, ''), {SORTED_URL_CHARACTERS}) AS key", "coalesce(id, xxhash64(payload)) AS tie")
+    sort_key = ("coalesce(url, '') AS key", "coalesce(id, xxhash64(payload)) AS tie")
     records = records.selectExpr("*", *sort_key)
     summary = records.withColumns({"sha1": F.unhex(F.sha1("payload")), "bytes": F.length("payload").cast("long")})
     summary = materialize(summary.drop("payload"), "payload-digests")
