@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from tickertone.workspace import materialize
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group with their ``rank``, from 1. ``order`` must leave no ties."""
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, with_copies: bool = False
+) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``rank``, from 1.
+
+    ``order`` must leave no ties, except that rows which come ``with_copies`` count once, at no extra shuffle.
+    """
     conf = rows.sparkSession.conf
 
     def first_rows(candidates: DataFrame, *groups: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return candidates.withColumn("rank", rank).where(F.col("rank") <= limit)
+        window = Window.partitionBy(*groups).orderBy(*order)
+        if not with_copies:
+            return candidates.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= limit)
+        ranks = {"rank": F.dense_rank().over(window), "is_copy": F.row_number().over(window) > F.rank().over(window)}
+        return candidates.withColumns(ranks).where(f"rank <= {limit} AND NOT is_copy").drop("is_copy")
 
     # Up to this threshold Spark trims every group before the shuffle. Beyond it, thin the groups out in salted parts.
     if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

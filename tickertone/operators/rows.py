@@ -10,14 +10,36 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.lookup import is_small
 from tickertone.schemas import quoted
 
+# A row floods a task from about this many copies on.
+FLOOD_COPIES = 50_000
+_FLOOD_SIGHTINGS = 50
+_MOST_FLOODS = 10_000
+
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
+def without_floods(rows: DataFrame, id_col: str) -> DataFrame:
+    """Collapse the rows whose copies would overload one task, for a step that drops copies only after its shuffle.
+
+    All other rows pass untouched and unshuffled, copies included. A sample of the filled ``id_col`` finds the floods;
+    it decides only how rows travel. Of more than ten thousand, the smallest pass too, as each is then a tiny share.
+    """
+    if is_small(rows):
+        return rows
+    seen = rows.select(id_col).sample(_FLOOD_SIGHTINGS / FLOOD_COPIES, seed=0).groupBy(id_col).count()
+    largest = seen.where(F.col("count") >= _FLOOD_SIGHTINGS).orderBy(F.desc("count")).take(_MOST_FLOODS)
+    if not largest:
+        return rows
+    floods = F.col(id_col).isin([row[id_col] for row in largest])
+    return rows.where(~floods).union(rows.where(floods).distinct())
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """The whole row that is lowest in ``order`` for each key, plus any ``totals`` over all the key's rows.
 

@@ -19,7 +19,7 @@ from tickertone.functions.tone import (
 )
 from tickertone.models.tone import ToneModel
 from tickertone.operators.rows import keep_first, union_all
-from tickertone.operators.threads import thread_heads, thread_texts, top_level_comments
+from tickertone.operators.threads import thread_heads, thread_texts, usable_comments
 from tickertone.schemas import DAILY_SENTIMENT
 
 ALL_CHANNELS = "(all)"
@@ -51,7 +51,7 @@ class Scorer:
 
     def score_threads(self, comments: DataFrame) -> DataFrame:
         """Score the first top-level comments of each post, as one text."""
-        threads = thread_texts(thread_heads(top_level_comments(comments)))
+        threads = thread_texts(thread_heads(usable_comments(comments)))
         return self.score_texts(threads.select("post_id", "comments"), "comments")
 
     def score_comments(self, comments: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.dates import epoch_to_day, epoch_to_timestamp
 from tickertone.operators.ranking import top_per_group
+from tickertone.operators.rows import without_floods
 
 COMMENTS_PER_POST = 100
 COMMENT_SEPARATOR = " ||| "
@@ -28,25 +29,24 @@ def usable_comments(comments: DataFrame) -> DataFrame:
     return comments.where("parent_id IS NULL AND body IS NOT NULL").select("post_id", "list_pos", "comment_id", "body")
 
 
-def top_level_comments(comments: DataFrame) -> DataFrame:
-    """Each of the :func:`usable_comments` once."""
-    return usable_comments(comments).distinct()
+def first_comments(usable: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFrame:
+    """The first of each post's :func:`usable_comments` in the forum's listing, each once.
 
+    Bodies cross a single shuffle. Before it, every task trims its share of a huge thread to ``limit`` comments.
+    """
+    order = [F.asc("list_pos"), F.asc("comment_id")]
+    return top_per_group(without_floods(usable, "comment_id"), ["post_id"], order, limit, with_copies=True)
 
-def first_comments(top_level: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFrame:
-    """The first comments of each post in the forum's listing. A huge thread is trimmed before it is shuffled."""
-    return top_per_group(top_level, ["post_id"], [F.asc("list_pos"), F.asc("comment_id")], limit)
 
-
-def thread_heads(top_level: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFrame:
+def thread_heads(usable: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFrame:
     """One row per post with comments, holding the first ``limit`` of them in order as the array ``head``."""
     in_order = F.expr("sort_array(collect_list(struct(list_pos, comment_id, body))) AS head")
-    return first_comments(top_level, limit).groupBy("post_id").agg(in_order)
+    return first_comments(usable, limit).groupBy("post_id").agg(in_order)
 
 
 def revised_heads(stored: DataFrame, usable: DataFrame) -> DataFrame:
     """The :func:`thread_heads` that new comments add or change. One that isn't among the first can never come to be."""
-    heads = thread_heads(stored.select("post_id", F.inline("head")).unionByName(usable).distinct())
+    heads = thread_heads(stored.select("post_id", F.inline("head")).unionByName(usable))
     compared = heads.join(stored.selectExpr("post_id", "head.comment_id AS old_ids"), "post_id", "left")
     return compared.where("NOT head.comment_id <=> old_ids").drop("old_ids")
 
@@ -59,7 +59,7 @@ def thread_texts(heads: DataFrame) -> DataFrame:
 
 def attach_comments(posts: DataFrame, comments: DataFrame, limit: int = COMMENTS_PER_POST) -> DataFrame:
     """Add ``comments_used`` and the text ``comments`` to distinct posts; a post without any gets an empty text."""
-    threads = thread_texts(thread_heads(top_level_comments(comments), limit))
+    threads = thread_texts(thread_heads(usable_comments(comments), limit))
     return posts.join(threads, "post_id", "left").fillna({"comments_used": 0, "comments": ""})
 
 

@@ -27,7 +27,7 @@ def posts_about_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that decide each post's sentiment, with their place in its text."""
-    return threads.first_comments(threads.top_level_comments(read_input(spark, data_dir, "forum_comments")))
+    return threads.first_comments(threads.usable_comments(read_input(spark, data_dir, "forum_comments")))
 
 
 def posts_with_comments(spark: SparkSession, data_dir: str) -> DataFrame:
