@@ -17,6 +17,7 @@ from tests.support import Database, assert_same_rows, day, delivery, frame, rows
 from tickertone import cli
 from tickertone.models import workers
 from tickertone.models.training import Training
+from tickertone.operators import profile
 from tickertone.plans import refresh
 from tickertone.plans.collect import collect_prices
 from tickertone.plans.forecast import forecast_next_day, stored_model_paths
@@ -216,3 +217,21 @@ def test_a_report_skips_what_the_panel_lacks(spark, tmp_path, measure, subjects)
     bands = write_bands(spark, panel, str(tmp_path), f"{tmp_path}/charts")
     assert set(rows_of(bands, "series")) == {("close",), (measure,)}
     assert (tmp_path / "trend_bands").exists() == bool(subjects)
+
+
+def test_missing_counts_moments_correlations_and_trends_share_one_scan(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    close = "IF(id % 9 = 0, NULL, 2D * id + 1) AS close"
+    panel = spark.range(1000).selectExpr(close, "id AS count_total", "'a' AS channel")
+    monkeypatch.setattr(profile, "exact_quantiles", lambda *arguments: {})
+    tables = write_report(spark, panel.mapInArrow(counting, panel.schema), str(tmp_path))
+    assert rows_read.value == 1000 and set(tables) == {"columns", "statistics", "correlations", "trends"}
+    assert rows_of(tables["trends"]) == [("count_total", 888, pytest.approx(2), pytest.approx(1))]
+    missing = rows_of(tables["columns"], "column_name", "missing_count")
+    assert missing == [("channel", 0), ("close", 112), ("count_total", 0)]

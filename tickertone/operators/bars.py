@@ -9,7 +9,7 @@ from tickertone.functions.dates import MINUTES_PER_DAY, exchange_time, format_st
 from tickertone.functions.numbers import finite_or_null
 from tickertone.operators.lookup import broadcast_if_small
 from tickertone.operators.rows import keep_first, keep_last
-from tickertone.operators.series import forward_fill
+from tickertone.operators.series import BY_SESSION, forward_fill
 from tickertone.schemas import BAR_KEY, BAR_VALUES, COLLECTED_BARS
 
 
@@ -44,6 +44,11 @@ def session_bars(raw: DataFrame) -> DataFrame:
     return keep_first(deliveries, ["ticker", "trade_date"], ["bar_id"]).drop("bar_id")
 
 
+def with_returns(sessions: DataFrame) -> DataFrame:
+    """Add ``day_return``, the close over the previous session's, less 1; null if either is missing or that one is 0."""
+    return sessions.selectExpr("*", f"try_divide(close, lag(close) {BY_SESSION.over}) - 1 AS day_return")
+
+
 def price_history(raw: DataFrame, tickers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """All deliveries of the listed tickers from the exchange day ``start`` up to, but without, ``end``."""
     moment, offset = F.col("bar_time"), F.col("utc_offset")

@@ -1,93 +1,26 @@
-"""The correlation matrix of a table's columns, each pair over the rows that have both.
+"""The correlation matrix of a table's columns, each pair over the rows that have both."""
 
-As SQL aggregates, 22 columns would need over a thousand running sums per row. One matrix product per Arrow batch
-yields them all, and each task hands on a single set of moments, which Spark merges.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.statistics import correlation_from_moments
+from tickertone.operators.moments import pair_moments
 from tickertone.operators.profile import numeric_columns
-from tickertone.operators.series import as_matrix
 from tickertone.schemas import quoted
 
-_PER_SIDE = [f"{moment}_{side}" for moment in ("mean", "spread", "low", "high") for side in "xy"]
-_MOMENTS = "pair bigint, n bigint, joint double, " + ", ".join(f"{name} double" for name in _PER_SIDE)
-
-
-class _PairMoments:
-    """Running centred moments. Entry ``[i, j]`` is about column ``i`` over the rows that also have column ``j``."""
-
-    def __init__(self, width: int):
-        self.n = np.zeros((width, width), np.int64)
-        self.mean, self.spread, self.joint = np.zeros((3, width, width))
-        self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-
-    def add(self, values: np.ndarray) -> None:
-        gaps = np.packbits(np.isnan(values), axis=1)
-        order = np.lexsort(gaps.T)
-        for alike in np.split(values[order], np.flatnonzero(np.diff(gaps[order], axis=0).any(axis=1)) + 1):
-            self._add_rows_with_equal_gaps(alike)
-
-    def _add_rows_with_equal_gaps(self, values: np.ndarray) -> None:
-        """Merge by the pairwise update of Chan, Golub and LeVeque, which doesn't cancel as raw sums of squares do."""
-        present = ~np.isnan(values[0])
-        values, pairs = values[:, present], np.ix_(present, present)
-        mean = values.mean(axis=0)
-        centred = values - mean
-        products = centred.T @ centred
-        shift = mean[:, None] - self.mean[pairs]
-        share = len(values) / (self.n[pairs] + len(values))
-        self.joint[pairs] += products + shift * shift.T * self.n[pairs] * share
-        self.spread[pairs] += np.diag(products)[:, None] + shift * shift * self.n[pairs] * share
-        self.mean[pairs] += shift * share
-        self.n[pairs] += len(values)
-        self.low[pairs] = np.minimum(self.low[pairs], values.min(axis=0)[:, None])
-        self.high[pairs] = np.maximum(self.high[pairs], values.max(axis=0)[:, None])
-
-    def as_rows(self) -> pa.RecordBatch:
-        sides = [side for moment in (self.mean, self.spread, self.low, self.high) for side in (moment, moment.T)]
-        columns = [np.arange(self.n.size), *(matrix.ravel() for matrix in (self.n, self.joint, *sides))]
-        return pa.RecordBatch.from_arrays(columns, ["pair", "n", "joint", *_PER_SIDE])
-
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson's r of every ordered pair of columns (by default, the numeric ones); null if either is constant."""
     names = numeric_columns(table) if columns is None else list(columns)
+    return correlations_from(pair_moments(table.selectExpr(*map(quoted, names))), names)
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = _PairMoments(len(names))
-        for batch in batches:
-            moments.add(as_matrix(batch, names))
-        yield moments.as_rows()
 
-    overall_mean = "try_divide(sum(n * mean_{0}) OVER (PARTITION BY pair), sum(n) OVER (PARTITION BY pair))"
-    merged = correlation_from_moments(
-        F.expr("sum(joint + n * shift_x * shift_y)"),
-        F.expr("sum(spread_x + n * shift_x * shift_x)"),
-        F.expr("sum(spread_y + n * shift_y * shift_y)"),
-    )
-    value = F.when(F.expr(f"pair % {len(names) + 1} = 0"), 1.0).otherwise(merged)
-    correlations = (
-        table.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in names))
-        .mapInArrow(accumulate, _MOMENTS)
-        .selectExpr("*", *(f"mean_{side} - {overall_mean.format(side)} AS shift_{side}" for side in "xy"))
-        .groupBy("pair")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.when(F.expr("min(low_x) < max(high_x) AND min(low_y) < max(high_y)"), value).alias("correlation"),
-        )
-    )
-    # Both orders of a pair read the same entry, which makes the matrix exactly symmetric.
-    cells = [
-        {"column_x": x, "column_y": y, "pair": min(row, column) * len(names) + max(row, column)}
-        for row, x in enumerate(names)
-        for column, y in enumerate(names)
-    ]
-    matrix = table.sparkSession.createDataFrame(pa.Table.from_pylist(cells)).join(correlations, "pair", "left")
-    return matrix.fillna({"n": 0}).drop("pair")
+def correlations_from(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`correlation_matrix` of some of the columns whose ``pair_moments`` are at hand."""
+    across = correlation_from_moments(F.col("joint"), F.col("spread_x"), F.col("spread_y"))
+    value = F.when(F.expr("column_x = column_y"), 1.0).otherwise(across)
+    correlation = F.when(F.expr("low_x < high_x AND low_y < high_y"), value).alias("correlation")
+    wanted = moments.where(F.col("column_x").isin(*columns) & F.col("column_y").isin(*columns))
+    return wanted.select("column_x", "column_y", "n", correlation)

@@ -1,14 +1,12 @@
 """Column-by-column profiles of a table. Numbers are expected to be finite or null, as ``conform`` leaves them."""
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from tickertone.functions.statistics import mean
-from tickertone.operators.quantiles import Bracket, exact_quantiles, stack_values
+from tickertone.operators.moments import as_doubles, pair_moments
+from tickertone.operators.quantiles import Bracket, exact_quantiles
 from tickertone.schemas import quoted
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -28,59 +26,50 @@ def _per_column(table: DataFrame, **statistics: str) -> DataFrame:
         for column in table.columns
     )
     rows = table.selectExpr(f"array({', '.join(structs)}) AS all").selectExpr("posexplode(all) AS (column_pos, one)")
-    return rows.select(F.lit(table.columns)[F.col("column_pos")].alias("column_name"), "column_pos", "one.*")
-
-
-def _as_doubles(table: DataFrame, numbers: Sequence[str], dates: Sequence[str] = ()) -> DataFrame:
-    return table.selectExpr(
-        *(f"double(unix_date({quoted(name)})) AS {quoted(name)}" for name in dates),
-        *(f"double({quoted(name)}) AS {quoted(name)}" for name in numbers),
-    )
+    return rows.select(F.lit(table.columns)[F.col("column_pos")].alias("column_name"), "one.*")
 
 
 def missing_report(table: DataFrame) -> DataFrame:
     """Each column's place and type, and how many of its values are present and missing."""
-    counts = _per_column(table, non_null="count({0})", missing_count="count(*) - count({0})")
+    return _missing_shares(table, _per_column(table, n="count({0})", n_rows="count(*)"))
+
+
+def missing_report_from(moments: DataFrame, table: DataFrame) -> DataFrame:
+    """:func:`missing_report` without reading the table, given its ``pair_moments``."""
+    return _missing_shares(table, moments.where("column_x = column_y").withColumnRenamed("column_x", "column_name"))
+
+
+def _missing_shares(table: DataFrame, counts: DataFrame) -> DataFrame:
+    place = F.array_position(F.lit(table.columns), F.col("column_name")).cast("int") - 1
     return counts.select(
         "column_name",
-        "column_pos",
-        F.lit([kind for _, kind in table.dtypes])[F.col("column_pos")].alias("data_type"),
-        "non_null",
-        "missing_count",
-        F.expr("try_divide(100D * missing_count, non_null + missing_count) AS missing_percent"),
+        place.alias("column_pos"),
+        F.lit([kind for _, kind in table.dtypes])[place].alias("data_type"),
+        F.expr("n AS non_null"),
+        F.expr("n_rows - n AS missing_count"),
+        F.expr("try_divide(100D * (n_rows - n), n_rows) AS missing_percent"),
     )
 
 
-def describe(table: DataFrame) -> DataFrame:
+def describe(table: DataFrame, moments: DataFrame | None = None) -> DataFrame:
     """Exact count, mean, sample standard deviation, extremes and quartiles of the numeric and date columns.
 
-    Dates count as days since 1970 and have no deviation. ``table`` is read a few times, so it should be stored.
+    Dates count as days since 1970 and have no deviation. ``table`` is read once for its ``pair_moments``, unless they
+    are given, and a few times for the quartiles, so it should be stored.
     """
     dates = [field.name for field in table.schema if isinstance(field.dataType, DateType)]
-    values = _as_doubles(table, numeric_columns(table), dates)
-    names = values.columns
-    # Stacked, because Spark generates no code for an aggregate with this many results per row.
-    summaries = (
-        stack_values(values, names)
-        .where("value IS NOT NULL")
-        .groupBy("place")
-        .agg(
-            F.expr("count(*) AS n"),
-            mean("value").alias("mean_value"),
-            F.expr("IF(min(value) = max(value) AND count(*) > 1, 0, stddev_samp(value)) AS std_dev"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-        )
-        .collect()
-    )
-    brackets = [Bracket(names[row.place], row.min_value, row.max_value, row.n) for row in summaries]
+    values = as_doubles(table.selectExpr(*map(quoted, [*dates, *numeric_columns(table)])))
+    alone = (pair_moments(values) if moments is None else moments).where("column_x = column_y")
+    deviation = "IF(n > 1, sqrt(spread_x / (n - 1)), NULL) AS std_dev"
+    figures = ("column_x", "n", "mean_x AS mean_value", deviation, "low_x AS min_value", "high_x AS max_value")
+    summaries = {row.column_x: row.asDict() for row in alone.selectExpr(*figures).collect()}
+    rows = [{"column_name": name, **summaries[name]} for name in values.columns]
+    brackets = [Bracket(row["column_name"], row["min_value"], row["max_value"], row["n"]) for row in rows if row["n"]]
     quartiles = exact_quantiles(values, brackets, list(QUARTILES.values()))
-    rows = [{"column_name": name, "n": 0} for name in names]
-    for summary in summaries:
-        name = names[summary.place]
-        rows[summary.place].update(summary.asDict(), **dict(zip(QUARTILES, quartiles[name])))
-        if name in dates:
-            rows[summary.place]["std_dev"] = None
+    for row in rows:
+        row.update(zip(QUARTILES, quartiles.get(row["column_name"], ())))
+        if row["column_name"] in dates:
+            row["std_dev"] = None
     return table.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _DESCRIPTION))
 
 
@@ -88,7 +77,7 @@ def approximate_quartiles(table: DataFrame, rank_error: float = 0.0005) -> DataF
     """Exact counts and extremes of the numeric columns, with quartiles estimated by a sketch in the same pass."""
     fractions = ", ".join(map(str, QUARTILES.values()))
     sketched = _per_column(
-        _as_doubles(table, numeric_columns(table)),
+        as_doubles(table.selectExpr(*map(quoted, numeric_columns(table)))),
         n="count({0})",
         min_value="min({0})",
         quartiles=f"percentile_approx({{0}}, array({fractions}), {int(1 / rank_error)})",

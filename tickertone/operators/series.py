@@ -48,6 +48,7 @@ class Series:
 
 
 BY_TICKER = Series(("ticker",), "date")
+BY_SESSION = Series(("ticker",), "trade_date")
 
 
 def with_row_number(rows: DataFrame, series: Series = BY_TICKER) -> DataFrame:

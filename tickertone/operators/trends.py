@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.statistics import correlation, least_squares, mean
+from tickertone.operators.bars import with_returns
 from tickertone.operators.metrics import ALL_TICKERS, also_pooled
 from tickertone.operators.series import BY_TICKER, Series, scan_series
 
@@ -91,6 +92,13 @@ def trend_lines(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return panel.groupBy(*by).agg(F.array(*lines).alias("lines")).select(*by, F.inline("lines"))
 
 
+def trend_lines_from(moments: DataFrame) -> DataFrame:
+    """:func:`trend_lines` of all rows without reading the panel, given its ``pair_moments``."""
+    pairs = moments.where(F.col("column_x").isin(*TREND_MEASURES) & (F.col("column_y") == "close"))
+    sloped = pairs.withColumn("slope", F.expr("try_divide(joint, spread_x)"))
+    return sloped.selectExpr("column_x AS measure", "n", "slope", "mean_y - slope * mean_x AS intercept")
+
+
 def trend_lines_by_ticker(panel: DataFrame) -> DataFrame:
     """:func:`trend_lines` of each ticker and of all of them pooled."""
     # A row without values counts for no line, but makes the pooled group exist even in an empty panel.
@@ -100,9 +108,7 @@ def trend_lines_by_ticker(panel: DataFrame) -> DataFrame:
 
 def return_correlations(sessions: DataFrame) -> DataFrame:
     """Per ticker, the correlation of a trading day's return with the sentiment that was known before it."""
-    by_session = Series(("ticker",), "trade_date")
-    returns = sessions.selectExpr("*", f"try_divide(close, lag(close) {by_session.over}) - 1 AS day_return")
-    return returns.groupBy("ticker").agg(
+    return with_returns(sessions).groupBy("ticker").agg(
         F.regr_count("day_return", "positive_ratio").alias("n"),
         correlation("day_return", "positive_ratio").alias("corr_ratio"),
         correlation("day_return", "activity_count").alias("corr_activity"),

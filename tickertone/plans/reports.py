@@ -1,14 +1,16 @@
 """Report jobs: the numbers behind the exploratory report and the sentiment charts, as tables."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.bootstrap import mean_bands, trend_band
-from tickertone.operators.correlation import correlation_matrix
-from tickertone.operators.profile import QUARTILES, describe, missing_report
+from tickertone.operators.correlation import correlations_from
+from tickertone.operators.moments import pair_moments
+from tickertone.operators.profile import QUARTILES, describe, missing_report_from, numeric_columns
 from tickertone.operators.rows import union_all
 from tickertone.operators.trends import (
     AVERAGED,
@@ -18,7 +20,7 @@ from tickertone.operators.trends import (
     mean_rolling_correlations,
     overlay,
     rolling_correlations,
-    trend_lines,
+    trend_lines_from,
 )
 from tickertone.plans.panel import read_panel
 from tickertone.schemas import BAR_KEY, SENTIMENT_MEASURES
@@ -30,28 +32,41 @@ from tickertone.workspace import materialize, run_together
 def write_report(spark: SparkSession, source: Source, folder: str) -> dict[str, DataFrame]:
     """Profile a stored panel into one table per subject under ``folder``, and return them by name.
 
-    A series or trend whose column the panel lacks is skipped.
+    Missing counts, moments, correlations and trends share one scan. Only the exact quartiles and the two daily series
+    read the panel again, each just its own columns. A series or trend whose column the panel lacks is skipped.
     """
     panel = read_panel(spark, source)
     columns = set(panel.columns)
-    subjects: dict[str, Callable[[DataFrame], DataFrame]] = {"statistics": describe, "correlations": correlation_matrix}
+
+    def store(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: write_table(rows, f"{folder}/{name}")}
+
+    def store_series(name: str, days: DataFrame) -> dict[str, DataFrame]:
+        # One row per calendar day, so one task can put them in order.
+        return store(name, days.repartition(1).sortWithinPartitions("date"))
+
+    def store_columns(report: DataFrame) -> dict[str, DataFrame]:
+        write_csv(report.sortWithinPartitions("column_pos"), f"{folder}/columns")
+        return {"columns": read_csv(spark, f"{folder}/columns", dict(report.dtypes))}
+
+    def store_profile() -> dict[str, DataFrame]:
+        # One row per pair of columns.
+        moments = spark.createDataFrame(pair_moments(panel).toArrow())
+        subjects = [
+            lambda: store_columns(missing_report_from(moments, panel).coalesce(1)),
+            lambda: store("statistics", describe(panel, moments).coalesce(1)),
+            lambda: store("correlations", correlations_from(moments, numeric_columns(panel)).coalesce(1)),
+        ]
+        if "close" in columns and columns & set(TREND_MEASURES):
+            subjects.append(lambda: store("trends", trend_lines_from(moments).coalesce(1)))
+        return reduce(or_, run_together(spark, *subjects))
+
+    parts = [store_profile]
     if "date" in columns:
-        subjects["daily_means"] = lambda rows: daily_means(rows).orderBy("date")
+        parts.append(lambda: store_series("daily_means", daily_means(panel)))
     if {"ticker", "date", "close"} <= columns and columns & set(CORRELATED):
-        subjects["rolling_correlations"] = lambda rows: mean_rolling_correlations(rows).orderBy("date")
-    if "close" in columns and columns & set(TREND_MEASURES):
-        subjects["trends"] = trend_lines
-
-    def store(name: str) -> DataFrame:
-        return write_table(subjects[name](panel), f"{folder}/{name}")
-
-    def store_columns() -> DataFrame:
-        report = missing_report(panel)
-        write_csv(report, f"{folder}/columns")
-        return read_csv(spark, f"{folder}/columns", dict(report.dtypes))
-
-    stored = run_together(spark, store_columns, *(partial(store, name) for name in subjects))
-    return dict(zip(["columns", *subjects], stored))
+        parts.append(lambda: store_series("rolling_correlations", mean_rolling_correlations(panel)))
+    return reduce(or_, run_together(spark, *parts))
 
 
 def report_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
