@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from unittest import mock
@@ -18,9 +19,9 @@ from tickertone.models.tone import LexiconModel
 from tickertone.operators.sentiment import Scorer
 from tickertone.queries import indicators_sql, panel_sql, streams_sql
 from tickertone.schemas import INPUT_TABLES, TONE_LEXICON, Schema, ddl
+from tickertone.sources.batches import BatchTable
 from tickertone.sources.files import Location
 from tickertone.sources.tables import table_path
-from tickertone.sources.versioned import VersionedTable
 
 FIRST_DAY = dt.date(2024, 1, 1)
 
@@ -70,7 +71,7 @@ def small_scorer(spark: SparkSession) -> Scorer:
 
 
 @contextmanager
-def stopping_once(table: VersionedTable, after_commit: bool = False):
+def stopping_once(table: BatchTable, after_commit: bool = False):
     """Expect the block to die while it writes to ``table``, just before or just after the write is marked done."""
     mark_done = Location.mark_done
 
@@ -86,18 +87,41 @@ def stopping_once(table: VersionedTable, after_commit: bool = False):
 
 
 @contextmanager
-def partitions_read(table: VersionedTable):
-    """Collect the partitions of ``table`` that the block opens."""
-    scan, opened = table._scan_paths, set()
+def partitions_read(table: BatchTable):
+    """Collect the partitions of ``table`` that the block's lookups leave Spark to scan."""
+    history, opened = table._history, set()
 
-    def noting(paths: list[str]) -> DataFrame:
-        opened.update(int(path.rpartition("=")[2]) for path in paths)
-        return scan(paths)
+    def noting(*arguments) -> DataFrame:
+        rows = history(*arguments)
+        opened.update(part for *_, part in folders_scanned(rows))
+        return rows
 
-    with mock.patch.object(table, "_scan_paths", noting):
+    with mock.patch.object(table, "_history", noting):
         yield opened
 
 
+def folders_scanned(rows: DataFrame) -> set[tuple[int, str, int]]:
+    """The batch, kind and partition of each folder of a ``BatchTable`` that is left after Spark's pruning."""
+    scans = (node for node in plan_nodes(rows) if node.nodeName().startswith("Scan parquet"))
+    tasks = (task for scan in scans for task in scan.inputRDD().partitions())
+    paths = " ".join(file.urlEncodedPath() for task in tasks for file in task.files())
+    folders = re.findall(r"batch=(\d+)/kind=(\w+)/part=(\d+)", paths)
+    return {(int(batch), kind, int(part)) for batch, kind, part in folders}
+
+
+def plan_nodes(table: DataFrame) -> list:
+    """Every operator of the physical plan, shuffles included."""
+    plan = table._jdf.queryExecution().executedPlan()
+    nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in nodes:
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return nodes
+
+
+def shuffles_carrying(table: DataFrame, column: str) -> int:
+    return sum(node.nodeName() == "Exchange" and f"{column}#" in node.output().toString() for node in plan_nodes(table))
+
+
 def month_of(number: int) -> int:
     """The monthly partition of a day."""
     return day(number).year * 12 + day(number).month - 1

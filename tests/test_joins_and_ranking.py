@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, frame, post, rows_of
+from tickertone.operators import lookup
 from tickertone.operators.asof import asof_join
 from tickertone.operators.keywords import search_posts
 from tickertone.operators.ranking import top_per_group, with_position
-from tickertone.operators.rows import keep_first, keep_last
+from tickertone.operators.rows import keep_first, keep_last, without_floods
 from tickertone.operators.sentiment import first_channel, pool_channels
+from tickertone.operators.threads import first_comments
 from tickertone.schemas import DAILY_SENTIMENT, FORUM_POSTS
 from tickertone.session import configured
 
@@ -88,3 +90,19 @@ def test_search_limits_after_it_filters(spark):
     keywords = frame(spark, "keyword string", [("Acme",), (None,)])
     found = search_posts(frame(spark, FORUM_POSTS, posts), channels, keywords, day(1), limit=2)
     assert rows_of(found, "post_id") == [(3,), (4,)]
+
+
+def test_a_flooding_comment_is_collapsed_before_it_reaches_its_threads_task(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "LARGEST_BROADCAST_BYTES", 0)
+    copies = spark.range(300_000).selectExpr("IF(id % 3 = 0, 7, id % 1000) AS comment_id")
+    usable = copies.selectExpr("*", "1L AS post_id", "comment_id div 2 AS list_pos", "string(comment_id) AS body")
+    assert without_floods(usable, "comment_id").where("comment_id = 7").count() == 1
+    assert rows_of(first_comments(usable), "rank", "body") == [(number + 1, str(number)) for number in range(100)]
+
+
+@pytest.mark.parametrize("by", [(), ("key",)])
+def test_looking_forward_takes_the_earliest_row_from_that_day_on(spark, by):
+    left = frame(spark, "key int, date date", [(1, None), *((1, day(number)) for number in range(5))])
+    right = frame(spark, "key int, offered date", [(1, day(1)), (1, day(3))]).select(*by, "offered")
+    matched = rows_of(asof_join(left, right, F.col("date"), "offered", by, forward=True), "date", "offered")
+    assert [offered for _, offered in matched] == [None, day(1), day(1), day(3), day(3), None]

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, day, frame, physical_plan
+from tests.support import assert_same_rows, day, frame, physical_plan, shuffles_carrying
 from tickertone.operators import lookup
 from tickertone.operators.bars import dated_deliveries, price_history
 from tickertone.operators.series import tails_schema
 from tickertone.plans import panel as panel_job
-from tickertone.queries import forecasting, forum, indicators, panel, prices, reports, sentiment
+from tickertone.queries import forecasting, forum, indicators, panel, prices, reports, sentiment, steps
 from tickertone.schemas import DAILY_SENTIMENT
 from tickertone.session import configured
 from tickertone.sources.tables import read_input
@@ -80,9 +80,11 @@ def test_a_look_back_reaches_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(bar_time,2023-12-31.*LessThan\(bar_time,2024-01-11", plan)
 
 
-def test_threads_are_counted_without_their_bodies(spark, sample_dir):
-    plan = physical_plan(forum.post_threads(spark, sample_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*body", plan)) == 1
+@pytest.mark.parametrize("query", [steps.first_comments, forum.post_threads, sentiment.post_sentiment])
+def test_comment_bodies_cross_one_shuffle_and_are_trimmed_before_it(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    assert shuffles_carrying(result, "body") == 1
+    assert re.search(r"Exchange hashpartitioning\(post_id.*\n.*WindowGroupLimit.*100, Partial", physical_plan(result))
 
 
 def test_scoring_history_reuses_the_panels_shuffle(spark, sample_dir):

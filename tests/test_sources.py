@@ -3,21 +3,22 @@
 import csv
 import datetime as dt
 import itertools
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import day, frame, month_of, partitions_read, rows_of
+from tests.support import day, folders_scanned, frame, month_of, partitions_read, rows_of, stopping_once
+from tickertone.operators.rows import keep_last
 from tickertone.plans.checks import RowCountMismatch, require_same_count
 from tickertone.plans.collect import export_csv, ingest_quotes
 from tickertone.plans.prices import add_indicators, import_ticker_files, screen_bars
 from tickertone.plans.sentiment import read_posts
 from tickertone.schemas import QUOTE_FILES
+from tickertone.session import configured
+from tickertone.sources.batches import BY_MONTH, BatchTable
 from tickertone.sources.csv import import_csv, read_csv
 from tickertone.sources.quotes import read_ticker_files
 from tickertone.sources.tables import conform
-from tickertone.sources.versioned import BY_MONTH, VersionedTable
 from tickertone.workspace import collect_bounded, report_names, scratch_folder
 
 PIECES = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\x00", "\ufeff", "\u2028", "\U0001f680", "NULL"]
@@ -121,12 +122,12 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path):
     ]
 
 
-class TestVersionedTable:
+class TestBatchTable:
     schema = {"key": "int", "value": "string"}
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return VersionedTable(spark, str(tmp_path), self.schema, ["key"], compact_after=3)
+        return BatchTable(spark, str(tmp_path), self.schema, ["key"], rewrite_every=3)
 
     @pytest.fixture
     def rows(self, spark):
@@ -134,46 +135,55 @@ class TestVersionedTable:
 
     def test_later_rows_replace_earlier_ones(self, table, rows):
         assert rows_of(table.read()) == []
-        table.replace(rows((1, "a"), (2, "a"), (3, "a")))
+        table.commit(rows((1, "a"), (2, "a"), (3, "a")))
         table.commit(rows((2, "b"), (3, "b")))
         table.commit(rows((3, None), (4, "c")))
         assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, None), (4, "c")]
         assert rows_of(table.read(before=2)) == [(1, "a"), (2, "b"), (3, "b")]
-        table.replace(rows((9, "z")))
-        assert rows_of(table.read()) == [(9, "z")]
+        assert rows_of(table.written(1, 3)) == [(2, "b"), (3, None), (4, "c")]
 
-    def test_a_half_written_version_is_invisible_and_is_redone(self, table, rows, tmp_path):
-        table.replace(rows((1, "a")))
-        rows((1, "torn"), (5, "torn")).write.parquet(str(tmp_path / "0000000001-changes"))
+    def test_a_half_written_batch_is_invisible_and_is_redone(self, table, rows):
+        table.commit(rows((1, "a")))
+        with stopping_once(table):
+            table.commit(rows((1, "torn"), (5, "torn")))
         assert rows_of(table.read()) == [(1, "a")]
         table.commit(rows((2, "b")))
         assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
-    def test_a_replayed_version_appends_nothing(self, spark, rows, tmp_path):
-        log = VersionedTable(spark, str(tmp_path), self.schema, ["key"], append_only=True)
-        for version in (0, 1, 1):
-            log.commit(rows((version, "a")), version)
+    def test_a_replayed_batch_appends_nothing(self, spark, rows, tmp_path):
+        log = BatchTable(spark, str(tmp_path), self.schema, ["key"], append_only=True)
+        for batch in (0, 1, 1):
+            log.commit(rows((batch, "a")), batch)
         assert rows_of(log.read()) == [(0, "a"), (1, "a")]
 
-    def test_many_changes_are_folded_into_one_folder(self, table, rows):
-        for version in range(4):
-            table.commit(rows((0, str(version)), (version + 1, "new")), version)
-        assert {Path(path).parents[1].name for path in table.read().inputFiles()} == {"0000000003-full"}
+    def test_many_changes_are_folded_into_one_folder(self, spark, table, rows):
+        for batch in range(4):
+            table.commit(rows((0, str(batch)), (batch + 1, "new")), batch)
+        assert folders_scanned(table.read()) == {(3, "whole", 0)}
         assert rows_of(table.read()) == [(0, "3"), *((key, "new") for key in range(1, 5))]
         assert rows_of(table.read(before=3).where("key = 0")) == [(0, "2")]
+        assert rows_of(table.written(3)) == [(0, "3"), (4, "new")]
+        by_any_job = keep_last(spark.read.parquet(table.folder.path), ["key"], ["batch"])
+        assert rows_of(by_any_job, *self.schema) == rows_of(table.read())
 
     @pytest.mark.parametrize("append_only", [False, True])
     def test_only_touched_months_are_read_and_folded(self, spark, tmp_path, append_only):
-        table = VersionedTable(spark, str(tmp_path), {"date": "date"}, ["date"], BY_MONTH, append_only, compact_after=2)
+        table = BatchTable(spark, str(tmp_path), {"date": "date"}, ["date"], BY_MONTH, append_only, rewrite_every=2)
         table.commit(frame(spark, "date date", [(day(number),) for number in (0, 400, 800)]))
         with partitions_read(table) as opened:
             for number in range(1, 7):
                 table.commit(frame(spark, "date date", [(day(number),)]))
             assert rows_of(table.matching(frame(spark, "date date", [(day(3),), (day(9),)]))) == [(day(3),)]
-        assert opened == {month_of(0)} and table.next_version() == 7
-        assert len({Path(path).parent for path in table.read().inputFiles()}) <= 4
+        assert opened == {month_of(0)} and table.next_batch() == 7
+        assert len(folders_scanned(table.read())) == 3
         assert rows_of(table.read()) == [(day(number),) for number in (*range(7), 400, 800)]
 
+    def test_a_batch_writes_few_files_without_adaptive_execution(self, spark, tmp_path):
+        days = spark.range(0, 900, 1, 30).selectExpr("id", f"DATE '{day(0)}' + int(id % 90) AS date")
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            BatchTable(spark, str(tmp_path), dict(days.dtypes), ["id", "date"], BY_MONTH).commit(days)
+        assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")

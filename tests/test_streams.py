@@ -147,7 +147,7 @@ def test_late_posts_revise_joined_bars(spark, tmp_path):
         (day(4), 1.0, 2, "Zeta", 1, 1),
         (day(8), 1.0, 1, "alpha", 0, 1),
     ]
-    assert rows_of(job.table.changes(2), "date") == [(day(4),)]
+    assert rows_of(job.table.written(2), "date") == [(day(4),)]
 
 
 def test_a_late_post_rejoins_only_the_bars_up_to_the_next_sentiment_day(spark, tmp_path, monkeypatch):

@@ -1,4 +1,4 @@
-"""Backward as-of join on dates, as equi-joins and windows instead of a quadratic inequality join."""
+"""As-of joins on dates, as equi-joins and windows instead of a quadratic inequality join."""
 
 from collections.abc import Sequence
 
@@ -15,11 +15,13 @@ def asof_join(
     right_date: str,
     by: Sequence[str] = (),
     dates_of: DataFrame | None = None,
+    forward: bool = False,
 ) -> DataFrame:
     """Give each left row the whole latest right row dated on or before ``left_date``, or nulls if there is none.
 
     Every left row comes out exactly once. ``right`` must have one row per date, or per ``by`` key and date, and
     share no other column name with ``left``. For a strictly earlier match, pass the day before as ``left_date``.
+    Looking ``forward``, the match is the earliest right row on or after that date.
 
     Without ``by``, the left dates are read an extra time. ``dates_of`` names a cheaper table that has them all.
     """
@@ -32,18 +34,19 @@ def asof_join(
         *map(quoted, by), f"{quoted(right_date)} AS asof_date", f"struct({payload}) AS asof_match"
     )
     if by:
-        matched = _carry_forward(dated, offers, by)
+        matched = _carry_along(dated, offers, by, forward)
     else:
         # Match each distinct day once. With one row per calendar day this table is small whatever the size of the
         # left side, which then needs no shuffle, keeps its order, and has no busy day to trip over.
         days = (left if dates_of is None else dates_of).select(left_date.alias("asof_date")).distinct()
-        matched = dated.join(F.broadcast(_carry_forward(days, offers, by)), "asof_date", "left")
+        matched = dated.join(F.broadcast(_carry_along(days, offers, by, forward)), "asof_date", "left")
     return matched.selectExpr(*map(quoted, left.columns), "asof_match.*")
 
 
-def _carry_forward(rows: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
+def _carry_along(rows: DataFrame, offers: DataFrame, by: Sequence[str], latest_first: bool) -> DataFrame:
     """Interleave both sides by date, offers first, and hand each row the last offer before it."""
     merged = rows.withColumn("asof_wanted", F.lit(True)).unionByName(offers, allowMissingColumns=True)
-    so_far = Window.partitionBy(*by).orderBy("asof_date", "asof_wanted").rowsBetween(Window.unboundedPreceding, 0)
+    in_time = F.desc_nulls_first("asof_date") if latest_first else F.asc("asof_date")
+    so_far = Window.partitionBy(*by).orderBy(in_time, "asof_wanted").rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last("asof_match", ignorenulls=True).over(so_far)
     return merged.withColumn("asof_match", latest).where("asof_wanted").drop("asof_wanted")

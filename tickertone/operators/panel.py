@@ -1,8 +1,8 @@
 """Bringing prices and sentiment together."""
 
 import datetime as dt
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,17 @@ def join_sentiment(
     return joined.selectExpr("*", "datediff(date, sentiment_date) AS age_days")
 
 
-def days_reached(changes: DataFrame, sentiment: DataFrame) -> Callable[[dt.date], bool]:
-    """A test for the days that take their sentiment from a changed one: from each of those up to the next with any."""
+def days_reached(changes: DataFrame, sentiment: DataFrame) -> tuple[list[dt.date], dt.date | None]:
+    """The days that take their sentiment from a changed one: from each of those up to the next with any.
+
+    The last day with sentiment has no next, so if it has changed, it is returned apart, as the start of all the rest.
+    """
     days = sentiment.selectExpr("date", "false AS changed").union(changes.selectExpr("date", "true"))
     # One row per calendar day.
-    changed = dict(days.groupBy("date").agg(F.max("changed")).collect())
-    known = sorted(changed)
-    return lambda day: bool(place := bisect_right(known, day)) and changed[known[place - 1]]
+    known = sorted(days.groupBy("date").agg(F.max("changed").alias("changed")).collect())
+    spans = ((day.date, (following.date - day.date).days) for day, following in pairwise(known) if day.changed)
+    reached = [first + dt.timedelta(days=later) for first, length in spans for later in range(length)]
+    return reached, known[-1].date if known and known[-1].changed else None
 
 
 def join_sentiment_before_session(sessions: DataFrame, sentiment: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Keeping stored tables current with new rows instead of computing all history again.
 
 Each class owns the tables under one folder. An update reads only the partitions that it touches, writes only the rows
-that change, can be repeated after a stop, and changes nothing when it is applied a second time.
+that change, can be repeated after a stop, and changes nothing when it is applied a second time. The history that
+``load`` stores is a table's first batch; once that is there, loading again changes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from tickertone.operators.sentiment import Scorer, add_up_sentiment, label_posts
 from tickertone.operators.series import BY_TICKER
 from tickertone.operators.threads import THREAD_HEADS, distinct_posts, revised_heads, thread_texts, usable_comments
 from tickertone.schemas import BAR_KEY, BAR_VALUES, DAILY_SENTIMENT, DELIVERIES, INDICATOR_VALUES
+from tickertone.sources.batches import BY_MONTH, BY_POST_RANGE, BatchTable
 from tickertone.sources.quotes import LINE_KEY, REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
-from tickertone.sources.versioned import BY_MONTH, BY_POST_RANGE, VersionedTable
 from tickertone.workspace import cached, materialized
 
 _KEY = list(BAR_KEY)
@@ -30,10 +33,10 @@ class RevisedBars:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, {**DELIVERIES, "action": "string"}, _KEY, BY_MONTH)
+        self.table = BatchTable(spark, folder, {**DELIVERIES, "action": "string"}, _KEY, BY_MONTH)
 
     def load(self, raw: DataFrame) -> None:
-        self.table.replace(latest_deliveries(dated_deliveries(raw)).withColumn("action", F.lit("kept")))
+        self.table.commit(latest_deliveries(dated_deliveries(raw)).withColumn("action", F.lit("kept")), batch=0)
 
     def merge(self, raw: DataFrame) -> None:
         with materialized(latest_deliveries(dated_deliveries(raw)), "revisions") as arrived:
@@ -50,11 +53,11 @@ class DownloadedBars:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = {**BAR_KEY, **BAR_VALUES, "file_id": "bigint", "action": "string"}
-        self.table = VersionedTable(spark, f"{folder}/bars", schema, _KEY, BY_MONTH)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", REJECTED_LINES, LINE_KEY)
+        self.table = BatchTable(spark, f"{folder}/bars", schema, _KEY, BY_MONTH)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", REJECTED_LINES, LINE_KEY)
 
     def load(self, bars: DataFrame) -> None:
-        self.table.replace(bars.selectExpr("*", "bigint(NULL) AS file_id", "'kept' AS action"))
+        self.table.commit(bars.selectExpr("*", "bigint(NULL) AS file_id", "'kept' AS action"), batch=0)
 
     def merge(self, files: DataFrame) -> None:
         with cached(parse_lines(files)) as lines:
@@ -76,13 +79,12 @@ class IndicatorTable:
     def __init__(self, spark: SparkSession, folder: str):
         ends = {**BAR_KEY, "lead_in_from": "date"}
         schema = {**DELIVERIES, **INDICATOR_VALUES, **RUNNING_STATE, **ends, "affected": "boolean"}
-        self.table = VersionedTable(spark, f"{folder}/rows", schema, _KEY, BY_MONTH)
-        self.ends = VersionedTable(spark, f"{folder}/ends", ends, ["ticker"])
+        self.table = BatchTable(spark, f"{folder}/rows", schema, _KEY, BY_MONTH)
+        self.ends = BatchTable(spark, f"{folder}/ends", ends, ["ticker"])
 
     def load(self, raw: DataFrame) -> None:
-        """Store the history, as the table's first version. Once that is there, loading again changes nothing."""
         bars = _with_lead_in_day(first_deliveries(dated_deliveries(raw)).select(*DELIVERIES))
-        self.table.commit(with_indicators(bars).withColumn("affected", F.lit(False)), version=0)
+        self.table.commit(with_indicators(bars).withColumn("affected", F.lit(False)), batch=0)
         self._note_ends()
 
     def update(self, raw: DataFrame) -> None:
@@ -113,18 +115,24 @@ class IndicatorTable:
 
     def _note_ends(self) -> None:
         # An update rewrites a ticker up to its end, so the last row that it wrote is the ticker's last.
-        self.ends.follow(self.table, lambda version: keep_last(self.table.changes(version), ["ticker"], ["date"]))
+        _catch_up(self.ends, self.table, lambda batch: keep_last(self.table.written(batch), ["ticker"], ["date"]))
 
 
-def rows_between(table: VersionedTable, spans: DataFrame, first: str, last: str) -> DataFrame:
+def rows_between(table: BatchTable, spans: DataFrame, first: str, last: str) -> DataFrame:
     """Each ticker's rows from the day ``first`` to ``last`` of its one row in ``spans``, from just those months."""
     months = spans.where(f"{first} <= {last}").selectExpr(
         f"explode(sequence(0, int(months_between(trunc({last}, 'MM'), trunc({first}, 'MM'))))) AS later", first
     )
-    stored = table.read(partitions=table.partitions_of(months.selectExpr(f"add_months({first}, later) AS date")))
+    stored = table.read(where=table.partitions_of(months.selectExpr(f"add_months({first}, later) AS date")))
     return stored.join(spans, "ticker").where(f"date BETWEEN {first} AND {last}")
 
 
+def _catch_up(table: BatchTable, source: BatchTable, derive: Callable[[int], DataFrame]) -> None:
+    """Give a derived table each batch that its source is ahead by, which after a stop can be more than one."""
+    for batch in range(table.next_batch(), source.next_batch()):
+        table.commit(derive(batch), batch)
+
+
 def _with_lead_in_day(bars: DataFrame) -> DataFrame:
     earliest = f"coalesce(lag(date, {LEAD_IN_ROWS}) {BY_TICKER.over}, min(date) {BY_TICKER.so_far})"
     return bars.withColumn("lead_in_from", F.expr(earliest))
@@ -136,9 +144,9 @@ class SentimentTables:
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         self.scorer = scorer
         labels = {"post_id": "bigint", "date": "date", "channel": "string", "sentiment": "string"}
-        self.heads = VersionedTable(spark, f"{folder}/heads", THREAD_HEADS, ["post_id"], BY_POST_RANGE)
-        self.labels = VersionedTable(spark, f"{folder}/labels", labels, ["post_id"], BY_POST_RANGE)
-        self.summary = VersionedTable(spark, f"{folder}/summary", DAILY_SENTIMENT, ["date", "channel"])
+        self.heads = BatchTable(spark, f"{folder}/heads", THREAD_HEADS, ["post_id"], BY_POST_RANGE)
+        self.labels = BatchTable(spark, f"{folder}/labels", labels, ["post_id"], BY_POST_RANGE)
+        self.summary = BatchTable(spark, f"{folder}/summary", DAILY_SENTIMENT, ["date", "channel"])
 
     def update(self, new_posts: DataFrame, new_comments: DataFrame) -> None:
         """Score the new posts and the stored ones with new comments, and correct the counts of their days.
@@ -153,11 +161,11 @@ class SentimentTables:
         with materialized(posts.union(commented).distinct(), "touched-posts") as touched:
             threads = thread_texts(self.heads.matching(touched)).select("post_id", "comments")
             self.labels.commit(label_posts(touched, self.scorer.score_texts(threads, "comments")))
-        self.summary.follow(self.labels, self._recount)
+        _catch_up(self.summary, self.labels, self._recount)
 
-    def _recount(self, version: int) -> DataFrame:
-        """The stored counts, plus the labels that a version wrote, less those that they replaced."""
-        labels = self.labels.changes(version)
-        replaced = summarize_sentiment(self.labels.matching(labels, before=version))
+    def _recount(self, batch: int) -> DataFrame:
+        """The stored counts, plus the labels that a batch wrote, less those that they replaced."""
+        labels = self.labels.written(batch)
+        replaced = summarize_sentiment(self.labels.matching(labels, before=batch))
         withdrawn = replaced.withColumns({name: -F.col(name) for name in ("count_negative", "count_positive")})
-        return add_up_sentiment([self.summary.matching(labels, before=version), summarize_sentiment(labels), withdrawn])
+        return add_up_sentiment([self.summary.matching(labels, before=batch), summarize_sentiment(labels), withdrawn])

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.models.forecaster import Forecaster
-from tickertone.operators.bars import daily_bars
+from tickertone.operators.asof import asof_join
+from tickertone.operators.bars import daily_bars, dated_deliveries
 from tickertone.operators.panel import days_reached, join_sentiment
 from tickertone.operators.rows import keep_first, keep_last, union_all
 from tickertone.operators.sentiment import Scorer, first_channel
 from tickertone.operators.series import forward_fill, tails_schema, ticker_tails
 from tickertone.plans.incremental import IndicatorTable, SentimentTables, rows_between
 from tickertone.schemas import BAR_KEY, FEATURES, INDICATORS, PANEL
+from tickertone.sources.batches import BY_MONTH, MONTH_OF, BatchTable, on_days
 from tickertone.sources.files import Location
-from tickertone.sources.tables import write_table
-from tickertone.sources.versioned import BY_MONTH, VersionedTable
-from tickertone.workspace import run_together
+from tickertone.workspace import materialized, run_together
 
 log = logging.getLogger(__name__)
 
 ISSUED = {"as_of": "date", "ticker": "string", "last_date": "date", "last_close": "double", "next_day_close": "double"}
+SETTLED = {**ISSUED, "target_date": "date", "actual_close": "double", "error": "double"}
 
 _KEY = list(BAR_KEY)
 _WINDOW_ROW = {name: PANEL[name] for name in ("date", *FEATURES)}
@@ -31,7 +32,7 @@ _WINDOW_ROW = {name: PANEL[name] for name in ("date", *FEATURES)}
 class ForecastLedger:
     """The tables of a daily forecasting service, under one folder.
 
-    A finished run records how many versions each table had. The next run reworks whatever has been written since, so
+    A finished run records how many batches each table had. The next run reworks whatever has been written since, so
     it also completes the work of a run that stopped. ``windows`` has each ticker's last panel rows, from which it is
     forecast without reading the panel; a forecaster with a longer window therefore needs a new folder.
     """
@@ -40,9 +41,10 @@ class ForecastLedger:
         self.spark, self.folder, self.forecaster = spark, folder, forecaster
         self.indicators = IndicatorTable(spark, f"{folder}/indicators")
         self.sentiment = SentimentTables(spark, f"{folder}/sentiment", scorer)
-        self.panel = VersionedTable(spark, f"{folder}/panel", PANEL, _KEY, BY_MONTH)
-        self.windows = VersionedTable(spark, f"{folder}/windows", tails_schema(_WINDOW_ROW), ["ticker"])
-        self.issued = VersionedTable(spark, f"{folder}/issued", ISSUED, ["as_of", "ticker"], append_only=True)
+        self.panel = BatchTable(spark, f"{folder}/panel", PANEL, _KEY, BY_MONTH)
+        self.windows = BatchTable(spark, f"{folder}/windows", tails_schema(_WINDOW_ROW), ["ticker"])
+        self.issued = BatchTable(spark, f"{folder}/issued", ISSUED, ["as_of", "ticker"], append_only=True)
+        self.settled = BatchTable(spark, f"{folder}/settled", SETTLED, ["as_of", "ticker"], MONTH_OF.format("as_of"))
         self._runs = Location(spark, f"{folder}/runs")
         self._tracked = {
             "indicators": self.indicators.table,
@@ -60,16 +62,16 @@ class ForecastLedger:
         if any(name > str(as_of) for name in self._runs.names()):
             raise ValueError(f"The tables already hold rows that arrived after {as_of}.")
         (self._runs / str(as_of)).create_folder()
-        versions = json.loads((self._runs / previous).done_note()) if previous else dict.fromkeys(self._tracked, 0)
+        batches = json.loads((self._runs / previous).done_note()) if previous else dict.fromkeys(self._tracked, 0)
 
         def arrivals(feed: DataFrame, time: str) -> DataFrame:
             known = feed.where(f"{time} < TIMESTAMP_NTZ '{as_of}'")
             return known.where(f"{time} >= TIMESTAMP_NTZ '{previous}'") if previous else known
 
         def changed(name: str) -> DataFrame:
-            return self._tracked[name].changes_since(versions[name])
+            return self._tracked[name].written(batches[name], self._tracked[name].next_batch())
 
-        apply_bars = self.indicators.update if self.indicators.table.has_version(0) else self.indicators.load
+        apply_bars = self.indicators.update if self.indicators.table.has_batch(0) else self.indicators.load
         run_together(
             self.spark,
             lambda: apply_bars(arrivals(bars, "loaded_at")),
@@ -78,19 +80,28 @@ class ForecastLedger:
         self._repair_panel(changed("indicators"), changed("sentiment"))
         self._move_windows(changed("panel"))
         self.issued.commit(self._forecasts(as_of).join(changed("issued"), self.issued.keys, "left_anti"))
-        reached = {name: table.next_version() for name, table in self._tracked.items()}
+        reached = {name: table.next_batch() for name, table in self._tracked.items()}
         (self._runs / str(as_of)).mark_done(json.dumps(reached).encode())
 
     def settle(self, bars: DataFrame) -> DataFrame:
-        """Overwrite ``settled`` with every forecast, the raw feed's first close after its last day, and its error."""
-        closes = daily_bars(bars).where("close IS NOT NULL")
-        outcomes = closes.selectExpr("ticker", "date AS last_date", "struct(date, close) AS outcome")
-        # Going back in time, with a day's forecasts before its close, each forecast has just passed its outcome.
-        backwards = "PARTITION BY ticker ORDER BY last_date DESC, as_of NULLS LAST ROWS UNBOUNDED PRECEDING"
-        following = F.expr(f"last(outcome) IGNORE NULLS OVER ({backwards})")
-        matched = union_all([self.issued.read(), outcomes]).withColumn("next", following).where("as_of IS NOT NULL")
-        results = ("next.date AS target_date", "next.close AS actual_close", "next_day_close - next.close AS error")
-        return write_table(matched.selectExpr(*ISSUED, *results), f"{self.folder}/settled")
+        """Give every forecast the raw feed's first close after its last day, and its error, and return all of them.
+
+        Only the forecasts that are new, or that a delivery since the last settled run bears on, are worked out, and
+        only those that change are written. A forecast's last day was its ticker's latest when it was issued, so every
+        bar that can settle it arrived after that, and the earlier feed isn't read.
+        """
+        stored = self.settled.read()
+        (latest,) = stored.agg(F.max("as_of")).first()
+        due = self.issued.read()
+        if latest:
+            news = dated_deliveries(_arrived_since(bars, latest)).groupBy("ticker").agg(F.min("date").alias("earliest"))
+            reopened = stored.join(news, "ticker").where("target_date IS NULL OR earliest <= target_date")
+            due = due.where(F.col("as_of") > latest).union(reopened.select(*ISSUED))
+        with materialized(due, "due-forecasts") as forecasts:
+            if oldest := forecasts.agg(F.min("as_of")).first()[0]:
+                results = _with_outcomes(forecasts, _arrived_since(bars, oldest))
+                self.settled.commit(results.subtract(self.settled.matching(forecasts)))
+        return self.settled.read()
 
     def _repair_panel(self, bars: DataFrame, days: DataFrame) -> None:
         """Write the changed bars, filled from the stored rows before them, and those that a changed day reaches."""
@@ -100,7 +111,7 @@ class ForecastLedger:
         values = [name for name in INDICATORS if name not in BAR_KEY]
         filled = forward_fill(union_all([bars.select(*INDICATORS), earlier]), values).where("day_before IS NULL")
         daily = self.sentiment.summary.read()
-        reached = self.panel.on_days(days_reached(days, daily))
+        reached = self.panel.read(where=on_days(*days_reached(days, daily)))
         rows = filled.select(*INDICATORS).union(reached.join(bars, _KEY, "left_anti").select(*INDICATORS))
         dates = bars.select("date").union(reached.select("date"))
         self.panel.commit(join_sentiment(rows, first_channel(daily), dates_of=dates))
@@ -116,3 +127,15 @@ class ForecastLedger:
         forecasts = self.forecaster.next_day(self.forecaster.latest_rows(windows.select("ticker", F.inline("tail"))))
         last_closes = windows.selectExpr("ticker", "element_at(tail, -1).close AS last_close")
         return forecasts.join(last_closes, "ticker").withColumn("as_of", F.lit(as_of))
+
+
+def _arrived_since(bars: DataFrame, day: dt.date) -> DataFrame:
+    return bars.where(f"loaded_at >= TIMESTAMP_NTZ '{day}'")
+
+
+def _with_outcomes(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
+    waiting = forecasts.groupBy("ticker").agg(F.min("as_of").alias("since"))
+    closes = daily_bars(raw.join(waiting, "ticker").where("date(loaded_at) >= since")).where("close IS NOT NULL")
+    outcomes = closes.selectExpr("ticker", "date AS target_date", "close AS actual_close")
+    matched = asof_join(forecasts, outcomes, F.expr("last_date + 1"), "target_date", ["ticker"], forward=True)
+    return matched.withColumn("error", F.expr("next_day_close - actual_close"))

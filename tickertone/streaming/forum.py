@@ -12,8 +12,8 @@ from tickertone.operators.sentiment import Scorer, add_up_sentiment, first_chann
 from tickertone.operators.threads import THREAD_HEADS, distinct_posts, revised_heads, thread_texts, usable_comments
 from tickertone.plans.sentiment import load_scorer
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, DAILY_SENTIMENT, TONE_VALUES
+from tickertone.sources.batches import BY_MONTH, BY_POST_RANGE, BatchTable, on_days
 from tickertone.sources.tables import read_input
-from tickertone.sources.versioned import BY_MONTH, BY_POST_RANGE, VersionedTable
 from tickertone.streaming.job import StreamJob, thin_out
 from tickertone.workspace import cached, scratch_folder
 
@@ -28,8 +28,8 @@ class _PostStream(StreamJob):
         super().__init__(spark, folder)
         self.summary = self._table("summary", DAILY_SENTIMENT, ["date", "channel"])
         labels = {"post_id": "bigint", "sentiment": "string"}
-        self.labels = VersionedTable(spark, scratch_folder(spark, "thread-labels"), labels, ["post_id"], BY_POST_RANGE)
-        self.labels.replace(scorer.score_threads(comments))
+        self.labels = BatchTable(spark, scratch_folder(spark, "thread-labels"), labels, ["post_id"], BY_POST_RANGE)
+        self.labels.commit(scorer.score_threads(comments))
 
     @classmethod
     def for_data_folder(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
@@ -51,7 +51,7 @@ class DailySentimentStream(_PostStream):
     feeds = ("forum_posts",)
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> BatchTable:
         return self.summary
 
     def prepare(self, posts: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ class SentimentJoinStream(_PostStream):
             new = first_deliveries(arrived).join(known, [*BAR_KEY], "left_anti").select(*BAR_KEY, "close")
 
             match, daily = "struct(sentiment_date, channel, count_negative, count_positive)", self.summary.read()
-            reached = self.table.on_days(days_reached(changed_days, daily), before=batch_id)
+            reached = self.table.read(batch_id, on_days(*days_reached(changed_days, daily)))
             bars = union_all([new, reached.selectExpr(*new.columns, f"{match} AS old_match")])
             joined = join_sentiment(bars, first_channel(daily), dates_of=union_all([arrived, reached]))
             self.table.commit(joined.where(f"NOT {match} <=> old_match"), batch_id)

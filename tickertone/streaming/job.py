@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.schemas import Schema, ddl
 from tickertone.session import configured
+from tickertone.sources.batches import WHOLE, BatchTable
 from tickertone.sources.files import Location
-from tickertone.sources.versioned import WHOLE, VersionedTable
 
 BACKFILL_BATCHES = 3
 
@@ -37,7 +37,7 @@ class StreamJob(ABC):
     # The input tables whose rows arrive as streams, in the order that :meth:`start` takes them.
     feeds: tuple[str, ...]
     output_mode = "append"
-    table: VersionedTable
+    table: BatchTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -73,15 +73,15 @@ class StreamJob(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_version(batch_id):
+        if self.table.has_batch(batch_id):
             # The tables are ahead of the checkpoint. The batch must still run for Spark's state to catch up.
             batch.write.format("noop").mode("overwrite").save()
         self.store(batch, batch_id)
 
     def _table(
         self, name: str, schema: Schema, keys: Iterable[str], partition: str = WHOLE, append_only: bool = False
-    ) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition, append_only)
+    ) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, partition, append_only)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema, **options: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tickertone.operators.series import forward_fill, tails_schema, ticker_tails
 from tickertone.plans.forecast import stored_model_paths
 from tickertone.plans.sentiment import labelled_posts
 from tickertone.schemas import BAR_KEY, DELIVERIES, FORECASTS, INDICATOR_VALUES, INDICATORS, PRICE_FEATURES
+from tickertone.sources.batches import BY_MONTH
 from tickertone.sources.quotes import (
     ACCEPTED_LINES,
     LINE_KEY,
@@ -21,7 +22,6 @@ from tickertone.sources.quotes import (
     parse_lines,
     rejected_lines,
 )
-from tickertone.sources.versioned import BY_MONTH
 from tickertone.streaming.job import StreamJob
 from tickertone.streaming.ticker_state import REMEMBERED, accepted_bars
 from tickertone.workspace import cached, materialize, run_together
