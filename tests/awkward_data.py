@@ -65,6 +65,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             for kind, shape in (("w", [outputs, inputs]), ("b", [outputs]))
         ],
     }
+    tables["unadjusted_bars"] = _with_corporate_actions(random.Random(seed), tables["price_bars"])
     for name, rows in tables.items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), table_path(str(folder), name))
@@ -109,6 +110,14 @@ def _price_bars(rng: random.Random) -> list[dict]:
     return [{**row, "bar_id": 3 * place - 500} for place, row in enumerate(rows)]
 
 
+def _with_corporate_actions(rng: random.Random, bars: list[dict]) -> list[dict]:
+    def rarely(*values: float) -> float | None:
+        return rng.choice((*values, -2.0, math.nan, math.inf, None)) if rng.random() < 0.1 else 0.0
+
+    volumes = ({**bar, "volume": bar["volume"] and bar["volume"] % 1000} for bar in bars)
+    return [{**bar, "stock_splits": rarely(1, 2, 1.5, 0.1), "dividends": rarely(0.3, 2.5, 900)} for bar in volumes]
+
+
 def _quote_files(rng: random.Random) -> list[tuple]:
     def field(heading: str) -> str:
         if heading == "Date":

@@ -12,6 +12,7 @@ LOOKBACK_DAYS = 16 * 365
 # The day or clock time of a stamp that ends there or goes on with a known kind of zone, and its offset from UTC.
 _CLOCK = r"\A\s*([+-]?[\d-]+(?:[ T][\d:.]+(?= ?(?:Z|UTC|[+-]\d\d(?::?[0-5]\d)?)?\s*\z)|(?=\s*\z)))"
 _OFFSET = r"\A\s*[+-]?[\d-]+[ T][\d:.]+ ?([+-][\d:]+)"
+_DAY_AND_TIME = r"(?s)\A(.*?)([ T]\d\d?:.*)?\z"
 
 
 def lookback_start(as_of: dt.date, days: int = LOOKBACK_DAYS) -> dt.date:
@@ -70,3 +71,13 @@ def parse_stamp(text: Column) -> Column:
     offset = F.rpad(F.replace(F.regexp_extract(text, _OFFSET, 1), F.lit(":")), 5, "0")
     ahead = F.overlay(offset, F.lit(":"), 4, 0).try_cast("interval hour to minute")
     return F.regexp_extract(text, _CLOCK, 1).try_cast("timestamp_ntz") - ahead
+
+
+def iso_stamp(text: Column, date_format: Column) -> Column:
+    """A stamp whose day is written in a Spark pattern, such as ``dd.MM.yyyy`` or ``d-MMM-yyyy``, with that day in ISO.
+
+    A time and an offset may follow the day, and stay as they are. Without a real day of that pattern it is null.
+    """
+    day, time = (F.regexp_extract(text, _DAY_AND_TIME, group) for group in (1, 2))
+    midnight = F.try_to_timestamp(F.concat(day, F.lit(" Z")), F.concat(date_format, F.lit(" X")))
+    return F.concat(utc_day(midnight, "timestamp").cast("string"), time)

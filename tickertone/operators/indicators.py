@@ -59,19 +59,20 @@ def momentum(rows: int = MOMENTUM_ROWS) -> Trailing:
     return Trailing(rows, {f"momentum_{rows}": f"back_0 - back_{rows}"})
 
 
-def _rise(newer: int, older: int) -> str:
-    return f"greatest(back_{newer} - back_{older}, 0D)"
+def _rise(newer: int, older: int, tolerance: float) -> str:
+    rise, size = f"back_{newer} - back_{older}", f"greatest(abs(back_{newer}), abs(back_{older}))"
+    return f"IF({rise} > {tolerance}D * {size}, {rise}, 0D)" if tolerance else f"greatest({rise}, 0D)"
 
 
-def gain_and_loss() -> Trailing:
-    """The size of the rise or fall since the previous row. Both are 0 if the change is unknown."""
-    return Trailing(1, {"gain": _rise(0, 1), "loss": _rise(1, 0)})
+def gain_and_loss(tolerance: float = 0.0) -> Trailing:
+    """The size of the rise or fall since the previous row. Both are 0 if it is unknown, or within ``tolerance``."""
+    return Trailing(1, {"gain": _rise(0, 1, tolerance), "loss": _rise(1, 0, tolerance)})
 
 
-def relative_strength(rows: int = STRENGTH_ROWS) -> Trailing:
+def relative_strength(rows: int = STRENGTH_ROWS, tolerance: float = 0.0) -> Trailing:
     """The gains' share of all movement, from 0 to 100; null without movement. A null price doesn't void the window."""
-    gains = _total(_rise(back, back + 1) for back in range(rows))
-    losses = _total(_rise(back + 1, back) for back in range(rows))
+    gains = _total(_rise(back, back + 1, tolerance) for back in range(rows))
+    losses = _total(_rise(back + 1, back, tolerance) for back in range(rows))
     share = f"try_divide({gains}, {gains} + {losses})"
     return Trailing(rows, {f"rsi_{rows}": f"{share} * IF(rows_so_far >= {rows}, 100D, NULL)"})
 
@@ -101,9 +102,10 @@ def with_on_balance_volume(changes: DataFrame, series: Series = BY_TICKER) -> Da
     return changes.selectExpr("*", f"{total} AS obv").drop("gain", "loss")
 
 
-def with_window_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+def with_window_indicators(bars: DataFrame, series: Series = BY_TICKER, tolerance: float = 0.0) -> DataFrame:
     """Add ``sma_14``, ``rsi_14``, ``bb_upper``, ``bb_lower``, ``momentum_10`` and ``obv``."""
-    trailing = (moving_average(), relative_strength(), bollinger_bands(), momentum(), gain_and_loss())
+    strength, moves = relative_strength(tolerance=tolerance), gain_and_loss(tolerance)
+    trailing = (moving_average(), strength, bollinger_bands(), momentum(), moves)
     return with_on_balance_volume(with_trailing(bars, *trailing, series=series), series)
 
 
@@ -112,9 +114,12 @@ def with_exponential_indicators(bars: DataFrame, price: str = "close", series: S
     return with_smoothing(bars, price, series=series).selectExpr("*", "ema AS ema_14")
 
 
-def with_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """Add all ten indicators and the ``RUNNING_STATE`` to bars that have a ``close`` and a ``volume``."""
-    return with_exponential_indicators(with_window_indicators(bars, series), series=series)
+def with_indicators(bars: DataFrame, series: Series = BY_TICKER, tolerance: float = 0.0) -> DataFrame:
+    """Add all ten indicators and the ``RUNNING_STATE`` to bars that have a ``close`` and a ``volume``.
+
+    Successive closes within the relative ``tolerance`` count as no move.
+    """
+    return with_exponential_indicators(with_window_indicators(bars, series, tolerance), series=series)
 
 
 def continue_indicators(bars: DataFrame, lead_in: DataFrame, state: DataFrame, series: Series = BY_TICKER) -> DataFrame:

@@ -15,7 +15,7 @@ from tickertone.operators.threads import attach_comments, distinct_posts
 from tickertone.plans.checks import require_same_count
 from tickertone.schemas import COLLECTED_BARS, COLLECTED_POSTS
 from tickertone.sources.csv import read_csv, write_csv
-from tickertone.sources.quotes import accepted_lines, parse_lines, rejected_lines
+from tickertone.sources.quotes import accepted_lines, parse_lines, parse_local_lines, rejected_lines
 from tickertone.sources.tables import write_table
 from tickertone.workspace import cached, materialize, report_names, run_together
 
@@ -90,5 +90,17 @@ def export_csv(rows: DataFrame, output: str) -> DataFrame:
 
 def ingest_quotes(files: DataFrame, output: str, quarantine: str) -> LoadedQuotes:
     """Store the accepted lines of downloaded price files as a typed table, and the others with their reason."""
-    with cached(parse_lines(files)) as lines:
+    return _store_lines(parse_lines(files), output, quarantine)
+
+
+def ingest_local_quotes(files: DataFrame, output: str) -> LoadedQuotes:
+    """:func:`ingest_quotes` for ``(file_id, date_format, content)``, whose dates are written as in ``01/08/2024``.
+
+    Without a format, such a date is read month first. Lines that can't be loaded go to ``output/_rejected_lines``.
+    """
+    return _store_lines(parse_local_lines(files), output, f"{output}/_rejected_lines")
+
+
+def _store_lines(lines: DataFrame, output: str, quarantine: str) -> LoadedQuotes:
+    with cached(lines):
         return LoadedQuotes(write_table(accepted_lines(lines), output), write_table(rejected_lines(lines), quarantine))

@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.rows import union_all
 from tickertone.plans.collect import export_csv
-from tickertone.schemas import BAR_KEY, CLEANED_POSTS, DAILY_SENTIMENT, INDICATORS, PANEL, Schema, quoted
-from tickertone.sources.tables import Source, conform, open_source
+from tickertone.schemas import CLEANED_POSTS, DAILY_SENTIMENT, HEADINGS, INDICATORS, PANEL, Schema, quoted
+from tickertone.sources.csv import read_headings
+from tickertone.sources.inputs import open_source
+from tickertone.sources.tables import Source, conform
 from tickertone.workspace import run_together
 
+_PROCESSED = {"indicators": INDICATORS, "posts": CLEANED_POSTS, "sentiment": DAILY_SENTIMENT, "panel": PANEL}
+_ORIGINAL = {
+    **_PROCESSED,
+    "posts": {name: kind for name, kind in CLEANED_POSTS.items() if name != "post_id"},
+    "forecasts": {"ticker": "string", "next_day_close": "double"},
+}
+_ORDERS = {"sentiment": ("date", "channel"), "panel": ("ticker", "date")}
+
 # What a value of each type adds to its column's control total. Whole numbers are summed exactly.
 _AMOUNTS = {
     "double": "abs({})",
@@ -28,29 +38,49 @@ def export_processed(
 
     ``posts`` are the cleaned posts. The panel is written in ticker and date order, the sentiment by date and channel.
     """
+    sources = {"indicators": indicators, "posts": posts, "sentiment": sentiment, "panel": panel}
+    return _export(spark, sources, _PROCESSED, {}, folder).drop("position")
 
-    def export(name: str, source: Source, schema: Schema, *order: str) -> DataFrame:
-        rows = conform(open_source(spark, source, schema, multi_line=name == "posts"), schema)
-        stored = export_csv(rows.orderBy(*order) if order else rows, f"{folder}/{name}")
-        return control_totals(stored).select(F.lit(name).alias("table_name"), "*")
 
-    exports = (
-        partial(export, "indicators", indicators, INDICATORS),
-        partial(export, "posts", posts, CLEANED_POSTS),
-        partial(export, "sentiment", sentiment, DAILY_SENTIMENT, "date", "channel"),
-        partial(export, "panel", panel, PANEL, *BAR_KEY),
-    )
-    return union_all(run_together(spark, *exports))
+def export_original_layout(
+    spark: SparkSession,
+    indicators: Source,
+    posts: Source,
+    sentiment: Source,
+    panel: Source,
+    forecasts: Source,
+    folder: str,
+) -> DataFrame:
+    """:func:`export_processed`, and the forecasts, for readers that expect headings like ``Date`` and ``subreddit``.
+
+    The totals are listed by the ``position`` and the ``heading`` that each column has in the written files.
+    """
+    sources = {"indicators": indicators, "posts": posts, "sentiment": sentiment, "panel": panel, "forecasts": forecasts}
+    return _export(spark, sources, _ORIGINAL, HEADINGS, folder).withColumnRenamed("column_name", "heading")
+
+
+def _export(
+    spark: SparkSession, sources: dict[str, Source], schemas: dict[str, Schema], headings: dict[str, str], folder: str
+) -> DataFrame:
+    def export(name: str) -> DataFrame:
+        rows = conform(open_source(spark, sources[name], schemas[name], multi_line=name == "posts"), schemas[name])
+        ordered = rows.orderBy(*_ORDERS[name]) if name in _ORDERS else rows
+        stored = export_csv(ordered.toDF(*map(headings.get, rows.columns, rows.columns)), f"{folder}/{name}")
+        totals = control_totals(stored.toDF(*read_headings(spark, f"{folder}/{name}")))
+        return totals.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(run_together(spark, *(partial(export, name) for name in sources)))
 
 
 def control_totals(rows: DataFrame) -> DataFrame:
-    """Per column: ``n_rows``, the ``missing`` values and a ``total``, by which a receiver can check its own reading.
+    """Per column: its ``position``, ``n_rows``, ``missing`` values and ``total``, to check a receiver's reading by.
 
     A number adds its size, a text its UTF-8 bytes, and a date or time its days or seconds since 1970.
     """
     columns = (
-        f"""struct('{name}' AS column_name, count(*) AS n_rows, count(*) - count({quoted(name)}) AS missing,
+        f"""struct({position} AS position, '{name}' AS column_name,
+                   count(*) AS n_rows, count(*) - count({quoted(name)}) AS missing,
                    coalesce(double(sum({_AMOUNTS[kind].format(quoted(name))})), 0D) AS total)"""
-        for name, kind in rows.dtypes
+        for position, (name, kind) in enumerate(rows.dtypes, 1)
     )
     return rows.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))

@@ -8,21 +8,28 @@ from tickertone.operators.rows import keep_first
 from tickertone.operators.sentiment import all_channels
 from tickertone.plans.checks import require_same_count, write_with_quarantine
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
-from tickertone.sources.tables import Screened, Source, conform, open_source, screen, with_arrival_order
+from tickertone.sources.inputs import open_source
+from tickertone.sources.tables import Screened, Source, conform, screen, with_arrival_order
 from tickertone.workspace import report_names, run_together
 
 
 def build_panel(
-    spark: SparkSession, indicators: Source, sentiment: Source, output: str, pooled: bool = False
+    spark: SparkSession,
+    indicators: Source,
+    sentiment: Source,
+    output: str,
+    pooled: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Join each bar to the latest day's sentiment, fill gaps forward and overwrite ``output``, in order.
 
     A day's sentiment is that of its first channel or, if ``pooled``, of all its channels. Of rows that repeat a key,
     the first in its file counts. The job fails unless the panel has one row per bar. All tickers found are listed in
-    ``output/_tickers``, and rows without a usable key are quarantined.
+    ``output/_tickers``, and rows without a usable key are quarantined. ``date_format`` is that of CSV inputs whose
+    dates aren't ISO.
     """
-    bars = _keyed_rows(spark, indicators, INDICATORS, [*BAR_KEY])
-    daily = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"])
+    bars = _keyed_rows(spark, indicators, INDICATORS, [*BAR_KEY], date_format)
+    daily = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"], date_format)
     if pooled:
         days = all_channels(_first_in_file(daily.kept, ["date", "channel"]))
     else:
@@ -38,8 +45,8 @@ def build_panel(
     return panel
 
 
-def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[str]) -> Screened:
-    return screen(open_source(spark, source, {**schema, "date": "string"}), schema, keys)
+def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[str], dates: str | None) -> Screened:
+    return screen(open_source(spark, source, {**schema, "date": "string"}), schema, keys, date_format=dates)
 
 
 def _distinct_in_order(bars: DataFrame) -> DataFrame:

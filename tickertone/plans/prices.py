@@ -7,14 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.bars import first_deliveries
+from tickertone.operators.adjustments import ADJUSTED_BARS, ADJUSTMENT_ROUNDING, adjust_bars
+from tickertone.operators.bars import first_deliveries, session_bars
 from tickertone.operators.indicators import with_indicators
 from tickertone.operators.rows import keep_first
-from tickertone.operators.series import in_series_order, with_row_number
+from tickertone.operators.series import BY_SESSION, in_series_order, with_row_number
 from tickertone.plans.checks import write_with_quarantine
-from tickertone.schemas import BAR_KEY, BAR_VALUES, BARS, DELIVERIES, INDICATOR_VALUES, INDICATORS
+from tickertone.schemas import BAR_KEY, BAR_VALUES, BARS, DELIVERIES, INDICATOR_VALUES, INDICATORS, PRICE_BARS
+from tickertone.sources.inputs import open_source
 from tickertone.sources.quotes import LINE_KEY, accepted_lines, parse_lines, rejected_lines
-from tickertone.sources.tables import Screened, Source, open_source, screen, with_arrival_order, write_table
+from tickertone.sources.tables import Screened, Source, screen, with_arrival_order, write_table
 from tickertone.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -29,18 +31,21 @@ class ImportedHistory(NamedTuple):
     rejected: int
 
 
-def screen_bars(spark: SparkSession, source: Source, ticker: str | None = None) -> Screened:
+def screen_bars(
+    spark: SparkSession, source: Source, ticker: str | None = None, date_format: str | None = None
+) -> Screened:
     """The first bar of each ticker and UTC day in the raw feed, in a table of dated bars or in their CSV export.
 
     Without a ``bar_id``, the first is the first in its file. ``ticker`` names the ticker of all rows, for a file that
-    doesn't. Rows that lack a ticker or a real date are rejected, with their date as it was written.
+    doesn't, and ``date_format`` the pattern of dates that aren't ISO. Rows that lack a ticker or a real date are
+    rejected, with their date as it was written.
     """
     rows = with_arrival_order(open_source(spark, source, {**DELIVERIES, "date": "string"}), "bar_id")
     if "date" not in rows.columns:
         rows = rows.withColumnRenamed("bar_time", "date")
     if ticker is not None:
         rows = rows.withColumn("ticker", F.lit(ticker))
-    kept, rejected = screen(rows, DELIVERIES, [*BAR_KEY], optional=("dividends", "stock_splits"))
+    kept, rejected = screen(rows, DELIVERIES, [*BAR_KEY], ("dividends", "stock_splits"), date_format)
     return Screened(first_deliveries(kept), rejected)
 
 
@@ -51,12 +56,22 @@ def prepare_bars(spark: SparkSession, source: Source, output: str, ticker: str |
     return write_with_quarantine(numbered, output, bars=rejected)
 
 
-def add_indicators(spark: SparkSession, source: Source, output: str, ticker: str | None = None) -> DataFrame:
+def add_indicators(
+    spark: SparkSession, source: Source, output: str, ticker: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Overwrite ``output`` with every ticker's daily bars and their ten indicators."""
-    bars, rejected = screen_bars(spark, source, ticker)
+    bars, rejected = screen_bars(spark, source, ticker, date_format)
     return write_with_quarantine(with_indicators(bars.select(*BARS)).select(*INDICATORS), output, bars=rejected)
 
 
+def add_adjusted_indicators(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Overwrite ``output`` with a feed of bars as traded, adjusted for splits and dividends, and their indicators."""
+    feed = open_source(spark, source, {**PRICE_BARS, "utc_offset": "bigint"})
+    raw, rejected = screen(feed, PRICE_BARS, ["bar_id", "ticker", "bar_time", "utc_offset"], optional=["loaded_at"])
+    indicators = with_indicators(adjust_bars(session_bars(raw)), BY_SESSION, ADJUSTMENT_ROUNDING)
+    return write_with_quarantine(indicators.select(*ADJUSTED_BARS, *INDICATOR_VALUES), output, bars=rejected)
+
+
 def import_ticker_files(files: DataFrame, output: str, start: dt.date | None = None) -> ImportedHistory:
     """Overwrite ``output`` with the history and indicators of price files, given as (file_id, ticker, content).
 

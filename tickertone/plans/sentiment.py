@@ -21,15 +21,8 @@ from tickertone.operators.splits import TEST, TRAIN, random_split
 from tickertone.operators.threads import attach_comments, distinct_posts
 from tickertone.plans.checks import write_with_quarantine
 from tickertone.schemas import COLLECTED_POSTS, DAILY_SENTIMENT, FORUM_COMMENTS, FORUM_POSTS
-from tickertone.sources.tables import (
-    Source,
-    conform,
-    open_source,
-    read_input,
-    table_path,
-    with_arrival_order,
-    write_table,
-)
+from tickertone.sources.inputs import open_source
+from tickertone.sources.tables import Source, conform, read_input, table_path, with_arrival_order, write_table
 from tickertone.workspace import collect_bounded, materialize
 
 log = logging.getLogger(__name__)

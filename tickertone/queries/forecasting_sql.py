@@ -1,7 +1,7 @@
 """Model input and the stored forecaster's results in DuckDB SQL."""
 
 from tickertone.queries.indicators_sql import INDICATORS
-from tickertone.queries.panel_sql import PANEL_SQL
+from tickertone.queries.panel_sql import CONTROL_TOTALS_SQL, EXPORT_TOTALS_SQL, PANEL_SQL
 from tickertone.queries.prices_sql import BARS_SQL
 from tickertone.queries.sentiment_sql import MEASURES
 
@@ -98,6 +98,27 @@ FIFTH_DAY_SQL = NETWORK_OUTPUT_SQL.format(samples=FED_BACK_SQL.format(forecasts=
 
 NEXT_DAY_FORECAST_SQL = f"SELECT ticker, date AS last_date, predicted_close AS next_day_close FROM ({FIRST_DAY_SQL})"
 
+ORIGINAL_LAYOUT_TOTALS_SQL = f"""
+WITH parts AS (
+    SELECT ['Date', 'Open', 'High', 'Low', 'Close', 'Volume', 'Dividends', 'Stock Splits', 'Ticker', 'SMA_14', 'EMA_14',
+            'RSI_14', 'MACD', 'MACD_signal', 'MACD_diff', 'BB_Upper', 'BB_Lower', 'Momentum_10', 'OBV'] AS bars,
+           string_split('subreddit, {MEASURES}', ', ') AS talk,
+           ['subreddit', 'title', 'body', 'score', 'num_comments', 'timestamp', 'url', 'comments', 'cleaned_title',
+            'cleaned_body', 'cleaned_comments'] AS posts
+), layouts AS (
+    SELECT unnest(['panel', 'indicators', 'sentiment', 'posts', 'forecasts']) AS table_name,
+           unnest([bars || talk, bars, ['Date'] || talk, posts, ['Ticker', 'Next_Day_Close']]) AS headings
+    FROM parts
+), columns AS (
+    SELECT table_name, generate_subscripts(headings, 1)::INTEGER AS position, unnest(headings) AS heading FROM layouts
+)
+SELECT table_name, position, heading, n_rows, missing, total
+FROM (SELECT *, CASE heading WHEN 'subreddit' THEN 'channel' WHEN 'timestamp' THEN 'ts'
+                             ELSE replace(lower(heading), ' ', '_') END AS column_name FROM columns)
+JOIN ({EXPORT_TOTALS_SQL} UNION ALL {CONTROL_TOTALS_SQL.format(name="forecasts", rows=NEXT_DAY_FORECAST_SQL)})
+    USING (table_name, column_name)
+"""
+
 FIVE_DAY_FORECAST_SQL = f"""
 SELECT ticker, unnest([1, 2, 3, 4, 5]) AS horizon, date AS last_date,
        unnest(list_append(closes, predicted_close)) AS forecast_close

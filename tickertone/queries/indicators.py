@@ -7,7 +7,7 @@ from tickertone.operators import indicators, long_series
 from tickertone.operators.indicators import with_trailing
 from tickertone.operators.smoothing import with_smoothing
 from tickertone.plans.incremental import IndicatorTable
-from tickertone.plans.prices import add_indicators, import_ticker_files
+from tickertone.plans.prices import add_adjusted_indicators, add_indicators, import_ticker_files
 from tickertone.queries.prices import bars, split_arrivals
 from tickertone.schemas import BAR_KEY, INDICATOR_VALUES, PRICE_BARS
 from tickertone.sources.tables import conform, read_input
@@ -23,6 +23,12 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_indicators(spark, read_input(spark, data_dir, "price_bars"), scratch_folder(spark, "indicators"))
 
 
+def split_adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars and indicators of the unadjusted feed, after adjusting it for splits and dividends."""
+    raw = read_input(spark, data_dir, "unadjusted_bars")
+    return add_adjusted_indicators(spark, raw, scratch_folder(spark, "adjusted-indicators"))
+
+
 def simple_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the last 14 closes."""
     return with_trailing(_closes(spark, data_dir), indicators.moving_average())

@@ -1,6 +1,6 @@
 """The indicator queries in DuckDB SQL, with the exponential averages as a row-by-row recursion."""
 
-from tickertone.queries.prices_sql import BARS_SQL, DELIVERIES_SQL, QUOTE_LINES_SQL, VALUES
+from tickertone.queries.prices_sql import BARS_SQL, DELIVERIES_SQL, QUOTE_LINES_SQL, SESSIONS_SQL, VALUES
 
 INDICATORS = "sma_14, ema_14, rsi_14, macd, macd_signal, macd_diff, bb_upper, bb_lower, momentum_10, obv"
 
@@ -86,3 +86,32 @@ SELECT *, 0 AS series, row_number() OVER (ORDER BY ticker, bar_time, bar_id) AS
 SINGLE_SERIES_INDICATORS_SQL = f"""
 SELECT bar_id, row_no, ticker, {INDICATORS} FROM ({SERIES_INDICATORS_SQL.format(rows=ONE_SERIES_SQL)})
 """
+
+ADJUSTED_SERIES_SQL = f"""
+WITH events AS (
+    SELECT *, if(stock_splits > 0, stock_splits, 1) AS ratio,
+           lag(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY trade_date) AS last_close,
+           dividends * ratio / nullif(last_close, 0) AS part,
+           if(dividends > 0 AND part > 0 AND part < 1, part, 0) AS payout
+    FROM ({SESSIONS_SQL.replace("price_bars", "unadjusted_bars")})
+), factors AS (
+    SELECT *, coalesce(product((1 - payout) / ratio) OVER later, 1) AS price_factor,
+           coalesce(product(ratio) OVER later, 1) AS volume_factor
+    FROM events
+    WINDOW later AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT ticker, trade_date, price_factor, volume_factor, COLUMNS('^(open|high|low|close)$') * price_factor,
+       volume * volume_factor AS volume, ticker AS series,
+       row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS row_no
+FROM factors
+"""
+
+# Adjusted closes move only if they differ by more than their rounding, and adjusted volumes aren't whole.
+TOLERANT_INDICATORS_SQL = SERIES_INDICATORS_SQL.replace("::BIGINT AS obv", " AS obv").replace(
+    "OVER w AS change", "OVER w AS move, if(abs(move) > 1e-9 * abs(close), move, 0) AS change"
+)
+
+ADJUSTED_INDICATORS_SQL = f"""
+SELECT ticker, trade_date, price_factor, volume_factor, open, high, low, close, volume, {INDICATORS}
+FROM ({TOLERANT_INDICATORS_SQL.format(rows=ADJUSTED_SERIES_SQL)})
+"""

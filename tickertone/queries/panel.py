@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.models.forecaster import Forecaster
 from tickertone.operators.bars import session_bars
 from tickertone.operators.panel import join_sentiment, join_sentiment_before_session, merge_panel, panel_from_bars
 from tickertone.operators.quality import reconcile_join
-from tickertone.plans.export import export_processed
+from tickertone.plans import export
+from tickertone.plans.forecast import stored_model_paths
 from tickertone.plans.panel import build_panel
 from tickertone.plans.sentiment import load_scorer, summarize_posts
 from tickertone.queries.indicators import technical_indicators
@@ -17,7 +19,7 @@ from tickertone.queries.sentiment import (
     ticker_daily_sentiment,
 )
 from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, SENTIMENT_MEASURES
-from tickertone.sources.tables import read_input
+from tickertone.sources.tables import Source, read_input
 from tickertone.workspace import materialize, run_together, scratch_folder
 
 
@@ -39,17 +41,29 @@ def pooled_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(spark, indicators, sentiment, scratch_folder(spark, "panel"), pooled=True)
 
 
-def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the indicators, cleaned posts, daily sentiment and panel, as read back from CSV exports."""
-    folder, scorer = scratch_folder(spark, "export"), load_scorer(spark, data_dir)
+def _processed_tables(spark: SparkSession, data_dir: str) -> tuple[Source, ...]:
+    """The stored indicators, cleaned posts, daily sentiment and panel."""
+    folder, scorer = scratch_folder(spark, "processed"), load_scorer(spark, data_dir)
     posts, comments = (read_input(spark, data_dir, name) for name in ("forum_posts", "forum_comments"))
     indicators, sentiment = run_together(
         spark,
         lambda: technical_indicators(spark, data_dir),
         lambda: summarize_posts(spark, posts, f"{folder}/sentiment", f"{folder}/posts", scorer, comments),
     )
-    stored_panel = build_panel(spark, indicators, sentiment, f"{folder}/panel")
-    return export_processed(spark, indicators, f"{folder}/posts", sentiment, stored_panel, f"{folder}/csv")
+    return indicators, f"{folder}/posts", sentiment, build_panel(spark, indicators, sentiment, f"{folder}/panel")
+
+
+def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the indicators, cleaned posts, daily sentiment and panel, as read back from CSV exports."""
+    return export.export_processed(spark, *_processed_tables(spark, data_dir), scratch_folder(spark, "export"))
+
+
+def export_original_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headings and control totals of those tables and the forecasts, as exported for older readers."""
+    *others, stored_panel = _processed_tables(spark, data_dir)
+    forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))
+    forecasts = materialize(forecaster.next_day(forecaster.latest_rows(stored_panel)), "forecasts")
+    return export.export_original_layout(spark, *others, stored_panel, forecasts, scratch_folder(spark, "export"))
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ BARS_SQL = f"""
 SELECT * FROM ({DELIVERIES_SQL}) QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY bar_id) = 1
 """
 
+SESSIONS_SQL = f"""
+SELECT *, exchange_time::DATE AS trade_date FROM ({DELIVERIES_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY bar_id) = 1
+"""
+
 BAR_STAMP = """
 strftime(exchange_time, '%Y-%m-%d %H:%M:%S')
     || printf('%s%02d:%02d', if(utc_offset < 0, '-', '+'), abs(utc_offset) // 60, abs(utc_offset) % 60)
@@ -77,7 +82,7 @@ WITH numbered AS (
            if(len(stamp) IN (10, 19, 25), any_offset_date, NULL) AS date
     FROM named
 )
-SELECT file_id, line_no, ticker, date, any_offset_date, n[1] AS open, n[2] AS high, n[3] AS low, n[4] AS close,
+SELECT file_id, line_no, ticker, stamp, date, any_offset_date, n[1] AS open, n[2] AS high, n[3] AS low, n[4] AS close,
        if(n[5] = floor(n[5]), try_cast(texts[5] AS BIGINT), NULL) AS volume, n[6] AS dividends, n[7] AS stock_splits,
        len([t FOR t IN texts IF t != '']) AS given,
        CASE WHEN NOT fits THEN 'bad_width' WHEN ticker IS NULL THEN 'no_ticker' WHEN date IS NULL THEN 'bad_date'

@@ -74,6 +74,7 @@ SCALER_RANGES = {"feature": "string", "feature_pos": "int", "min_value": "double
 NET_WEIGHTS = {"tensor": "string", "shape": "array<int>", "weights": "array<float>"}
 INPUT_TABLES = {
     "price_bars": PRICE_BARS,
+    "unadjusted_bars": PRICE_BARS,
     "quote_files": QUOTE_FILES,
     "watchlist": {"ticker": "string", "keyword": "string"},
     "forum_posts": FORUM_POSTS,
@@ -115,6 +116,32 @@ BARS_WITH_SENTIMENT = {
 }
 FORECASTS = {"ticker": "string", "last_date": "date", "next_day_close": "double"}
 
+# The headings that downloads, spreadsheets and older readers use for a column, where they differ from its name.
+HEADINGS = {
+    "date": "Date",
+    "open": "Open",
+    "high": "High",
+    "low": "Low",
+    "close": "Close",
+    "volume": "Volume",
+    "dividends": "Dividends",
+    "stock_splits": "Stock Splits",
+    "ticker": "Ticker",
+    "sma_14": "SMA_14",
+    "ema_14": "EMA_14",
+    "rsi_14": "RSI_14",
+    "macd": "MACD",
+    "macd_signal": "MACD_signal",
+    "macd_diff": "MACD_diff",
+    "bb_upper": "BB_Upper",
+    "bb_lower": "BB_Lower",
+    "momentum_10": "Momentum_10",
+    "obv": "OBV",
+    "channel": "subreddit",
+    "ts": "timestamp",
+    "next_day_close": "Next_Day_Close",
+}
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""

@@ -1,5 +1,6 @@
 """Headed CSV in the common dialect (RFC 4180), which spreadsheets and pandas read and write."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.dates import parse_stamp
 from tickertone.functions.numbers import parse_decimal, parse_whole
 from tickertone.schemas import Schema, ddl, quoted
+from tickertone.sources.csv_records import read_records
 
 # Quotes are escaped by doubling and in no other way; by default, backslash and NUL would be special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -52,23 +54,39 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, fille
     return reader.csv(path, mode="FAILFAST", **declared).fillna("", list(filled))
 
 
+def read_headings(spark: SparkSession, path: str) -> list[str]:
+    """The headings of a file or folder, exactly as they are written."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def import_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:
     """Read the columns of ``schema`` that a file from another tool has, whatever their order.
 
     Headings match ignoring case, with a space for an underscore (``Stock Splits``). Times are brought to UTC and
-    dates to UTC days. A value that doesn't parse becomes null. All files of a folder must have the same header and the
-    same line ends, LF or CRLF. With ``multi_line``, the line breaks inside quoted text are kept exactly.
+    dates to UTC days. A value that doesn't parse becomes null. All files of a folder must have the same header, while
+    each record may end in LF or CRLF. With ``multi_line``, quoted text may hold line breaks and is kept exactly. Either
+    way, a large file is read by many tasks.
     """
-    # Left to detect the line ends, the parser would also rewrite them inside text. So LF ends a record, and in a CRLF
-    # file the CR before it is taken off the last field.
-    line_ends = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
-    fields = spark.read.options(**_DIALECT, **line_ends).csv(path, enforceSchema=False)
+    if multi_line:
+        fields = _split_into_fields(read_records(spark, path))
+    else:
+        fields = spark.read.options(**_DIALECT).csv(path, enforceSchema=False)
     texts = {heading.strip().lower().replace(" ", "_"): F.col(quoted(heading)) for heading in fields.columns}
-    if multi_line and texts and spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
-        last = list(texts)[-1]
-        texts[last] = F.nullif(F.regexp_replace(texts[last], r"\r\z", ""), F.lit(""))
     columns: list[Column] = []
     for name, kind in schema.items():
         if heading := next((heading for heading in (name, _OTHER_HEADINGS.get(name)) if heading in texts), None):
             columns.append(_PARSERS[kind](texts[heading]).alias(name))
     return fields.select(*columns)
+
+
+def _split_into_fields(records: DataFrame) -> DataFrame:
+    """One text column per heading of the files' first record. Of a repeated heading the first counts."""
+    headers = records.where("record_no = 0").groupBy("record").agg(F.min("file").alias("file")).take(2)
+    if len(headers) > 1:
+        raise ValueError(f"{headers[0].file} and {headers[1].file} have different headers; import them one by one.")
+    headings = next(csv.reader([header.record for header in headers]), [])
+    layout = ", ".join(f"_{place} string" for place in range(max(len(headings), 1)))
+    # Naming the line separator stops the parser from rewriting the line breaks inside quoted text.
+    fields = F.from_csv("record", layout, {**_DIALECT, "lineSep": "\n"}).alias("fields")
+    named = (F.col(f"fields._{headings.index(name)}").alias(name) for name in dict.fromkeys(headings) if name)
+    return records.where("record_no > 0 AND record != ''").select(fields).select(*named)

@@ -3,27 +3,18 @@
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.dates import parse_stamp
+from tickertone.functions.dates import iso_stamp, parse_stamp
 from tickertone.functions.numbers import as_number
 from tickertone.operators.lookup import broadcast_if_small
-from tickertone.schemas import BAR_KEY, BAR_VALUES
+from tickertone.schemas import BAR_KEY, BAR_VALUES, BARS, HEADINGS
 from tickertone.sources.files import Location
 
 # The heading of each bar column in a downloaded file.
-HEADINGS = {
-    "date": "Date",
-    "open": "Open",
-    "high": "High",
-    "low": "Low",
-    "close": "Close",
-    "volume": "Volume",
-    "dividends": "Dividends",
-    "stock_splits": "Stock Splits",
-    "ticker": "Ticker",
-}
+BAR_HEADINGS = {name: HEADINGS[name] for name in BARS}
+MONTH_FIRST = "M/d/yyyy"
 REASONS = ("bad_width", "no_ticker", "bad_date")
 LINE_KEY = {"file_id": "bigint", "line_no": "bigint"}
 ACCEPTED_LINES = {**LINE_KEY, **BAR_KEY, **BAR_VALUES}
@@ -37,10 +28,19 @@ _LINES_PER_PIECE = 4096
 
 def read_ticker_files(spark: SparkSession, tickers: Mapping[str, str]) -> DataFrame:
     """``(file_id, ticker, content)`` of price files, given each one's path and ticker. Ids follow that order."""
-    paths = [Location(spark, path).qualified_path() for path in tickers]
-    named = pa.table({"path": paths, "file_id": range(len(paths)), "ticker": list(tickers.values())})
-    files = spark.read.format("binaryFile").load(paths).join(broadcast_if_small(spark.createDataFrame(named)), "path")
-    return files.select("file_id", "ticker", F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("content"))
+    return _read_files(spark, tickers, "ticker")
+
+
+def read_local_files(spark: SparkSession, date_formats: Mapping[str, str | None]) -> DataFrame:
+    """``(file_id, date_format, content)`` of price files, given each one's path and, if known, its date format."""
+    return _read_files(spark, date_formats, "date_format")
+
+
+def _read_files(spark: SparkSession, notes: Mapping[str, str | None], name: str) -> DataFrame:
+    paths = [Location(spark, path).qualified_path() for path in notes]
+    noted = pa.table({"path": paths, "file_id": range(len(paths)), name: pa.array(notes.values(), pa.string())})
+    files = spark.read.format("binaryFile").load(paths).join(broadcast_if_small(spark.createDataFrame(noted)), "path")
+    return files.select("file_id", name, F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("content"))
 
 
 def parse_lines(files: DataFrame, named: bool = False) -> DataFrame:
@@ -49,12 +49,28 @@ def parse_lines(files: DataFrame, named: bool = False) -> DataFrame:
     Files that are ``named`` come with a ``ticker``, which counts instead of any in their lines. They come from other
     tools than the usual downloader, so offsets like ``+0530`` and ``-04`` are accepted too.
     """
-    lines = _type_fields(_split_files(files, *["ticker"] * named).where("line_no > 1"), named)
-    return lines.select(*ACCEPTED_LINES, F.expr("IF(reason IS NULL, NULL, text) AS text"), "reason")
+    lines = _type_fields(_split_files(files, *["ticker"] * named).where("line_no > 1"), F.col("raw_date"), named)
+    return lines.select(*ACCEPTED_LINES, *_verdict())
+
+
+def parse_local_lines(files: DataFrame) -> DataFrame:
+    """:func:`parse_lines` for files that each have a ``date_format``. Adds that, and the ``date_text`` as written.
+
+    No other format is tried, as ``01/08/2024`` would fit several. Only a file whose format is null may have both ISO
+    dates and those of ``MONTH_FIRST``.
+    """
+    text, given = F.col("raw_date"), F.col("date_format")
+    stamp = F.coalesce(iso_stamp(text, F.coalesce(given, F.lit(MONTH_FIRST))), F.when(given.isNull(), text))
+    lines = _type_fields(_split_files(files, "date_format").where("line_no > 1"), stamp)
+    return lines.select(*LINE_KEY, given, text.alias("date_text"), *BAR_KEY, *BAR_VALUES, *_verdict())
+
+
+def _verdict() -> list[Column]:
+    return [F.expr("IF(reason IS NULL, NULL, text) AS text"), F.col("reason")]
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("reason IS NULL").select(*ACCEPTED_LINES)
+    return lines.where("reason IS NULL").drop("text", "reason")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -65,7 +81,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Per file: how many lines load, why the others don't, how many values are lost and which columns it lacks."""
     accepted = "line_no > 1 AND reason IS NULL"
     return (
-        _type_fields(_split_files(files))
+        _type_fields(_split_files(files), F.col("raw_date"))
         .groupBy("file_id")
         .agg(
             F.expr("count_if(line_no > 1) AS data_lines"),
@@ -81,7 +97,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def _split_files(files: DataFrame, *kept: str) -> DataFrame:
     """The header and the non-empty lines of each file, each knowing the place of every column (-1 if absent)."""
-    places = ", ".join(f"int(array_position(header, '{heading}')) - 1" for heading in HEADINGS.values())
+    places = ", ".join(f"int(array_position(header, '{heading}')) - 1" for heading in BAR_HEADINGS.values())
     lines = (
         files.select("file_id", *kept, F.split("content", r"\r?\n").alias("lines"))
         .withColumn("header", F.expr("transform(split(lines[0], ','), heading -> trim(heading))"))
@@ -95,12 +111,13 @@ def _split_files(files: DataFrame, *kept: str) -> DataFrame:
     return lines.repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
 
 
-def _type_fields(lines: DataFrame, named: bool = False) -> DataFrame:
-    raw = {f"raw_{name}": F.expr(f"trim(get(fields, places[{place}]))") for place, name in enumerate(HEADINGS)}
-    stamp, shape = F.col("raw_date"), _DATE_SHAPE.format(_ANY_MINUTES if named else _USUAL_MINUTES)
+def _type_fields(lines: DataFrame, stamp: Column, named: bool = False) -> DataFrame:
+    """Add the typed values and the verdict. ``stamp`` says how the ``raw_date`` reads in ISO."""
+    raw = {f"raw_{name}": F.expr(f"trim(get(fields, places[{place}]))") for place, name in enumerate(BARS)}
+    shape = _DATE_SHAPE.format(_ANY_MINUTES if named else _USUAL_MINUTES)
     typed = {
         "ticker": F.nullif(F.col("ticker" if named else "raw_ticker"), F.lit("")),
-        "date": F.when(stamp.rlike(shape), parse_stamp(stamp).cast("date")),
+        "date": F.when(F.col("stamp").rlike(shape), parse_stamp(F.col("stamp")).cast("date")),
         **{name: as_number(F.col(f"raw_{name}"), "string", kind) for name, kind in BAR_VALUES.items()},
     }
     verdict = {
@@ -111,4 +128,5 @@ def _type_fields(lines: DataFrame, named: bool = False) -> DataFrame:
         ),
         "coerced": F.expr(" + ".join(f"IF(raw_{name} != '' AND {name} IS NULL, 1, 0)" for name in BAR_VALUES)),
     }
-    return lines.withColumn("fields", F.split("text", ",")).withColumns(raw).withColumns(typed).withColumns(verdict)
+    texts = lines.withColumn("fields", F.split("text", ",")).withColumns(raw).withColumn("stamp", stamp)
+    return texts.withColumns(typed).withColumns(verdict)

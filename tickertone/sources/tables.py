@@ -1,4 +1,4 @@
-"""Parquet tables, and job inputs that may be a table, a CSV export or a DataFrame."""
+"""Parquet tables, and bringing any input into a declared schema."""
 
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -8,11 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.dates import parse_stamp, utc_day
+from tickertone.functions.dates import iso_stamp, parse_stamp, utc_day
 from tickertone.functions.numbers import as_number
 from tickertone.schemas import INPUT_TABLES, Schema, ddl, quoted
-from tickertone.sources.csv import import_csv
-from tickertone.sources.files import Location
 
 Source = str | DataFrame
 
@@ -48,15 +46,6 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-def open_source(spark: SparkSession, source: Source, schema: Schema, multi_line: bool = False) -> DataFrame:
-    """A job input with the columns that it has; ``schema`` types the fields of a CSV file or folder."""
-    if isinstance(source, DataFrame):
-        return source
-    if source.endswith((".csv", ".csv.gz")) or Location(spark, source).holds("*.{csv,csv.gz}"):
-        return import_csv(spark, source, schema, multi_line)
-    return spark.read.parquet(source)
-
-
 def conform(rows: DataFrame, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
     """Exactly the declared columns: times become UTC days where a date is declared, and numbers finite or null.
 
@@ -65,14 +54,25 @@ def conform(rows: DataFrame, schema: Schema, optional: Collection[str] = ()) ->
     return rows.select(*_conformed(rows, schema, optional).values())
 
 
-def screen(rows: DataFrame, schema: Schema, required: Sequence[str], optional: Collection[str] = ()) -> Screened:
-    """:func:`conform`, setting aside the rows in which a ``required`` column is missing or doesn't parse."""
-    columns = _conformed(rows, schema, optional)
+def screen(
+    rows: DataFrame,
+    schema: Schema,
+    required: Sequence[str],
+    optional: Collection[str] = (),
+    date_format: str | None = None,
+) -> Screened:
+    """:func:`conform`, setting aside the rows in which a ``required`` column is missing or doesn't parse.
+
+    Dates that come as text are ISO, or else in the ``date_format``, such as ``dd/MM/yyyy``.
+    """
+    columns = _conformed(rows, schema, optional, date_format)
     usable = reduce(and_, (F.isnotnull(columns[name]) for name in required))
     return Screened(rows.where(usable).select(*columns.values()), rows.where(~usable))
 
 
-def _conformed(rows: DataFrame, schema: Schema, optional: Collection[str]) -> dict[str, Column | str]:
+def _conformed(
+    rows: DataFrame, schema: Schema, optional: Collection[str], date_format: str | None = None
+) -> dict[str, Column | str]:
     found = dict(rows.dtypes)
     if absent := [name for name in schema if name not in found and name not in optional]:
         raise ValueError(f"The input lacks the columns {absent}.")
@@ -82,6 +82,8 @@ def _conformed(rows: DataFrame, schema: Schema, optional: Collection[str]) -> di
             return F.lit(None).cast(kind).alias(name)
         if found[name] == kind and kind != "double":
             return name
+        if (found[name], kind) == ("string", "date") and date_format:
+            return utc_day(iso_stamp(F.trim(name), F.lit(date_format)), "string").alias(name)
         if kind == "date":
             return utc_day(F.col(name), found[name]).alias(name)
         if kind in ("double", "bigint"):
