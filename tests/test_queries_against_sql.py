@@ -25,6 +25,8 @@ from tickertone.queries import (
     steps_sql,
     streams,
     streams_sql,
+    studies,
+    studies_sql,
 )
 
 STATEMENTS = {
@@ -111,6 +113,12 @@ STATEMENTS = {
     steps.bar_calendar: steps_sql.BAR_CALENDAR_SQL,
     steps.all_price_rows: steps_sql.ALL_PRICE_ROWS_SQL,
     steps.forecastable_history: steps_sql.FORECASTABLE_HISTORY_SQL,
+    panel.export_original_layout: forecasting_sql.ORIGINAL_LAYOUT_TOTALS_SQL,
+    indicators.split_adjusted_indicators: indicators_sql.ADJUSTED_INDICATORS_SQL,
+    studies.sentiment_lead_lag: studies_sql.LEAD_LAG_SQL,
+    studies.mention_spike_study: studies_sql.MENTION_SPIKES_SQL,
+    studies.arima_baseline: studies_sql.ARIMA_ERRORS_SQL,
+    studies.feature_importance: studies_sql.FEATURE_IMPORTANCE_SQL,
 }
 
 # Samples are 32-bit floats; everything else is compared as doubles.
@@ -118,9 +126,9 @@ TOLERANCES = {forecasting.sliding_sequences: 1e-7}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def database(request, spark, sample_dir, tmp_path_factory):
+def database(request, spark, tmp_path_factory):
     if request.param == "sample":
-        return Database(sample_dir)
+        return Database(request.getfixturevalue("sample_dir"))
     return Database(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.dates import lookback_start
 from tickertone.functions.text import ENGLISH_STOP_WORDS
+from tickertone.models import arima
 from tickertone.models.forecaster import Forecaster
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.tone import LexiconModel
@@ -32,7 +33,7 @@ from tickertone.plans.ledger import ForecastLedger
 from tickertone.schemas import INPUT_TABLES
 from tickertone.session import build_session
 from tickertone.sources.files import Location
-from tickertone.sources.quotes import read_ticker_files
+from tickertone.sources.quotes import read_local_files, read_ticker_files
 from tickertone.sources.tables import read_input, write_table
 from tickertone.streaming.forum import (
     DailySentimentStream,
@@ -67,6 +68,11 @@ def _ticker_file(text: str) -> tuple[str, str]:
     return path, ticker
 
 
+def _local_file(text: str) -> tuple[str, str | None]:
+    path, _, date_format = text.partition("::")
+    return path, date_format or None
+
+
 def _candidate(text: str) -> Training:
     window, batch_size, rate = text.split(",")
     return Training(window=int(window), batch_size=int(batch_size), learning_rate=float(rate))
@@ -79,12 +85,14 @@ def _training(args: argparse.Namespace) -> Training:
 _TRAINING_OPTIONS = "--seed --epochs --window --batch-size --rate"
 _OPTIONS = {
     "files": {"nargs": "+", "type": _ticker_file, "metavar": "TICKER:FILE", "help": "an earlier file wins a day"},
+    "dated_files": {"nargs": "+", "type": _local_file, "metavar": "FILE[::FORMAT]", "help": "as in a.csv::dd.MM.yyyy"},
     "stream": {"choices": list(_STREAMS)},
     "query": {"type": _find_query, "metavar": "QUERY", "help": "module and function, such as reports.linear_trend"},
     "--every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
     "--as-of": {"type": dt.date.fromisoformat, "help": "the day before which history ends (default: today in UTC)"},
     "--start": {"type": dt.date.fromisoformat, "help": "the first day wanted"},
     "--ticker": {"help": "the ticker of all rows, for a file without such a column"},
+    "--date-format": {"help": "the pattern of dates that aren't ISO, such as dd/MM/yyyy"},
     "--stop-words": {"metavar": "DATA", "help": "use this data folder's stop words instead of the built-in ones"},
     "--tickers": {"nargs": "+", "help": "instead of the watchlist's"},
     "--keywords": {"nargs": "+", "help": "instead of the watchlist's"},
@@ -95,6 +103,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": USUAL_TRAINING.seed},
     "--epochs": {"type": int, "default": USUAL_TRAINING.epochs},
     "--window": {"type": int, "default": USUAL_TRAINING.window, "help": "rows that a forecast rests on"},
+    "--order": {"type": int, "default": arima.ORDER, "help": "earlier changes that predict the next"},
     "--batch-size": {"type": int, "default": USUAL_TRAINING.batch_size},
     "--rate": {"type": float, "default": USUAL_TRAINING.learning_rate, "help": "the learning rate at the start"},
     "--candidates": {
@@ -130,7 +139,17 @@ def _ingest_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the ten technical indicators to daily bars."""
-    prices.add_indicators(spark, args.bars, args.output, args.ticker)
+    prices.add_indicators(spark, args.bars, args.output, args.ticker, args.date_format)
+
+
+def _adjust(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Adjust a feed of bars as traded for splits and dividends, and add the indicators."""
+    prices.add_adjusted_indicators(spark, args.bars, args.output)
+
+
+def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load price files whose dates aren't ISO. Without a format, 01/08/2024 is read month first."""
+    collect.ingest_local_quotes(read_local_files(spark, dict(args.dated_files)), args.output)
 
 
 def _import_tickers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +175,7 @@ def _train_tone(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join indicators and daily sentiment into the panel."""
-    panel.build_panel(spark, args.indicators, args.sentiment, args.output, args.pooled)
+    panel.build_panel(spark, args.indicators, args.sentiment, args.output, args.pooled, args.date_format)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,6 +199,17 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     totals.show(100)
 
 
+def _export_original(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the processed tables and the forecasts as CSV under headings like Date and subreddit."""
+    tables = (args.indicators, args.cleaned, args.sentiment, args.panel, args.forecasts)
+    export.export_original_layout(spark, *tables, args.output).show(100)
+
+
+def _arima(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit ARIMA to each ticker, and store its errors on the dates that test the network."""
+    experiments.arima_baseline(spark, args.panel, args.output, args.order, args.window).show()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forecaster, and store it with its test errors."""
     train = training.train_by_time if args.by_time else training.train_and_evaluate
@@ -233,15 +263,19 @@ _COMMANDS = {
     "collect-prices": (_collect_prices, "data output --as-of --start --tickers"),
     "collect-posts": (_collect_posts, "data output --as-of --start --channels --keywords --limit"),
     "ingest-quotes": (_ingest_quotes, "data output quarantine"),
-    "indicators": (_indicators, "bars output --ticker"),
+    "indicators": (_indicators, "bars output --ticker --date-format"),
+    "adjust": (_adjust, "bars output"),
+    "import-files": (_import_files, "output dated_files"),
     "import-tickers": (_import_tickers, "output files --start"),
     "sentiment": (_sentiment, "posts model cleaned output --comments --stop-words"),
     "train-tone": (_train_tone, "data output --seed"),
-    "panel": (_panel, "indicators sentiment output --pooled"),
+    "panel": (_panel, "indicators sentiment output --pooled --date-format"),
     "report": (_report, "panel output"),
     "charts": (_charts, "panel output"),
     "bands": (_bands, "panel report charts --seed"),
     "export": (_export, "indicators cleaned sentiment panel output"),
+    "export-original": (_export_original, "indicators cleaned sentiment panel forecasts output"),
+    "arima": (_arima, "panel output --order --window"),
     "train": (_train, f"panel model {_TRAINING_OPTIONS} --by-time"),
     "tune": (_tune, "panel model --seed --epochs --candidates"),
     "walk-forward": (_walk_forward, f"panel work {_TRAINING_OPTIONS} --cut-offs"),
