@@ -17,7 +17,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Names that the operators use for their own columns.
 CLASHING = """key row salt slice before total place size draw fraction shard slot score predicted fingerprint component
     first line line_id removed n_lines n_words spans contaminated tokens parts whole epoch id vector leaf payload tie
-    bigram license dice path value features probability secrets label result a.b""".split()
+    bigram license dice path value features probability secrets label result a.b conversation section sections position
+    count task row_no seen said rows shape head window phrase prefixes""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
