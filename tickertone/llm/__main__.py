@@ -14,6 +14,9 @@ JOBS = {
     "contamination": queries.benchmark_overlap,
     "shards": queries.stratified_shards,
     "lines": queries.deduplicated_lines,
+    "collocations": queries.top_collocations,
+    "repair-chats": queries.repaired_conversations,
+    "format-chats": queries.chat_windows,
 }
 
 

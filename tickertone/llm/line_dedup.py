@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.components import LINKS, Forest, connected_components
 from tickertone.llm.edit_distance import MOST_EDITS, Lines
-from tickertone.llm.rows import look_up, row_key, rows_by_key, with_group_value
+from tickertone.llm.rows import FREE_SHUFFLES, look_up, row_key, rows_by_key, with_group_value
 from tickertone.operators.rows import union_all
 from tickertone.session import configured
 from tickertone.workspace import materialize
@@ -28,8 +28,6 @@ PAIRS_AT_ONCE = 1 << 16
 TILE_CHARACTERS = 1 << 22
 # A bucket is crowded if its segments fill more rows of tiles than this.
 MOST_TILE_ROWS = 8
-# Each step ends in a stored table, after which its shuffle files only take up the executors' disks.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 

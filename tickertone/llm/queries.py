@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.llm.chat_format import format_chats
+from tickertone.llm.collocations import mine_collocations
 from tickertone.llm.decontamination import mark_contamination
 from tickertone.llm.license_templates import standard_templates
 from tickertone.llm.licenses import scan_licenses
@@ -10,6 +12,7 @@ from tickertone.llm.line_dedup import deduplicate_lines
 from tickertone.llm.mixing import Mix, mix_sources, repeating_weights
 from tickertone.llm.neighbours import VectorIndex
 from tickertone.llm.quality import fit_quality_model
+from tickertone.llm.repair import repair_conversations
 from tickertone.llm.sharding import interleave_into_shards
 from tickertone.llm.simhash import near_duplicates
 from tickertone.llm.warc import read_archive, write_archive
@@ -126,3 +129,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that came before in the corpus, exactly or within two edits."""
     shortened = deduplicate_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return shortened.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words, among those that occur 100 times or more."""
+    return mine_collocations(read(spark, data_dir, "documents"), top=2000, min_count=100, max_words=5)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, and its turns after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(read(spark, data_dir, "conversations"))
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as formatted training windows of 512 words, with the assistant's texts as their targets."""
+    return format_chats(read(spark, data_dir, "conversations"))

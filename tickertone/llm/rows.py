@@ -10,6 +10,8 @@ from tickertone.workspace import materialize
 
 # The most copies of one row that stay together.
 COPIES_AT_ONCE = 50_000
+# For steps that end in a stored table, after which their shuffle files only take up the executors' disks.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def uniform(*values: Column | str) -> Column:
