@@ -69,3 +69,19 @@ def test_empty_tables_and_an_oversized_benchmark(spark):
     assert mark_contamination(docs.limit(0), items).count() == 0
     with pytest.raises(ValueError, match="exceeds 5 bytes"):
         mark_contamination(docs, items, most_benchmark_bytes=5)
+
+
+def test_a_match_costs_the_same_however_many_items_share_its_stem():
+    class Counting(dict):
+        lookups = 0
+
+        def __contains__(self, window):
+            self.lookups += 1
+            return super().__contains__(window)
+
+    stem = "which of the following is the most"
+    text = " ".join(f"{stem} {prose(number, 30)}" for number in range(50)).encode()
+    for count in (200, 20_000):
+        matcher = BenchmarkMatcher([(str(n), f"{stem} {n} {prose(n, 12)}".encode()) for n in range(count)], 13)
+        matcher.items_with = Counting(matcher.items_with)
+        assert matcher.overlap(text)["n_hit"] == 0 and matcher.items_with.lookups == 1 + 49 * 7

@@ -25,50 +25,46 @@ class BenchmarkMatcher:
     """Finds every occurrence of ``window`` consecutive words of an item, or of all of a shorter item.
 
     The automaton holds each item once, cut into pieces of half a window, rather than all its overlapping windows,
-    which would take ``window`` times the memory. Every window contains a whole piece, so comparing the few words on
-    either side of each match finds exactly the windows that occur.
+    which would take ``window`` times the memory. Every window contains a whole piece, so only the few windows around a
+    match are looked up. That costs the same however many items share the piece.
     """
 
     def __init__(self, items: Sequence[tuple[str, bytes]], window: int):
-        self.window = window
-        uses = defaultdict(list)
+        self.automaton, self.items_with = ahocorasick.Automaton(), {}
         for item_id, text in items:
             if words := text.translate(NORMAL_BYTES).split():
-                length = len(words) if len(words) < window else (window + 1) // 2
+                width = min(window, len(words))
+                length = width if width < window else (window + 1) // 2
+                for start in range(len(words) - width + 1):
+                    self.items_with.setdefault(b" ".join(words[start : start + width]), []).append(item_id)
                 for start in range(0, len(words) - length + 1, length):
-                    uses[_spaced(words[start : start + length])].append((item_id, words, start, length))
-        self.automaton = ahocorasick.Automaton()
-        for piece, places in uses.items():
-            self.automaton.add_word(piece, places)
+                    piece = _spaced(words[start : start + length])
+                    self.automaton.add_word(piece, tuple({*self.automaton.get(piece, ()), (length, width)}))
         self.automaton.make_automaton()
 
     def overlap(self, text: bytes) -> dict:
         """The fields of ``OVERLAP`` for one UTF-8 text."""
         words = text.translate(NORMAL_BYTES).split()
-        hit, item_ids = np.zeros(len(words), bool), set()
-        for item_id, start, end in self._runs(words):
-            hit[start:end] = True
-            item_ids.add(item_id)
-        spans = _original_spans(text, hit) if item_ids else []
-        return {"n_words": len(words), "n_hit": np.count_nonzero(hit), "item_ids": sorted(item_ids), "spans": spans}
-
-    def _runs(self, words: list[bytes]) -> Iterator[tuple[str, int, int]]:
-        normal = _spaced(words)
-        counted_to = words_passed = 0
-        for last, places in self.automaton.iter(normal) if len(self.automaton) else ():
-            words_passed += normal.count(" ", counted_to, last)
+        hit, found = np.zeros(len(words), bool), set()
+        for start, end in self._around_pieces(words):
+            if (window := b" ".join(words[start:end])) in self.items_with:
+                hit[start:end] = True
+                found.add(window)
+        item_ids = sorted({item_id for window in found for item_id in self.items_with[window]})
+        spans = _original_spans(text, hit) if found else []
+        return {"n_words": len(words), "n_hit": np.count_nonzero(hit), "item_ids": item_ids, "spans": spans}
+
+    def _around_pieces(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Each stretch of a window's width that holds a piece of such a window, once."""
+        normal, untried = _spaced(words), defaultdict(int)
+        counted_to = piece_end = 0
+        for last, sizes in self.automaton.iter(normal) if len(self.automaton) else ():
+            piece_end += normal.count(" ", counted_to, last)
             counted_to = last
-            for item_id, item, item_start, length in places:
-                needed = min(self.window, len(item))
-                start, end = words_passed - length, words_passed
-                shift = item_start - start
-                lowest, highest = max(end - needed, 0, -shift), min(start + needed, len(words), len(item) - shift)
-                while start > lowest and words[start - 1] == item[start - 1 + shift]:
-                    start -= 1
-                while end < highest and words[end] == item[end + shift]:
-                    end += 1
-                if end - start >= needed:
-                    yield item_id, start, end
+            for length, width in sizes:
+                starts = range(max(piece_end - width, untried[width]), min(piece_end - length, len(words) - width) + 1)
+                yield from ((start, start + width) for start in starts)
+                untried[width] = max(untried[width], starts.stop)
 
 
 def mark_contamination(
@@ -87,10 +83,10 @@ def mark_contamination(
     and all ASCII punctuation. A word is hit if it lies in a window of an item; a document is contaminated if at least
     one word and ``percent`` of all are. ``spans`` are the hit stretches as character offsets into the original text.
 
-    Null and empty texts have no words, on either side. Item ids are reported as sorted strings, once each, with a null
-    id as the empty string. Repeated documents get equal results, input columns with the added names are replaced, and
-    either table may be empty. Every task holds the automaton, at about 50 bytes per byte of the benchmark, so a
-    benchmark above ``most_benchmark_bytes`` is refused.
+    Null and empty texts have no words, on either side, and long ones are scanned whole. Item ids are reported as
+    sorted strings, once each, with a null id as the empty string. Repeated documents get equal results, input columns
+    with the added names are replaced, and either table may be empty. Every task holds the automaton and the windows,
+    at about 100 bytes per byte of the benchmark, so a benchmark above ``most_benchmark_bytes`` is refused.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
