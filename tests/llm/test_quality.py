@@ -1,6 +1,8 @@
 """The junk texts are made up for the tests."""
 
 import zlib
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -78,3 +80,22 @@ def test_a_stored_model_is_the_same(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model.parquet")
     loaded = QualityModel.load(spark, f"{tmp_path}/model.parquet")
     assert all(np.array_equal(values, getattr(loaded, name)) for name, values in vars(model).items())
+
+
+@pytest.mark.parametrize("passage", [PASSAGE_CHARACTERS, 7])
+def test_scores_equal_a_plain_mean_of_embeddings_and_a_softmax(spark, model, monkeypatch, passage):
+    def chained(values):
+        return reduce(lambda so_far, value: (so_far * int(quality.CHAIN) + value) % 2**32, values)
+
+    def plain_score(text):
+        words, padded = [zlib.crc32(word) for word in text.encode().split()], f" {text} "
+        hashes = words + [1 if a == b else chained([a, b]) for a, b in pairwise(words)]
+        hashes += [chained(map(ord, padded[at : at + n])) for n in (3, 4) for at in range(len(padded) - n + 1)]
+        mean = np.mean([model.embeddings[value * int(quality.SPREAD) % 2**32 >> 14] for value in hashes], axis=0)
+        odds = np.exp(mean @ model.output + model.bias)
+        return odds[1] / odds.sum()
+
+    monkeypatch.setattr(quality, "PASSAGE_CHARACTERS", passage)
+    texts = [f"{ROWS[1][1][: 9 * n]} so so\n\n         {ROWS[0][1][: 300 - 9 * n]}" for n in range(33)]
+    scores = [score for _, score in rows_of(model.score(documents(spark, enumerate(texts))), "doc_id", "score")]
+    assert scores == pytest.approx(list(map(plain_score, texts)), abs=1e-4) and any(0.1 < s < 0.9 for s in scores)

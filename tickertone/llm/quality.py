@@ -1,6 +1,7 @@
 """A text classifier over learned embeddings of hashed words, word pairs and character n-grams (Joulin et al., 2017)."""
 
 import math
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from tickertone.workspace import materialize
 
 CHARACTER_GRAMS = (3, 4)
 PASSAGE_CHARACTERS = 1 << 18
+WORD_END = re.compile(r"\s", re.ASCII)
 # Odd multipliers for chaining hashes and for spreading them over the buckets.
 CHAIN, SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 REPEATED_WORD = np.uint32(1)
@@ -80,18 +82,22 @@ class QualityModel:
 def hashed_features(text: str | None, bits: int) -> Iterator[np.ndarray]:
     """The bucket of every word, word pair and character n-gram, passage by passage so that memory stays bounded.
 
+    Passages end between words and carry the last word and characters over, so where they are cut changes nothing.
     All pairs of two equal words share one bucket, so what is learned about stutter holds for unseen words too.
     """
-    for start in range(0, len(text or ""), PASSAGE_CHARACTERS):
-        passage = f" {text[start : start + PASSAGE_CHARACTERS]} "
-        words = np.fromiter(map(zlib.crc32, passage.encode().split()), np.uint32)
-        hashes = [words, np.where(words[:-1] == words[1:], REPEATED_WORD, words[:-1] * CHAIN + words[1:])]
-        grams = characters = np.frombuffer(passage.encode("utf-32-le"), np.uint32)
+    padded, start, last_word = f" {text} " if text else "", 0, np.zeros(0, np.uint32)
+    while start < len(padded):
+        end = WORD_END.search(padded, min(start + PASSAGE_CHARACTERS, len(padded) - 1)).end()
+        words = np.fromiter(map(zlib.crc32, padded[start:end].encode().split()), np.uint32)
+        run = np.concatenate([last_word, words])
+        hashes = [words, np.where(run[:-1] == run[1:], REPEATED_WORD, run[:-1] * CHAIN + run[1:])]
+        grams = characters = np.frombuffer(padded[start : end + max(CHARACTER_GRAMS)].encode("utf-32-le"), np.uint32)
         for length in range(2, max(CHARACTER_GRAMS) + 1):
             grams = grams[:-1] * CHAIN + characters[length - 1 :]
             if length in CHARACTER_GRAMS:
-                hashes.append(grams)
+                hashes.append(grams[: end - start])
         yield (np.concatenate(hashes) * SPREAD) >> np.uint32(32 - bits)
+        start, last_word = end, run[-1:]
 
 
 def fit_quality_model(
