@@ -8,6 +8,7 @@ from tests.llm.support import WORD, documents, sample_rows, with_clashing_column
 from tests.support import frame, physical_plan, rows_of
 from tickertone.llm.mixing import mix_sources, permuted
 from tickertone.llm.queries import source_mix, standard_mix
+from tickertone.operators import lookup
 
 WEIGHTS = "source string, weight double"
 
@@ -93,3 +94,23 @@ def test_each_key_gives_another_permutation(spark, size):
 def test_nothing_to_take(spark, rows):
     mix = mix_sources(documents(spark, rows), frame(spark, WEIGHTS, [("a", 1.0), ("b", None)]))
     assert rows_of(mix.usage(), "target", "taken") == [(0.0, 0)] * len(rows) and mix.blocks().count() == 0
+
+
+def test_blocks_equal_a_plain_packing_and_no_text_is_spliced(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "LARGEST_BROADCAST_BYTES", 0)
+    texts = {n: " ".join(f"{n}:{place}" for place in range(n * 7 % 90)) for n in range(200)}
+    docs = documents(spark, [(n, text, "ab"[n % 2]) for n, text in texts.items()])
+    mix = mix_sources(docs, frame(spark, WEIGHTS, [("a", 3.0), ("b", 1.0)]), block_length=8, shard_blocks=50)
+    order, expected = rows_of(mix.layout, "source.name", "first_token", "key.id"), []
+    for source, wanted in rows_of(mix.sources, "source.name", "wanted"):
+        stream = [token for name, _, doc_id in order if name == source for token in texts[doc_id].split()]
+        for epoch in (stream[: wanted - done] for done in range(0, wanted, len(stream))):
+            expected += [(source, epoch[start : start + 8]) for start in range(0, len(epoch), 8)]
+    assert rows_of(mix.blocks(), "source", "tokens") == sorted(expected)
+    cut = [(doc_id, text) for doc_id, text in rows_of(mix.documents(), "doc_id", "text") if text != texts[doc_id]]
+    assert 0 < len(cut) <= 2 and all(texts[doc_id].startswith(text) for doc_id, text in cut)
+
+
+def test_every_document_may_be_a_source_of_its_own(spark):
+    docs = spark.range(210_000).selectExpr("id AS doc_id", "'a b c d e f' AS text", "string(id) AS source")
+    assert rows_of(standard_mix(docs).usage().groupBy("taken").count()) == [(5, 70_000), (10, 70_000), (12, 70_000)]

@@ -3,10 +3,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, sample_rows, with_clashing_columns
 from tests.support import rows_of
 from tickertone.llm.queries import stratified_shards
+from tickertone.llm.rows import row_key, uniform
 from tickertone.llm.sharding import interleave_into_shards, write_shards
 from tickertone.session import configured
 
@@ -56,3 +58,15 @@ def test_the_sample_is_listed_with_sizes_and_checksums(spark, sample_dir):
         (doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts
     ]
     assert_even_and_gapless(placed, 16)
+
+
+def test_places_equal_a_plain_sort_by_fractional_rank(spark):
+    docs = documents(spark, ROWS)
+    draw = uniform(F.lit(0), row_key(docs, "doc_id"), F.lit(1).cast("long"))
+    drawn = rows_of(docs, draw, uniform(F.lit(0), F.struct("source")), "source", "doc_id")
+    sizes, ranks, fractions = Counter(source for *_, source in ROWS), Counter(), []
+    for _, phase, source, doc_id in drawn:
+        fractions.append(((ranks[source] + phase) / sizes[source], doc_id))
+        ranks[source] += 1
+    expected = [(place * 16 // len(ROWS), doc_id) for place, (_, doc_id) in enumerate(sorted(fractions))]
+    assert [row[::2] for row in rows_of(interleave_into_shards(docs, 16), "shard", "slot", "doc_id")] == expected

@@ -3,7 +3,8 @@
 1. Each source's documents are laid end to end in a seeded order, and that stream is cut into blocks.
 2. Each output shard draws how many of its slots go to each source.
 3. A source's n-th slot takes the block that a pseudorandom permutation puts at place n. Every epoch has its own
-   permutation, so no block comes again before all have been used.
+   permutation, so no block comes again before all have been used. A last, partial epoch permutes only the
+   start of the stream, which is a random choice of whole documents.
 4. Slots and blocks are joined by source and block index. That key is even, however large one source is.
 """
 
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm.rows import RowKeys, uniform, with_running_total
+from tickertone.operators.lookup import broadcast_if_small
+from tickertone.operators.ranking import with_position
 from tickertone.workspace import materialize
 
 TOKEN = r"[^\x20\x09-\x0D]+"
 SPACING = r"[\x20\x09-\x0D]*"
-MOST_SOURCES = 200_000
 SHUFFLE_STEPS = 32
 LOOKUP_RANGES = 1024
 
@@ -41,7 +43,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per document: its id, ``size``, ``source_size``, the source's ``target``, ``taken`` and ``source``."""
         taken = self._pieces().groupBy("key", "copy").agg(F.sum("tokens").alias("taken"))
-        counted = self.layout.join(taken, ["key", "copy"], "left").join(F.broadcast(self.sources), "source")
+        counted = self.layout.join(taken, ["key", "copy"], "left").join(broadcast_if_small(self.sources), "source")
         return counted.select(
             F.col("key.id").alias(self.keys.id_col),
             "size",
@@ -52,13 +54,11 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, once per epoch that takes from them. A text taken in part is cut down to those parts."""
-        parts = F.sort_array(F.collect_list(F.struct("start", "tokens"))).alias("parts")
-        whole = (F.sum("tokens") == F.col("size")).alias("whole")
-        takes = self._pieces().groupBy("key", "copy", "size", "epoch").agg(parts, whole)
+        """The input rows, once per epoch that takes from them. Only each source's last text is cut, at its end."""
+        takes = self._pieces().groupBy("key", "copy", "size", "epoch").agg(F.sum("tokens").cast("int").alias("taken"))
         text = F.col("row")[self.text_col]
-        cut = F.array_join(F.flatten(_slices(text, TOKEN + SPACING)), "")
-        row = F.col("row").withField(self.text_col, F.when(F.col("whole"), text).otherwise(cut))
+        cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(TOKEN + SPACING), 0), 1, F.col("taken")), "")
+        row = F.col("row").withField(self.text_col, F.when(F.expr("taken = size"), text).otherwise(cut))
         return self.keys.with_rows(takes).select(row.alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
@@ -104,7 +104,8 @@ def mix_sources(
 
     Null and blank texts have size 0 and are never taken. A null source is a source, and one without a positive weight
     gets nothing. Ids may be null or repeated: every row is a document. Other columns are only carried along, whatever
-    their names, and an empty table gives an empty mix. More than ``MOST_SOURCES`` sources are refused.
+    their names, and an empty table gives an empty mix. A long text just spans many blocks, and there may be any
+    number of sources.
     """
     if min(block_length, shard_blocks) < 1 or min(budget, max_epochs) < 0:
         raise ValueError("Blocks and shards need a positive size; the budget and the epochs can't be negative.")
@@ -113,21 +114,20 @@ def mix_sources(
 
     sources = materialize(_with_quotas(_targets(keys.table, weights, budget, max_epochs), block_length), "sources")
     n_sources, n_slots = sources.agg(F.count("*"), F.coalesce(F.sum("quota"), F.lit(0))).first()
-    if n_sources > MOST_SOURCES:
-        raise ValueError(f"Expected at most {MOST_SOURCES} sources.")
 
     shuffled = keys.unfolded(keys.table).withColumn("place", uniform(F.lit(seed), "key", "copy"))
     stream = with_running_total(shuffled, ["source"], "place", ["key", "copy"], F.col("size"))
     layout = materialize(stream.selectExpr("key", "copy", "source", "size", "before AS first_token"), "layout")
-    slots = _slots(_draw_counts(sources, n_slots, shard_blocks, seed), sources, block_length, seed)
+    slots = _slots(_draw_counts(sources, n_sources, n_slots, shard_blocks, seed), sources, block_length, seed)
     return Mix(keys, text_col, block_length, sources, layout, slots)
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float], source_col: str = "source") -> DataFrame:
     """Weights that run through ``pattern`` again and again, over the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in pattern])[place % len(pattern)]
-    return docs.select(F.col(source_col).alias("source")).distinct().withColumn("weight", weight)
+    sources = docs.select(F.col(source_col).isNull().alias("unnamed"), F.col(source_col).alias("source")).distinct()
+    numbered, _ = with_position(sources, sources.columns)
+    weight = F.lit([float(value) for value in pattern])[((F.col("row_no") - 1) % len(pattern)).cast("int")]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -140,44 +140,45 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Water-filling in closed form: tokens per unit of weight are the most that any set of full sources leaves."""
+def _targets(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Each source's share of the budget. Full sources are set aside and the rest shared out again, until none is over.
+
+    Weights are summed as decimals, so that the order of adding can't change a target.
+    """
     given = weights.groupBy(F.expr("struct(string(source) AS name) AS source")).agg(F.max("weight").alias("given"))
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.expr("sum(size * copies) AS source_size"))
-        .join(given, "source", "left")
-        .withColumn("weight", F.greatest(F.nanvl(F.col("given").cast("double"), F.lit(0.0)), F.lit(0.0)))
-        .withColumn("most", F.col("source_size") * float(max_epochs))
-    )
-    by_fullness = Window.orderBy(F.try_divide("most", "weight").asc_nulls_last(), "source")
-    earlier, everything = by_fullness.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    tokens_left = budget * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("most").over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(tokens_left, weight_left)))
-    share = F.col("weight") * F.zeroifnull(F.max("level").over(everything))
-    return levels.select("source", "source_size", "weight", F.least("most", share).alias("target"))
+    sizes = docs.groupBy("source").agg(F.expr("sum(size * copies) AS source_size")).join(given, "source", "left")
+    weight = "greatest(try_cast(given AS decimal(38, 18)), 0) AS weight"
+    sources = materialize(sizes.selectExpr("source", "source_size", weight), "source-sizes")
+    size, most, level = F.col("source_size"), F.col("source_size") * float(max_epochs), 0.0
+    while True:
+        full = F.col("weight") * level > most
+        amounts = (size, F.when(full, size), F.when(~full, F.col("weight")))
+        total, of_full, open_weight = sources.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
+        if not open_weight or (raised := (budget * total - max_epochs * of_full) / float(open_weight)) <= level:
+            return sources.withColumn("target", F.least(most, F.col("weight") * level))
+        level = raised
 
 
 def _with_quotas(targets: DataFrame, length: int) -> DataFrame:
     """Add each source's ``wanted`` tokens, its ``n_blocks`` per epoch, and its ``quota`` of numbered tickets."""
     rest = "wanted % greatest(source_size, 1)"
     quota = f"wanted div greatest(source_size, 1) * n_blocks + ({rest} + {length - 1}) div {length}"
-    return (
+    quotas = (
         targets.withColumn("wanted", F.round("target").cast("long"))
         .withColumn("n_blocks", F.expr(f"(source_size + {length - 1}) div {length}"))
-        .withColumn("quota", F.expr(quota))
-        .withColumn("first_ticket", F.sum("quota").over(Window.orderBy("source")) - F.col("quota"))
+        .withColumns({"quota": F.expr(quota), "place": uniform("source")})
     )
+    numbered = with_running_total(quotas, [], "place", ["source"], F.col("quota"))
+    return numbered.withColumnRenamed("before", "first_ticket").drop("place", "total")
 
 
-def _draw_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int) -> DataFrame:
+def _draw_counts(sources: DataFrame, n_sources: int, n_slots: int, shard_blocks: int, seed: int) -> DataFrame:
     """``(shard, source, count)``: each shard's multinomial draw, conditioned on all shards adding up to the quotas.
 
     Every slot draws one of the sources' tickets, and no ticket is drawn twice. Unconditioned draws would let a source
     miss its target or overrun its last permitted epoch.
     """
-    width = max(1, math.ceil(n_slots / LOOKUP_RANGES))
+    width = max(1, math.ceil(n_slots / max(LOOKUP_RANGES, n_sources)))
     ticket = permuted(F.col("id"), F.lit(max(n_slots, 1)), F.lit(seed))
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = sources.sparkSession.range(0, n_slots, 1, tasks).withColumn("ticket", ticket)
@@ -186,7 +187,7 @@ def _draw_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int)
     owner = F.struct("source", "first_ticket", "quota")
     owners = sources.where("quota > 0").select(F.explode(ranges).alias("owned"), owner.alias("owner"))
     owns = F.expr("range <=> owned AND (ticket - owner.first_ticket BETWEEN 0 AND owner.quota - 1) IS TRUE")
-    return draws.join(F.broadcast(owners), owns).groupBy("shard", "owner.source").count()
+    return draws.join(broadcast_if_small(owners), owns).groupBy("shard", "owner.source").count()
 
 
 def _slots(counts: DataFrame, sources: DataFrame, length: int, seed: int) -> DataFrame:
@@ -196,11 +197,12 @@ def _slots(counts: DataFrame, sources: DataFrame, length: int, seed: int) -> Dat
     numbered = (
         counts.withColumn("so_far", so_far)
         .repartition(tasks, "shard", "source")
-        .join(F.broadcast(sources), "source")
+        .join(broadcast_if_small(sources), "source")
         .withColumn("number", F.explode(F.expr("sequence(so_far - count, so_far - 1)")))
         .withColumns({"epoch": F.expr("number div n_blocks"), "place": F.expr("number % n_blocks")})
     )
-    place, full_blocks = F.col("place"), F.expr(f"source_size div {length}")
+    epoch_tokens = "least(source_size, wanted - epoch * source_size)"
+    place, full_blocks = F.col("place"), F.expr(f"{epoch_tokens} div {length}")
     shuffled = permuted(place, full_blocks, F.xxhash64(F.lit(seed), "first_ticket", "epoch"))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source", "number"), "source", "number")
     return numbered.select(
@@ -209,7 +211,7 @@ def _slots(counts: DataFrame, sources: DataFrame, length: int, seed: int) -> Dat
         "source",
         "epoch",
         F.coalesce(F.when(place < full_blocks, shuffled), place, F.lit(0)).alias("block"),
-        F.expr(f"least({length}, least(source_size, wanted - epoch * source_size) - place * {length}) AS filled"),
+        F.expr(f"least({length}, {epoch_tokens} - place * {length}) AS filled"),
     )
 
 
