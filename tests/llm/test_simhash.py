@@ -72,3 +72,12 @@ def test_shared_bits_dismiss_nearly_all_pairs(monkeypatch):
 
     monkeypatch.setattr(simhash, "_close_children", counting)
     assert len(simhash._link_segments(members, members, 3)) == 0 and sum(compared) < len(members) ** 2 / 2 / 30
+
+
+def test_each_fingerprint_travels_as_often_among_512_segments_as_among_8(spark):
+    def trips(segments):
+        prints = spark.range(segments * 64).selectExpr("xxhash64(id) AS fingerprint")
+        runs = simhash._runs_to_compare(prints, 3, 64)
+        return runs.selectExpr("sum(size(array_union(ranks_a, ranks_b)))").first()[0] / (segments * 64)
+
+    assert 4 <= trips(8) <= trips(512) < 4.1

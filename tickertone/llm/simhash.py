@@ -5,6 +5,10 @@ bits on which all of the run agrees, as the masks ``ones`` and ``zeros``. Where
 every pair across them differs; such differences only accumulate on the way down, and once there are too many, both
 groups are dismissed together (after Tang et al., EDBT 2015). The upper levels are tables that Spark joins. The levels
 inside a segment are arrays that a task walks.
+
+The index is built over one more rotation of the fingerprints than bits may differ, each led by another block of bits.
+Any link agrees in one whole lead, so there the first difference dismisses two groups. A segment therefore meets only
+the neighbours with which it shares a lead, and the shuffle grows in proportion to the fingerprints.
 """
 
 from collections.abc import Iterator
@@ -33,8 +37,8 @@ def near_duplicates(
     """Per document: its id, its 64-bit ``fingerprint`` and ``component_id``, the least id that links lead to.
 
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed. Null and blank texts have the
-    fingerprint 0 and link like any other. Repeated rows each get a result. A null id names a component only if it has
-    no other. Further columns are ignored, and an empty table gives no rows.
+    fingerprint 0 and link like any other, and long ones are hashed whole. Repeated rows each get a result. A null id
+    names a component only if it has no other. Further columns are ignored, and an empty table gives no rows.
     """
     keys = _fingerprinted(docs.select(id_col, text_col), shingle_words, max_distance, id_col, text_col)
     groups = keys.unfolded(_with_first_of_group(keys.table, max_distance))
@@ -72,27 +76,47 @@ def simhash(text: Column, shingle_words: int) -> Column:
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, segment_size: int = 1 << 16) -> DataFrame:
     """Links ``(a, b)`` that connect the values of ``fingerprint`` just as all pairs within ``max_distance`` would."""
-    ranked = fingerprints.select("fingerprint").distinct().withColumn("rank", F.col("fingerprint"))
-    for shift in (1, 2, 4, 8, 16, 32):
-        ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
-    ordered, count = with_position(ranked, ["rank"])
-    runs = ordered.groupBy(F.expr(f"(row_no - 1) div {segment_size} AS node")).agg(
-        F.expr("bit_and(fingerprint) AS ones"),
-        F.expr("bit_and(~fingerprint) AS zeros"),
-        F.expr("transform(sort_array(collect_list(rank)), rank -> rank ^ shiftrightunsigned(rank, 1)) AS members"),
-    )
-    segments = materialize(runs, "segments")
-    pairs = _close_nodes(segments.drop("members"), -(-count // segment_size), max_distance)
-    for side in "ab":
-        pairs = pairs.join(segments.selectExpr(f"node AS {side}", f"members AS members_{side}"), side)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in zip(batch["members_a"], batch["members_b"]):
-                yield _link_segments(a.values.to_numpy(), b.values.to_numpy(), max_distance)
+            for rotation, *runs in zip(batch["rotation"].to_pylist(), batch["ranks_a"], batch["ranks_b"]):
+                a, b = (ranks ^ ranks >> 1 for ranks in (run.values.to_numpy().view(np.uint64) for run in runs))
+                yield _link_segments(a, b, max_distance, _lead_bits(max_distance), rotation)
+
+    return _runs_to_compare(fingerprints, max_distance, segment_size).mapInArrow(link, LINKS)
+
 
+def _lead_bits(max_distance: int) -> int:
+    return 64 // (max_distance + 1)
+
+
+def _runs_to_compare(fingerprints: DataFrame, max_distance: int, segment_size: int) -> DataFrame:
+    """``(rotation, ranks_a, ranks_b)``: each segment with itself, and the ends of two segments that share a lead."""
+    lead_bits = _lead_bits(max_distance)
+    rotations = sorted({number * lead_bits for number in range(max_distance + 1)})
+    lead = f"shiftright(rank, {64 - lead_bits})" if lead_bits else "0L"
+    rotated = F.expr("shiftleft(fingerprint, rotation) | shiftrightunsigned(fingerprint, 64 - rotation)")
+    ranked = fingerprints.select("fingerprint").distinct().withColumn("rotation", F.explode(F.lit(rotations)))
+    ranked = ranked.select("rotation", rotated.alias("rank"))
+    for shift in (1, 2, 4, 8, 16, 32):
+        ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
+    ordered, total = with_position(ranked, ranked.columns)
+    count = max(total // len(rotations), 1)
+    runs = ordered.groupBy("rotation", F.expr(f"(row_no - 1) % {count} div {segment_size} AS node")).agg(
+        F.expr("bit_and(rank ^ shiftrightunsigned(rank, 1)) AS ones"),
+        F.expr("bit_and(~(rank ^ shiftrightunsigned(rank, 1))) AS zeros"),
+        F.expr(f"min({lead}) AS first_lead"),
+        F.expr(f"max({lead}) AS last_lead"),
+        F.expr("sort_array(collect_list(rank)) AS ranks"),
+    )
+    segments = materialize(runs, "segments")
+    pairs = _close_nodes(segments.drop("ranks"), -(-count // segment_size), max_distance).where("a < b")
+    for side, shared in (("a", "last_lead"), ("b", "first_lead")):
+        ends = segments.selectExpr("rotation", f"node AS {side}", f"filter(ranks, rank -> {lead} = {shared}) AS ranks")
+        pairs = pairs.join(ends.withColumnRenamed("ranks", f"ranks_{side}").hint("merge"), ["rotation", side])
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "a", "b").mapInArrow(link, LINKS)
+    across = pairs.repartition(tasks, "rotation", "a", "b").select("rotation", "ranks_a", "ranks_b")
+    return across.union(segments.select("rotation", "ranks", "ranks"))
 
 
 def _fingerprinted(docs: DataFrame, words: int, max_distance: int, id_col: str, text_col: str) -> RowKeys:
@@ -111,18 +135,22 @@ def _with_first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:
 def _close_nodes(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
     """Pairs ``a <= b`` of a level's ``count`` nodes that may hold a link, sought only below such pairs of parents."""
     if count <= 1:
-        return nodes.selectExpr("node AS a", "node AS b")
+        return nodes.selectExpr("rotation", "node AS a", "node AS b")
     parent = f"node div {UPPER_FAN_OUT}"
-    shared = (F.bit_and(mask).alias(mask) for mask in ("ones", "zeros"))
-    parents = nodes.groupBy(F.expr(f"{parent} AS node")).agg(*shared)
+    merged = {"ones": F.bit_and, "zeros": F.bit_and, "first_lead": F.min, "last_lead": F.max}
+    parents = nodes.groupBy("rotation", F.expr(f"{parent} AS node")).agg(*(merged[n](n).alias(n) for n in merged))
     pairs = _close_nodes(parents, -(-count // UPPER_FAN_OUT), max_distance)
     for side, child in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(nodes.selectExpr(f"{parent} AS {side}", f"struct(node, ones, zeros) AS {child}"), side)
-    close = f"x.node <= y.node AND bit_count(x.ones & y.zeros | x.zeros & y.ones) <= {max_distance}"
-    return pairs.where(close).selectExpr("x.node AS a", "y.node AS b")
+        children = nodes.selectExpr("rotation", f"{parent} AS {side}", f"struct(*) AS {child}")
+        pairs = pairs.join(children, ["rotation", side])
+    pairs = pairs.where("x.node <= y.node AND x.last_lead >= y.first_lead")
+    close = pairs.where(f"bit_count(x.ones & y.zeros | x.zeros & y.ones) <= {max_distance}")
+    return close.selectExpr("rotation", "x.node AS a", "y.node AS b")
 
 
-def _link_segments(a: np.ndarray, b: np.ndarray, max_distance: int) -> pa.RecordBatch:
+def _link_segments(
+    a: np.ndarray, b: np.ndarray, max_distance: int, lead_bits: int = 0, rotation: int = 0
+) -> pa.RecordBatch:
     """Walk both segments' trees down together, depth first, and merge what is still close at the leaves."""
     same = a[0] == b[0]
     depth = (max(len(a), len(b), 2) - 1).bit_length()
@@ -132,7 +160,7 @@ def _link_segments(a: np.ndarray, b: np.ndarray, max_distance: int) -> pa.Record
     waiting = [(depth - 1, np.zeros(1, np.intp), np.zeros(1, np.intp))]
     while waiting:
         level, left, right = waiting.pop()
-        left, right = _close_children(levels_a[level], levels_b[level], left, right, max_distance)
+        left, right = _close_children(levels_a[level], levels_b[level], left, right, max_distance, lead_bits)
         wanted = (left << level < len(a)) & (right << level < len(b)) & ((left <= right) | ~same)
         left, right = left[wanted], right[wanted]
         if level == 0:
@@ -140,7 +168,8 @@ def _link_segments(a: np.ndarray, b: np.ndarray, max_distance: int) -> pa.Record
             continue
         for start in range(0, len(left), PAIRS_AT_ONCE):
             waiting.append((level - 1, left[start : start + PAIRS_AT_ONCE], right[start : start + PAIRS_AT_ONCE]))
-    return forest.spanning_links(names)
+    bits = names.view(np.uint64)
+    return forest.spanning_links((bits >> rotation | bits << 64 - rotation).view(np.int64))
 
 
 def _levels(members: np.ndarray, depth: int) -> list[np.ndarray]:
@@ -153,14 +182,15 @@ def _levels(members: np.ndarray, depth: int) -> list[np.ndarray]:
 
 
 def _close_children(
-    masks_a: np.ndarray, masks_b: np.ndarray, left: np.ndarray, right: np.ndarray, max_distance: int
+    masks_a: np.ndarray, masks_b: np.ndarray, left: np.ndarray, right: np.ndarray, max_distance: int, lead_bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
     lefts = [(child, *masks_a.take(child, axis=1)) for child in (2 * left, 2 * left + 1)]
     rights = [(child, *masks_b.take(child, axis=1)) for child in (2 * right, 2 * right + 1)]
     found_left, found_right = [], []
     for x, ones_x, zeros_x in lefts:
         for y, ones_y, zeros_y in rights:
-            close = np.flatnonzero(np.bitwise_count(ones_x & zeros_y | zeros_x & ones_y) <= max_distance)
+            differing = ones_x & zeros_y | zeros_x & ones_y
+            close = np.flatnonzero((differing >> 64 - lead_bits == 0) & (np.bitwise_count(differing) <= max_distance))
             found_left.append(x[close])
             found_right.append(y[close])
     return np.concatenate(found_left), np.concatenate(found_right)
