@@ -4,6 +4,7 @@ import random
 import re
 import textwrap
 from itertools import accumulate, pairwise, product
+from pathlib import Path
 
 import pytest
 
@@ -122,3 +123,43 @@ def test_the_sample_has_licences_exactly_where_it_names_one(spark, sample_dir):
     assert flagged >= {row["doc_id"] for row in rows if notices & set(row["text"].split("\n"))} != set()
     assert flagged <= {row["doc_id"] for row in rows if "icense" in row["text"] or "rights" in row["text"]}
     assert not any(step in physical_plan(found) for step in ("Python", "Arrow", "ExistingRDD", "NestedLoop"))
+
+
+def test_a_notice_is_found_after_a_copyright_statement(spark):
+    texts = [
+        "Copyright (c) 2020 Acme, licensed under the MIT License.",
+        "Copyright 2020 Acme - SPDX-License-Identifier: MIT",
+        "Copyright 2021 Acme Ltd | All rights reserved",
+    ]
+    found = scan_licenses(documents(spark, enumerate(texts)), standard_templates(spark), bigrams_per_scan=1500)
+    assert rows_of(found, "doc_id", "license") == [(0, "MIT"), (1, "MIT"), (2, "LicenseRef-All-Rights-Reserved")]
+
+
+def test_each_gnu_header_gives_its_own_licence(spark):
+    header = """# Copyright (C) 2020 Someone
+# {} is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {} Public
+# License as published by the Free Software Foundation; either
+# version {}, or (at your option) any later version."""
+    headers = {
+        "AGPL-3.0": ("This program", "Affero General", "3 of the License"),
+        "LGPL-3.0": ("This program", "Lesser General", "3 of the License"),
+        "LGPL-2.1": ("This library", "Lesser General", "2.1 of the License"),
+        "LGPL-2.0": ("This library", "Library General", "2"),
+        "GPL-3.0": ("Widget", "General", "3"),
+        "GPL-2.0": ("This library", "General", "2 of the License"),
+    }
+    found = matches_in(spark, [f"{prose(1, 2000)}\n{header.format(*words)}" for words in headers.values()])
+    assert [[name for name, _ in matches] for matches in found] == [[name] for name in headers]
+
+
+def test_whole_licences_as_the_system_ships_them_with_and_without_their_appendix(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    files |= {name: name for name in ("LGPL-2.1", "Apache-2.0", "MPL-2.0", "CC0-1.0")}
+    if not all((folder / name).exists() for name in files):
+        pytest.skip("This system has no folder of common licences.")
+    whole = [(folder / name).read_text() for name in files]
+    found = matches_in(spark, whole + [re.split("END OF TERMS|Exhibit A -", text)[0] for text in whole])
+    names = [[name for name, _ in matches if not name.startswith("LicenseRef")] for matches in found]
+    assert names == [[name] for name in files.values()] * 2

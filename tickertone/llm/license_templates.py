@@ -1,4 +1,4 @@
-"""Built-in licence templates by SPDX identifier: short licences in full, standard headers, and one-line notices."""
+"""Built-in licence templates by SPDX identifier: short licences in full, hallmarks of long ones, headers, notices."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +54,56 @@ of liability, whether in contract, strict liability, or tort (including negligen
 of the use of this software, even if advised of the possibility of such damage."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
-GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
-option) any later version."""
+# The headers of the GNU licences from after the program's name, and the name and version that each licence has there.
+GNU_HEADERS = (
+    """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as
+    published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+    version.""",
+    """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License version
+    {} as published by the Free Software Foundation.""",
+)
+GNU_LICENSES = (
+    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+)
+# Long licences share most of their wording with their relatives. These are their titles, and sentences only they have.
+HALLMARKS = {
+    "AGPL-3.0": (
+        "GNU Affero General Public License, Version 3, 19 November 2007",
+        """The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,
+        specifically designed to ensure cooperation with the community in the case of network server software.""",
+    ),
+    "Apache-2.0": (
+        "Apache License, Version 2.0, January 2004",
+        """"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections
+        1 through 9 of this document.""",
+    ),
+    "CC0-1.0": ("Creative Commons Legal Code, CC0 1.0 Universal",),
+    "GPL-2.0": ("GNU General Public License, Version 2, June 1991",),
+    "GPL-3.0": (
+        "GNU General Public License, Version 3, 29 June 2007",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    ),
+    "LGPL-2.0": ("GNU Library General Public License, Version 2, June 1991",),
+    "LGPL-2.1": ("GNU Lesser General Public License, Version 2.1, February 1999",),
+    "LGPL-3.0": (
+        "GNU Lesser General Public License, Version 3, 29 June 2007",
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of
+        the GNU General Public License, supplemented by the additional permissions listed below.""",
+    ),
+    "MPL-2.0": ('Mozilla Public License Version 2.0: 1. Definitions 1.1. "Contributor" means each individual',),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+}
 LICENSE_TEXTS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
     "BSD-2-Clause": BSD_TEXT.format(""),
     "BSD-3-Clause": BSD_TEXT.format(BSD_THIRD_CLAUSE),
-    "GPL-2.0": GPL_HEADER.format(2),
-    "GPL-3.0": GPL_HEADER.format(3),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies. The
         software is provided "as is" and the author disclaims all warranties with regard to this software including all
@@ -96,7 +136,9 @@ def standard_wordings() -> list[tuple[str, str]]:
         for name in names
         for form in NOTICE_FORMS
     ]
-    return [*LICENSE_TEXTS.items(), *notices, *tags]
+    headers = [(license_id, header.format(*name)) for license_id, *name in GNU_LICENSES for header in GNU_HEADERS]
+    hallmarks = [(license_id, passage) for license_id, passages in HALLMARKS.items() for passage in passages]
+    return [*LICENSE_TEXTS.items(), *headers, *hallmarks, *notices, *tags]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.license_templates import RIGHTS_RESERVED
+from tickertone.operators.rows import union_all
 from tickertone.workspace import materialize
 
-MOST_TEMPLATE_BIGRAMS = 2_000_000
-# A leading copyright statement, up to the end of its sentence or line. It names a holder, not terms.
-COPYRIGHT_STATEMENT = r"^[^\p{L}\p{N}\n]{0,12}copyright *(?:\(c\)|©|\d)[^.\n]*"
 SEPARATORS = r"[^\p{L}\p{N}]+"
 WORD = r"[\p{L}\p{N}]+"
 # What ends a line or a sentence between two words. The point in "2.0" doesn't.
@@ -22,28 +20,34 @@ BLOCK_BIGRAMS = 64
 
 
 def scan_licenses(
-    docs: DataFrame, templates: DataFrame, threshold: float = 0.85, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    templates: DataFrame,
+    threshold: float = 0.85,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bigrams_per_scan: int = 2_000_000,
 ) -> DataFrame:
     """Per id: the best ``license`` with its ``dice``, and ``matches``, each licence found with its best coefficient.
 
     Every run of consecutive sentences or lines is compared with the ``templates``, a table of (license, text), as sets
-    of word bigrams that ignore case, punctuation and copyright statements. A passage may also start inside a sentence
+    of word bigrams that ignore case and punctuation. A passage may also start inside a sentence, as after a copyright,
     with a template's first two words, or end there with its last two. It counts if it reaches ``threshold`` and no
     closer match covers most of it. Ties go to the longer passage, then to the licence that sorts first. Matches are
     listed closest first, except that "All rights reserved", which also heads many licences, comes last.
 
     A document without a match, such as a null or empty one, has a null licence and no matches. Rows that share an id,
     or a null id, are parts of one document. Templates with a null licence or under two words are ignored, as are other
-    columns, and either table may be empty. The texts are never shuffled.
+    columns, and either table may be empty. Texts of any length are compared whole and never shuffled: the templates
+    are broadcast, about ``bigrams_per_scan`` at a time, and the texts are scanned once for each such share.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and not above 1.")
     known = materialize(_template_bigrams(templates, threshold), "license-bigrams")
-    if (known.agg(F.sum(F.size("wording"))).first()[0] or 0) > MOST_TEMPLATE_BIGRAMS:
-        raise ValueError(f"The templates have more than {MOST_TEMPLATE_BIGRAMS} bigrams.")
+    scans = (known.agg(F.sum(F.size("wording"))).first()[0] or 0) // bigrams_per_scan + 1
 
     texts = docs.select(F.col(id_col).alias("id"), _normalised(F.col(text_col)).alias("text"))
-    close = materialize(_close_passages(_stretches(_candidates(texts, known)), threshold), "license-passages")
+    candidates = union_all([_candidates(texts, known.where(f"pmod(template, {scans}) = {n}")) for n in range(scans)])
+    close = materialize(_close_passages(_stretches(candidates), threshold), "license-passages")
     # Each template's own best fit comes first, or a licence padded with a notice beside it would hide that notice.
     closest = _uncovered(_uncovered(close, "part", "template"), "part")
 
@@ -61,7 +65,7 @@ def scan_licenses(
 
 
 def _normalised(text: Column) -> Column:
-    text = F.regexp_replace(F.lower(text), f"(?md){COPYRIGHT_STATEMENT}", "")
+    text = F.lower(text)
     for variant, standard in VARIANTS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
     return text
@@ -180,4 +184,4 @@ def _uncovered(passages: DataFrame, *keys: str) -> DataFrame:
         f"rival.rank < {rank}",
         "2 * (least(start + length, rival.stop) - greatest(start, rival.start)) > length",
     ]
-    return passages.join(rivals, F.expr(" AND ".join(covers)), "left_anti")
+    return passages.join(rivals.hint("merge"), F.expr(" AND ".join(covers)), "left_anti")
