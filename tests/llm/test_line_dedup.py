@@ -52,9 +52,10 @@ def test_the_join_equals_brute_force(spark, edits, tile_lines):
     table = frame(spark, "line_id bigint, line string", [*enumerate(lines), (0, lines[0])])
 
     def close(a, b):
-        return abs(len(lines[a]) - len(lines[b])) <= edits and levenshtein(lines[a], lines[b]) <= edits
+        allowed = min(edits, max(len(lines[a]), len(lines[b])) // 5)
+        return abs(len(lines[a]) - len(lines[b])) <= allowed and levenshtein(lines[a], lines[b]) <= allowed
 
-    links = rows_of(link_close_lines(table, edits, edits + 1, tile_lines))
+    links = rows_of(link_close_lines(table, edits, 5, tile_lines))
     assert links and classes_of(range(len(lines)), links) == classes_by(range(len(lines)), close)
 
 
@@ -70,7 +71,7 @@ def test_a_crowd_under_one_heading_is_cut_apart_instead_of_compared_in_full(spar
         return in_tiles(members)
 
     monkeypatch.setattr(line_dedup, "_in_tiles", counting)
-    links = rows_of(link_close_lines(frame(spark, "line_id bigint, line string", enumerate(lines)), 2, 12, 16))
+    links = rows_of(link_close_lines(frame(spark, "line_id bigint, line string", enumerate(lines)), 2, 6, 16))
     assert classes_of(range(3200), links) == {number: number % 3000 for number in range(3200)}
     assert sum(compared) < 3000**2 / 10
 
@@ -85,6 +86,7 @@ def test_only_the_first_line_of_each_class_stays(spark):
         (4, None),
         (5, ""),
         *[(6, "a repeated row of its own")] * 2,
+        (7, "Read more >>\nRead more >>>\nRead more >\nLog in\nLogin\nLog out"),
     ]
     shortened = deduplicate_lines(with_clashing_columns(documents(spark, rows)))
     assert rows_of(shortened, "doc_id", "text", "n_lines", "removed_lines") == [
@@ -95,6 +97,7 @@ def test_only_the_first_line_of_each_class_stays(spark):
         (4, None, 0, []),
         (5, "", 1, []),
         (6, "a repeated row of its own", 1, []),
+        (7, "Read more >>\nLog in\nLog out", 6, [1, 2, 4]),
     ]
 
 

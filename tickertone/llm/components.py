@@ -27,10 +27,10 @@ class Forest:
             while not np.array_equal(above := self.roots[self.roots], self.roots):
                 self.roots = above
 
-    def spanning_links(self, names: np.ndarray) -> pa.RecordBatch:
+    def spanning_links(self, names: np.ndarray | pa.Array) -> pa.RecordBatch:
         """One link from each member to its root: the same components in fewer rows than there are members."""
-        joined = self.roots != np.arange(len(names))
-        return pa.record_batch({"a": names[joined], "b": names[self.roots[joined]]})
+        joined = np.flatnonzero(self.roots != np.arange(len(names)))
+        return pa.record_batch({"a": names.take(joined), "b": names.take(self.roots[joined])})
 
 
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
@@ -41,10 +41,10 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     even a chain takes only about logarithmically many passes, and no node ever has more rows than there are tasks.
     """
     links = materialize(links.select("a", "b"), "links")
-    passes = []
+    passes, members = [], links.toDF("node", "root").schema
     while count := links.count():
         dealt = links.repartition(math.ceil(count / links_per_task))
-        groups = dealt.select("a", "b", F.xxhash64("a"), F.xxhash64("b")).mapInArrow(_merge, "node long, root long")
+        groups = dealt.select("a", "b", F.xxhash64("a"), F.xxhash64("b")).mapInArrow(_merge, members)
         first = F.min_by("root", F.xxhash64("root")).over(Window.partitionBy("node"))
         merged = materialize(groups.withColumn("parent", first).distinct(), "groups")
         passes.append(merged.where("root = parent").select("node", "parent"))
@@ -60,9 +60,11 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if share := list(batches):
-        a, b, order_a, order_b = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
-        _, seen_at, ends = np.unique(np.concatenate([order_a, order_b]), return_index=True, return_inverse=True)
-        nodes = np.concatenate([a, b])[seen_at]
+        a, b, order_a, order_b = pa.Table.from_batches(share).columns
+        in_order = np.argsort(np.concatenate([order_a, order_b]))
+        numbered = pa.concat_arrays(a.chunks + b.chunks).take(in_order).dictionary_encode()
+        nodes, ends = numbered.dictionary, np.empty_like(in_order)
+        ends[in_order] = numbered.indices
         forest = Forest(len(nodes))
         forest.link(ends[: len(a)], ends[len(a) :])
-        yield pa.record_batch({"node": nodes, "root": nodes[forest.roots]})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(forest.roots)})

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.components import LINKS, Forest, connected_components
+from tickertone.llm.components import Forest, connected_components
 from tickertone.llm.edit_distance import MOST_EDITS, Lines
 from tickertone.llm.rows import FREE_SHUFFLES, look_up, row_key, rows_by_key, with_group_value
 from tickertone.operators.rows import union_all
@@ -32,13 +32,13 @@ SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 12, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, max_edits: int = 2, characters_per_edit: int = 6, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Keep only the first line of each class, by id and place. Adds ``n_lines`` and the 0-based ``removed_lines``.
 
-    Lines are in one class if they are equal, or if a chain of lines leads from one to the other that have at least
-    ``min_length`` characters and differ by at most ``max_edits`` at each step. In shorter lines so many edits would
-    change the meaning. Lines end at line feeds and are told apart by a 64-bit hash; blank ones always stay.
+    Lines are in one class if a chain of close lines leads from one to the other. Two lines are close if they differ by
+    at most one edit for every ``characters_per_edit`` of the longer one, and by at most ``max_edits`` in all. Lines of
+    any length are compared whole. They end at line feeds and are told apart by a 128-bit hash; blank ones always stay.
 
     A null text stays null and has no lines. A text that loses all its lines becomes empty. Null ids come last, rows
     that share an id are separate documents, and wholly equal rows are returned once. Input columns with the added
@@ -46,9 +46,9 @@ def deduplicate_lines(
     """
     lines = docs.select(row_key(docs, id_col).alias("key"), F.split(text_col, "\n").alias("lines"))
     lines = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
-    lines = lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.xxhash64("line"))
+    lines = lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.unhex(F.md5("line")))
     with configured(docs.sparkSession, FREE_SHUFFLES):
-        links = link_close_lines(lines.select("line_id", "line"), max_edits, min_length)
+        links = link_close_lines(lines.select("line_id", "line"), max_edits, characters_per_edit)
         classes = connected_components(links).withColumnRenamed("node", "line_id")
         places = materialize(lines.select("line_id", F.struct("key", "line_no").alias("place")), "line-places")
         removed = materialize(_later_lines(places, classes), "removed-lines")
@@ -70,17 +70,22 @@ def deduplicate_lines(
     return rows_by_key(docs, id_col).join(removed, "key", "left").select(row.alias("row")).select("row.*")
 
 
-def link_close_lines(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int = 512) -> DataFrame:
-    """Links ``(a, b)`` that connect the ids of ``(line_id, line)`` just as all pairs within ``max_edits`` would.
+def link_close_lines(lines: DataFrame, max_edits: int, characters_per_edit: int, tile_lines: int = 512) -> DataFrame:
+    """Links ``(a, b)`` that connect the ids of ``(line_id, line)`` just as all pairs of close lines would.
 
     The lines that meet in a bucket of the index are compared in tiles of about ``tile_lines`` by ``tile_lines``, or
     fewer if they are long. No close pair is skipped, and none leaves its task unless it joins two classes.
     """
-    if not 0 <= max_edits <= min(MOST_EDITS, min_length - 1):
-        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and less than min_length.")
-    lines = lines.where(F.substring("line", min_length, 1) != "")
+    if not 0 <= max_edits <= MOST_EDITS or characters_per_edit < 2:
+        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and an edit takes at least two characters.")
+    # In the index, a 64-bit hash stands for a line. Lines that share one are all fetched, so they only add candidates.
     # Four bytes to a character, so that a substring is found without walking through the line.
-    rests = lines.selectExpr("line_id", "encode(line, 'UTF-32') AS rest", "0L AS parent", "true AS indexable")
+    encoded = lines.selectExpr("xxhash64(line) AS line_id", "encode(line, 'UTF-32') AS rest")
+    # A line joins once for each number of edits that it, or a line close to it, allows.
+    allowances = encoded.withColumn("edits", F.explode(F.lit(list(range(min(1, max_edits), max_edits + 1)))))
+    allowed = f"least({max_edits}, (length(rest) div 4 + {{}}) div {characters_per_edit})".format
+    rests = allowances.where(f"edits BETWEEN {allowed(0)} AND {allowed('edits')}")
+    rests = rests.selectExpr("*", "bigint(edits) AS parent", "true AS indexable")
     tiled = []
     with configured(lines.sparkSession, SPLIT_SKEWED_JOINS):
         while True:
@@ -90,14 +95,15 @@ def link_close_lines(lines: DataFrame, max_edits: int, min_length: int, tile_lin
             if (crowded := members.where("crowded")).isEmpty():
                 break
             rests = materialize(_without_shared_segment(rests, crowded, max_edits), "line-rests")
-    texts = lines.dropDuplicates(["line_id"])
+    texts = lines.groupBy(F.xxhash64("line").alias("line_id")).agg(F.collect_set(F.struct("line_id", "line")))
+    fetched = union_all(tiled).join(texts.toDF("line_id", "lines"), "line_id").drop("line_id")
     entry = F.struct("line_id", "line", "is_segment", "indexed", "probing")
-    tiles = union_all(tiled).join(texts, "line_id").groupBy("bucket", "tile").agg(F.collect_list(entry))
+    tiles = fetched.select("*", F.inline("lines")).groupBy("bucket", "tile").agg(F.collect_list(entry))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_link_tiles(batch[0], max_edits) for batch in batches)
+        return (_link_tiles(batch[0], max_edits, characters_per_edit) for batch in batches)
 
-    return tiles.drop("bucket", "tile").mapInArrow(verify, LINKS)
+    return tiles.drop("bucket", "tile").mapInArrow(verify, lines.selectExpr("line_id AS a", "line_id AS b").schema)
 
 
 def _later_lines(places: DataFrame, classes: DataFrame) -> DataFrame:
@@ -114,18 +120,21 @@ def _substrings(rests: DataFrame, max_edits: int, with_probes: bool = True) -> D
     """A row for each segment of ``rest``, and for each substring that could be a segment of a close line no longer.
 
     Adds its ``bucket``, whether it ``is_segment``, and the rest ``without`` it. Some unchanged segment i has at most i
-    edits before it and ``max_edits - i`` after it, which bounds its shift.
+    edits before it and ``edits - i`` after it, which bounds its shift.
     """
-    edits = range(max_edits + 1)
-    kinds = ", ".join(
-        f"struct({shorter_by} AS shorter_by, {shift} AS shift, {segment} AS segment)"
-        for shorter_by, shift, segment in product(edits, range(-max_edits, max_edits + 1), edits)
-        if abs(shift) <= segment and abs(shorter_by - shift) <= max_edits - segment
-        if with_probes or shorter_by == shift == 0
-    )
-    start, end = (f"4 * int({cut} * length div {max_edits + 1} + shift)" for cut in ("segment", "(segment + 1)"))
+
+    def kinds(edits: int) -> str:
+        return ", ".join(
+            f"struct({shorter_by} AS shorter_by, {shift} AS shift, {segment} AS segment)"
+            for shorter_by, shift, segment in product(range(edits + 1), range(-edits, edits + 1), range(edits + 1))
+            if abs(shift) <= segment and abs(shorter_by - shift) <= edits - segment
+            if with_probes or shorter_by == shift == 0
+        )
+
+    by_edits = " ".join(f"WHEN {edits} THEN array({kinds(edits)})" for edits in range(max_edits + 1))
+    start, end = (f"4 * int({cut} * length div (edits + 1) + shift)" for cut in ("segment", "(segment + 1)"))
     return (
-        rests.selectExpr("*", f"inline(array({kinds}))")
+        rests.selectExpr("*", f"inline(CASE edits {by_edits} END)")
         .withColumn("length", F.expr("length(rest) div 4 - shorter_by"))
         .selectExpr(
             "*",
@@ -162,7 +171,7 @@ def _without_shared_segment(rests: DataFrame, crowded: DataFrame, max_edits: int
     """For each line in a crowded bucket, what is left without the substring that brought it there."""
     buckets = crowded.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
     cuts = _substrings(rests.distinct().join(buckets, "line_id"), max_edits).where("array_contains(buckets, bucket)")
-    return cuts.selectExpr("line_id", "without AS rest", "bucket AS parent", "is_segment AS indexable")
+    return cuts.selectExpr("line_id", "without AS rest", "edits", "bucket AS parent", "is_segment AS indexable")
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
@@ -176,18 +185,23 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _link_tiles(tiles: pa.ListArray, max_edits: int) -> pa.RecordBatch:
+def _link_tiles(tiles: pa.ListArray, max_edits: int, characters_per_edit: int) -> pa.RecordBatch:
     entries, tile = tiles.flatten(), pc.list_parent_indices(tiles).to_numpy()
     is_segment, indexed, probing = (np.asarray(entries.field(name)) for name in ("is_segment", "indexed", "probing"))
-    names, seen_at, line = np.unique(entries.field("line_id").to_numpy(), return_index=True, return_inverse=True)
+    numbered = entries.field("line_id").dictionary_encode()
+    names, line = numbered.dictionary, numbered.indices.to_numpy()
+    _, seen_at = np.unique(line, return_index=True)
+    # Tiles of one bucket go to different tasks, which must agree on the order of two lines.
+    order = pc.rank(names).to_numpy()
     lines, forest = Lines(entries.field("line").take(seen_at).to_pylist()), Forest(len(names))
     for left, right in _pairs_by_tile(tile, np.flatnonzero(indexed), np.flatnonzero(probing)):
         a, b = line[left], line[right]
         # Two segments meet twice, once in each role.
-        wanted = ((a < b) | ~is_segment[right]) & (forest.roots[a] != forest.roots[b])
+        wanted = ((order[a] < order[b]) | ~is_segment[right]) & (forest.roots[a] != forest.roots[b])
         wanted &= lines.may_be_close(a, b, max_edits)
         a, b = a[wanted], b[wanted]
-        close = lines.distances(a, b, max_edits) <= max_edits
+        allowed = (np.maximum(lines.lengths[a], lines.lengths[b]) // characters_per_edit).clip(max=max_edits)
+        close = lines.distances(a, b, max_edits) <= allowed
         forest.link(a[close], b[close])
     return forest.spanning_links(names)
 
