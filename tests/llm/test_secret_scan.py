@@ -1,16 +1,19 @@
 """Every credential here is made up for the tests, from a random number generator."""
 
 import random
+import re
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
+from tickertone.llm.queries import secret_scan
 from tickertone.llm.secret_features import FEATURES, Vocabulary
-from tickertone.llm.secret_scan import SecretModel, find_candidates, redact_secrets, scan_secrets
+from tickertone.llm.secret_scan import RULES, SecretModel, find_candidates, redact_secrets, scan_secrets
 
 FINDINGS = "path string, before string, value string, after string, is_secret boolean"
 
@@ -93,3 +96,48 @@ def test_features_tell_words_from_noise():
     wordy, random_like = (dict(zip(FEATURES, features)) for features in described)
     assert (wordy["length"], wordy["dictionary_coverage"], random_like["dictionary_coverage"]) == (10, 1, 0)
     assert all(wordy[name] < random_like[name] for name in ("class_changes", "transition_surprise", "entropy"))
+
+
+def test_any_blanks_and_any_identifier_may_stand_before_a_value(spark):
+    names = ["password", "PASSWORD_FOR_PRODUCTION_DB", "x" * 90 + "Token" + "y" * 90, "key" * 100_000, "no-such-name"]
+    signs = ["=", "  = ", ":\t", " " * 200 + ':=  "', "' => '"]
+    texts = [f"set {name}{sign}hunter22 now" for name in names for sign in signs]
+    found = find_candidates(documents(spark, enumerate(texts))).where("rule = 'assignment'")
+    assert rows_of(found, "key.id", "value") == [(number, "hunter22") for number in range(4 * len(signs))]
+
+
+def test_candidates_and_votes_equal_a_plain_scan_and_a_walk_through_the_trees(spark, model):
+    draw = random.Random(0)
+    glue = [" ", "\n", "=", ": ", "://u:", "@", "-", "key"]
+    texts = ["".join(draw.choice([*glue, *finding(n + 9 * k)[1:3]]) for k in range(12)) for n in range(300)]
+    trees = [tree.toDebugString.split("\n")[1:] for tree in model.forest.trees]
+
+    def vote(lines, features):
+        at = 0
+        while test := re.match(r"( +)If \(feature (\d+) <= (\S+)\)", lines[at]):
+            other = f"{test[1]}Else (feature {test[2]} > {test[3]})"
+            at = 1 + (at if features[int(test[2])] <= float(test[3]) else lines.index(other, at))
+        return float(lines[at].split()[-1])
+
+    def plain_findings(text):
+        rules, at = {name: re.compile(rule, re.ASCII) for name, rule in RULES.items()}, 0
+        while at < len(text):
+            name, match = next(((name, m) for name, rule in rules.items() if (m := rule.match(text, at))), (None, None))
+            at = match.end() if match else at + 1
+            if match:
+                yield *match.span(1), name
+
+    judged = model.judge(find_candidates(documents(spark, enumerate(texts)))).collect()
+    expected = [(number, *found) for number, text in enumerate(texts) for found in plain_findings(text)]
+    assert sorted((row.key.id, row.start, row.end, row.rule) for row in judged) == expected
+    described = (model.vocabulary.features(row.path, row.before, row.value, row.after) for row in judged)
+    shares = np.array([np.mean([vote(lines, features) for lines in trees]) for features in described])
+    # The forest averages its leaves' shares, which differ from whole votes only in the few leaves that aren't pure.
+    assert np.abs(shares - [row.probability for row in judged]).mean() < 0.02
+
+
+def test_the_job_learns_from_a_folders_findings(spark, tmp_path):
+    frame(spark, FINDINGS, map(finding, range(500))).write.parquet(f"{tmp_path}/findings.parquet")
+    texts = [(n, "".join(finding(n)[1:4]), "app/config.py") for n in (7000, 7002)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(secret_scan(spark, str(tmp_path)).drop("secrets")) == [(7000, 1, 1), (7002, 1, 0)]

@@ -8,6 +8,8 @@ from tickertone.session import build_session
 JOBS = {
     "neighbours": queries.nearest_embeddings,
     "mix": queries.source_mix,
+    "blocks": queries.mixed_blocks,
+    "secrets": queries.secret_scan,
     "quality": queries.quality_scores,
     "near-duplicates": queries.simhash_components,
     "licenses": queries.license_scan,

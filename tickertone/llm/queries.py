@@ -13,6 +13,7 @@ from tickertone.llm.mixing import Mix, mix_sources, repeating_weights
 from tickertone.llm.neighbours import VectorIndex
 from tickertone.llm.quality import fit_quality_model
 from tickertone.llm.repair import repair_conversations
+from tickertone.llm.secret_scan import SecretModel, scan_secrets
 from tickertone.llm.sharding import interleave_into_shards
 from tickertone.llm.simhash import near_duplicates
 from tickertone.llm.warc import read_archive, write_archive
@@ -82,6 +83,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read(spark, data_dir, "documents").select("doc_id", "source", "text")).usage()
 
 
+def mixed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard mix as shards of blocks of 1024 words."""
+    return standard_mix(read(spark, data_dir, "documents").select("doc_id", "source", "text")).blocks()
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, and whether its label was held out of training."""
     scored = with_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
@@ -144,3 +150,14 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations as formatted training windows of 512 words, with the assistant's texts as their targets."""
     return format_chats(read(spark, data_dir, "conversations"))
+
+
+def secrets_in(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's number of candidates, and the places of those that a forest learned from ``findings`` keeps."""
+    found = scan_secrets(docs, SecretModel.fit(findings))
+    return found.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`secrets_in` the documents, by the folder's table of labelled ``findings``."""
+    return secrets_in(read(spark, data_dir, "documents"), read(spark, data_dir, "findings"))

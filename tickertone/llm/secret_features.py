@@ -19,10 +19,19 @@ FEATURES = (
     "word_before",
     "neighbours_for",
     "neighbours_against",
+    "opening",
+    "slashes",
+    "in_address",
+    "is_assigned",
+    "longest_neighbour",
 )
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+IDENTIFIER = re.compile(r"[\w-]+")
+# The end of a text that stops inside a path, a link or a data URL, other than at the password of a link.
+IN_ADDRESS = re.compile(r"/[^\s:]*\Z")
 DICTIONARY_WORD_LENGTHS = range(12, 2, -1)
 NEIGHBOURS_PER_SIDE = 3
+OPENING_CHARACTERS = 4
 LEAST_SIGHTINGS = 3
 FOLDS = 4
 
@@ -38,10 +47,11 @@ class Vocabulary:
     transitions: dict[str, int]
     path_leanings: dict[str, float]
     neighbour_leanings: dict[str, float]
+    opening_leanings: dict[str, float]
 
     @classmethod
     def learn(cls, findings: Sequence[Finding]) -> "Vocabulary":
-        """Real secrets' values are never stored."""
+        """Of real secrets' values, only an opening that several share is stored, such as an issuer's prefix."""
         ordinary = [f"{before} {'' if secret else value} {after}" for _, before, value, after, secret in findings]
         words = Counter(word for text in ordinary for word in set(_words(text)))
         surroundings = (f"{before} {after}".lower() for _, before, _, after, _ in findings)
@@ -50,6 +60,7 @@ class Vocabulary:
             dict(Counter(a + b for text in surroundings for a, b in pairwise(text))),
             _leanings((_words(path), secret) for path, *_, secret in findings),
             _leanings((_neighbours(before, after), secret) for _, before, _, after, secret in findings),
+            _leanings(([value[:OPENING_CHARACTERS]], secret) for value, secret in {row[2::2] for row in findings}),
         )
 
     def features(self, path: str, before: str, value: str, after: str) -> list[float]:
@@ -68,9 +79,14 @@ class Vocabulary:
             self._covered(lower) / length,
             max(of_path),
             min(of_path),
-            sum(self.neighbour_leanings.get(word, 0.0) for word in _words(before)[-1:]),
+            sum(self.neighbour_leanings.get(word, 0.0) for word, distance in nearby if distance == 1),
             max(of_neighbours),
             min(of_neighbours),
+            self.opening_leanings.get(value[:OPENING_CHARACTERS], 0.0),
+            value.count("/"),
+            float(IN_ADDRESS.search(before + value[:1]) is not None),
+            float(before.rstrip(" \t\"'").endswith(("=", ":", "=>"))),
+            max(map(len, (before + " " + after).split()), default=0),
         ]
 
     def _covered(self, value: str) -> int:
@@ -98,10 +114,13 @@ def _words(text: str) -> list[str]:
 
 
 def _neighbours(before: str, after: str) -> dict[str, int]:
-    """The nearest words and their distances. A value is usually named before it, so later words count as farther."""
-    leading, trailing = _words(before)[::-1][:NEIGHBOURS_PER_SIDE], _words(after)[:NEIGHBOURS_PER_SIDE]
-    ranked = [*enumerate(leading, 1), *enumerate(trailing, 2)]
-    return {word: distance for distance, word in sorted(ranked, reverse=True)}
+    """The nearest words and their distances. All words of an identifier, such as ``PASSWORD_FOR_DB``, are equally near.
+
+    A value is usually named before it, so later words count as farther.
+    """
+    leading, trailing = IDENTIFIER.findall(before)[::-1], IDENTIFIER.findall(after)
+    ranked = [*enumerate(leading[:NEIGHBOURS_PER_SIDE], 1), *enumerate(trailing[:NEIGHBOURS_PER_SIDE], 2)]
+    return {word: distance for distance, name in sorted(ranked, reverse=True) for word in _words(name)}
 
 
 def _leanings(examples: Iterable[tuple[Iterable[str], bool]]) -> dict[str, float]:

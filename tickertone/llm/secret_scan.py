@@ -19,16 +19,18 @@ from tickertone.llm.secret_features import Vocabulary, unbiased_features
 from tickertone.sources.files import Location
 from tickertone.workspace import materialize, scratch_folder
 
-# Shapes that may be a credential. Each has one group, the value, and is valid both in Python and in RE2.
+SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|key|credential)"
+ASSIGNED = r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"',;]{6,})"""
+# Shapes that may be a credential. Each has one group, the value.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{40,})",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,})@",
-    "assignment": (
-        r"\b[\w-]{0,40}(?i:password|passwd|pwd|secret|token|key|credential)[\w-]{0,12}"
-        r"""["']? ?[:=] ?["']?([^\s"',;]{6,})"""
-    ),
+    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{40,})",
+    "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
+    # Tied to the start of the identifier, so that a long one is gone through only once.
+    "assignment": rf"(?<![\w-])(?=[\w-]*?{SECRET_NAME})[\w-]+{ASSIGNED}",
     "long_token": r"((?:[A-Za-z0-9+/_-]{20,})(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
+# Matches the same texts in RE2, which has no look-around.
+ANY_CANDIDATE = "|".join((RULES | {"assignment": rf"{SECRET_NAME}[\w-]*{ASSIGNED}"}).values())
 CONTEXT_CHARACTERS = 60
 DESCRIPTION = ("path", "before", "value", "after")
 
@@ -52,7 +54,7 @@ def find_candidates(
 
     def describe(row: dict, match: re.Match) -> dict:
         start, end = match.span(match.lastindex)
-        before = row["text"][max(0, start - CONTEXT_CHARACTERS) : start]
+        before = row["text"][max(0, min(match.start(), start - CONTEXT_CHARACTERS)) : start]
         after = row["text"][end : end + CONTEXT_CHARACTERS]
         where = {"rule": rule_names[match.lastindex - 1], "start": start, "end": end}
         return row | where | {"before": before, "value": match[match.lastindex], "after": after}
@@ -61,7 +63,7 @@ def find_candidates(
         pattern = re.compile(any_rule, re.ASCII)
         for batch in batches:
             # RE2 clears most documents many times faster than Python's engine, but can't list all matches.
-            rows = batch.filter(pc.match_substring_regex(batch["text"], any_rule)).to_pylist()
+            rows = batch.filter(pc.match_substring_regex(batch["text"], ANY_CANDIDATE)).to_pylist()
             matches = [describe(row, match) for row in rows for match in pattern.finditer(row["text"])]
             yield pa.RecordBatch.from_pylist(matches, schema)
 
@@ -158,7 +160,7 @@ def scan_secrets(
 
     Secrets are listed in text order as (start, end, rule, probability); their values are not repeated. Null and empty
     texts have none, a null path is empty, and ids may be null. Wholly equal rows are reported once. Other columns are
-    ignored, and an empty table gives no rows. The texts are never shuffled.
+    ignored, and an empty table gives no rows. Texts of any length are scanned whole, and never shuffled.
     """
     docs = docs.select(id_col, text_col, path_col)
     found = _findings_by_key(docs, model, threshold, id_col, text_col, path_col)
