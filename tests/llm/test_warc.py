@@ -79,8 +79,11 @@ def test_small_payloads_null_ids_and_repeated_rows(spark, tmp_path):
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "larger"), (3, "u", "larger"), (3, "u", "another")]
     rows += [(4, "v", "larger"), (None, "w", "larger")]
     write_archive(frame(spark, PAGES, rows), str(tmp_path), revisit_min_bytes=5)
-    assert rows_of(read_archive(spark, str(tmp_path)), "payload", "url", "refers_to") == [
-        *[(None, "u", "<urn:x-capture:pages:4>")] * 2,
+    records = read_archive(spark, str(tmp_path))
+    original = records.where("url = 'v'").first().record_id
+    assert original.endswith(":4>") and len(set(rows_of(records, "record_id"))) == len(rows)
+    assert rows_of(records, "payload", "url", "refers_to") == [
+        *[(None, "u", original)] * 2,
         (b"another", "u", None),
         (b"larger", "v", None),
         (b"larger", "w", None),

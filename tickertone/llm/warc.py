@@ -60,8 +60,8 @@ def write_archive(
     """Write one gzipped record per row, ordered by URL and integer id, and return the manifest of the files.
 
     Of equal payloads of at least ``revisit_min_bytes``, the largest id is the response and the others revisit it.
-    A null payload is empty and a null URL is ``about:blank``. A row with a null id is always a response, named by its
-    content. Repeated rows each get a record, other columns are ignored, and an empty table gives an empty manifest.
+    A null payload is empty and a null URL is ``about:blank``. A row with a null id is always a response. Repeated rows
+    each get a record with an id of its own, other columns are ignored, and an empty table gives an empty manifest.
     ``path`` must be on storage that PyArrow can reach from the executors, and must not hold an archive yet.
     """
     spark = pages.sparkSession
@@ -161,12 +161,13 @@ def _revisit_notes(summary: DataFrame, min_bytes: int) -> DataFrame:
 def _page_records(rows: Iterable[dict], capture: Capture) -> Iterator[tuple[str, bytes]]:
     for (key, _), same_place in groupby(rows, itemgetter("key", "tie")):
         originals = {}
-        for row in same_place:
+        for row, copies in groupby(same_place):
             if row["payload"] is None:
                 originals[row["sha1"]] = row["original"]
-            else:
-                original = originals.get(hashlib.sha1(row["payload"]).digest()) if originals else None
-                yield key, capture.page_record(row["id"], row["url"], row["payload"], original)
+                continue
+            original = originals.get(hashlib.sha1(row["payload"]).digest()) if originals else None
+            for copy, _ in enumerate(copies):
+                yield key, capture.page_record(row["id"], row["url"], row["payload"], original, copy)
 
 
 def _write_shard(

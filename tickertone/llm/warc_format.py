@@ -36,7 +36,9 @@ class Capture:
         fields = {"format": "WARC File Format 1.1", "isPartOf": self.collection}
         return self._record("warcinfo", file_name, headers, _header_lines(fields))
 
-    def page_record(self, page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> bytes:
+    def page_record(
+        self, page_id: int | None, url: str | None, payload: bytes, original: dict | None, copy: int = 0
+    ) -> bytes:
         """A response, or a revisit without the payload if the ``id`` and ``url`` of its ``original`` are given."""
         payload_digest = digest(payload)
         http_headers = _header_lines({"Content-Type": self.content_type, "Content-Length": len(payload)})
@@ -46,16 +48,16 @@ class Capture:
             "WARC-Payload-Digest": payload_digest,
             "Content-Type": "application/http; msgtype=response",
         }
+        name = _page_name(page_id, url, payload_digest, copy)
         if original is None:
-            name = digest(f"{url} {payload_digest}".encode()) if page_id is None else page_id
             return self._record("response", name, headers, http_head + payload)
         headers |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": self.record_id(original["id"]),
+            "WARC-Refers-To": self.record_id(_page_name(original["id"], original["url"], payload_digest, 0)),
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": self.date,
         }
-        return self._record("revisit", page_id, headers, http_head)
+        return self._record("revisit", name, headers, http_head)
 
     def _record(self, kind: str, name: int | str, headers: dict, block: bytes) -> bytes:
         identity = {"WARC-Type": kind, "WARC-Record-ID": self.record_id(name), "WARC-Date": self.date}
@@ -67,6 +69,11 @@ def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _page_name(page_id: int | None, url: str | None, payload_digest: str, copy: int) -> str:
+    """Unique even where ids or whole rows repeat, and ending in the page's id."""
+    return f"{hashlib.sha1(f'{url!r} {payload_digest}'.encode()).hexdigest()[:24]}-{copy}:{page_id}"
+
+
 def parse_records(stream: BinaryIO) -> Iterator[dict]:
     """The ``RECORD_FIELDS`` of each response and revisit. A cut or altered record raises ``ValueError``."""
     while version := stream.readline():
