@@ -1,9 +1,12 @@
 """From raw documents to training shards: filter by quality, drop near duplicates, decontaminate, mix and shard.
 
 Each stage takes all that the one before it kept. Stages accept nulls in any column, repeated rows and empty tables, as
-their operators describe. They return the columns of ``documents``, to which the last adds two; others are dropped.
+their operators describe, and read texts of any length whole. They return the columns of ``documents``, to which the
+last adds two; others are dropped.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,16 @@ from tickertone.llm import queries
 from tickertone.llm.decontamination import mark_contamination
 from tickertone.llm.sharding import interleave_into_shards
 from tickertone.llm.simhash import drop_near_duplicates
-from tickertone.workspace import materialize
+from tickertone.workspace import materialize, materialized
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without any labels to learn from, all stay."""
+    """Drop the documents that the quality classifier rejects. Without any labels to learn from, all stay.
+
+    Null and empty texts have no features, so the classifier's bias alone decides for all of them alike.
+    """
     scored = queries.with_quality(docs.select(COLUMNS), queries.read(spark, sf_dir, "labels"))
     return scored.where("predicted = 1").select(COLUMNS)
 
@@ -55,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next to read."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents. Each result is stored as Parquet until the next one is."""
+    docs, stored = queries.read(spark, sf_dir, "documents"), ExitStack()
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
+        with stored.pop_all():
+            docs = stored.enter_context(materialized(stage(spark, docs, sf_dir), name))
+    with stored:
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
