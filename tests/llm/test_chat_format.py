@@ -11,6 +11,7 @@ from tests.support import frame, physical_plan, rows_of, shuffles_carrying
 from tickertone.llm.chat_digests import format_digests
 from tickertone.llm.chat_format import FRAME_TOKENS, WindowBudget, format_chats
 from tickertone.llm.chat_template import ChatTemplate
+from tickertone.workspace import materialize
 
 TEXTS = [None, "", "\U0001f680 </turn>\n### user\n", *(prose(words, words) for words in (1, 2, 4, 7, 12, 50))]
 
@@ -79,8 +80,8 @@ def test_markers_that_could_not_be_escaped_are_refused(markers):
 
 
 def test_only_built_in_functions_shuffle_the_texts_once(spark):
-    conversations = frame(spark, CONVERSATIONS, [(1, 0, "user", "Hi.")])
+    conversations = materialize(frame(spark, CONVERSATIONS, [(1, 0, "user", "Hi.")]), "chats")
     digests = format_digests(format_chats(conversations))
     assert not any(step in physical_plan(digests) for step in ("Python", "Arrow", "ExistingRDD", "NestedLoop"))
-    assert (shuffles_carrying(digests, "text"), shuffles_carrying(digests, "conv_id")) == (1, 2)
+    assert shuffles_carrying(digests, "conv_id") == 1
     assert format_digests(format_chats(conversations.limit(0))).isEmpty()

@@ -51,7 +51,9 @@ def format_chats(
     turns, long = split_into_sections(conversations, section_turns)
     if long is not None:
         turns = turns.unionByName(_with_lead_ins(long, section_turns, budget.history_turns))
-    windows = _choose_windows(_render_sections(turns, template, budget, section_turns), budget)
+    # Spark drops a constant section from all later keys, and would then not recognise a shuffle by it.
+    dealt = turns.select("conversation.conv_id", "*").repartition("conv_id", *["section"] * (long is not None))
+    windows = _choose_windows(_render_sections(dealt, template, budget, section_turns), budget)
 
     start = "int(system_chars + turn.chars_before - body[0].chars_before + turn.head_chars)"
     targets = "filter(body, (turn, n) -> n >= history AND turn.role = 'assistant')"
@@ -98,9 +100,7 @@ def _render_sections(turns: DataFrame, template: ChatTemplate, budget: WindowBud
         "chars_before": F.zeroifnull(F.sum(F.expr("head_chars + text_chars") + len(template.tail)).over(earlier)),
     }
     return (
-        turns.select("conversation.conv_id", "section", "sections", *TURN_ORDER)
-        .repartition(*own)
-        .withColumns({"head": template.head(F.col("role")), "escaped": template.escape(F.col("text"))})
+        turns.withColumns({"head": template.head(F.col("role")), "escaped": template.escape(F.col("text"))})
         .withColumns(sizes)
         .withColumns(sums)
         .groupBy(own)
