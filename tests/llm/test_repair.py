@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.chats import CONVERSATIONS, by_conversation, plain_repair_digest, random_chats
 from tests.llm.support import with_clashing_columns
-from tests.support import frame, rows_of, shuffles_carrying
+from tests.support import frame, physical_plan, rows_of
 from tickertone.llm import repair
 from tickertone.llm.chat_digests import repair_digests
 from tickertone.llm.repair import repair_conversations
 from tickertone.llm.repair_agenda import EditCosts
+from tickertone.workspace import materialize
 
 TEXTS = [None, "", " \v", "cut off", "é", *(f"Line {number}{'.!?'[number % 3]}\n" for number in range(25))]
 
@@ -42,7 +43,7 @@ def test_one_row_repeated_throughout_is_shared_by_many_sections(spark):
 
 
 def test_texts_are_shuffled_once_and_an_empty_table_gives_nothing(spark):
-    conversations = frame(spark, CONVERSATIONS, [(1, 0, "user", "Hi.")])
+    conversations = materialize(frame(spark, CONVERSATIONS, [(1, 0, "user", "Hi.")]), "chats")
     repaired = repair_conversations(conversations)
-    assert shuffles_carrying(repaired, "conversation") == shuffles_carrying(repaired, "text") == 1
+    assert physical_plan(repaired).count("Exchange") == 1
     assert repair_digests(repair_conversations(conversations.limit(0))).isEmpty()

@@ -81,8 +81,7 @@ def _examined(turns: DataFrame) -> DataFrame:
                      WHEN row.seen OR array_position(said, said[n]) <= n THEN '{DUPLICATE}'
                      WHEN row.ending NOT IN ('.', '!', '?') THEN '{TRUNCATED}' ELSE '{SOUND}' END"""
     return (
-        turns.repartition(*SECTION)
-        .groupBy(*SECTION, "sections")
+        turns.groupBy(*SECTION, "sections")
         .agg(rows)
         .withColumn("said", F.expr("arrays_zip(rows.text, rows.role)"))
         .withColumn("speakers", F.expr(f"transform(rows, row -> struct(row.turn AS turn, {initial} AS initial))"))
