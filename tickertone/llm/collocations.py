@@ -10,10 +10,10 @@ frontier. Whatever can no longer reach its language's last wanted score is dropp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.phrase_counts import BREAK, bloom_filters, count_phrases, count_words
+from tickertone.llm.phrase_counts import BREAK, bloom_filters, count_phrases, count_words, store_as_words
 from tickertone.llm.rows import FREE_SHUFFLES
 from tickertone.operators.lookup import broadcast_if_small
-from tickertone.operators.ranking import top_per_group
+from tickertone.operators.ranking import with_position
 from tickertone.session import configured
 from tickertone.sources.tables import empty_table
 from tickertone.workspace import materialize
@@ -25,7 +25,11 @@ WAVE_WIDTH = 32
 
 _SCORED = {"lang": "string", "phrase": "string", **dict.fromkeys(("a", "l", "r", "n", "score"), "bigint")}
 # A node's ``prefixes`` are the counts of its first word, its first two words, and so on up to itself.
-_RAREST_WORD = "min(prefixes[0]) FILTER (WHERE size(prefixes) = 1)"
+_OVERVIEW = (
+    "count(*) AS size",
+    "max(size(prefixes)) AS longest",
+    "min(prefixes[0]) FILTER (WHERE size(prefixes) = 1) AS rarest",
+)
 
 
 def mine_collocations(
@@ -59,25 +63,25 @@ def mine_collocations(
         return 1 << min(phrases.bit_length(), (filter_bytes // 16).bit_length())
 
     with configured(docs.sparkSession, FREE_SHUFFLES):
-        counted = materialize(count_words(texts).where(F.col("count") >= min_count), "word-counts")
+        chunks = store_as_words(texts)
+        counted = materialize(count_words(chunks).where(F.col("count") >= min_count), "word-counts")
         words, totals = counted.where("phrase != ''"), counted.where("phrase = ''").selectExpr("lang", "count AS n")
         frequent = bloom_filters([words], cells_for(counted.count()))
-        frontier = words.selectExpr("lang", "phrase", "array(count) AS prefixes").join(totals, "lang")
-        best, reach = empty_table(docs.sparkSession, {**_SCORED, "rank": "int"}), 0
-        while (left := frontier.selectExpr("count(*) AS size", f"{_RAREST_WORD} AS rarest").first()).size:
+        frontier = words.selectExpr("lang", "phrase", "array(count) AS prefixes").join(_per_language(totals), "lang")
+        best, reach = empty_table(docs.sparkSession, {**_SCORED, "rank": "bigint"}), 0
+        while (left := frontier.selectExpr(*_OVERVIEW).first()).size:
             reach = left.rarest * WAVE_WIDTH if left.rarest else reach
             wave, waiting = (frontier.where(f"prefixes[0] {side} {reach}") for side in ("<=", ">"))
             wanted = bloom_filters(_questions(wave), cells_for(left.size))
-            answers = count_phrases(texts, frequent, wanted, max_words)
+            answers = count_phrases(chunks, frequent, wanted, max_words)
             answers = materialize(answers.where(f"neighbours IS NOT NULL OR count >= {min_count}"), "phrase-counts")
             wanted.destroy()
 
-            rivals = best.drop("rank").union(_settled(wave, answers, words, max_words))
-            ranked = top_per_group(rivals, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], top)
-            best = materialize(ranked, "best-phrases")
+            if left.longest > 1:
+                best = _best_of(best.drop("rank").union(_settled(wave, answers, words, max_words)), top)
             frontier = materialize(_promising(waiting.unionByName(_grown(wave, answers)), best, top), "frontier")
         frequent.destroy()
-    return best.select("lang", F.col("rank").cast("long"), *list(_SCORED)[1:])
+    return best.select("lang", "rank", *list(_SCORED)[1:])
 
 
 def _exact_ratio(above: list[str], below: list[str]) -> str:
@@ -119,6 +123,20 @@ def _settled(wave: DataFrame, answers: DataFrame, words: DataFrame, max_words: i
     return verdicts.where("NOT dropped").select("*", "cut.*").select(*_SCORED)
 
 
+def _best_of(scored: DataFrame, top: int) -> DataFrame:
+    """Each language's first phrases with their ``rank``, sorted by ranges so that no language meets in one task."""
+    descending = scored.selectExpr("*", "-score AS weakness", "-a AS rarity")
+    ordered, _ = with_position(descending, ["lang", "weakness", "rarity", "phrase"])
+    starts = ordered.groupBy("lang").agg(F.min("row_no").alias("first_no"))
+    ranked = ordered.join(_per_language(starts), "lang").selectExpr(*_SCORED, "row_no - first_no + 1 AS rank")
+    return materialize(ranked.where(F.col("rank") <= top), "best-phrases")
+
+
+def _per_language(rows: DataFrame) -> DataFrame:
+    """Stored, its true size decides whether it is broadcast."""
+    return broadcast_if_small(materialize(rows, "languages"))
+
+
 def _grown(wave: DataFrame, answers: DataFrame) -> DataFrame:
     """The frequent extensions of the wave's phrases, as nodes of the frontier."""
     parent = "left(phrase, length(phrase) - length(substring_index(phrase, ' ', -1)) - 1) AS parent"

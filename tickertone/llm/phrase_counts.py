@@ -1,11 +1,13 @@
-"""Exact counts of words and of chosen phrases, each from one scan of the texts that shuffles only the counts.
+"""Exact counts of words and of chosen phrases, each from one scan that shuffles only the counts.
 
+The texts are split into words once, and stored in chunks as numbers into each chunk's own vocabulary.
 Tasks learn which phrases are wanted from Bloom filters of bounded size. A false positive merely adds one more exact
 count that nobody asked for, since what is shuffled and summed are the phrases themselves.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.rows import union_all
+from tickertone.schemas import ddl
+from tickertone.session import configured
+from tickertone.workspace import materialize
 
-BYTES_AT_ONCE = 6 << 20
+BYTES_AT_ONCE = 10 << 20
 # Stands between two pieces of text in the place of a word.
 BREAK = "."
 
 _NORMAL_BYTES = bytes.maketrans(b",;:!?\n\v\f\r", b".........").lower()
+_CHUNKS = {"lang": "string", "vocabulary": "binary", "hashes": "binary", "ids": "binary"}
+_CHUNKS_PER_FILE = 4
 _COUNTS = "lang string, phrase string, neighbours string, count bigint"
 _SPARK_HASH_SEED = 42
 # The bits of a phrase's hash that choose its three bits in a filter's cell, and those that choose the cell.
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
 _ROTATION = 7
+_HASHES_AT_ONCE = 1 << 13
 
 
 def bloom_filters(tables: list[DataFrame], cells: int) -> Broadcast:
@@ -42,12 +50,30 @@ def bloom_filters(tables: list[DataFrame], cells: int) -> Broadcast:
     return hashed.sparkSession.sparkContext.broadcast(filters.view(np.uint64))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``(lang, phrase, count)`` of every word in ``(lang, text)``, and of the empty phrase, which counts all words."""
-    return _summed(texts, lambda words: [words.unigrams()]).drop("neighbours")
+def store_as_words(texts: DataFrame) -> DataFrame:
+    """The stored chunks of ``(lang, text)``. Each holds whole texts of one language."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, some in _by_language(batches):
+            spaced = b".".join([b"", *some, b""]).translate(_NORMAL_BYTES).replace(b".", b" . ")[1:-1]
+            words = _split(pa.array([spaced])).dictionary_encode()
+            vocabulary = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+            seeds = repeat(xxhash.xxh64_intdigest(lang.encode(), _SPARK_HASH_SEED))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary, seeds), np.uint64)
+            chunk = (lang, b" ".join(vocabulary), hashes.tobytes(), words.indices.to_numpy().tobytes())
+            yield pa.record_batch({name: [value] for name, value in zip(_CHUNKS, chunk)})
+
+    # Parquet's writer and reader take many rows at a time, however large they are.
+    with configured(texts.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(_CHUNKS_PER_FILE)}):
+        return materialize(texts.select("lang", F.col("text").cast("binary")).mapInArrow(encode, ddl(_CHUNKS)), "words")
+
+
+def count_words(chunks: DataFrame) -> DataFrame:
+    """``(lang, phrase, count)`` of every word, and of the empty phrase, which counts all words."""
+    return _summed(chunks, lambda words: [words.unigrams()]).drop("neighbours")
 
-def count_phrases(texts: DataFrame, frequent: Broadcast, wanted: Broadcast, most_words: int) -> DataFrame:
+
+def count_phrases(chunks: DataFrame, frequent: Broadcast, wanted: Broadcast, most_words: int) -> DataFrame:
     """``(lang, phrase, neighbours, count)`` for the phrases of ``frequent`` words that three filters want.
 
     The first has the phrases to grow; their extensions by one word come with null ``neighbours``. The second has those
@@ -71,19 +97,16 @@ def count_phrases(texts: DataFrame, frequent: Broadcast, wanted: Broadcast, most
             starts, hashes = starts[leads_on], hashes[leads_on]
             yield words.phrases(starts[_holds(counted, hashes)], size, with_neighbours=True)
 
-    return _summed(texts, count)
+    return _summed(chunks, count)
 
 
 class _Words:
     """Some texts of one language, as ``ids`` into their ``vocabulary``. The id 0 is a ``BREAK``, as at both ends."""
 
-    def __init__(self, lang: str, texts: list[bytes]):
-        spaced = b".".join([b"", *texts, b""]).translate(_NORMAL_BYTES).replace(b".", b" . ")[1:-1]
-        encoded = pc.ascii_split_whitespace(pa.array([spaced]).view(pa.string())).flatten().dictionary_encode()
-        self.lang, self.ids, self.vocabulary = lang, encoded.indices.to_numpy(), encoded.dictionary
-        seed = xxhash.xxh64_intdigest(lang.encode(), _SPARK_HASH_SEED)
-        spellings = self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-        self.hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in spellings], np.uint64)
+    def __init__(self, chunk: pa.RecordBatch):
+        self.lang, self.vocabulary = chunk["lang"][0], _split(chunk["vocabulary"])
+        self.hashes = np.frombuffer(chunk["hashes"][0].as_py(), np.uint64)
+        self.ids = np.frombuffer(chunk["ids"][0].as_py(), np.int32)
 
     def unigrams(self) -> pa.Table:
         counts = np.bincount(self.ids)
@@ -109,29 +132,38 @@ class _Words:
 
 
 def _holds(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cell = cells.take((hashes >> _CELL_SHIFT & len(cells) - 1).view(np.int64))
-    first, second, third = (cell >> (hashes >> shift & 63) for shift in _BIT_SHIFTS)
-    return (first & second & third & 1).astype(bool)
+    held = np.empty(len(hashes), bool)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        some = hashes[start : start + _HASHES_AT_ONCE]
+        cell = cells.take((some >> _CELL_SHIFT & len(cells) - 1).view(np.int64))
+        first, second, third = (cell >> (some >> shift & 63) for shift in _BIT_SHIFTS)
+        held[start : start + len(some)] = first & second & third & 1
+    return held
+
 
+def _split(spaced: pa.Array) -> pa.Array:
+    return pc.ascii_split_whitespace(spaced.cast(pa.binary()).view(pa.string())).flatten()
 
-def _summed(texts: DataFrame, count: Callable[[_Words], Iterable[pa.Table]]) -> DataFrame:
+
+def _summed(chunks: DataFrame, count: Callable[[_Words], Iterable[pa.Table]]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, some in _by_language(batches):
-            for table in count(_Words(lang, some)):
+        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            for table in count(_Words(chunk)):
                 yield from filter(len, table.to_batches())
 
-    counts = texts.select("lang", F.col("text").cast("binary")).mapInArrow(scan, _COUNTS)
-    return counts.groupBy("lang", "phrase", "neighbours").agg(F.sum("count").alias("count"))
+    return chunks.mapInArrow(scan, _COUNTS).groupBy("lang", "phrase", "neighbours").agg(F.sum("count").alias("count"))
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Whole texts, gathered until they fill ``BYTES_AT_ONCE``."""
-    gathered, size = defaultdict(list), 0
+    """Whole texts by language. Whenever more than ``BYTES_AT_ONCE`` have gathered, the largest language goes first."""
+    gathered, sizes, total = defaultdict(list), Counter(), 0
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            gathered[lang].append(text.as_py())
-            size += len(gathered[lang][-1]) + 1
-            if size > BYTES_AT_ONCE:
-                yield from gathered.items()
-                gathered, size = defaultdict(list), 0
+        for lang, text in zip(batch["lang"].to_pylist(), (text.as_py() for text in batch["text"])):
+            gathered[lang].append(text)
+            sizes[lang] += len(text) + 1
+            total += len(text) + 1
+            while total > BYTES_AT_ONCE:
+                largest = max(sizes, key=sizes.get)
+                total -= sizes.pop(largest)
+                yield largest, gathered.pop(largest)
     yield from gathered.items()
