@@ -10,7 +10,7 @@ frontier. Whatever can no longer reach its language's last wanted score is dropp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.phrase_counts import BREAK, bloom_filters, count_phrases, count_words, store_as_words
+from tickertone.llm.phrase_counts import BREAK, SMALL_BATCHES, bloom_filters, count_phrases, count_words, store_as_words
 from tickertone.llm.rows import FREE_SHUFFLES
 from tickertone.operators.lookup import broadcast_if_small
 from tickertone.operators.ranking import with_position
@@ -22,8 +22,10 @@ SCORE_SCALE = 1000
 UNKNOWN_LANGUAGE = "und"
 # A wave takes the words whose bounds lie within this factor of the best one's, and all longer phrases above them.
 WAVE_WIDTH = 32
+BANDS_PER_DOUBLING = 16
 
 _SCORED = {"lang": "string", "phrase": "string", **dict.fromkeys(("a", "l", "r", "n", "score"), "bigint")}
+_MARKS = {"lang": "string", "mark": "bigint"}
 # A node's ``prefixes`` are the counts of its first word, its first two words, and so on up to itself.
 _OVERVIEW = (
     "count(*) AS size",
@@ -62,26 +64,27 @@ def mine_collocations(
     def cells_for(phrases: int) -> int:
         return 1 << min(phrases.bit_length(), (filter_bytes // 16).bit_length())
 
-    with configured(docs.sparkSession, FREE_SHUFFLES):
+    with configured(docs.sparkSession, FREE_SHUFFLES | SMALL_BATCHES):
         chunks = store_as_words(texts)
-        counted = materialize(count_words(chunks).where(F.col("count") >= min_count), "word-counts")
+        counted = _stored(count_words(chunks).where(F.col("count") >= min_count))
         words, totals = counted.where("phrase != ''"), counted.where("phrase = ''").selectExpr("lang", "count AS n")
         frequent = bloom_filters([words], cells_for(counted.count()))
         frontier = words.selectExpr("lang", "phrase", "array(count) AS prefixes").join(_per_language(totals), "lang")
-        best, reach = empty_table(docs.sparkSession, {**_SCORED, "rank": "bigint"}), 0
+        scored, marks = (empty_table(docs.sparkSession, schema) for schema in (_SCORED, _MARKS))
+        reach, bound = 0, _exact_ratio(["n"], ["prefixes[0]"])
         while (left := frontier.selectExpr(*_OVERVIEW).first()).size:
             reach = left.rarest * WAVE_WIDTH if left.rarest else reach
             wave, waiting = (frontier.where(f"prefixes[0] {side} {reach}") for side in ("<=", ">"))
             wanted = bloom_filters(_questions(wave), cells_for(left.size))
             answers = count_phrases(chunks, frequent, wanted, max_words)
-            answers = materialize(answers.where(f"neighbours IS NOT NULL OR count >= {min_count}"), "phrase-counts")
+            answers = _stored(answers.where(f"neighbours IS NOT NULL OR count >= {min_count}"))
             wanted.destroy()
-
             if left.longest > 1:
-                best = _best_of(best.drop("rank").union(_settled(wave, answers, words, max_words)), top)
-            frontier = materialize(_promising(waiting.unionByName(_grown(wave, answers)), best, top), "frontier")
+                scored = _stored(_reaching(scored, "score", marks).union(_settled(wave, answers, words, max_words)))
+                marks = _per_language(_marks(scored, top))
+            frontier = _stored(_reaching(waiting.unionByName(_grown(wave, answers)), bound, marks))
         frequent.destroy()
-    return best.select("lang", "rank", *list(_SCORED)[1:])
+    return _ranked(_reaching(scored, "score", marks)).where(F.col("rank") <= top)
 
 
 def _exact_ratio(above: list[str], below: list[str]) -> str:
@@ -123,20 +126,6 @@ def _settled(wave: DataFrame, answers: DataFrame, words: DataFrame, max_words: i
     return verdicts.where("NOT dropped").select("*", "cut.*").select(*_SCORED)
 
 
-def _best_of(scored: DataFrame, top: int) -> DataFrame:
-    """Each language's first phrases with their ``rank``, sorted by ranges so that no language meets in one task."""
-    descending = scored.selectExpr("*", "-score AS weakness", "-a AS rarity")
-    ordered, _ = with_position(descending, ["lang", "weakness", "rarity", "phrase"])
-    starts = ordered.groupBy("lang").agg(F.min("row_no").alias("first_no"))
-    ranked = ordered.join(_per_language(starts), "lang").selectExpr(*_SCORED, "row_no - first_no + 1 AS rank")
-    return materialize(ranked.where(F.col("rank") <= top), "best-phrases")
-
-
-def _per_language(rows: DataFrame) -> DataFrame:
-    """Stored, its true size decides whether it is broadcast."""
-    return broadcast_if_small(materialize(rows, "languages"))
-
-
 def _grown(wave: DataFrame, answers: DataFrame) -> DataFrame:
     """The frequent extensions of the wave's phrases, as nodes of the frontier."""
     parent = "left(phrase, length(phrase) - length(substring_index(phrase, ' ', -1)) - 1) AS parent"
@@ -145,8 +134,32 @@ def _grown(wave: DataFrame, answers: DataFrame) -> DataFrame:
     return children.selectExpr("lang", "phrase", "array_append(prefixes, count) AS prefixes", "n")
 
 
-def _promising(frontier: DataFrame, best: DataFrame, top: int) -> DataFrame:
-    """The nodes whose bound reaches their language's last wanted score. A tie could still displace that phrase."""
-    marks = best.where(F.col("rank") == top).selectExpr("lang", "score AS mark")
-    marked = frontier.join(broadcast_if_small(marks), "lang", "left")
-    return marked.where(f"mark IS NULL OR {_exact_ratio(['n'], ['prefixes[0]'])} >= mark").drop("mark")
+def _marks(scored: DataFrame, top: int) -> DataFrame:
+    """Per language, a score that ``top`` phrases have reached. It is read off a histogram, so it errs a little low."""
+    band = F.floor(F.log2(F.col("score") + 1) * BANDS_PER_DOUBLING)
+    bands = scored.groupBy("lang", band).agg(F.min("score").alias("least"), F.count("*").alias("phrases"))
+    above = bands.withColumn("phrases", F.expr("sum(phrases) OVER (PARTITION BY lang ORDER BY least DESC)"))
+    return above.where(F.col("phrases") >= top).groupBy("lang").agg(F.max("least").alias("mark"))
+
+
+def _reaching(rows: DataFrame, score: str, marks: DataFrame) -> DataFrame:
+    """The rows whose ``score`` isn't below their language's mark. A tie could still displace the phrase that set it."""
+    return rows.join(marks, "lang", "left").where(f"mark IS NULL OR {score} >= mark").drop("mark")
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add each phrase's ``rank`` in its language, sorting by ranges so that no language meets in one task."""
+    descending = scored.selectExpr("*", "-score AS weakness", "-a AS rarity")
+    ordered, _ = with_position(descending, ["lang", "weakness", "rarity", "phrase"])
+    starts = _per_language(ordered.groupBy("lang").agg(F.min("row_no").alias("first_no")))
+    return ordered.join(starts, "lang").selectExpr("lang", "row_no - first_no + 1 AS rank", *list(_SCORED)[1:])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """What outlives a step is tiny beside the texts, so one file per core is plenty, whatever the shuffle's width."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), "phrases")
+
+
+def _per_language(rows: DataFrame) -> DataFrame:
+    """Stored, its true size decides whether it is broadcast."""
+    return broadcast_if_small(_stored(rows))

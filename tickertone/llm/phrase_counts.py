@@ -22,7 +22,9 @@ from tickertone.schemas import ddl
 from tickertone.session import configured
 from tickertone.workspace import materialize
 
-BYTES_AT_ONCE = 10 << 20
+BYTES_AT_ONCE = 8 << 20
+# Arrow batches lie outside the heap, in several copies.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 # Stands between two pieces of text in the place of a word.
 BREAK = "."
 
