@@ -27,7 +27,8 @@ SECTIONS_JOINED = 256
 
 _CROSSINGS = "array<struct<cost: bigint, states: array<int>>>"
 _REPAIR = "struct<cost: bigint, audit: string, picks: array<int>, roles: array<string>>"
-_WHITE_SPACE = " \t\n\v\f\r"
+_WHITE_SPACE = r"\x20\x09-\x0D"
+_FINISHED = rf"(?s)\A(?>.*[^{_WHITE_SPACE}])(?<=[.!?])"
 
 
 def repair_conversations(
@@ -74,12 +75,11 @@ def repair_conversations(
 
 def _examined(turns: DataFrame) -> DataFrame:
     """One row per section, with its ``rows`` in order, their turns and initials as ``speakers``, and its ``shape``."""
-    ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending")
-    rows = F.sort_array(F.collect_list(F.struct(*TURN_ORDER, "seen", ending))).alias("rows")
+    rows = F.sort_array(F.collect_list(F.struct(*TURN_ORDER, "seen"))).alias("rows")
     initial = "IF(left(row.role, 1) IN ('s', 'u', 'a'), left(row.role, 1), '?')"
-    fault = f"""CASE WHEN row.ending = '' THEN '{BLANK}'
+    fault = f"""CASE WHEN NOT row.text RLIKE r'[^{_WHITE_SPACE}]' THEN '{BLANK}'
                      WHEN row.seen OR array_position(said, said[n]) <= n THEN '{DUPLICATE}'
-                     WHEN row.ending NOT IN ('.', '!', '?') THEN '{TRUNCATED}' ELSE '{SOUND}' END"""
+                     WHEN row.text RLIKE r'{_FINISHED}' THEN '{SOUND}' ELSE '{TRUNCATED}' END"""
     return (
         turns.groupBy(*SECTION, "sections")
         .agg(rows)
