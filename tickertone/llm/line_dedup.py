@@ -46,7 +46,9 @@ def deduplicate_lines(
     """
     lines = docs.select(row_key(docs, id_col).alias("key"), F.split(text_col, "\n").alias("lines"))
     lines = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
-    lines = lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.unhex(F.md5("line")))
+    # Trimming walks the whole line, so it is spared where the first character already shows that the line isn't blank.
+    written = (F.col("line") >= "!") | (F.btrim("line", F.lit(" \t\r")) != "")
+    lines = lines.where(written).withColumn("line_id", F.unhex(F.md5("line")))
     with configured(docs.sparkSession, FREE_SHUFFLES):
         links = link_close_lines(lines.select("line_id", "line"), max_edits, characters_per_edit)
         classes = connected_components(links).withColumnRenamed("node", "line_id")
