@@ -9,8 +9,9 @@ from tickertone.operators import lookup
 from tickertone.operators.bars import dated_deliveries, price_history
 from tickertone.operators.series import tails_schema
 from tickertone.plans import panel as panel_job
+from tickertone.plans.checks import RowCountMismatch
 from tickertone.queries import forecasting, forum, indicators, panel, prices, reports, sentiment, steps
-from tickertone.schemas import DAILY_SENTIMENT
+from tickertone.schemas import DAILY_SENTIMENT, INDICATORS
 from tickertone.session import configured
 from tickertone.sources.tables import read_input
 from tickertone.streaming.ticker_state import REMEMBERED, accepted_bars
@@ -105,6 +106,30 @@ def test_the_stored_panel_shuffles_its_bars_once(spark, sample_dir, tmp_path, mo
     assert re.findall(r"Exchange (\w+)\(ticker", plans[0]) == ["rangepartitioning"]
 
 
+@pytest.mark.parametrize("tickers", [0, 30])
+def test_the_panel_and_its_tickers_are_counted_as_they_are_written(spark, tmp_path, monkeypatch, caplog, tickers):
+    bars = frame(spark, INDICATORS, [{"ticker": f"T{number}", "date": day(0)} for number in range(tickers)])
+    count, files_counted = type(bars).count, []
+
+    def noting(rows):
+        files_counted.extend(rows.inputFiles())
+        return count(rows)
+
+    monkeypatch.setattr(type(bars), "count", noting)
+    with caplog.at_level("INFO", "tickertone"):
+        panel_job.build_panel(spark, bars, frame(spark, DAILY_SENTIMENT, [(day(0), "a")]), str(tmp_path))
+    assert f"{tickers} rows went into" in caplog.text and f"Tickers found: {tickers}," in caplog.text
+    assert not files_counted
+
+
+def test_a_join_that_loses_bars_stops_the_panel(spark, tmp_path, monkeypatch):
+    merge = panel_job.merge_panel
+    monkeypatch.setattr(panel_job, "merge_panel", lambda *sides, **rest: merge(*sides, **rest).where("close > 1"))
+    bars = frame(spark, INDICATORS, [{"ticker": "A", "date": day(number), "close": number} for number in range(4)])
+    with pytest.raises(RowCountMismatch, match="4 rows went into the sentiment join, but 2"):
+        panel_job.build_panel(spark, bars, frame(spark, DAILY_SENTIMENT, []), str(tmp_path))
+
+
 def test_streamed_bars_are_reduced_before_any_shuffle_and_enter_python_once(spark, sample_dir):
     deliveries = dated_deliveries(read_input(spark, sample_dir, "price_bars"))
     plan = physical_plan(accepted_bars(deliveries, frame(spark, tails_schema(REMEMBERED), [("A", [{"date": day(0)}])])))

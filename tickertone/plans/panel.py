@@ -10,7 +10,7 @@ from tickertone.plans.checks import require_same_count, write_with_quarantine
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
 from tickertone.sources.inputs import open_source
 from tickertone.sources.tables import Screened, Source, conform, screen, with_arrival_order
-from tickertone.workspace import report_names, run_together
+from tickertone.workspace import report_names
 
 
 def build_panel(
@@ -34,14 +34,15 @@ def build_panel(
         days = all_channels(_first_in_file(daily.kept, ["date", "channel"]))
     else:
         days = _first_in_file(daily.kept, ["date"], "channel")
-    before_join = Observation()
+    before_join, after_join = Observation(), Observation()
     distinct = _distinct_in_order(bars.kept).observe(before_join, F.count("*").alias("bars"))
     merged = merge_panel(distinct, days, dates_of=bars.kept).selectExpr(*PANEL)
-    panel = write_with_quarantine(merged, output, bars=bars.rejected, sentiment=daily.rejected)
-    tickers = panel.select("ticker").distinct()
-    stored, _ = run_together(spark, panel.count, lambda: report_names(tickers, "Tickers found", f"{output}/_tickers"))
-    # Spark drops the observation from a plan that turns out to be empty.
+    counted = merged.observe(after_join, F.count("*").alias("rows"))
+    panel = write_with_quarantine(counted, output, bars=bars.rejected, sentiment=daily.rejected)
+    stored = after_join.get["rows"]
+    # Spark drops an observation below a join that turns out to be empty.
     require_same_count(before_join.get["bars"] if stored else bars.kept.count(), stored, "the sentiment join")
+    report_names(panel.select("ticker").distinct(), "Tickers found", f"{output}/_tickers")
     return panel
 
 

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.sources.files import Location
 from tickertone.sources.tables import write_table
@@ -80,8 +81,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 def report_names(names: DataFrame, what: str, output: str) -> DataFrame:
     """Overwrite ``output`` with all rows of a one-column table, and point to it in the log with a preview."""
-    stored = write_table(names, output)
-    first = [row[0] for row in stored.orderBy(*names.columns).limit(NAMES_PREVIEWED).collect()]
-    count = stored.count() if len(first) == NAMES_PREVIEWED else len(first)
-    log.info("%s: %d, all listed in %s, starting with %s", what, count, output, first)
+    written = Observation()
+    stored = write_table(names.observe(written, F.count("*").alias("names")), output)
+    if log.isEnabledFor(logging.INFO):
+        first = [row[0] for row in stored.orderBy(*names.columns).limit(NAMES_PREVIEWED).collect()]
+        log.info("%s: %d, all listed in %s, starting with %s", what, written.get["names"], output, first)
     return stored
