@@ -119,10 +119,13 @@ def test_the_commands_chain_up_to_a_refresh(spark, data_dir, collected, refreshe
         "report {out}/panel {out}/report",
         "train {out}/panel {out}/model --epochs 3",
         "forecast {out}/panel {out}/model {out}/forecasts",
+        "intervals {out}/panel {out}/model {out}/intervals --percent 50",
     ):
         cli.main([word.format(data=data_dir, out=tmp_path) for word in command.split()])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/panel"), collected.run(PANEL_SQL))
     assert_same_rows(read_csv(spark, f"{tmp_path}/forecasts", FORECASTS), refreshed.select(*FORECASTS))
+    intervals = spark.read.parquet(f"{tmp_path}/intervals")
+    assert_same_rows(intervals.where("low_close < high_close").select(*FORECASTS), refreshed.select(*FORECASTS))
     overlay = pq.read_table(tmp_path / "charts/overlay_positive_ratio")
     assert overlay.column_names == ["date", "mean_ratio", "mean_close"] and overlay.equals(overlay.sort_by("date"))
     subjects = {"columns", "statistics", "correlations", "daily_means", "rolling_correlations", "trends"}

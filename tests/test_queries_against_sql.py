@@ -119,6 +119,8 @@ STATEMENTS = {
     studies.mention_spike_study: studies_sql.MENTION_SPIKES_SQL,
     studies.arima_baseline: studies_sql.ARIMA_ERRORS_SQL,
     studies.feature_importance: studies_sql.FEATURE_IMPORTANCE_SQL,
+    studies.sentiment_granger_test: studies_sql.GRANGER_TEST_SQL,
+    forecasting.forecast_intervals: forecasting_sql.FORECAST_INTERVALS_SQL,
 }
 
 # Samples are 32-bit floats; everything else is compared as doubles.

@@ -16,6 +16,7 @@ from tickertone.models.forecaster import Forecaster
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.tone import LexiconModel
 from tickertone.models.training import USUAL_TRAINING, Training
+from tickertone.operators.intervals import USUAL_PERCENT
 from tickertone.operators.sentiment import Scorer
 from tickertone.plans import (
     collect,
@@ -104,6 +105,7 @@ _OPTIONS = {
     "--epochs": {"type": int, "default": USUAL_TRAINING.epochs},
     "--window": {"type": int, "default": USUAL_TRAINING.window, "help": "rows that a forecast rests on"},
     "--order": {"type": int, "default": arima.ORDER, "help": "earlier changes that predict the next"},
+    "--percent": {"type": int, "default": USUAL_PERCENT, "help": "how many closes in 100 an interval should hold"},
     "--batch-size": {"type": int, "default": USUAL_TRAINING.batch_size},
     "--rate": {"type": float, "default": USUAL_TRAINING.learning_rate, "help": "the learning rate at the start"},
     "--candidates": {
@@ -241,6 +243,12 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     forecast.forecast_next_day(spark, args.panel, f"{args.model}/scaler", f"{args.model}/weights", args.output)
 
 
+def _intervals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast each ticker's next close with an interval, and tell how often such intervals have held."""
+    model = f"{args.model}/scaler", f"{args.model}/weights"
+    forecast.forecast_intervals(spark, args.panel, *model, args.output, args.percent).show()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run every stage from the raw feeds to fresh forecasts, resuming after a stop."""
     refresh.full_refresh(spark, args.data, args.as_of, args.work, _training(args)).show()
@@ -280,6 +288,7 @@ _COMMANDS = {
     "tune": (_tune, "panel model --seed --epochs --candidates"),
     "walk-forward": (_walk_forward, f"panel work {_TRAINING_OPTIONS} --cut-offs"),
     "forecast": (_forecast, "panel model output"),
+    "intervals": (_intervals, "panel model output --percent"),
     "refresh": (_refresh, f"data work --as-of {_TRAINING_OPTIONS}"),
     "daily": (_daily, "data work --as-of"),
     "stream": (_stream, "stream data landing output --every"),

@@ -1,4 +1,4 @@
-"""Whether talk about a company leads its price or follows it: lagged correlations, and returns around spikes of talk.
+"""Whether talk about a company leads its price or follows it: lagged correlations, regressions and spikes of talk.
 
 A *session* is a ticker's trading day. Talk on a day without one counts for the next.
 """
@@ -11,29 +11,63 @@ from tickertone.functions.statistics import correlation
 from tickertone.operators.asof import asof_join
 from tickertone.operators.bars import with_returns
 from tickertone.operators.keywords import keyword_hits
+from tickertone.operators.regression import f_test, residual_sums
 from tickertone.operators.series import BY_SESSION
 from tickertone.schemas import BAR_KEY
 
 SESSIONS_AROUND = 5
+GRANGER_LAGS = 2
 BASELINE_DAYS = 30
 SPIKE_FACTOR = 3
 LEAST_MENTIONS = 3
 
 
-def lead_lag_correlations(sessions: DataFrame, sentiment: DataFrame, most_lag: int = SESSIONS_AROUND) -> DataFrame:
-    """Per ticker and ``lag_sessions``, how its return correlates with its own sentiment that many sessions later.
+def with_session_talk(sessions: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Each session's ``day_return``, with the ``positive`` and the ``total`` posts about its ticker.
 
     ``sentiment`` has one row per ticker and date. A session pools the days since the one before it, so the first has
-    no sentiment, and one without posts has an activity of 0 and no ratio. Negative lags mean that talk came first.
+    null counts.
     """
     # With the posts counted up from the start, a session's own are the difference to the session before.
-    so_far = (f"sum(count_{name}) OVER (PARTITION BY ticker ORDER BY date) AS {name}" for name in ("positive", "total"))
+    counts = ("positive", "total")
+    so_far = (f"sum(count_{name}) OVER (PARTITION BY ticker ORDER BY date) AS {name}" for name in counts)
     closes = sessions.select("ticker", "trade_date", "close")
     known = asof_join(closes, sentiment.selectExpr(*BAR_KEY, *so_far), F.col("trade_date"), "date", ["ticker"])
-    positive, total = (f"{name} - lag({name}) {BY_SESSION.over}" for name in ("positive", "total"))
-    pooled = with_returns(known.fillna(0, ["positive", "total"])).selectExpr(
-        "*", f"struct(try_divide({positive}, {total}) AS ratio, {total} AS activity) AS talk"
-    )
+    own = (f"{name} - lag({name}) {BY_SESSION.over} AS {name}" for name in counts)
+    return with_returns(known.fillna(0, list(counts))).selectExpr("ticker", "trade_date", "day_return", *own)
+
+
+def granger_test(sessions: DataFrame, sentiment: DataFrame, lags: int = GRANGER_LAGS) -> DataFrame:
+    """Per ticker, whether the talk of its last ``lags`` sessions predicts its return better than their returns alone.
+
+    A lagged correlation can't tell: talk that merely echoes a trend in the price also comes before later returns. Talk
+    enters as the counts of positive and of all posts. ``r2_own`` and ``r2_with_talk`` are the shares of variance that
+    the two regressions explain over the same ``n`` sessions, and ``p_value`` is the chance of such a gain from useless
+    talk; among many tickers, a twentieth fall below 0.05 by chance. Figures are null where a regression has no unique
+    solution, as for a ticker without posts.
+    """
+    if lags < 1:
+        raise ValueError("The test needs at least one earlier session.")
+    past = {
+        name: {f"{name}_{lag}": F.expr(f"lag({name}, {lag}) {BY_SESSION.over}") for lag in range(1, lags + 1)}
+        for name in ("day_return", "positive", "total")
+    }
+    own, talk = past["day_return"], past["positive"] | past["total"]
+    samples = with_session_talk(sessions, sentiment).withColumns(own | talk)
+    fits = residual_sums(samples, ["ticker"], "day_return", {"mean": ["1"], "own": [*own], "with_talk": [*talk]})
+    explained = (F.expr(f"1 - try_divide({name}, mean) AS r2_{name}") for name in ("own", "with_talk"))
+    freedom = F.col("n") - 1 - len(own) - len(talk)
+    return fits.select("ticker", "n", *explained, *f_test(F.col("own"), F.col("with_talk"), len(talk), freedom))
+
+
+def lead_lag_correlations(sessions: DataFrame, sentiment: DataFrame, most_lag: int = SESSIONS_AROUND) -> DataFrame:
+    """Per ticker and ``lag_sessions``, how its return correlates with its own sentiment that many sessions later.
+
+    The sentiment is that of :func:`with_session_talk`. A session without posts has an activity of 0 and no ratio.
+    Negative lags mean that talk came first.
+    """
+    talk = "struct(try_divide(positive, total) AS ratio, total AS activity) AS talk"
+    pooled = with_session_talk(sessions, sentiment).selectExpr("*", talk)
     lags = (
         f"struct({lag} AS lag_sessions, lead(talk, {lag}) {BY_SESSION.over} AS talk)"
         for lag in range(-most_lag, most_lag + 1)

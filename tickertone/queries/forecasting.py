@@ -75,6 +75,12 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_day(spark, panel(spark, data_dir), *stored_model_paths(data_dir), output).closes
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's next close with a 90% interval from its earlier misses, and how often later closes lay inside."""
+    output = scratch_folder(spark, "intervals")
+    return forecast.forecast_intervals(spark, panel(spark, data_dir), *stored_model_paths(data_dir), output)
+
+
 def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's close on the next five trading days, by feeding forecasts back into the stored network."""
     forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))

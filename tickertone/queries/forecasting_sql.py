@@ -137,6 +137,25 @@ SELECT ticker, date, close, predicted_close, actual_scaled, p AS predicted_scale
 FROM ({NETWORK_OUTPUT_SQL.format(samples=HISTORY_INPUTS_SQL)})
 """
 
+FORECAST_INTERVALS_SQL = f"""
+WITH misses AS MATERIALIZED (
+    SELECT ticker, split, close - predicted_close AS miss, count(*) OVER (PARTITION BY ticker, split) AS n,
+           row_number() OVER (PARTITION BY ticker, split ORDER BY miss) AS place
+    FROM ({SCORED_HISTORY_SQL}) JOIN ({TIME_SPLIT_SQL}) USING (ticker, date)
+), margins AS (
+    SELECT ticker, count(*) AS n_val, max(miss) FILTER (place = (n + 1) // 20) AS low,
+           max(miss) FILTER (place = n + 1 - (n + 1) // 20) AS high
+    FROM misses WHERE split = 'validation' GROUP BY ticker
+), record AS (
+    SELECT ticker, count(*) AS n_test, avg((miss BETWEEN low AND high)::INTEGER) AS coverage,
+           avg((miss < low)::INTEGER) AS share_below, avg((miss > high)::INTEGER) AS share_above
+    FROM misses LEFT JOIN margins USING (ticker) WHERE split = 'test' GROUP BY ticker
+)
+SELECT ticker, last_date, next_day_close, next_day_close + low AS low_close, next_day_close + high AS high_close,
+       coalesce(n_val, 0) AS n_val, coalesce(n_test, 0) AS n_test, coverage, share_below, share_above
+FROM ({NEXT_DAY_FORECAST_SQL}) LEFT JOIN margins USING (ticker) LEFT JOIN record USING (ticker)
+"""
+
 SIGNAL_BACKTEST_SQL = f"""
 WITH samples AS (
     SELECT *, predicted_close > base AS is_held,

@@ -22,6 +22,12 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.lead_lag_correlations(sessions, ticker_daily_sentiment(spark, data_dir))
 
 
+def sentiment_granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, whether the talk of its last two sessions predicts its return beyond what their returns do."""
+    sessions = session_bars(read_input(spark, data_dir, "price_bars"))
+    return studies.granger_test(sessions, ticker_daily_sentiment(spark, data_dir))
+
+
 def mention_spike_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which talk about a company triples, with its return over the market's before, on and after them."""
     talk = (read_input(spark, data_dir, name) for name in ("forum_posts", "forum_comments", "watchlist"))

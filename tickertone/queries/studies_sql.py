@@ -33,6 +33,42 @@ LEFT JOIN talk ON talk.ticker = s.ticker AND talk.place = s.place + lag_sessions
 GROUP BY s.ticker, lag_sessions
 """
 
+# A sample's z is 1, two earlier returns, four earlier counts and its return. After k terms have been eliminated from
+# the cross products, the last of these is the residual sum of the regression on those terms.
+GRANGER_TEST_SQL = f"""
+WITH RECURSIVE talk AS (
+    SELECT s.ticker, place, r, coalesce(sum(count_positive), 0) AS positive, coalesce(sum(count_total), 0) AS total
+    FROM ({RETURNS_SQL}) s
+    LEFT JOIN ({TICKER_SENTIMENT_SQL}) d ON d.ticker = s.ticker AND date > previous_date AND date <= trade_date
+    GROUP BY ALL
+), samples AS MATERIALIZED (
+    SELECT ticker, [1, lag(r) OVER w, lag(r, 2) OVER w, lag(positive) OVER w, lag(positive, 2) OVER w,
+                    lag(total) OVER w, lag(total, 2) OVER w, r]::DOUBLE[] AS z
+    FROM talk WINDOW w AS (PARTITION BY ticker ORDER BY place)
+), products AS MATERIALIZED (
+    SELECT ticker, any_value(n) AS n, list(total ORDER BY cell) AS given
+    FROM (SELECT ticker, cell, count(*) FILTER (list_count(z) = 8) AS n,
+                 fsum(z[cell // 8 + 1] * z[cell % 8 + 1]) FILTER (list_count(z) = 8) AS total
+          FROM samples, range(64) cells(cell) GROUP BY ticker, cell)
+    GROUP BY ticker
+), elimination(ticker, k, m) AS (
+    SELECT ticker, 0, given FROM products
+    UNION ALL
+    SELECT ticker, k + 1,
+           [m[cell + 1] - m[cell // 8 * 8 + k + 1] * m[8 * k + cell % 8 + 1] / m[9 * k + 1] FOR cell IN range(64)]
+    FROM elimination JOIN products USING (ticker) WHERE k < 7 AND m[9 * k + 1] > 1e-10 * given[9 * k + 1]
+), fits AS (
+    SELECT ticker, n, max(rss) FILTER (k = 1) AS mean, max(rss) FILTER (k = 3) AS own,
+           max(rss) FILTER (k = 7) AS with_talk, if(n > 7, with_talk / nullif(own, 0), NULL) AS x
+    FROM (SELECT *, if(m[64] <= 1e-10 * given[64], 0, m[64]) AS rss FROM elimination JOIN products USING (ticker))
+    GROUP BY ticker, n
+)
+SELECT ticker, n, 1 - own / nullif(mean, 0) AS r2_own, 1 - with_talk / nullif(mean, 0) AS r2_with_talk,
+       (1 - x) / nullif(x, 0) * (n - 7) / 4 AS f_statistic,
+       pow(x, (n - 7) / 2) * (1 + (n - 7) / 2 * (1 - x)) AS p_value
+FROM fits
+"""
+
 MENTION_SPIKES_SQL = f"""
 WITH daily AS MATERIALIZED (
     SELECT ticker, date, sum(texts)::BIGINT AS mentions
