@@ -24,11 +24,17 @@ FEATURES = (
     "in_address",
     "is_assigned",
     "longest_neighbour",
+    "has_issuer_prefix",
+    "dotted_parts",
+    "in_private_key",
 )
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 IDENTIFIER = re.compile(r"[\w-]+")
 # The end of a text that stops inside a path, a link or a data URL, other than at the password of a link.
 IN_ADDRESS = re.compile(r"/[^\s:]*\Z")
+ISSUER_PREFIX = re.compile(r"(?:[a-z]{2,6}[-_]){1,2}[A-Za-z0-9]{16}")
+# A later part of a signed token, as opposed to a file's extension or a short attribute.
+DOTTED_PART = re.compile(r"\.[\w-]{20,}")
 DICTIONARY_WORD_LENGTHS = range(12, 2, -1)
 NEIGHBOURS_PER_SIDE = 3
 OPENING_CHARACTERS = 4
@@ -87,6 +93,9 @@ class Vocabulary:
             float(IN_ADDRESS.search(before + value[:1]) is not None),
             float(before.rstrip(" \t\"'").endswith(("=", ":", "=>"))),
             max(map(len, (before + " " + after).split()), default=0),
+            float(ISSUER_PREFIX.match(value) is not None),
+            len(DOTTED_PART.findall(value)),
+            float(before.rstrip().endswith("PRIVATE KEY-----")),
         ]
 
     def _covered(self, value: str) -> int:

@@ -32,6 +32,8 @@ RULES = {
 # Matches the same texts in RE2, which has no look-around.
 ANY_CANDIDATE = "|".join((RULES | {"assignment": rf"{SECRET_NAME}[\w-]*{ASSIGNED}"}).values())
 CONTEXT_CHARACTERS = 60
+# Of the features, the share that a split chooses from. Some kinds of secret show in just one, which fewer would miss.
+FEATURE_SHARE = "0.5"
 DESCRIPTION = ("path", "before", "value", "after")
 
 
@@ -98,7 +100,8 @@ class SecretModel:
         examples = examples.coalesce(1).withColumn("features", array_to_vector("features"))
         # Storing the forest sheds its training summary, which holds the session and so can't always be sent to tasks.
         path = f"{scratch_folder(findings.sparkSession, 'secret-model')}/forest"
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(examples).save(path)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy=FEATURE_SHARE, seed=seed)
+        forest.fit(examples).save(path)
         return cls(vocabulary, RandomForestClassificationModel.load(path))
 
     def judge(self, candidates: DataFrame) -> DataFrame:
