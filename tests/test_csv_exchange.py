@@ -20,7 +20,7 @@ from tickertone.plans.prices import add_indicators
 from tickertone.schemas import CLEANED_POSTS, DAILY_SENTIMENT, FORECASTS, INDICATORS, PANEL
 from tickertone.session import configured
 from tickertone.sources import csv_records
-from tickertone.sources.csv import import_csv, write_csv
+from tickertone.sources.csv import import_csv, scan_csv, write_csv
 
 TEXTS = {"first": "string", "place": "bigint", "last": "string"}
 
@@ -80,6 +80,44 @@ def test_a_broken_folder_is_explained(spark, tmp_path, content, complaint):
         import_csv(spark, str(tmp_path), TEXTS, multi_line=True)
 
 
+def test_types_are_inferred_without_damaging_a_value(spark, tmp_path):
+    # Each heading's fields, its type, and its values unless they stay as written.
+    columns = {
+        "Whole": (["-3", " 9223372036854775807 ", "N/A"], "bigint", [-3, 2**63 - 1, None]),
+        "Adj. Close": (["1", "1.25e2", "-inf"], "double", [1.0, 125.0, None]),
+        "Flag": (["True", " false", "null"], "boolean", [True, False, None]),
+        "Ticker": (["0700", "9988", "5"], "string", None),
+        "Huge": (["1", "2", str(2**63)], "string", None),
+        "Suffixed": (["1", "2.5", "1d"], "string", None),
+        "Mixed": (["1", "true", "0"], "string", None),
+        "Date": (["2024-01-08", "2024-01-09", "2024-01-10"], "string", None),
+        "Unknown": (["NA", "NaN", " "], "string", None),
+        "Text": (['two\r\n"lines"\r', "NA", " 7 "], "string", None),
+    }
+    with (tmp_path / "any.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([list(columns), *zip(*(fields for fields, _, _ in columns.values()))])
+    cli.main(["convert-csv", f"{tmp_path}/any.csv", f"{tmp_path}/table"])
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert table.dtypes == [(name, kind) for name, (_, kind, _) in columns.items()]
+    assert set(table.collect()) == set(zip(*(values or fields for fields, _, values in columns.values())))
+
+
+def test_the_last_row_of_many_splits_still_decides_a_type(spark, tmp_path):
+    lines = ["a,b,c", *(f"{n},{n},{n}" for n in range(3000)), '3000,0.5,"x\ny"']
+    (tmp_path / "late.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "7001"}):
+        table = scan_csv(spark, f"{tmp_path}/late.csv")
+    assert table.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
+    assert sorted(table.collect()) == [*((n, n, str(n)) for n in range(3000)), (3000, 0.5, "x\ny")]
+
+
+@pytest.mark.parametrize(("content", "columns"), [("a,b\n", ["a", "b"]), ("", [])])
+def test_a_file_without_rows_has_text_columns(spark, tmp_path, content, columns):
+    (tmp_path / "empty.csv").write_text(content)
+    table = scan_csv(spark, f"{tmp_path}/empty.csv")
+    assert table.dtypes == [(name, "string") for name in columns] and table.isEmpty()
+
+
 def test_each_file_is_read_by_its_own_date_format(spark, tmp_path):
     dates = ["01/08/2024", "31/01/2024 00:00:00+05:30", "1/8/2024", "2024-01-08", "30/02/2024", "8-Jan-2024"]
     formats = ["::MM/dd/yyyy", "::dd/MM/yyyy", "", "::d-MMM-yyyy"]

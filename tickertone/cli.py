@@ -33,6 +33,7 @@ from tickertone.plans import (
 from tickertone.plans.ledger import ForecastLedger
 from tickertone.schemas import INPUT_TABLES
 from tickertone.session import build_session
+from tickertone.sources.csv import scan_csv
 from tickertone.sources.files import Location
 from tickertone.sources.quotes import read_local_files, read_ticker_files
 from tickertone.sources.tables import read_input, write_table
@@ -154,6 +155,11 @@ def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
     collect.ingest_local_quotes(read_local_files(spark, dict(args.dated_files)), args.output)
 
 
+def _convert_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store headed CSV of any layout as a Parquet table, with types inferred from all its values."""
+    write_table(scan_csv(spark, args.source), args.output).printSchema()
+
+
 def _import_tickers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn price files that hold one ticker each into one history with indicators."""
     prices.import_ticker_files(read_ticker_files(spark, dict(args.files)), args.output, args.start)
@@ -274,6 +280,7 @@ _COMMANDS = {
     "indicators": (_indicators, "bars output --ticker --date-format"),
     "adjust": (_adjust, "bars output"),
     "import-files": (_import_files, "output dated_files"),
+    "convert-csv": (_convert_csv, "source output"),
     "import-tickers": (_import_tickers, "output files --start"),
     "sentiment": (_sentiment, "posts model cleaned output --comments --stop-words"),
     "train-tone": (_train_tone, "data output --seed"),

@@ -10,6 +10,7 @@ from tickertone.functions.dates import parse_stamp
 from tickertone.functions.numbers import parse_decimal, parse_whole
 from tickertone.schemas import Schema, ddl, quoted
 from tickertone.sources.csv_records import read_records
+from tickertone.sources.inference import with_inferred_types
 
 # Quotes are escaped by doubling and in no other way; by default, backslash and NUL would be special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -79,6 +80,14 @@ def import_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool
     return fields.select(*columns)
 
 
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or folder of unknown layout: every named column under its own heading, with an inferred type.
+
+    Records are found as in a multi-line :func:`import_csv`, so a large file is read, and typed, by many tasks.
+    """
+    return with_inferred_types(_split_into_fields(read_records(spark, path)))
+
+
 def _split_into_fields(records: DataFrame) -> DataFrame:
     """One text column per heading of the files' first record. Of a repeated heading the first counts."""
     headers = records.where("record_no = 0").groupBy("record").agg(F.min("file").alias("file")).take(2)
