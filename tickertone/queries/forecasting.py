@@ -11,6 +11,7 @@ from tickertone.operators.metrics import metrics_by_ticker, with_last_close
 from tickertone.operators.splits import random_split, time_split
 from tickertone.operators.trading import backtest_signals
 from tickertone.plans import experiments, forecast, refresh, training
+from tickertone.plans.fine_tuning import fine_tune
 from tickertone.plans.forecast import stored_model_paths
 from tickertone.plans.ledger import ForecastLedger
 from tickertone.plans.sentiment import load_scorer
@@ -141,6 +142,12 @@ def train_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_by_time(spark, panel(spark, data_dir), scratch_folder(spark, "model"))
 
 
+def fine_tune_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecaster's errors before and after ten more epochs on the panel, and which of the two is kept."""
+    stored = Forecaster.load(spark, *stored_model_paths(data_dir))
+    return fine_tune(spark, panel(spark, data_dir), stored, scratch_folder(spark, "model"))
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasters trained up to four different dates, each on the period that followed, and pooled."""
     return experiments.walk_forward(spark, panel(spark, data_dir), scratch_folder(spark, "folds"))
