@@ -106,6 +106,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": USUAL_TRAINING.seed},
     "--epochs": {"type": int, "default": USUAL_TRAINING.epochs},
     "--more-epochs": {"type": int, "default": fine_tuning.USUAL_FINE_TUNING.epochs},
+    "--tuning-rate": {"type": float, "default": fine_tuning.USUAL_FINE_TUNING.learning_rate},
     "--window": {"type": int, "default": USUAL_TRAINING.window, "help": "rows that a forecast rests on"},
     "--order": {"type": int, "default": arima.ORDER, "help": "earlier changes that predict the next"},
     "--percent": {"type": int, "default": USUAL_PERCENT, "help": "how many closes in 100 an interval should hold"},
@@ -228,7 +229,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fine_tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forecaster in MODEL further, and store in OUTPUT whichever of the two validates better."""
-    settings = Training(args.seed, args.more_epochs, args.batch_size, args.rate)
+    settings = Training(args.seed, args.more_epochs, args.batch_size, args.tuning_rate)
     fine_tuning.fine_tune(spark, args.panel, training.load_forecaster(spark, args.model), args.output, settings).show()
 
 
@@ -300,7 +301,7 @@ _COMMANDS = {
     "export-original": (_export_original, "indicators cleaned sentiment panel forecasts output"),
     "arima": (_arima, "panel output --order --window"),
     "train": (_train, f"panel model {_TRAINING_OPTIONS} --by-time"),
-    "fine-tune": (_fine_tune, "panel model output --seed --more-epochs --batch-size --rate"),
+    "fine-tune": (_fine_tune, "panel model output --seed --more-epochs --batch-size --tuning-rate"),
     "tune": (_tune, "panel model --seed --epochs --candidates"),
     "walk-forward": (_walk_forward, f"panel work {_TRAINING_OPTIONS} --cut-offs"),
     "forecast": (_forecast, "panel model output"),

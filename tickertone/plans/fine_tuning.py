@@ -18,7 +18,8 @@ from tickertone.workspace import materialized
 log = logging.getLogger(__name__)
 
 STORED, TUNED = "stored", "tuned"
-USUAL_FINE_TUNING = Training(epochs=10)
+# Adam's first steps are as large as its rate, so the rate for random weights would undo what a model has learned.
+USUAL_FINE_TUNING = Training(epochs=10, learning_rate=1e-5)
 
 
 def fine_tune(
