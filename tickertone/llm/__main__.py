@@ -19,6 +19,7 @@ JOBS = {
     "collocations": queries.top_collocations,
     "repair-chats": queries.repaired_conversations,
     "format-chats": queries.chat_windows,
+    "prepare-chats": queries.repaired_chat_windows,
 }
 
 

@@ -12,13 +12,13 @@ from tickertone.llm.line_dedup import deduplicate_lines
 from tickertone.llm.mixing import Mix, mix_sources, repeating_weights
 from tickertone.llm.neighbours import VectorIndex
 from tickertone.llm.quality import fit_quality_model
-from tickertone.llm.repair import repair_conversations
+from tickertone.llm.repair import repair_conversations, repaired_turns
 from tickertone.llm.secret_scan import SecretModel, scan_secrets
 from tickertone.llm.sharding import interleave_into_shards
 from tickertone.llm.simhash import near_duplicates
 from tickertone.llm.warc import read_archive, write_archive
 from tickertone.sources.tables import table_path
-from tickertone.workspace import scratch_folder
+from tickertone.workspace import materialize, scratch_folder
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -152,6 +152,11 @@ def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read(spark, data_dir, "conversations"))
 
 
+def repaired_chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`chat_windows` of the conversations after their repair, so that user and assistant always alternate."""
+    return format_chats(materialize(repaired_turns(repaired_conversations(spark, data_dir)), "repaired-turns"))
+
+
 def secrets_in(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document's number of candidates, and the places of those that a forest learned from ``findings`` keeps."""
     found = scan_secrets(docs, SecretModel.fit(findings))

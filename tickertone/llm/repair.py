@@ -24,6 +24,8 @@ from tickertone.workspace import materialize
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 SECTIONS_JOINED = 256
+# More turns than the array of one section can hold.
+SECTION_STRIDE = 1 << 31
 
 _CROSSINGS = "array<struct<cost: bigint, states: array<int>>>"
 _REPAIR = "struct<cost: bigint, audit: string, picks: array<int>, roles: array<string>>"
@@ -73,6 +75,18 @@ def repair_conversations(
     )
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as ``(conv_id, turn, role, text, given_turn)``, without a shuffle.
+
+    ``turn`` counts from 0 in the repaired order, and skips ahead where a long conversation's next section starts.
+    ``given_turn`` is the row's number before the repair, and null if it was inserted. A conversation of which nothing
+    stays has no rows.
+    """
+    turns = repaired.selectExpr("conv_id", "section", "posexplode(turns) AS (place, row)")
+    number = f"section * {SECTION_STRIDE} + place AS turn"
+    return turns.selectExpr("conv_id", number, "row.role", "row.text", "row.turn AS given_turn")
+
+
 def _examined(turns: DataFrame) -> DataFrame:
     """One row per section, with its ``rows`` in order, their turns and initials as ``speakers``, and its ``shape``."""
     rows = F.sort_array(F.collect_list(F.struct(*TURN_ORDER, "seen"))).alias("rows")
