@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tickertone.sources.tables import write_table
+from tickertone.sources.tables import COMPACT, write_table
 from tickertone.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def require_same_count(before: int, after: int, step: str) -> None:
 def write_with_quarantine(rows: DataFrame, output: str, **rejected: DataFrame) -> DataFrame:
     """Overwrite a table. Each input's ``rejected`` rows are counted and, if any, kept in ``output/_rejected_NAME``."""
     counting = (some.count for some in rejected.values())
-    stored, *counts = run_together(rows.sparkSession, lambda: write_table(rows, output), *counting)
+    stored, *counts = run_together(rows.sparkSession, lambda: write_table(rows, output, COMPACT), *counting)
     for (name, some), count in zip(rejected.items(), counts):
         if count:
             some.write.parquet(f"{output}/_rejected_{name}")

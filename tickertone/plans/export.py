@@ -10,6 +10,7 @@ from tickertone.plans.collect import export_csv
 from tickertone.schemas import CLEANED_POSTS, DAILY_SENTIMENT, HEADINGS, INDICATORS, PANEL, Schema, quoted
 from tickertone.sources.csv import read_headings
 from tickertone.sources.inputs import open_source
+from tickertone.sources.ordered import read_in_order
 from tickertone.sources.tables import Source, conform
 from tickertone.workspace import run_together
 
@@ -63,9 +64,11 @@ def _export(
     spark: SparkSession, sources: dict[str, Source], schemas: dict[str, Schema], headings: dict[str, str], folder: str
 ) -> DataFrame:
     def export(name: str) -> DataFrame:
-        rows = conform(open_source(spark, sources[name], schemas[name], multi_line=name == "posts"), schemas[name])
-        ordered = rows.orderBy(*_ORDERS[name]) if name in _ORDERS else rows
-        stored = export_csv(ordered.toDF(*map(headings.get, rows.columns, rows.columns)), f"{folder}/{name}")
+        if name in _ORDERS:
+            rows = read_in_order(spark, sources[name], schemas[name], _ORDERS[name])
+        else:
+            rows = conform(open_source(spark, sources[name], schemas[name], multi_line=name == "posts"), schemas[name])
+        stored = export_csv(rows.toDF(*map(headings.get, rows.columns, rows.columns)), f"{folder}/{name}")
         totals = control_totals(stored.toDF(*read_headings(spark, f"{folder}/{name}")))
         return totals.select(F.lit(name).alias("table_name"), "*")
 

@@ -22,7 +22,7 @@ from tickertone.operators.threads import attach_comments, distinct_posts
 from tickertone.plans.checks import write_with_quarantine
 from tickertone.schemas import COLLECTED_POSTS, DAILY_SENTIMENT, FORUM_COMMENTS, FORUM_POSTS
 from tickertone.sources.inputs import open_source
-from tickertone.sources.tables import Source, conform, read_input, table_path, with_arrival_order, write_table
+from tickertone.sources.tables import COMPACT, Source, conform, read_input, table_path, with_arrival_order, write_table
 from tickertone.workspace import collect_bounded, materialize
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def clean_posts(
     comments: Source | None = None,
 ) -> DataFrame:
     """Overwrite ``output`` with the posts and their cleaned title, body and comments."""
-    return write_table(with_cleaned_texts(read_posts(spark, posts, comments), stop_words), output)
+    return write_table(with_cleaned_texts(read_posts(spark, posts, comments), stop_words), output, COMPACT)
 
 
 def summarize_posts(

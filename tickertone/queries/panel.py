@@ -18,8 +18,8 @@ from tickertone.queries.sentiment import (
     pooled_daily_sentiment,
     ticker_daily_sentiment,
 )
-from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, SENTIMENT_MEASURES
-from tickertone.sources.tables import Source, read_input
+from tickertone.schemas import BAR_KEY, BARS_WITH_SENTIMENT, PANEL, SENTIMENT_MEASURES
+from tickertone.sources.tables import Source, read_input, read_table
 from tickertone.workspace import materialize, run_together, scratch_folder
 
 
@@ -50,7 +50,8 @@ def _processed_tables(spark: SparkSession, data_dir: str) -> tuple[Source, ...]:
         lambda: technical_indicators(spark, data_dir),
         lambda: summarize_posts(spark, posts, f"{folder}/sentiment", f"{folder}/posts", scorer, comments),
     )
-    return indicators, f"{folder}/posts", sentiment, build_panel(spark, indicators, sentiment, f"{folder}/panel")
+    build_panel(spark, indicators, sentiment, f"{folder}/panel")
+    return indicators, f"{folder}/posts", sentiment, f"{folder}/panel"
 
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def export_original_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headings and control totals of those tables and the forecasts, as exported for older readers."""
     *others, stored_panel = _processed_tables(spark, data_dir)
     forecaster = Forecaster.load(spark, *stored_model_paths(data_dir))
-    forecasts = materialize(forecaster.next_day(forecaster.latest_rows(stored_panel)), "forecasts")
+    latest = forecaster.latest_rows(read_table(spark, stored_panel, PANEL))
+    forecasts = materialize(forecaster.next_day(latest), "forecasts")
     return export.export_original_layout(spark, *others, stored_panel, forecasts, scratch_folder(spark, "export"))
 
 

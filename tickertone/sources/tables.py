@@ -14,6 +14,9 @@ from tickertone.schemas import INPUT_TABLES, Schema, ddl, quoted
 
 Source = str | DataFrame
 
+# The codec of the large tables that jobs hand to one another, which it makes much smaller than Spark's default does.
+COMPACT = "zstd"
+
 
 class Screened(NamedTuple):
     """The rows of an input that a job can use, and the others as they came."""
@@ -35,9 +38,9 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Overwrite a Parquet table, by default with the session's codec, and return it as stored."""
+    rows.write.parquet(path, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
