@@ -5,8 +5,9 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, day, frame, shuffles_carrying
+from tests.support import arrow_table, assert_same_rows, day, frame, shuffles_carrying
 from tickertone.plans import export
+from tickertone.plans import panel as panel_job
 from tickertone.schemas import CLEANED_POSTS, DAILY_SENTIMENT, INDICATORS, PANEL
 
 
@@ -44,3 +45,34 @@ def test_an_export_sorts_only_a_panel_that_is_out_of_order(spark, tmp_path, monk
     keys = [(row["ticker"], row["date"]) for path in written for row in csv.DictReader(path.read_text().splitlines())]
     assert keys == sorted((row["ticker"] or "", str(row["date"])) for rows in files for row in rows)
     assert found[f"{tmp_path}/out/panel"] == shuffles
+
+
+@pytest.mark.parametrize(("last_file", "shuffles"), [(bars("C", [0]), 0), (bars("B", [2], close=3.0), 1)])
+def test_ordered_indicators_are_filled_across_files_without_a_shuffle(
+    spark, tmp_path, monkeypatch, last_file, shuffles
+):
+    files = [
+        bars("A", [0], close=1.0, obv=2**60 + 1),
+        bars("A", [1], open=2.0) + bars(None, [2]) + bars("A", range(2, 600)),
+        bars("A", [600]) + bars("B", [0, 1]) + bars("B", [2], close=3.0),
+        last_file,
+    ]
+    folder = stored(tmp_path / "bars", INDICATORS, files)
+    days = frame(spark, DAILY_SENTIMENT, [(day(1), "a", 1, 2, 3, 0.5, 3), (day(5), "a")])
+    write, found = panel_job.write_with_quarantine, []
+
+    def noting(rows, *others, **rejected):
+        found.append(shuffles_carrying(rows, "close"))
+        return write(rows, *others, **rejected)
+
+    monkeypatch.setattr(panel_job, "write_with_quarantine", noting)
+    panel = panel_job.build_panel(spark, folder, days, f"{tmp_path}/as-stored")
+    assert_same_rows(panel, panel_job.build_panel(spark, spark.read.parquet(folder), days, f"{tmp_path}/shuffled"))
+    last = panel.where(panel.date == day(600)).first()
+    assert (last.open, last.close, last.obv, last.count_total) == (2.0, 1.0, 2**60 + 1, 3)
+    assert found == [shuffles, 1]
+
+
+def test_an_empty_indicator_table_gives_an_empty_panel(spark, tmp_path):
+    folder, days = stored(tmp_path / "bars", INDICATORS, [[]]), frame(spark, DAILY_SENTIMENT, [])
+    assert panel_job.build_panel(spark, folder, days, f"{tmp_path}/panel").isEmpty()

@@ -109,17 +109,22 @@ def with_window_indicators(bars: DataFrame, series: Series = BY_TICKER, toleranc
     return with_on_balance_volume(with_trailing(bars, *trailing, series=series), series)
 
 
-def with_exponential_indicators(bars: DataFrame, price: str = "close", series: Series = BY_TICKER) -> DataFrame:
+def with_exponential_indicators(
+    bars: DataFrame, price: str = "close", series: Series = BY_TICKER, in_order: bool = False
+) -> DataFrame:
     """Add ``ema_14``, ``macd``, ``macd_signal`` and ``macd_diff``, and the state behind them."""
-    return with_smoothing(bars, price, series=series).selectExpr("*", "ema AS ema_14")
+    return with_smoothing(bars, price, series=series, in_order=in_order).selectExpr("*", "ema AS ema_14")
 
 
-def with_indicators(bars: DataFrame, series: Series = BY_TICKER, tolerance: float = 0.0) -> DataFrame:
+def with_indicators(
+    bars: DataFrame, series: Series = BY_TICKER, tolerance: float = 0.0, in_order: bool = False
+) -> DataFrame:
     """Add all ten indicators and the ``RUNNING_STATE`` to bars that have a ``close`` and a ``volume``.
 
-    Successive closes within the relative ``tolerance`` count as no move.
+    Successive closes within the relative ``tolerance`` count as no move. ``in_order`` keeps the layout of bars whose
+    series already lie together and in order.
     """
-    return with_exponential_indicators(with_window_indicators(bars, series, tolerance), series=series)
+    return with_exponential_indicators(with_window_indicators(bars, series, tolerance), series=series, in_order=in_order)
 
 
 def continue_indicators(bars: DataFrame, lead_in: DataFrame, state: DataFrame, series: Series = BY_TICKER) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.dates import last_day_before_session
 from tickertone.operators.asof import asof_join
 from tickertone.operators.indicators import with_exponential_indicators, with_window_indicators
-from tickertone.operators.series import forward_fill
+from tickertone.operators.series import fill_in_order, forward_fill
 from tickertone.schemas import BAR_KEY, PANEL
 
 
@@ -45,14 +45,18 @@ def join_sentiment_before_session(sessions: DataFrame, sentiment: DataFrame) ->
     return asof_join(sessions, sentiment.withColumnRenamed("date", "sentiment_date"), known_until, "sentiment_date")
 
 
-def merge_panel(bars: DataFrame, sentiment: DataFrame, dates_of: DataFrame | None = None) -> DataFrame:
+def merge_panel(
+    bars: DataFrame, sentiment: DataFrame, dates_of: DataFrame | None = None, in_order: bool = False
+) -> DataFrame:
     """Bars, with whatever indicators they have, beside the shared sentiment, and every column filled forward.
 
     Bars that are already laid out by ticker keep that layout if ``dates_of`` names a cheaper table with their dates.
+    With it, ``in_order`` promises that they are read from storage in ticker and date order, which spares any shuffle.
     """
     if dates_of is None:
-        bars, dates_of = bars.repartition("ticker"), bars
-    return forward_fill(join_sentiment(bars, sentiment, dates_of=dates_of).drop("sentiment_date", "age_days"))
+        bars, dates_of, in_order = bars.repartition("ticker"), bars, False
+    joined = join_sentiment(bars, sentiment, dates_of=dates_of).drop("sentiment_date", "age_days")
+    return fill_in_order(joined) if in_order else forward_fill(joined)
 
 
 def panel_from_bars(bars: DataFrame, sentiment: DataFrame) -> DataFrame:

@@ -69,6 +69,48 @@ def forward_fill(rows: DataFrame, columns: Sequence[str] | None = None, series:
     return rows.selectExpr(*(filled.get(name, quoted(name)) for name in rows.columns))
 
 
+def fill_in_order(rows: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """:func:`forward_fill` without a shuffle, for stored rows that are in key and time order across their partitions.
+
+    They are read twice: first for the values with which each partition ends, since a series may go on in the next.
+    """
+    keys, names = list(series.keys), rows.columns
+    placed = rows.withColumn("partition_no", F.spark_partition_id())
+
+    def end_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in batches:
+            last = [_filled([*last, batch], keys)[-1:]]
+        yield from last
+
+    # One row per partition.
+    ends = placed.mapInArrow(end_of, placed.schema).toArrow().sort_by("partition_no")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            if before is None:
+                earlier = np.searchsorted(ends["partition_no"], batch["partition_no"][0].as_py())
+                before = ends[:earlier].cast(batch.schema).to_batches()
+            filled = _filled([*before, batch], keys)
+            before = [filled[-1:]]
+            yield filled[-len(batch) :].select(names)
+
+    return placed.mapInArrow(fill, rows.schema)
+
+
+def _filled(batches: Sequence[pa.RecordBatch], keys: list[str]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    places = np.arange(len(rows))
+    starts = np.isin(places, _run_edges(rows.select(keys)))
+
+    def fill(column: pa.Array) -> pa.Array:
+        known = starts | column.is_valid().to_numpy(zero_copy_only=False)
+        return column.take(np.maximum.accumulate(places * known)) if column.null_count else column
+
+    return pa.RecordBatch.from_arrays([fill(column) for column in rows.columns], schema=rows.schema)
+
+
 def with_min_history(rows: DataFrame, least: int, series: Series = BY_TICKER) -> DataFrame:
     """Only the series that have at least ``least`` rows."""
     length = F.count("*").over(Window.partitionBy(*series.keys))

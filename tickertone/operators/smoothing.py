@@ -54,11 +54,16 @@ def _continue_average(values: np.ndarray, span: int, level: float, gap: float) -
 
 
 def with_smoothing(
-    rows: DataFrame, price: str = "close", spans: Spans = USUAL_SPANS, series: Series = BY_TICKER
+    rows: DataFrame,
+    price: str = "close",
+    spans: Spans = USUAL_SPANS,
+    series: Series = BY_TICKER,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add the :class:`Smoothed` columns, ``macd`` (fast minus slow) and ``macd_diff`` (that minus its signal).
 
-    If ``rows`` has the ``CARRIED`` columns, a series whose first row fills them resumes from that state.
+    If ``rows`` has the ``CARRIED`` columns, a series whose first row fills them resumes from that state. ``in_order``
+    keeps the layout of rows whose series already lie together and in order.
     """
     carried = [name for name in CARRIED if name in rows.columns]
 
@@ -69,5 +74,5 @@ def with_smoothing(
         return states, Smoothed(*states[-1])
 
     keep = [name for name in rows.columns if name not in carried]
-    smoothed = scan_series(rows, [price, *carried], step, Smoothed._fields, series, keep)
+    smoothed = scan_series(rows, [price, *carried], step, Smoothed._fields, series, keep, in_order)
     return smoothed.selectExpr("*", "ema_fast - ema_slow AS macd", "ema_fast - ema_slow - macd_signal AS macd_diff")

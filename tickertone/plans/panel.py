@@ -1,5 +1,7 @@
 """The panel job: every bar with its indicators and the latest known sentiment."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tickertone.operators.sentiment import all_channels
 from tickertone.plans.checks import require_same_count, write_with_quarantine
 from tickertone.schemas import BAR_KEY, DAILY_SENTIMENT, INDICATORS, PANEL, Schema
 from tickertone.sources.inputs import open_source
+from tickertone.sources.ordered import files_by_name, is_ordered
 from tickertone.sources.tables import Screened, Source, conform, screen, with_arrival_order
 from tickertone.workspace import report_names
 
@@ -28,15 +31,16 @@ def build_panel(
     ``output/_tickers``, and rows without a usable key are quarantined. ``date_format`` is that of CSV inputs whose
     dates aren't ISO.
     """
-    bars = _keyed_rows(spark, indicators, INDICATORS, [*BAR_KEY], date_format)
+    bars, ordered = _keyed_bars(spark, indicators, date_format)
     daily = _keyed_rows(spark, sentiment, DAILY_SENTIMENT, ["date", "channel"], date_format)
     if pooled:
         days = all_channels(_first_in_file(daily.kept, ["date", "channel"]))
     else:
         days = _first_in_file(daily.kept, ["date"], "channel")
     before_join, after_join = Observation(), Observation()
-    distinct = _distinct_in_order(bars.kept).observe(before_join, F.count("*").alias("bars"))
-    merged = merge_panel(distinct, days, dates_of=bars.kept).selectExpr(*PANEL)
+    distinct = _distinct_in_order(bars.kept) if ordered is None else ordered
+    distinct = distinct.observe(before_join, F.count("*").alias("bars"))
+    merged = merge_panel(distinct, days, dates_of=bars.kept, in_order=ordered is not None).selectExpr(*PANEL)
     counted = merged.observe(after_join, F.count("*").alias("rows"))
     panel = write_with_quarantine(counted, output, bars=bars.rejected, sentiment=daily.rejected)
     stored = after_join.get["rows"]
@@ -50,6 +54,15 @@ def _keyed_rows(spark: SparkSession, source: Source, schema: Schema, keys: list[
     return screen(open_source(spark, source, {**schema, "date": "string"}), schema, keys, date_format=dates)
 
 
+def _keyed_bars(spark: SparkSession, source: Source, dates: str | None) -> tuple[Screened, DataFrame | None]:
+    """The bars and, if they are stored in ticker and date order without repeats, the usable ones in that order."""
+    rows = open_source(spark, source, {**INDICATORS, "date": "string"})
+    keyed = partial(screen, schema=INDICATORS, required=[*BAR_KEY], date_format=dates)
+    if (by_name := files_by_name(source, rows)) is not None and is_ordered(keyed(by_name).kept, [*BAR_KEY]):
+        return keyed(rows), keyed(by_name).kept
+    return keyed(rows), None
+
+
 def _distinct_in_order(bars: DataFrame) -> DataFrame:
     """Lay the bars out in ticker and date order. Repeats then follow their first, so dropping them needs no shuffle."""
     previous = F.expr("lag(date) OVER (PARTITION BY ticker ORDER BY date, arrival)")

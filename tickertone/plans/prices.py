@@ -57,11 +57,20 @@ def prepare_bars(spark: SparkSession, source: Source, output: str, ticker: str |
 
 
 def add_indicators(
-    spark: SparkSession, source: Source, output: str, ticker: str | None = None, date_format: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    ticker: str | None = None,
+    date_format: str | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Overwrite ``output`` with every ticker's daily bars and their ten indicators."""
+    """Overwrite ``output`` with every ticker's daily bars and their ten indicators.
+
+    Storing them ``ordered`` by ticker and date takes one more pass, and spares the panel job its shuffle.
+    """
     bars, rejected = screen_bars(spark, source, ticker, date_format)
-    return write_with_quarantine(with_indicators(bars.select(*BARS)).select(*INDICATORS), output, bars=rejected)
+    series = in_series_order(bars.select(*BARS)) if ordered else bars.select(*BARS)
+    return write_with_quarantine(with_indicators(series, in_order=ordered).select(*INDICATORS), output, bars=rejected)
 
 
 def add_adjusted_indicators(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tickertone.operators.quality import reconcile_join
 from tickertone.plans import export
 from tickertone.plans.forecast import stored_model_paths
 from tickertone.plans.panel import build_panel
+from tickertone.plans.prices import add_indicators
 from tickertone.plans.sentiment import load_scorer, summarize_posts
 from tickertone.queries.indicators import technical_indicators
 from tickertone.queries.prices import bars
@@ -45,9 +46,10 @@ def _processed_tables(spark: SparkSession, data_dir: str) -> tuple[Source, ...]:
     """The stored indicators, cleaned posts, daily sentiment and panel."""
     folder, scorer = scratch_folder(spark, "processed"), load_scorer(spark, data_dir)
     posts, comments = (read_input(spark, data_dir, name) for name in ("forum_posts", "forum_comments"))
-    indicators, sentiment = run_together(
+    indicators = f"{folder}/indicators"
+    _, sentiment = run_together(
         spark,
-        lambda: technical_indicators(spark, data_dir),
+        lambda: add_indicators(spark, read_input(spark, data_dir, "price_bars"), indicators, ordered=True),
         lambda: summarize_posts(spark, posts, f"{folder}/sentiment", f"{folder}/posts", scorer, comments),
     )
     build_panel(spark, indicators, sentiment, f"{folder}/panel")
