@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,13 @@ from pyspark.sql import functions as F
 from tickertone.models.forecaster import Forecaster
 from tickertone.operators.asof import asof_join
 from tickertone.operators.bars import daily_bars, dated_deliveries
+from tickertone.operators.lookup import broadcast_if_small
 from tickertone.operators.panel import days_reached, join_sentiment
+from tickertone.operators.ranking import top_per_group
 from tickertone.operators.rows import keep_first, keep_last, union_all
 from tickertone.operators.sentiment import Scorer, first_channel
-from tickertone.operators.series import forward_fill, tails_schema, ticker_tails
+from tickertone.operators.sequences import is_complete
+from tickertone.operators.series import BY_TICKER, forward_fill, tails_schema, ticker_tails
 from tickertone.plans.incremental import IndicatorTable, SentimentTables, rows_between
 from tickertone.schemas import BAR_KEY, FEATURES, INDICATORS, PANEL
 from tickertone.sources.batches import BY_MONTH, MONTH_OF, BatchTable, on_days
@@ -108,18 +113,22 @@ class ForecastLedger:
         starts = keep_first(bars.select(*_KEY, "lead_in_from"), ["ticker"], ["date"])
         spans = starts.selectExpr("ticker", "lead_in_from", "date - 1 AS day_before")
         earlier = rows_between(self.panel, spans, "lead_in_from", "day_before").select(*INDICATORS, "day_before")
-        values = [name for name in INDICATORS if name not in BAR_KEY]
-        filled = forward_fill(union_all([bars.select(*INDICATORS), earlier]), values).where("day_before IS NULL")
         daily = self.sentiment.summary.read()
         reached = self.panel.read(where=on_days(*days_reached(days, daily)))
-        rows = filled.select(*INDICATORS).union(reached.join(bars, _KEY, "left_anti").select(*INDICATORS))
         dates = bars.select("date").union(reached.select("date"))
-        self.panel.commit(join_sentiment(rows, first_channel(daily), dates_of=dates))
+        with _filled_forward(union_all([bars.select(*INDICATORS), earlier])) as filled:
+            own = filled.where("day_before IS NULL").select(*INDICATORS)
+            rows = own.union(reached.join(bars, _KEY, "left_anti").select(*INDICATORS))
+            self.panel.commit(join_sentiment(rows, first_channel(daily), dates_of=dates))
 
     def _move_windows(self, rows: DataFrame) -> None:
-        stored = self.windows.matching(rows).select("ticker", F.inline("tail"), F.lit(0).alias("turn"))
-        both = stored.union(rows.select("ticker", *_WINDOW_ROW, F.lit(1)))
-        self.windows.commit(ticker_tails(keep_last(both, _KEY, ["turn"]), _WINDOW_ROW, self.forecaster.window))
+        """Only a ticker's last rows can enter its window. Their keys find them, so that the others aren't shuffled."""
+        last_days = top_per_group(rows.select(*_KEY), ["ticker"], [F.desc("date")], self.forecaster.window)
+        with materialized(last_days.groupBy("ticker").agg(F.min("date").alias("since")), "window-starts") as starts:
+            recent = rows.join(broadcast_if_small(starts), "ticker").where("date >= since")
+            stored = self.windows.matching(starts).select("ticker", F.inline("tail"), F.lit(0).alias("turn"))
+            both = stored.union(recent.select("ticker", *_WINDOW_ROW, F.lit(1))).repartition("ticker")
+            self.windows.commit(ticker_tails(keep_last(both, _KEY, ["turn"]), _WINDOW_ROW, self.forecaster.window))
 
     def _forecasts(self, as_of: dt.date) -> DataFrame:
         # Filled forward, a ticker's rows stay complete once they are, so its last rows are its last complete ones.
@@ -129,6 +138,19 @@ class ForecastLedger:
         return forecasts.join(last_closes, "ticker").withColumn("as_of", F.lit(as_of))
 
 
+@contextmanager
+def _filled_forward(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`forward_fill` that shuffles only the rows with a gap, and the whole row just before each run of them."""
+    values = [name for name in INDICATORS if name not in BAR_KEY]
+    whole = is_complete(values)
+    last_whole = F.expr(f"whole AND NOT lead(whole) {BY_TICKER.over}")
+    marked = rows.select(*_KEY, whole.alias("whole")).withColumn("last_whole", last_whole)
+    with materialized(marked.where("last_whole").select(*_KEY), "before-gaps") as keys:
+        around = rows.where(~whole).unionByName(rows.join(broadcast_if_small(keys), _KEY, "left_semi"))
+        filled = forward_fill(around.withColumn("had_gap", ~whole), values).where("had_gap").drop("had_gap")
+        yield rows.where(whole).unionByName(filled)
+
+
 def _arrived_since(bars: DataFrame, day: dt.date) -> DataFrame:
     return bars.where(f"loaded_at >= TIMESTAMP_NTZ '{day}'")
 

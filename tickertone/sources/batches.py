@@ -16,7 +16,7 @@ from tickertone.operators.rows import keep_last
 from tickertone.schemas import Schema, ddl
 from tickertone.session import configured
 from tickertone.sources.files import Location
-from tickertone.sources.tables import empty_table
+from tickertone.sources.tables import COMPACT, empty_table
 
 # Ways to partition a table, as SQL over its keys. Ranges of ids wrap around, so their number is bounded like months'.
 WHOLE = "0"
@@ -107,14 +107,14 @@ class BatchTable:
     def _write(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
         path, rows = f"{self.folder.path}/batch={batch}/kind={kind}", rows.select(*self.schema)
         if self.partition == WHOLE:
-            rows.write.parquet(f"{path}/part=0", mode="overwrite")
+            rows.write.parquet(f"{path}/part=0", mode="overwrite", compression=COMPACT)
         else:
             # An explicit shuffle, because a stateful stream has no adaptive execution to honour a hint.
             files = max(1, self.spark.sparkContext.defaultParallelism // CORES_PER_FILE)
             salt = F.pmod(F.xxhash64(*self.keys), F.lit(files))
             parted = rows.withColumn("part", F.expr(self.partition)).repartition("part", salt)
             ordered = parted.sortWithinPartitions("part", "date" if "date" in self.keys else self.keys[0])
-            ordered.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")
+            ordered.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part", COMPACT)
         return self._open(path, self.schema).select(*self.schema)
 
     def _stored(self, before: int) -> DataFrame:
