@@ -29,6 +29,14 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient, slopes, atol=1e-8)
 
 
+@pytest.mark.parametrize("shape", [(1, 600), (7, 600), (64, 600), (5, 1, 600)])
+def test_predictions_equal_the_plain_formula_to_the_last_bit(shape):
+    model, inputs = initial_network((600, 64, 64, 1), 0), np.random.default_rng(0).random(shape, np.float32)
+    (w1, b1), (w2, b2), (w3, b3) = layers_of(model)
+    expected = np.maximum(np.maximum(inputs @ w1.T + b1, 0) @ w2.T + b2, 0) @ w3.T + b3
+    assert np.array_equal(predict(model, inputs), expected[:, 0])
+
+
 def test_steps_are_those_of_textbook_adam():
     state, (parameters, mean, square) = np.zeros((3, 4)), np.zeros((3, 4))
     for step, gradient in enumerate(np.random.default_rng(0).normal(size=(300, 4)) * [1, 1e-4, 1e-8, 0], 1):
