@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickertone.models.forecaster import Forecaster
 from tickertone.models.network import save_network
 from tickertone.models.training import Training
-from tickertone.operators.rows import union_all
 from tickertone.operators.splits import VALIDATION
 from tickertone.plans.training import errors_by_split, load_forecaster, prepare_dataset, train_forecaster
 from tickertone.sources.tables import Source, write_table
@@ -35,15 +34,12 @@ def fine_tune(
     settings = replace(settings, window=stored.window, hidden=stored.network.sizes[1:-1])
     dataset = prepare_dataset(spark, panel, settings, by_time=True)._replace(scaler=stored.scaler)
     train_forecaster(dataset, f"{folder}/candidate", settings, start=stored.network)
-    models = {STORED: stored, TUNED: load_forecaster(spark, f"{folder}/candidate")}
-    errors = [
-        errors_by_split(model.score(dataset.rows)).select(F.lit(name).alias("model"), "*")
-        for name, model in models.items()
-    ]
-    with materialized(union_all(errors), "model-errors") as compared:
+    networks = {STORED: stored.network, TUNED: load_forecaster(spark, f"{folder}/candidate").network}
+    errors = errors_by_split(stored.score_each(dataset.rows, networks), by=["model"])
+    with materialized(errors, "model-errors") as compared:
         validated = dict(compared.where(F.col("split") == VALIDATION).select("model", "rmse").collect())
         kept = TUNED if TUNED in validated and validated[TUNED] < validated[STORED] else STORED
         log.info("Keeping the %s model; validation errors: %s", kept, validated)
         stored.scaler.save(spark, f"{folder}/scaler")
-        save_network(spark, models[kept].network, f"{folder}/weights")
+        save_network(spark, networks[kept], f"{folder}/weights")
         return write_table(compared.withColumn("is_kept", F.col("model") == kept), f"{folder}/metrics")
